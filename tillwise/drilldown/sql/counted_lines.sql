@@ -1,0 +1,7 @@
+SELECT order_id, date, website_name, member_id, product_id, sum(sales)::DECIMAL(28, 2) AS sales,
+       brand_id, category_id, business_id
+FROM (SELECT *, row_number() OVER () AS line FROM purchase_record)
+LEFT JOIN product_info USING (product_id)
+WHERE product_id IS NOT NULL AND date IS NOT NULL
+GROUP BY line, order_id, date, website_name, member_id, product_id,
+         brand_id, category_id, business_id

@@ -68,10 +68,10 @@ def product_group(
     return with_group(catalog.select("product_id"), sold_product_groups(lines, catalog, rules))
 
 
-def with_group(products: DataFrame, sold_groups: DataFrame) -> DataFrame:
-    """Add the ``group`` from `sold_product_groups`; a product absent there was not purchased."""
+def with_group(products: DataFrame, sold_groups: DataFrame, also: Sequence[str] = ()) -> DataFrame:
+    """Add ``group`` and ``also`` from `sold_product_groups`; one not in it was not purchased."""
     return products.join(sold_groups, products.columns, "left").select(
-        *products.columns, F.coalesce("group", F.lit(NOT_PURCHASED)).alias("group")
+        *products.columns, F.coalesce("group", F.lit(NOT_PURCHASED)).alias("group"), *also
     )
 
 

@@ -4,11 +4,12 @@ The catalog grows with the business, so its joins carry no broadcast hint: Spark
 while it is small, and beyond that adaptive execution splits the best sellers' partitions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.errors import ConfigurationError
 from tillwise.functions.money import TOTAL
 from tillwise.operators.aggregates import count_copies
 from tillwise.operators.filters import known
@@ -17,6 +18,15 @@ from tillwise.operators.filters import known
 ITEMS = ("product", "brand", "category", "business")
 
 
+def checked_items(names: Iterable[str | None]) -> tuple[str, ...]:
+    """The distinct dimensions among ``names``; anything that is not exactly one is an error."""
+    names = set(names)
+    unknown = ", ".join(sorted(map(repr, names.difference(ITEMS))))
+    if unknown:
+        raise ConfigurationError(f"unknown product item {unknown}; have {', '.join(ITEMS)}")
+    return tuple(item for item in ITEMS if item in names)
+
+
 def id_column(item: str) -> str:
     return f"{item}_id"
 

@@ -72,15 +72,11 @@ def backfill_item_sales(
     arrived = lines.where(F.col("loaded_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
     days = sorted(row.date for row in known(arrived, "date").select("date").distinct().collect())
     is_touched = F.col("date").isin(days)
-    with scratch_scope(), results.publish() as draft:
-        touched_lines = products.item_lines(lines.where(is_touched), catalog)
-        rebuilt = materialize(products.item_sales(touched_lines, item))
-        rewrite(
-            draft,
-            item_table("item_sales", item),
-            rebuilt,
-            lambda stored: stored.where(~is_touched).unionByName(rebuilt),
-        )
+    rebuilt = products.item_sales(products.item_lines(lines.where(is_touched), catalog), item)
+    name = item_table("item_sales", item)
+    with results.publish() as draft:
+        partitions = draft.base.partitions_of(name, arrived)
+        rewrite(draft, name, partitions, lambda rows: rows.where(~is_touched).unionByName(rebuilt))
     return days
 
 
@@ -100,4 +96,5 @@ def merge_order_changes(results: FolderSink, changes: DataFrame) -> None:
         deciding = materialize(deciding_order_changes(changes))
         replaced = draft.base.read(ORDERS).join(deciding, "order_id", "left_semi")
         touched = stack(rows.select("date") for rows in (replaced, deciding.where(is_upsert())))
-        rewrite(draft, ORDERS, touched, lambda stored: apply_changes(stored, deciding, "order_id"))
+        partitions = draft.base.partitions_of(ORDERS, touched)
+        rewrite(draft, ORDERS, partitions, lambda rows: apply_changes(rows, deciding, "order_id"))

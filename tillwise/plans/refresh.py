@@ -91,10 +91,12 @@ def refresh(data: Dataset, results: Sink, metrics: Sequence[str] = METRICS) -> l
 
 
 def refresh_tenant(tenant: Tenant, metrics: Sequence[str] = METRICS) -> DataFrame:
-    """`refresh` a tenant, and return the rows and columns of each table as published."""
+    """`refresh` a tenant, and log and return the rows and columns of each table as published."""
     names = refresh(tenant.dataset(), tenant.results, metrics)
-    log.info("tenant %s: published %s", tenant.name, ", ".join(names))
-    return table_shapes(tenant.spark, tenant.results, names)
+    shapes = materialize(table_shapes(tenant.spark, tenant.results, names).coalesce(1))
+    for shape in shapes.take(len(names)):
+        log.info("tenant %s: %s has %d rows and %d columns", tenant.name, *shape)
+    return shapes
 
 
 def refresh_tenants(

@@ -1,4 +1,4 @@
-"""Every query that runs on a tenant's tables, by name."""
+"""Every query that runs on a tenant's tables, by topic and name."""
 
 import inspect
 from collections.abc import Callable
@@ -6,9 +6,13 @@ from types import ModuleType
 
 from pyspark.sql import DataFrame
 
+from tillwise.drilldown import inputs, members, products, revenue
 from tillwise.metrics import queries as metrics
+from tillwise.mining import queries as mining
+from tillwise.models import queries as models
 from tillwise.quality import queries as quality
 from tillwise.reports import queries as reports
+from tillwise.sketches import queries as sketches
 
 Query = Callable[..., DataFrame]
 
@@ -25,4 +29,13 @@ def queries_of(*modules: ModuleType) -> dict[str, Query]:
     }
 
 
-QUERIES = queries_of(metrics, quality, reports)
+TOPICS = {
+    "metrics": queries_of(metrics),
+    "quality": queries_of(quality),
+    "reports": queries_of(reports),
+    "mining": queries_of(mining),
+    "sketches": queries_of(sketches),
+    "models": queries_of(models),
+    "drilldown": queries_of(inputs, revenue, members, products),
+}
+QUERIES = {name: query for queries in TOPICS.values() for name, query in queries.items()}

@@ -1,6 +1,6 @@
 """Changes to part of a stored table. Each rewrites only the partitions that it touches."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
@@ -25,23 +25,30 @@ def by_hash(column: str, buckets: int) -> str:
 
 
 def rewrite(
-    draft: Draft, name: str, touched: DataFrame, change: Callable[[DataFrame], DataFrame]
+    draft: Draft, name: str, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]
 ) -> None:
-    """Replace the partitions that ``touched`` falls into by ``change`` of their stored rows."""
-    partitions = draft.base.partitions_of(name, touched)
+    """Replace ``partitions`` of a table by ``change`` of their stored rows."""
     if partitions:
         draft.replace_partitions(name, partitions, change(draft.base.read(name, partitions)))
 
 
-def upsert(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
-    """Store ``rows`` in place of the stored rows with the same non-null ``keys``."""
+def upsert(
+    draft: Draft, name: str, rows: DataFrame, keys: Sequence[str], outdated: DataFrame | None = None
+) -> None:
+    """Store ``rows`` in place of the stored rows with the same non-null ``keys``.
+
+    To remove more than that, give all the keys to remove, those of ``rows`` too, as ``outdated``.
+    """
+    outdated = (rows if outdated is None else outdated).select(*keys)
 
     def merged(stored: DataFrame) -> DataFrame:
-        return stored.join(rows, list(keys), "left_anti").unionByName(rows)
+        return stored.join(outdated, list(keys), "left_anti").unionByName(rows)
 
-    rewrite(draft, name, rows, merged)
+    rewrite(draft, name, draft.base.partitions_of(name, outdated), merged)
 
 
-def accumulate(draft: Draft, name: str, increments: DataFrame, keys: Sequence[str]) -> None:
-    """Add ``increments`` to the stored totals with the same ``keys``, or start new ones."""
-    rewrite(draft, name, increments, lambda stored: add_up([stored, increments], keys))
+def accumulate(
+    draft: Draft, name: str, partitions: Collection[str], increments: DataFrame, keys: Sequence[str]
+) -> None:
+    """Add ``increments``, which fall into ``partitions``, to the stored totals of their keys."""
+    rewrite(draft, name, partitions, lambda stored: add_up([stored, increments], keys))

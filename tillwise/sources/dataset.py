@@ -6,8 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwise.errors import ConfigurationError
-from tillwise.operators.catalog import ITEMS, with_attributes
+from tillwise.operators.catalog import ITEMS, checked_items, with_attributes
 from tillwise.sources.readers import FolderSource, Source
 from tillwise.sources.schemas import conform, declared
 
@@ -57,13 +56,8 @@ class Dataset:
     def items(self) -> tuple[str, ...]:
         """The product dimensions that the tenant reports on; an unknown one is an error."""
         # One distinct name more than there are dimensions is enough to include a wrong one.
-        names = {row.item for row in self.table("product_item").distinct().take(len(ITEMS) + 1)}
-        unknown = sorted(map(repr, names.difference(ITEMS)))
-        if unknown:
-            raise ConfigurationError(
-                f"product_item holds {', '.join(unknown)}; items must be among {', '.join(ITEMS)}"
-            )
-        return tuple(item for item in ITEMS if item in names)
+        configured = self.table("product_item").distinct().take(len(ITEMS) + 1)
+        return checked_items(row.item for row in configured)
 
     def _open(self, name: str) -> DataFrame:
         if name not in self._opened:

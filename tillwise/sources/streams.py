@@ -1,31 +1,45 @@
-"""Source tables as streams of the Parquet files that land in their folders."""
+"""Source tables as streams of the Parquet files that land in their directories."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tillwise.errors import MissingTableError
+from tillwise.sources.dataset import Dataset, current_members
 from tillwise.sources.readers import FolderSource
 from tillwise.sources.schemas import conform, declared
 
 
-def read_stream(
-    source: FolderSource,
-    table: str,
-    arrival: bool = False,
-    text_ids: bool = False,
-    files_per_batch: int | None = None,
-) -> DataFrame:
-    """Stream the declared columns of ``table``, starting with the files already there.
-
-    Those files are checked as in a batch job, because a stream would read a missing column as
-    nulls without complaint.
-    """
-    columns = declared(table, arrival, text_ids)
-    try:
-        schema = source.read(table).schema
-    except MissingTableError:
-        schema = StructType([StructField(name, kind) for name, kind in columns.items()])
-    reader = source.spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return conform(reader.parquet(source.path(table)), table, columns)
+class Streams:
+    """A folder's tables as streams, and as the ``fixed`` dataset for those that don't change."""
+
+    def __init__(
+        self, source: FolderSource, text_ids: bool = False, files_per_batch: int | None = None
+    ):
+        self.fixed = Dataset(source, text_ids)
+        self._source = source
+        self._text_ids = text_ids
+        self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+
+    def table(self, name: str, arrival: bool = False) -> DataFrame:
+        """Stream the declared columns of a table, starting with the files already there.
+
+        Those files are checked as in a batch job, because a stream would read a missing column as
+        nulls without complaint.
+        """
+        columns = declared(name, arrival, self._text_ids)
+        try:
+            stored = self._source.read(name).schema
+            fields = [field for field in stored if field.name in columns]
+        except MissingTableError:
+            fields = [StructField(column, kind) for column, kind in columns.items()]
+        reader = self._source.spark.readStream.schema(StructType(fields)).options(**self._options)
+        return conform(reader.parquet(self._source.path(name)), name, columns)
+
+    def orders(self, arrival: bool = False) -> DataFrame:
+        return self.table("order_record", arrival)
+
+    def lines(self, arrival: bool = False) -> DataFrame:
+        return self.table("purchase_record", arrival)
+
+    def members(self) -> DataFrame:
+        return current_members(self.table("member_info"))
