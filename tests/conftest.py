@@ -1,12 +1,15 @@
 import os
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.support.messy import messy_rows
+from tests.support.plans import scaling_faults
 from tests.support.tables import write_tables
+from tillwise.runtime.database import Database
 from tillwise.runtime.session import build_session
 from tillwise.sinks.folder import FolderSink
 
@@ -60,3 +63,29 @@ def empty(tmp_path_factory) -> str:
 @pytest.fixture
 def results(spark, tmp_path) -> FolderSink:
     return FolderSink(spark, str(tmp_path / "results"))
+
+
+@pytest.fixture
+def database(spark) -> Database:
+    """A new in-memory database inside the test's own JVM."""
+    return Database(spark, f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+
+
+@pytest.fixture
+def namespace(spark) -> str:
+    """A new, empty namespace in the Spark catalog."""
+    name = f"test_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE NAMESPACE {name}")
+    return name
+
+
+@pytest.fixture(autouse=True)
+def written_plans_scale(monkeypatch) -> None:
+    """Check the plan of every table that a job stores along the way, not only of its result."""
+    write = DataFrameWriter.parquet
+
+    def checked_write(writer: DataFrameWriter, *arguments, **options) -> None:
+        assert not scaling_faults(writer._df)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)

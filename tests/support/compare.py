@@ -6,13 +6,15 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from tests.support.plans import scaling_faults
 from tests.support.tables import duck
 
 _DUCKDB_TYPES = {"string": "varchar", "int": "integer", "timestamp_ntz": "timestamp"}
 
 
 def rows_of(result: DataFrame) -> list[tuple]:
-    """The rows as sorted tuples, nulls first."""
+    """The rows as sorted tuples, nulls first. The plan that made them has to scale."""
+    assert not scaling_faults(result), scaling_faults(result)
     columns = [column.to_pylist() for column in result.toArrow().columns]
     return _sorted(zip(*columns))
 

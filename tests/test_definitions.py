@@ -1,19 +1,35 @@
-"""Every query that has a SQL definition returns exactly what that says."""
+"""Every query that has a SQL definition returns exactly what that says, by a plan that scales."""
 
 import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
 
 from tests.support.compare import assert_matches_sql
+from tests.support.plans import scaling_faults
 from tillwise.definitions import sql_definition
 from tillwise.plans import queries as plans
-from tillwise.registry import QUERIES, queries_of
+from tillwise.registry import QUERIES, TOPICS, queries_of
 
 DEFINED = {
     name: query for name, query in {**QUERIES, **queries_of(plans)}.items() if sql_definition(query)
 }
+# The drill-downs are steps of the metrics, which cover them on the other inputs.
+CASES = [
+    (name, tables)
+    for name in DEFINED
+    for tables in (["messy"] if name in TOPICS["drilldown"] else ["sample", "messy", "empty"])
+]
 
 
-@pytest.mark.parametrize("tables", ["sample", "messy", "empty"])
-@pytest.mark.parametrize("name", DEFINED)
+@pytest.mark.parametrize(("name", "tables"), CASES)
 def test_query_matches_its_definition(spark, request, name, tables):
     query, folder = DEFINED[name], request.getfixturevalue(tables)
     assert_matches_sql(query(spark, folder), sql_definition(query), folder)
+
+
+def test_the_plan_check_notices_what_does_not_scale(spark):
+    rows = spark.range(10)
+    assert scaling_faults(rows.groupBy("id").count()) == []
+    assert scaling_faults(rows.join(rows.toDF("other"), F.col("id") < F.col("other")))
+    assert scaling_faults(rows.select(F.rank().over(Window.orderBy("id"))))
+    assert scaling_faults(rows.join(rows.hint("broadcast"), "id"))

@@ -11,7 +11,7 @@ from tillwise.functions.channels import is_online
 from tillwise.functions.dates import in_year_ending
 from tillwise.functions.growth import GROWTH_FACTOR, PERIOD_DAYS, is_growing, period_sales
 from tillwise.functions.money import total
-from tillwise.operators.aggregates import group_known, latest_date, line_measures
+from tillwise.operators.aggregates import latest_date, line_totals
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.catalog import id_column, with_weighted_attributes
 from tillwise.operators.filters import known
@@ -47,8 +47,8 @@ def item_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def item_sales(lines: DataFrame, item: str) -> DataFrame:
     """Sales, distinct orders and distinct buyers of `item_lines` per day, channel and ``item``."""
-    channelled = lines.withColumn("is_online", is_online())
-    return group_known(channelled, "date", "is_online", id_column(item)).agg(*line_measures())
+    channelled = known(lines, id_column(item)).withColumn("is_online", is_online())
+    return line_totals(channelled, "date", "is_online", id_column(item))
 
 
 def item_concurrent(baskets: Baskets, item: str) -> DataFrame:

@@ -6,51 +6,45 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tillwise.functions.money import ratio
+from tillwise.functions.scores import settled
 from tillwise.models.backtest import Backtest
-from tillwise.operators.aggregates import overall, stack
+from tillwise.operators.aggregates import add_up, overall
 from tillwise.operators.baskets import BASKET, basket_lines
 from tillwise.operators.catalog import product_categories
 from tillwise.operators.filters import known
 from tillwise.runtime.scratch import materialize
 
 TEST_EVERY = 5
-# What a buyer's whole history says about a product, relative to one basket.
-BUYER_WEIGHT = 0.5
-# Votes are divided by this power of the category's share of all votes. At 0 the categories that
-# are in every basket win everywhere; at 1 a single stray vote for a tiny category does.
-POPULARITY_DISCOUNT = 0.5
 
 
 def product_category_suggestions(lines: DataFrame, catalog: DataFrame) -> Backtest:
     """Suggest a category for every sold product from the company that it keeps.
 
-    Each basket and each buyer of a product votes for the categories of their other products. Only
-    the ``train`` products' categories are known to the vote; every fifth labelled product is held
-    back as ``test``. Without any vote the suggestion is the commonest category, at confidence 0.
+    Each basket and each buyer of a product votes for the categories of their other products. The
+    winner is the category whose votes stand out most from what it gets everywhere, and
+    ``confidence`` is its share of the votes; without any, it is the commonest category, at 0. Only
+    the ``train`` products' categories vote: every fifth labelled product is held back as ``test``.
     """
     products = materialize(_roles(lines, catalog))
     labels = products.where(F.col("role") == "train").select("product_id", "known_category")
+    by_baskets = _votes(basket_lines(lines), BASKET, labels)
+    by_buyers = _votes(known(lines, "member_id", "product_id"), ["member_id"], labels)
+    own_share = F.col("vote") / F.sum("vote").over(Window.partitionBy("product_id"))
     votes = materialize(
-        stack(
-            [
-                _votes(basket_lines(lines), BASKET, labels, 1.0),
-                _votes(known(lines, "member_id", "product_id"), ["member_id"], labels, BUYER_WEIGHT),
-            ]
-        )
-        .groupBy("product_id", "category")
-        .agg(F.sum("vote").alias("vote"))
+        add_up([by_baskets, by_buyers], ["product_id", "category"]).withColumn("share", own_share)
     )
-    popularity = materialize(votes.groupBy("category").agg(F.sum("vote").alias("all_votes")))
-    # Rounding keeps the order of the summands from breaking ties.
-    evidence = F.round(F.col("vote") / F.pow("all_votes", POPULARITY_DISCOUNT), 12)
+    usual = materialize(
+        votes.groupBy("category")
+        .agg(F.sum("vote").alias("usual"))
+        .withColumn("usual", F.col("usual") / overall(votes, F.sum("vote")))
+    )
+    evidence = settled(F.col("share") * F.log(F.col("share") / F.col("usual")))
+    verdict = F.struct(F.col("category").alias("winner"), F.col("share").alias("confidence"))
     winners = (
-        votes.join(popularity, "category")
+        votes.join(usual, "category")
         .groupBy("product_id")
-        .agg(
-            F.min_by("category", F.struct(-evidence, "category")).alias("winner"),
-            ratio(F.max(evidence), F.sum(evidence)).alias("confidence"),
-        )
+        .agg(F.min_by(verdict, F.struct(-evidence, "category")).alias("verdict"))
+        .select("product_id", "verdict.*")
     )
     commonest = overall(labels, F.mode("known_category", deterministic=True))
     suggestions = products.join(winners, "product_id", "left").select(
@@ -88,7 +82,7 @@ def _product_number(lines: DataFrame) -> Column:
     return F.xxhash64("product_id") if is_text else F.col("product_id")
 
 
-def _votes(lines: DataFrame, voter: Sequence[str], labels: DataFrame, weight: float) -> DataFrame:
+def _votes(lines: DataFrame, voter: Sequence[str], labels: DataFrame) -> DataFrame:
     """Split each voter's vote on each of its products by the categories of its other products.
 
     A product meets the voter's tally per category, never its other products one by one.
@@ -107,5 +101,5 @@ def _votes(lines: DataFrame, voter: Sequence[str], labels: DataFrame, weight: fl
     return (
         holdings.join(tallies, list(voter))
         .where(others > 0)
-        .select("product_id", "category", (weight * others / all_others).alias("vote"))
+        .select("product_id", "category", (others / all_others).alias("vote"))
     )

@@ -1,15 +1,14 @@
 """Which members will stop ordering, and how much each will spend.
 
-Both models learn from the same trick: members are described as they stood one horizon before the
+Both models learn in the same way: members are described as they stood one horizon before the
 cut-off, when what they did next is already known. With ``held_out_days=0`` the cut-off is the last
 day of data, and the predictions are for the real future.
 """
 
 from collections.abc import Mapping
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,17 +45,17 @@ def member_churn(
     members = _standing(days, cutoff, horizon).withColumns(columns)
     count, churned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if count >= MIN_EXAMPLES and 0 < churned < count:
-        members = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples).transform(members)
-        probability = vector_to_array(F.col("probability"))[1]
+        model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(examples)
+        members = model.transform(members)
     else:
-        probability = F.lit((churned + 1) / (count + 2))
+        members = members.withColumn("prediction", F.lit((churned + 1) / (count + 2)))
     return Backtest.of(
         "member churn",
         members.select(
             "member_id",
             recency,
             F.col("label").cast("boolean").alias("churned"),
-            probability.alias("churn_probability"),
+            F.col("prediction").alias("churn_probability"),
         ),
         squared_error=squared_error("churn_probability", "churned"),
         best_constant_squared_error=F.var_pop(F.col("churned").cast("double")),

@@ -1,67 +1,120 @@
-"""Shopping missions: the recurring reasons for a basket, as topics over its categories."""
+"""Shopping missions: the recurring reasons for a basket, as topics over its categories.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import IDF, CountVectorizer
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+Baskets are too short to be the documents of a topic model: fitted on them directly, it groups
+categories no better than chance. So each category is a document, made of the categories that it
+meets more often than chance would have it (the word network topic model of Zuo, Zhao and Xu).
+The baskets are read once to count that, and the model's iterations never touch them.
+"""
+
+from pyspark.ml.clustering import LDA, LDAModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.lists import list_text
 from tillwise.mining.patterns import category_baskets
+from tillwise.operators.aggregates import count_copies, overall
 from tillwise.operators.baskets import BASKET
+from tillwise.operators.ranking import top_per_group
+from tillwise.runtime.concurrency import map_concurrently
 from tillwise.runtime.scratch import materialize
-from tillwise.runtime.session import shuffle_partitions
 
-BASKETS_PER_UPDATE = 4_000
-UPDATES = 40
-DESCRIBING_CATEGORIES = 5
+# Affinity is counted in standard deviations above chance, from this many on.
+NOISE_DEVIATIONS = 2
+STARTS = 6
+ITERATIONS = 20
+LEADING_CATEGORIES = 4
 
 
 def basket_missions(
     lines: DataFrame, catalog: DataFrame, missions: int = 8, seed: int = 7
 ) -> DataFrame:
-    """Learn ``missions`` by latent Dirichlet allocation, and give every basket its mix of them.
+    """Learn ``missions``, and give every basket the mean of its categories' mixes of them.
 
     The columns ``mission_0`` and up are the shares, which add up to 1. ``main_mission`` is the
-    largest, and ``main_categories`` are that mission's leading categories. Categories are weighted
-    by rarity, so that the carrier bag's doesn't lead every mission.
+    largest, and ``main_categories`` are the categories that lead that mission.
     """
-    words = F.col("categories").cast("array<string>")
-    baskets = materialize(category_baskets(lines, catalog).withColumn("categories", words))
-    basket_count = baskets.count()
-    if not basket_count:
-        return _with_shares(baskets, F.lit([0.0] * missions), [[""]] * missions)
-    counter = CountVectorizer(inputCol="categories", outputCol="counts").fit(baskets)
-    weigher = IDF(inputCol="counts", outputCol="features").fit(counter.transform(baskets))
-    model = LDA(
-        k=missions,
-        seed=seed,
-        maxIter=UPDATES,
-        subsamplingRate=min(1.0, BASKETS_PER_UPDATE / basket_count),
-        learningOffset=4.0,
-        optimizeDocConcentration=False,
-    ).fit(weigher.transform(counter.transform(baskets)))
-    descriptions = [
-        [counter.vocabulary[index] for index in (-weights).argsort()[:DESCRIBING_CATEGORIES]]
-        for weights in model.topicsMatrix().toArray().T
-    ]
-    # Many baskets have the same categories, so each combination is inferred once.
-    kinds = baskets.select("categories").distinct()
-    kinds = kinds.repartition(shuffle_partitions(lines.sparkSession), "categories")
-    inferred = model.transform(weigher.transform(counter.transform(kinds)))
-    mix = vector_to_array(F.col("topicDistribution")).alias("mix")
-    mixes = materialize(inferred.select("categories", mix))
-    return _with_shares(baskets.join(mixes, "categories"), F.col("mix"), descriptions)
-
-
-def _with_shares(baskets: DataFrame, mix: Column, descriptions: list[list[str]]) -> DataFrame:
-    missions = len(descriptions)
-    # A basket that holds nothing but categories found in every basket says nothing.
-    mix = F.when(F.array_max(mix) > 0, mix).otherwise(F.lit([1 / missions] * missions))
-    main = (F.array_position(mix, F.array_max(mix)) - 1).cast("int")
-    return baskets.select(
-        *BASKET,
-        main.alias("main_mission"),
-        list_text(F.get(F.lit(descriptions), main)).alias("main_categories"),
-        *(mix[number].alias(f"mission_{number}") for number in range(missions)),
+    baskets = materialize(category_baskets(lines, catalog))
+    mixes = materialize(_category_mixes(materialize(_affinities(baskets)), missions, seed))
+    shares = [f"mission_{number}" for number in range(missions)]
+    main = F.array_position(F.array(*shares), F.array_max(F.array(*shares))) - 1
+    return (
+        baskets.select(*BASKET, F.explode("categories").alias("category"))
+        .join(mixes, "category")
+        .groupBy(*BASKET)
+        .agg(*(F.avg(F.col("mix")[number]).alias(name) for number, name in enumerate(shares)))
+        .withColumn("main_mission", main.cast("int"))
+        .join(materialize(_leading_categories(mixes)), "main_mission")
+        .select(*BASKET, "main_mission", "main_categories", *shares)
+    )
+
+
+def _affinities(baskets: DataFrame) -> DataFrame:
+    """How far each ``category`` meets each ``other`` beyond chance; itself it meets as much again.
+
+    A basket weighs as much as it has categories, not pairs, so a wholesale order drowns nothing.
+    """
+    is_self = F.col("category") == F.col("other")
+    weight = F.when(is_self, 0.0).otherwise(F.col("copies") / (F.size("categories") - 1))
+    meetings = materialize(
+        count_copies(baskets, "categories")
+        .withColumn("category", F.explode("categories"))
+        .withColumn("other", F.explode("categories"))
+        .groupBy("category", "other")
+        .agg(F.sum(weight).alias("met"))
+    )
+    of_category, of_other = Window.partitionBy("category"), Window.partitionBy("other")
+    chance = F.try_divide(F.sum("met").over(of_category) * F.sum("met").over(of_other), "all_met")
+    deviations = F.try_divide(F.col("met") - F.col("chance"), F.sqrt("chance"))
+    beyond = F.greatest(deviations - NOISE_DEVIATIONS, F.lit(0.0))
+    affinity = F.when(is_self, 1 + F.sum(beyond).over(of_category)).otherwise(beyond)
+    return (
+        meetings.withColumn("all_met", overall(meetings, F.sum("met")))
+        .withColumn("chance", chance)
+        .select("category", "other", affinity.alias("affinity"))
+    )
+
+
+def _category_mixes(affinities: DataFrame, missions: int, seed: int) -> DataFrame:
+    """Each category's ``mix`` of missions, and the ``weight`` of its document."""
+    vocabulary = overall(affinities, F.sort_array(F.collect_set("category")))
+    counts = F.transform("vocabulary", lambda word: F.coalesce(F.col("words")[word], F.lit(0.0)))
+    documents = materialize(
+        affinities.groupBy("category")
+        .agg(
+            F.map_from_entries(F.collect_list(F.struct("other", "affinity"))).alias("words"),
+            F.sum("affinity").alias("weight"),
+        )
+        .withColumn("vocabulary", vocabulary)
+        .select("category", "weight", array_to_vector(counts).alias("features"))
+        .orderBy("category")
+    )
+    if documents.isEmpty():
+        return documents.select("category", "weight", F.lit([0.0] * missions).alias("mix"))
+    model = _best_model(documents, missions, seed)
+    mix = vector_to_array(F.col("topicDistribution"))
+    return model.transform(documents).select("category", "weight", mix.alias("mix"))
+
+
+def _best_model(documents: DataFrame, missions: int, seed: int) -> LDAModel:
+    """The likeliest of several fits, as a single one can get stuck with two missions merged."""
+
+    def fit(start: int) -> tuple[float, LDAModel]:
+        model = LDA(
+            k=missions, seed=start, maxIter=ITERATIONS, subsamplingRate=1.0, learningOffset=1.0
+        ).fit(documents)
+        return model.logLikelihood(documents), model
+
+    fits = map_concurrently(documents.sparkSession, fit, range(seed, seed + STARTS))
+    return max(fits, key=lambda scored: scored[0])[1]
+
+
+def _leading_categories(mixes: DataFrame) -> DataFrame:
+    parts = mixes.select("category", "weight", F.posexplode("mix").alias("main_mission", "share"))
+    order = [F.desc(F.col("share") * F.col("weight")), F.asc("category")]
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "category")))["category"]
+    return (
+        top_per_group(parts, ["main_mission"], order, LEADING_CATEGORIES)
+        .groupBy("main_mission")
+        .agg(list_text(in_order).alias("main_categories"))
     )

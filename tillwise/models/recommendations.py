@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.scores import settled
 from tillwise.mining.affinity import association_rules
 from tillwise.models.backtest import Backtest, hold_out
 from tillwise.operators.aggregates import overall, stack
@@ -14,6 +15,8 @@ from tillwise.runtime.scratch import materialize
 HELD_OUT_DAYS = 90
 # A rule is part of the model if it raises a product's chance of being in the basket by this much.
 MIN_PULL = 0.02
+# Rules are learned within one basket, and carry over only in part to a later one.
+PULL_WEIGHT = 0.25
 
 _PURCHASE = ["member_id", "product_id"]
 
@@ -46,8 +49,7 @@ def product_recommendations(
         .groupBy(*_PURCHASE)
         .agg(F.sum("pull").alias("pull"))
         .join(popularity, "product_id")
-        # Rounding keeps the order of the summands from breaking ties.
-        .withColumn("score", F.round(F.col("reach") + F.col("pull"), 12))
+        .withColumn("score", settled(F.col("reach") + PULL_WEIGHT * F.col("pull")))
     )
     best = top_per_group(scored, ["member_id"], [F.desc("score"), F.asc("place")], count)
     return Backtest.of(

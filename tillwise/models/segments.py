@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.channels import is_store
 from tillwise.functions.money import total
-from tillwise.models.backtest import hold_out
+from tillwise.operators.aggregates import latest_date
 from tillwise.operators.filters import traceable_orders
+from tillwise.runtime.scratch import materialize
 
 _SPEND_AXIS = 2
 
@@ -20,7 +21,7 @@ def member_segments(orders: DataFrame, segments: int = 5, seed: int = 7) -> Data
     Counts and amounts go in as logarithms, so a few huge buyers don't claim a segment each.
     Segments are numbered by rising spend.
     """
-    stored, latest = hold_out(
+    stored = materialize(
         traceable_orders(orders)
         .groupBy("member_id")
         .agg(
@@ -28,10 +29,9 @@ def member_segments(orders: DataFrame, segments: int = 5, seed: int = 7) -> Data
             F.count("*").alias("order_rows"),
             total("revenue").alias("revenue"),
             F.avg((~is_store()).cast("double")).alias("online_share"),
-        ),
-        days=0,
+        )
     )
-    recency = F.datediff(latest, "date").alias("recency_days")
+    recency = F.datediff(latest_date(stored), "date").alias("recency_days")
     members = stored.select("member_id", recency, "order_rows", "revenue", "online_share")
     if members.isEmpty():
         return members.withColumn("segment", F.lit(0))

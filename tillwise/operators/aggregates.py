@@ -33,15 +33,6 @@ def summed_order_measures(copies: Column | None = None) -> list[Column]:
     return [total(revenue).alias("revenue"), F.sum(orders).alias("orders")]
 
 
-def line_measures() -> list[Column]:
-    """The aggregates ``sales``, distinct ``orders`` and distinct buyers of order lines."""
-    return [
-        total("sales").alias("sales"),
-        F.count_distinct("order_id").alias("orders"),
-        F.count_distinct("member_id").alias("buyers_count"),
-    ]
-
-
 def revenue_and_orders(orders: DataFrame, *keys: str) -> DataFrame:
     """Revenue and number of orders for each combination of ``keys``."""
     return group_known(orders, *keys).agg(*order_measures())
@@ -52,6 +43,27 @@ def revenue_by(orders: DataFrame, *keys: str) -> DataFrame:
     return group_known(orders, *keys).agg(total("revenue").alias("revenue"))
 
 
+def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
+    """Exact ``sales``, distinct ``orders`` and distinct buyers; here a null key is a group too.
+
+    Each line is grouped once by order and once by buyer, which spreads a hot key over all tasks.
+    The sales ride along with the buyers, where two ``count_distinct`` would shuffle a third copy.
+    """
+    by_buyer = F.grouping("order_id") == 1
+    return (
+        lines.groupingSets(
+            [[*keys, "order_id"], [*keys, "member_id"]], *keys, "order_id", "member_id"
+        )
+        .agg(F.when(by_buyer, F.sum("sales")).alias("sales"))
+        .groupBy(*keys)
+        .agg(
+            total("sales").alias("sales"),
+            F.count("order_id").alias("orders"),
+            F.count("member_id").alias("buyers_count"),
+        )
+    )
+
+
 def count_copies(rows: DataFrame, *columns: str) -> DataFrame:
     """The distinct values of ``columns`` (all by default), with their number of ``copies``.
 
@@ -76,12 +88,6 @@ def add_up(parts: Iterable[DataFrame], keys: Sequence[str]) -> DataFrame:
     return rows.groupBy(*keys).agg(*(_sum(field).alias(field.name) for field in measures))
 
 
-def level_name(*levels: str) -> Column:
-    """In a rollup, the name of each row's ``level``; ``levels`` run from the grand total down."""
-    ungrouped = F.bit_count(F.grouping_id())
-    return F.element_at(F.lit(list(levels)), len(levels) - ungrouped).alias("level")
-
-
 def overall(rows: DataFrame, aggregate: Column) -> Column:
     """One aggregate over all of ``rows``, usable as a constant in any other DataFrame."""
     return rows.agg(aggregate).scalar()

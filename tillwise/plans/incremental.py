@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from tillwise.metrics import products, revenue
 from tillwise.operators.aggregates import add_up, stack
-from tillwise.operators.changes import apply_changes, is_upsert
+from tillwise.operators.changes import apply_changes, change_order, is_upsert
 from tillwise.operators.filters import known
 from tillwise.plans.refresh import item_table
 from tillwise.quality.corrections import deciding_order_changes
 from tillwise.runtime.scratch import materialize, scratch_scope
+from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import FolderSink
 from tillwise.sinks.merges import by_date, rewrite
 
 OVERVIEW = "revenue_overview"
 ORDERS = "current_orders"
+APPLIED = "applied_order_changes"
+
+_CHANGE_ORDER_COLUMNS = "changed_at timestamp_ntz, change_id bigint"
 
 
 def store_overview(results: FolderSink, orders: DataFrame, members: DataFrame) -> None:
@@ -84,17 +88,23 @@ def store_orders(results: FolderSink, orders: DataFrame, grain: str = "month") -
     """Publish the copy of the order table that corrections are merged into."""
     with results.publish() as draft:
         draft.put(ORDERS, orders, by_date(grain=grain))
+        draft.define(APPLIED, schema_of(orders, ["order_id"], _CHANGE_ORDER_COLUMNS))
 
 
 def merge_order_changes(results: FolderSink, changes: DataFrame) -> None:
     """Merge corrections, cancellations and missed orders into the stored orders.
 
-    Only the partitions that lose or gain a row are rewritten. The last change of each order in
-    ``changes`` wins, so merging a feed twice is the same as merging it once.
+    Only the partitions that lose or gain a row are rewritten. Applied changes are logged, so one
+    that comes again, or comes after a newer one, has no effect even in a later merge.
     """
     with scratch_scope(), results.publish() as draft:
-        deciding = materialize(deciding_order_changes(changes))
+        applied = draft.base.read(APPLIED).select(
+            F.col("order_id").alias("applied_to"), change_order().alias("applied")
+        )
+        is_stale = (F.col("order_id") == F.col("applied_to")) & (change_order() <= F.col("applied"))
+        deciding = materialize(deciding_order_changes(changes).join(applied, is_stale, "left_anti"))
         replaced = draft.base.read(ORDERS).join(deciding, "order_id", "left_semi")
         touched = stack(rows.select("date") for rows in (replaced, deciding.where(is_upsert())))
         partitions = draft.base.partitions_of(ORDERS, touched)
         rewrite(draft, ORDERS, partitions, lambda rows: apply_changes(rows, deciding, "order_id"))
+        draft.append(APPLIED, deciding.select("order_id", "changed_at", "change_id"))

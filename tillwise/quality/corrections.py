@@ -66,7 +66,7 @@ def deciding_order_changes(changes: DataFrame) -> DataFrame:
 
 def store_revenue_diff(orders: DataFrame, changes: DataFrame) -> DataFrame:
     """The store revenue figures that the pending ``changes`` would add, remove or alter."""
-    corrected = apply_changes(orders, deciding_order_changes(changes), "order_id")
+    corrected = apply_changes(orders, materialize(deciding_order_changes(changes)), "order_id")
     before = store_revenue(orders).withColumnRenamed("revenue", "old_revenue")
     after = store_revenue(corrected).withColumnRenamed("revenue", "new_revenue")
     old, new = F.col("old_revenue"), F.col("new_revenue")

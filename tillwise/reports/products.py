@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.channels import is_online
@@ -18,13 +18,19 @@ from tillwise.metrics.products import (
     sold_product_groups,
     with_group,
 )
-from tillwise.operators.aggregates import latest_date, level_name, line_measures
+from tillwise.operators.aggregates import latest_date, line_totals
 from tillwise.operators.catalog import by_item, with_weighted_attributes
 from tillwise.operators.filters import known
 from tillwise.operators.histograms import cumulate, quantile
 from tillwise.operators.ranking import in_top_fraction, running_totals, top_per_group
 
-HIERARCHY = ["business_id", "category_id", "brand_id"]
+# The levels of the product hierarchy, with the ids that each groups by.
+LEVELS = {
+    "total": [],
+    "business": ["business_id"],
+    "category": ["business_id", "category_id"],
+    "brand": ["business_id", "category_id", "brand_id"],
+}
 
 
 def product_pareto(lines: DataFrame) -> DataFrame:
@@ -94,14 +100,16 @@ def hierarchy_sales(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
     An unknown id is a group of its own; ``level`` tells its null from that of a subtotal.
     """
-    monthly = known(lines, "date").withColumn("month", month_of())
-    levels = [["month", *HIERARCHY[:depth]] for depth in range(len(HIERARCHY) + 1)]
-    return (
-        with_weighted_attributes(monthly, catalog)
-        .groupingSets(levels, "month", *HIERARCHY)
-        .agg(level_name("total", "business", "category", "brand"), *line_measures())
-        .select("month", "level", *HIERARCHY, "sales", "orders", "buyers_count")
+    hierarchy = LEVELS["brand"]
+
+    def place(level: str) -> Column:
+        ids = (F.when(F.lit(name in LEVELS[level]), F.col(name)).alias(name) for name in hierarchy)
+        return F.struct(F.lit(level).alias("level"), *ids)
+
+    placed = with_weighted_attributes(known(lines, "date"), catalog).select(
+        month_of(), F.inline(F.array(*map(place, LEVELS))), "order_id", "member_id", "sales"
     )
+    return line_totals(placed, "month", "level", *hierarchy)
 
 
 def product_group_history(

@@ -13,7 +13,6 @@ from tillwise.functions.money import TOTAL, or_zero, ratio, share, total
 from tillwise.metrics.revenue import store_orders, store_revenue
 from tillwise.operators.aggregates import (
     latest_date,
-    level_name,
     order_measures,
     revenue_by,
     summed_order_measures,
@@ -37,10 +36,11 @@ def revenue_rollup(orders: DataFrame) -> DataFrame:
         .groupBy(*keys, F.when(member, F.col("member_id")).alias("buyer"))
         .agg(*order_measures(), total("revenue", member).alias("member_revenue"))
     )
+    level = F.get(F.lit(["site", "month", "year", "total"]), F.bit_count(F.grouping_id()))
     return (
         buyers.rollup(*keys)
         .agg(
-            level_name("total", "year", "month", "site"),
+            level.alias("level"),
             *summed_order_measures(),
             total("member_revenue").alias("member_revenue"),
             F.count_distinct("buyer").alias("buyers"),

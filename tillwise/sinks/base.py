@@ -1,7 +1,7 @@
 """What all sinks do, and the operations built on that."""
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +33,11 @@ class Shape(NamedTuple):
     columns: int
 
 
+def schema_of(rows: DataFrame, columns: Sequence[str], more: str) -> StructType:
+    """The schema of ``columns`` of ``rows``, followed by ``more`` columns given as DDL."""
+    return StructType([*(rows.schema[name] for name in columns), *StructType.fromDDL(more)])
+
+
 def align(rows: DataFrame, name: str, target: StructType) -> DataFrame:
     """``rows`` in the order and types of the target's columns, which are matched by name.
 

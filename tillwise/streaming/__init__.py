@@ -3,5 +3,5 @@
 Orders arrive up to months late and must still count, so no job uses a watermark. Where the state
 is as small as the result, such as totals per day and site, Spark's state store holds it. Where it
 would be as large as the input, such as every order seen so far, it is a partitioned table beside
-the result: a batch appends to it, and shuffles only the rows that share a key with the batch.
+the result: a batch appends to it, and works only on the rows that share a key with the batch.
 """

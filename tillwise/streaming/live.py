@@ -81,9 +81,3 @@ class LiveTable:
                 with results.publish() as draft:
                     self.merge(batch, draft)
                     draft.mark(self._feed, number)
-
-
-def schema_of(rows: DataFrame, columns: Sequence[str], more: str = "") -> StructType:
-    """The schema of ``columns`` of ``rows``, followed by ``more`` columns given as DDL."""
-    extra = StructType.fromDDL(more).fields if more else []
-    return StructType([*(rows.schema[name] for name in columns), *extra])

@@ -16,9 +16,10 @@ from tillwise.operators.aggregates import add_up, stack
 from tillwise.operators.filters import known
 from tillwise.operators.windows import so_far
 from tillwise.runtime.scratch import materialize
+from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
 from tillwise.sinks.merges import by_date, rewrite
-from tillwise.streaming.live import LiveTable, Table, schema_of
+from tillwise.streaming.live import LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
 _KEYS = ["date", "matched", "source"]

@@ -9,9 +9,10 @@ from tillwise.operators.changes import apply_changes, last_changes, usable_chang
 from tillwise.operators.filters import known, traceable_orders
 from tillwise.operators.windows import previous_date, so_far
 from tillwise.runtime.scratch import materialize
+from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
 from tillwise.sinks.merges import by_date, by_hash, rewrite, upsert
-from tillwise.streaming.live import LiveTable, Table, schema_of
+from tillwise.streaming.live import LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
 

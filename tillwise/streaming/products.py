@@ -12,9 +12,10 @@ from tillwise.operators.baskets import BASKET, Baskets, basket_lines
 from tillwise.operators.catalog import by_item, checked_items
 from tillwise.operators.filters import known
 from tillwise.runtime.scratch import materialize
+from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
 from tillwise.sinks.merges import accumulate, by_date
-from tillwise.streaming.live import LiveTable, Table, schema_of
+from tillwise.streaming.live import LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.operators.aggregates import stack
+from tillwise.runtime.scratch import materialize
 
 
 def with_earlier(
@@ -13,9 +14,10 @@ def with_earlier(
 ) -> DataFrame:
     """The batch, flagged ``is_new``, and the stored rows with the ``keys`` of it or of ``reach``.
 
-    While the batch's keys are few Spark broadcasts them, and the stored rows are only scanned.
+    The keys are stored so that Spark knows their size. While they are few it broadcasts them and
+    only scans the stored rows; beyond that it can split the partition of a hot key.
     """
-    touched = (batch if reach is None else reach).select(*keys).distinct()
+    touched = materialize((batch if reach is None else reach).select(*keys).distinct())
     earlier = stored.join(touched, list(keys), "left_semi")
     return stack(
         [batch.withColumn("is_new", F.lit(True)), earlier.withColumn("is_new", F.lit(False))]

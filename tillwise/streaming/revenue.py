@@ -9,9 +9,10 @@ from tillwise.metrics.revenue import SITE_DAY
 from tillwise.operators.aggregates import stack
 from tillwise.operators.filters import known
 from tillwise.runtime.scratch import materialize
+from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
 from tillwise.sinks.merges import accumulate, by_date, upsert
-from tillwise.streaming.live import LiveTable, Table, schema_of
+from tillwise.streaming.live import LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
 
