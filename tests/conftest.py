@@ -24,7 +24,6 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
-            "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
         },
     )

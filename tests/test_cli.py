@@ -20,9 +20,9 @@ def source(tmp_path) -> Path:
 @pytest.fixture
 def run(spark, tmp_path, source, results):
     config = tmp_path / "tenants.json"
-    shop = {"source": {"folder": str(source)}, "results": {"folder": results.root}}
+    shop = {"source": {"folder": str(source)}, "results": {"folder": results.root, "grain": "day"}}
     config.write_text(json.dumps({"shop": shop}))
-    return lambda command, *arguments: main([command, "--config", str(config), *arguments])
+    return lambda command, *arguments: main([command, "--tenants", str(config), *arguments])
 
 
 def test_list_describes_every_query(capsys):
@@ -42,6 +42,32 @@ def test_refresh_then_sql_then_unused(run, source, results, capsys):
     assert capsys.readouterr().out.split() == results.unused_folders(keep=1) != []
 
 
+def test_late_rows_are_merged_and_backfilled_after_a_refresh(run, source, results):
+    def deliver(*rows: dict) -> None:
+        items = [{"item": "product"}]
+        write_tables(source, order_record=rows, purchase_record=rows, product_item=items)
+
+    deliver({})
+    assert run("refresh", "shop", "--metric", "revenue_overview", "--metric", "item_sales") == 0
+    (first_day,) = results.read("product_sales").inputFiles()
+    deliver({}, {"date": "2024-01-02", "loaded_at": "2024-02-01 00:00"})
+    for _ in range(2):
+        assert run("merge-orders", "shop", "--since", "2024-02-01", "--before", "2024-02-02") == 0
+    assert [row.member_orders for row in results.read("revenue_overview").collect()] == [1, 1]
+    assert run("backfill", "shop", "--since", "2024-02-01") == 0
+    sales = results.read("product_sales")
+    assert sales.count() == 2 and first_day in sales.inputFiles()
+
+
+def test_check_and_merge_changes(run, source, results, capsys):
+    cancelled = {"change_id": 1, "changed_at": "2024-01-02 00:00", "op": "delete", "order_id": 1}
+    write_tables(source, order_record=[{"order_id": 1}, {"order_id": 2}], order_change=[cancelled])
+    assert run("check", "shop") == 0
+    assert "business_id" in capsys.readouterr().out
+    assert run("merge-changes", "shop") == 0
+    assert [row.order_id for row in results.read("current_orders").collect()] == [2]
+
+
 def test_an_unknown_tenant_fails_the_command(run):
     assert run("refresh", "nobody") == 1
 

@@ -63,7 +63,8 @@ def test_a_backfill_leaves_the_files_of_other_months_alone(spark, tmp_path, resu
     incremental.store_item_sales(results, lines.where("date < '2023-12-06'"), data.catalog)
     before = set(results.read("product_sales").inputFiles())
     since = datetime.datetime(2024, 2, 1)
-    assert incremental.backfill_item_sales(results, lines, data.catalog, since) == [day(late["date"])]
+    rebuilt = incremental.backfill_item_sales(results, lines, data.catalog, since)
+    assert rebuilt == [day(late["date"])]
     (kept,) = before.intersection(results.read("product_sales").inputFiles())
     assert "2023-11-01" in kept and results.read("product_sales").count() == 3
 

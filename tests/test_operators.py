@@ -61,16 +61,19 @@ def test_repeats_cross_chunk_limits(spark):
 
 @pytest.mark.parametrize("block_size", [1, 3, 1000])
 def test_pairs_are_the_same_however_baskets_are_tiled(spark, messy, block_size):
-    pairs = Baskets.of(basket_lines(load(spark, messy).lines), block_size).pairs()
+    baskets = Baskets.of(basket_lines(load(spark, messy).lines), block_size).gather()
     contents = brute.baskets(messy).items()
-    assert_rows(pairs, [(*key, *p) for key, items in contents for p in combinations(sorted(items), 2)])
+    pairs = [(*key, *pair) for key, items in contents for pair in combinations(sorted(items), 2)]
+    assert_rows(baskets.pairs(), pairs)
+    assert_rows(baskets.items(), [(*key, item) for key, items in contents for item in items])
+    assert baskets.count() == len(contents)
 
 
 def test_one_huge_basket_is_paired_by_all_tasks(spark):
     lines = spark.range(6000).selectExpr(
         "DATE'2024-01-01' AS date", "true AS is_online", "1 AS order_id", "id % 2000 AS product_id"
     )
-    pairs = Baskets.of(materialize(lines), block_size=100).pairs()
+    pairs = Baskets.of(materialize(lines), block_size=100).gather().pairs()
     assert pairs.count() == 2000 * 1999 // 2
     assert largest_task_share(pairs) < 0.25
 
@@ -90,7 +93,9 @@ def test_one_member_with_all_orders_is_spread_over_tasks(spark):
 
 def test_a_hot_product_is_split_when_the_catalog_is_too_large_to_broadcast(spark):
     lines = spark.range(0, 200_000, 1, 8).selectExpr(
-        "DATE'2024-01-01' AS date", "if(id % 2 = 0, 1, id % 5000) AS product_id", "hash(id) AS sales"
+        "DATE'2024-01-01' AS date",
+        "if(id % 2 = 0, 1, id % 5000) AS product_id",
+        "hash(id) AS sales",
     )
     catalog = spark.range(5000).selectExpr("id AS product_id", "id % 7 AS brand_id")
     small_cluster = {
@@ -127,10 +132,11 @@ def test_neighbours_are_found_within_and_across_hours(spark):
     draw, start = random.Random(5), datetime.datetime(2024, 1, 1)
     rows, expected = [], []
     for key in (1, 2):
-        times = [start + datetime.timedelta(minutes=m) for m in sorted(draw.sample(range(3000), 90))]
+        times = sorted(start + datetime.timedelta(minutes=m) for m in draw.sample(range(3000), 90))
         values = [draw.choice([None, 1, 2, 3]) for _ in times]
         rows += [(key, *row) for row in zip(times, values)]
-        expected += [(key, *row) for row in zip(times, values, [None, *values], [*values[1:], None])]
+        before, after = [None, *values[:-1]], [*values[1:], None]
+        expected += [(key, *row) for row in zip(times, values, before, after)]
     table = spark.createDataFrame(rows, "key int, time timestamp_ntz, value int")
     table = with_previous(table, "key", "time", F.col("value"), "before")
     assert_rows(with_next(table, "key", "time", F.col("value"), "after"), expected)

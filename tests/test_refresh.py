@@ -68,10 +68,10 @@ def test_a_stopped_refresh_shows_nothing_and_needs_no_repair(
         rows = [{"date": f"2024-01-0{number + 1}"} for number in range(orders)]
         refresh(load(spark, write_tables(tmp_path / "source", order_record=rows)), results, SOME)
 
-    def put_only_the_first(draft, name, rows, put=Draft.put):
+    def put_only_the_first(draft, name, *table, put=Draft.put):
         if name != SOME[0]:
             raise stop
-        put(draft, name, rows)
+        put(draft, name, *table)
 
     run(orders=1)
     with monkeypatch.context() as patch, pytest.raises(stop):
@@ -131,7 +131,8 @@ def test_a_refresh_from_and_into_a_database(spark, messy, database, monkeypatch)
         refresh_tenant(tenant, ["revenue_overview"])
     database.execute(
         """CREATE TABLE metric.revenue_overview (
-            date DATE, website_name VARCHAR(99), member_revenue DECIMAL(28, 2), member_orders BIGINT,
+            date DATE, website_name VARCHAR(99),
+            member_revenue DECIMAL(28, 2), member_orders BIGINT,
             not_member_revenue DECIMAL(28, 2), not_member_orders BIGINT,
             new_member_count BIGINT, member_count BIGINT)"""
     )

@@ -15,7 +15,8 @@ from tillwise.sinks import folder as folder_sink
 from tillwise.sinks.base import replace_rows
 from tillwise.sinks.catalog import CatalogSink
 from tillwise.sinks.database import DatabaseSink
-from tillwise.sinks.merges import by_date, by_hash, upsert
+from tillwise.sinks.merges import upsert
+from tillwise.sinks.partitioning import by_date, by_hash
 
 COLUMNS = "id bigint, note string, amount decimal(18,2), sold date"
 OLD = [(0, "old", None, None)]
@@ -38,8 +39,9 @@ def sink(request, spark):
             spark.sql(f"CREATE TABLE {made.namespace}.{name} ({COLUMNS}) USING parquet")
     else:
         made = DatabaseSink(request.getfixturevalue("database"))
+        columns = COLUMNS.replace("string", "clob")
         for name in ("notes", "others"):
-            made.database.execute(f"CREATE TABLE metric.{name} ({COLUMNS.replace('string', 'clob')})")
+            made.database.execute(f"CREATE TABLE metric.{name} ({columns})")
     old = spark.createDataFrame(OLD, COLUMNS)
     made.replace_tables({"notes": old, "others": old})
     return made
@@ -92,8 +94,9 @@ def test_a_database_constraint_rolls_all_tables_back(spark, database):
     database.execute("CREATE TABLE metric.loose (id BIGINT, origin VARCHAR(9) DEFAULT 'spark')")
     database.execute("CREATE TABLE metric.keyed (id BIGINT PRIMARY KEY)")
     sink.replace_tables({"loose": spark.range(1), "keyed": spark.range(1)})
+    repeated = spark.range(2).union(spark.range(2))
     with pytest.raises(Exception, match="duplicate key"):
-        sink.replace_tables({"loose": spark.range(9), "keyed": spark.range(2).union(spark.range(2))})
+        sink.replace_tables({"loose": spark.range(9), "keyed": repeated})
     assert_rows(sink.read("loose"), [(0, "spark")])
     assert sink.table_names() == {"loose", "keyed"}
 

@@ -158,7 +158,8 @@ def test_shuffled_batches_with_a_crash_after_publishing(landing, messy, monkeypa
         for name in streamed:
             landing.deliver(name, tables[name][part::3])
         if part == 1:
-            with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="lost"):
+            crash = pytest.raises(StreamingQueryException, match="lost")
+            with monkeypatch.context() as patch, crash:
                 patch.setattr(LiveTable, "_publish", publish_and_crash)
                 landing.catch_up(job)
         else:

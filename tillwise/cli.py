@@ -1,16 +1,19 @@
 """The command line that a scheduler or an analyst calls."""
 
 import argparse
+import datetime
 import inspect
 import json
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from tillwise.errors import ConfigurationError, TillwiseError
-from tillwise.plans import statements
+from tillwise.functions.dates import loaded_before
+from tillwise.plans import incremental, statements
 from tillwise.plans.refresh import METRICS, refresh_tenants
 from tillwise.plans.tenants import Tenant, Tenants
+from tillwise.quality.audit import dataset_profile
 from tillwise.registry import QUERIES, TOPICS
 from tillwise.runtime.scratch import scratch_scope
 from tillwise.runtime.session import build_session
@@ -21,6 +24,8 @@ from tillwise.streaming.jobs import JOBS
 
 log = logging.getLogger("tillwise")
 
+SHOWN_ROWS = 50
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit code."""
@@ -30,10 +35,10 @@ def main(argv: Sequence[str] | None = None) -> int:
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = build_session(f"tillwise {args.command}")
+    spark = build_session(f"tillwise {args.command}", settings=dict(args.conf))
     try:
         with scratch_scope():
-            args.run(Tenants.from_file(spark, args.config), args)
+            args.run(Tenants.from_file(spark, args.tenants), args)
     except TillwiseError as error:
         log.error("%s", error)
         return 1
@@ -45,23 +50,35 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the queries.")
 
-    def command(name: str, run, tenants: str | None = None) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable, nargs: str | None = None) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
-        added.add_argument("--config", required=True, help="JSON file that defines the tenants")
-        added.add_argument("tenant", nargs=tenants)
+        added.add_argument("--tenants", required=True, help="JSON file that defines the tenants")
+        added.add_argument(
+            "--conf", action="append", default=[], type=_setting, help="a Spark setting, KEY=VALUE"
+        )
+        added.add_argument("tenant", nargs=nargs)
         added.set_defaults(run=run)
         return added
 
-    refresh = command("refresh", _refresh, tenants="+")
+    refresh = command("refresh", _refresh, nargs="+")
     refresh.add_argument("--metric", action="append", choices=METRICS, help="only this; repeatable")
 
+    command("check", _check)
+    command("merge-changes", _merge_changes)
+
+    instant = {"required": True, "type": datetime.datetime.fromisoformat, "metavar": "INSTANT"}
+    merge_orders = command("merge-orders", _merge_orders)
+    merge_orders.add_argument("--since", **instant)
+    merge_orders.add_argument("--before", **instant)
+    command("backfill", _backfill).add_argument("--since", **instant)
+
     query = command("query", _query)
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the list command")
     query.add_argument("--publish", metavar="TABLE", help="store the result instead of showing it")
 
     sql = command("sql", _sql)
     sql.add_argument("statement")
-    sql.add_argument("--parameters", type=_json, default={}, help="values of :name markers, as JSON")
+    sql.add_argument("--parameters", type=_json, default={}, help="JSON values of :name markers")
     sql.add_argument("--date", action="append", default=[], help="result column to read as a date")
     sql.add_argument("--write", action="store_true", help="the statement changes a table")
 
@@ -87,11 +104,45 @@ def _refresh(tenants: Tenants, args: argparse.Namespace) -> None:
     refresh_tenants(tenants, args.tenant, args.metric or METRICS)
 
 
+def _check(tenants: Tenants, args: argparse.Namespace) -> None:
+    """Check a tenant's source tables, and show the rows and nulls of every input column."""
+    dataset_profile(tenants.resolve(args.tenant).dataset()).show(SHOWN_ROWS)
+
+
+def _merge_changes(tenants: Tenants, args: argparse.Namespace) -> None:
+    """Merge the order corrections into the stored orders, which the first run copies."""
+    tenant = tenants.resolve(args.tenant)
+    data, results = tenant.dataset(), _folder_results(tenant)
+    if incremental.ORDERS not in results.table_names():
+        incremental.store_orders(results, data.orders)
+    incremental.merge_order_changes(results, data.table("order_change"))
+
+
+def _merge_orders(tenants: Tenants, args: argparse.Namespace) -> None:
+    """Add the orders loaded in a period after the last refresh to the revenue overview, once."""
+    tenant = tenants.resolve(args.tenant)
+    orders = tenant.dataset().table("order_record", arrival=True)
+    batch = orders.where(~loaded_before(args.since) & loaded_before(args.before))
+    name = f"{args.since} to {args.before}"
+    if not incremental.merge_into_overview(_folder_results(tenant), name, batch):
+        log.info("the orders loaded from %s were merged before", name)
+
+
+def _backfill(tenants: Tenants, args: argparse.Namespace) -> None:
+    """Rebuild the days of the <item>_sales tables that lines loaded since an instant touch."""
+    tenant = tenants.resolve(args.tenant)
+    data, results = tenant.dataset(), _folder_results(tenant)
+    lines = data.table("purchase_record", arrival=True)
+    for item in data.items:
+        days = incremental.backfill_item_sales(results, lines, data.catalog, args.since, item)
+        log.info("rebuilt %d days of %s sales", len(days), item)
+
+
 def _query(tenants: Tenants, args: argparse.Namespace) -> None:
     """Run a named query on a tenant's sources."""
     tenant, query = tenants.resolve(args.tenant), QUERIES[args.name]
     if not args.publish:
-        query(tenant.spark, tenant.dataset()).show()
+        query(tenant.spark, tenant.dataset()).show(SHOWN_ROWS)
         return
     # Some queries keep tables of their own, such as a quarantine; those are published too.
     keeps_tables = "results" in inspect.signature(query).parameters
@@ -105,7 +156,7 @@ def _sql(tenants: Tenants, args: argparse.Namespace) -> None:
     if args.write:
         statements.execute(tenant, args.statement, args.parameters)
     else:
-        statements.query(tenant, args.statement, args.parameters, args.date).show()
+        statements.query(tenant, args.statement, args.parameters, args.date).show(SHOWN_ROWS)
 
 
 def _stream(tenants: Tenants, args: argparse.Namespace) -> None:
@@ -126,10 +177,19 @@ def _unused(tenants: Tenants, args: argparse.Namespace) -> None:
             print(folder)
 
 
-def _live_results(tenant: Tenant, job: str) -> FolderSink:
+def _folder_results(tenant: Tenant) -> FolderSink:
     if not isinstance(tenant.results, FolderSink):
         raise ConfigurationError(f"the results of tenant {tenant.name} are not in a folder")
-    return FolderSink(tenant.spark, f"{tenant.results.root}/live/{job}")
+    return tenant.results
+
+
+def _live_results(tenant: Tenant, job: str) -> FolderSink:
+    return FolderSink(tenant.spark, f"{_folder_results(tenant).root}/live/{job}")
+
+
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
 
 
 def _json(text: str) -> dict:

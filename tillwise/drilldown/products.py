@@ -41,7 +41,7 @@ def multi_product_baskets(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def basket_pairs(spark: SparkSession, tables: Tables) -> DataFrame:
     """The pairs of products that each basket counts for."""
-    return Baskets.of(basket_lines(load(spark, tables).lines)).pairs()
+    return Baskets.of(basket_lines(load(spark, tables).lines)).gather().pairs()
 
 
 def latest_sale(spark: SparkSession, tables: Tables) -> DataFrame:

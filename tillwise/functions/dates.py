@@ -1,5 +1,7 @@
 """Strict date and time parsing, and calendar arithmetic that no time zone affects."""
 
+import datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -53,5 +55,10 @@ def in_days_ending(end: Column, days: int, date: str = "date") -> Column:
     return (F.col(date) > F.date_sub(end, days)) & (F.col(date) <= end)
 
 
+def loaded_before(instant: datetime.datetime) -> Column:
+    """Whether a row had arrived before ``instant``, both read off the same wall clock."""
+    return F.col("loaded_at") < F.lit(instant.isoformat()).cast("timestamp_ntz")
+
+
 def _clock_field(time: str, position: int) -> Column:
     return F.substring(time, 3 * position + 1, 2).try_cast("int")

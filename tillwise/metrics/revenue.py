@@ -88,14 +88,16 @@ def member_days(orders: DataFrame) -> DataFrame:
     return dated.groupBy("member_id", "date", is_online()).agg(*order_measures())
 
 
-def with_home_address(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Each row once per known address of its member, with the ``copies`` of that address.
-
-    Members without an id take the rows without one.
-    """
+def home_addresses(members: DataFrame) -> DataFrame:
+    """The distinct known addresses of each member, the ``resident``, with their ``copies``."""
     homes = count_copies(known(members, "city", "region"), "member_id", "city", "region")
-    homes = homes.withColumnRenamed("member_id", "resident")
-    return rows.join(homes, F.col("member_id").eqNullSafe(F.col("resident"))).drop("resident")
+    return homes.withColumnRenamed("member_id", "resident")
+
+
+def with_home_address(rows: DataFrame, members: DataFrame) -> DataFrame:
+    """Each row once per home address of its member. Members without an id take rows without one."""
+    lives_there = F.col("member_id").eqNullSafe(F.col("resident"))
+    return rows.join(home_addresses(members), lives_there).drop("resident")
 
 
 def source_revenue(orders: DataFrame) -> DataFrame:

@@ -96,7 +96,8 @@ def _votes(lines: DataFrame, voter: Sequence[str], labels: DataFrame) -> DataFra
         .agg(F.count("*").alias("in_category"))
         .withColumn("labelled", F.sum("in_category").over(Window.partitionBy(*voter)))
     )
-    others = F.col("in_category") - F.col("known_category").eqNullSafe(F.col("category")).cast("int")
+    is_own_category = F.col("known_category").eqNullSafe(F.col("category"))
+    others = F.col("in_category") - is_own_category.cast("int")
     all_others = F.col("labelled") - F.isnotnull("known_category").cast("int")
     return (
         holdings.join(tallies, list(voter))

@@ -45,8 +45,8 @@ def member_churn(
     members = _standing(days, cutoff, horizon).withColumns(columns)
     count, churned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if count >= MIN_EXAMPLES and 0 < churned < count:
-        model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3).fit(examples)
-        members = model.transform(members)
+        model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
+        members = model.fit(examples).transform(members)
     else:
         members = members.withColumn("prediction", F.lit((churned + 1) / (count + 2)))
     return Backtest.of(
@@ -82,8 +82,8 @@ def member_value_forecast(
     examples = _examples(days, cutoff, horizon, columns)
     members = _standing(days, cutoff, horizon).withColumns(columns)
     if examples.count() >= MIN_EXAMPLES:
-        model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight").fit(examples)
-        members = model.transform(members)
+        model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
+        members = model.fit(examples).transform(members)
     else:
         members = members.withColumn("prediction", yearly)
     return Backtest.of(

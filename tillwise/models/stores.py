@@ -37,11 +37,8 @@ def store_revenue_forecast(
         .withColumns({"revenue": or_zero("revenue"), "weekday": F.weekday("date")})
     )
     weight = F.pow(0.5, F.datediff(cutoff, "date") / HALF_LIFE_DAYS)
-    levels = (
-        series.where(F.col("date") <= cutoff)
-        .groupBy("store_id")
-        .agg(ratio(F.sum(weight * F.col("revenue")), F.sum(weight * F.col("rhythm"))).alias("level"))
-    )
+    level = ratio(F.sum(weight * F.col("revenue")), F.sum(weight * F.col("rhythm")))
+    levels = series.where(F.col("date") <= cutoff).groupBy("store_id").agg(level.alias("level"))
     last_week = past.where(in_days_ending(cutoff, 7)).select(
         "store_id", F.weekday("date").alias("weekday"), F.col("revenue").alias("last_week")
     )

@@ -3,15 +3,16 @@
 A basket is the lines of one order on one day and channel. Its k distinct items make k(k-1)/2
 pairs, and none is ever dropped. Ordinary baskets are expanded where they are gathered. The rare
 huge ones, such as a wholesale order or a default order number, are found first and cut into
-tiles, so that no task holds one of them whole.
+blocks, so that no task gathers or pairs one of them whole.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.channels import is_online
+from tillwise.operators.aggregates import stack
 from tillwise.operators.filters import known
 from tillwise.runtime.scratch import materialize
 from tillwise.runtime.session import shuffle_partitions
@@ -30,6 +31,33 @@ def basket_contents(lines: DataFrame, item: str = "product_id") -> DataFrame:
     return known(lines, item).select(*BASKET, item).distinct()
 
 
+@dataclass(frozen=True)
+class BasketItems:
+    """Distinct ``items`` as arrays: a row per ordinary basket, and per block of a huge one."""
+
+    whole: DataFrame
+    blocks: DataFrame | None
+
+    def stored(self) -> "BasketItems":
+        """The same, computed once for several uses."""
+        return replace(self, whole=materialize(self.whole))
+
+    def count(self) -> int:
+        """The number of baskets."""
+        huge = 0 if self.blocks is None else self.blocks.select(*BASKET).distinct().count()
+        return self.whole.count() + huge
+
+    def items(self) -> DataFrame:
+        """One row per basket and ``item``."""
+        arrays = stack(part for part in (self.whole, self.blocks) if part is not None)
+        return arrays.select(*BASKET, F.explode("items").alias("item"))
+
+    def pairs(self) -> DataFrame:
+        """One row per basket and pair ``item_1 < item_2``."""
+        pairs = _pairs_in_place(self.whole)
+        return pairs if self.blocks is None else pairs.unionByName(_pairs_by_tile(self.blocks))
+
+
 @dataclass(frozen=True)
 class Baskets:
     """`basket_lines`, divided by whether their basket has more than ``block_size`` of them."""
@@ -40,7 +68,7 @@ class Baskets:
 
     @classmethod
     def of(cls, lines: DataFrame, block_size: int = BLOCK_SIZE) -> "Baskets":
-        """Measure the baskets once, for any number of `pairs` calls."""
+        """Measure the baskets once, for any number of `gather` calls."""
         sizes = lines.groupBy(*BASKET).count()
         huge = materialize(sizes.where(F.col("count") > block_size).select(*BASKET))
         if huge.isEmpty():
@@ -49,44 +77,39 @@ class Baskets:
             lines.join(huge, BASKET, "left_anti"), lines.join(huge, BASKET, "left_semi"), block_size
         )
 
-    def pairs(self, item: str = "product_id") -> DataFrame:
-        """One row per basket and pair ``item_1 < item_2`` of its distinct non-null items."""
-        pairs = _pairs_in_place(known(self.ordinary, item), item)
+    def gather(self, item: str = "product_id") -> BasketItems:
+        """The distinct non-null values of the column ``item`` in each basket."""
+        items = F.sort_array(F.collect_set(item)).alias("items")
+        whole = known(self.ordinary, item).groupBy(*BASKET).agg(items)
         if self.huge is None:
-            return pairs
-        return pairs.unionByName(_pairs_by_tile(self.huge, item, self.block_size))
+            return BasketItems(whole, None)
+        contents = basket_contents(self.huge, item)
+        needed = F.ceil(F.count("*") / self.block_size).alias("blocks")
+        blocks = (
+            contents.join(contents.groupBy(*BASKET).agg(needed), BASKET)
+            .groupBy(*BASKET, "blocks", F.pmod(F.xxhash64(item), F.col("blocks")).alias("block"))
+            .agg(items)
+        )
+        return BasketItems(whole, materialize(blocks))
 
 
-def _pairs_in_place(lines: DataFrame, item: str) -> DataFrame:
+def _pairs_in_place(whole: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     return (
-        lines.groupBy(*BASKET)
-        .agg(F.sort_array(F.collect_set(item)).alias("items"))
-        .where(F.size("items") > 1)
+        whole.where(F.size("items") > 1)
         .select(*BASKET, "items", F.posexplode("items").alias("position", "item_1"))
         .select(*BASKET, "item_1", F.explode(later_items).alias("item_2"))
     )
 
 
-def _pairs_by_tile(lines: DataFrame, item: str, block_size: int) -> DataFrame:
-    """Hash each basket's items into blocks; every two blocks form a tile of bounded work."""
-    contents = basket_contents(lines, item)
-    block_counts = contents.groupBy(*BASKET).agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    blocks = materialize(
-        contents.join(block_counts, BASKET)
-        .groupBy(*BASKET, "blocks", F.pmod(F.xxhash64(item), F.col("blocks")).alias("block"))
-        .agg(F.collect_list(item).alias("items"))
-    )
-    tiles = (
-        blocks.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1)))
-        .join(
-            blocks.select(*BASKET, F.col("block").alias("other"), F.col("items").alias("others")),
-            [*BASKET, "other"],
-        )
-        .repartition(shuffle_partitions(lines.sparkSession), *BASKET, "block", "other")
-    )
+def _pairs_by_tile(blocks: DataFrame) -> DataFrame:
+    """Every two blocks of a basket form a tile of bounded work, and tiles go to different tasks."""
+    others = blocks.select(*BASKET, F.col("block").alias("other"), F.col("items").alias("others"))
     return (
-        tiles.withColumn("a", F.explode("items"))
+        blocks.withColumn("other", F.explode(F.sequence("block", F.col("blocks") - 1)))
+        .join(others, [*BASKET, "other"])
+        .repartition(shuffle_partitions(blocks.sparkSession), *BASKET, "block", "other")
+        .withColumn("a", F.explode("items"))
         .withColumn("b", F.explode("others"))
         .where((F.col("block") != F.col("other")) | (F.col("a") < F.col("b")))
         .select(*BASKET, F.least("a", "b").alias("item_1"), F.greatest("a", "b").alias("item_2"))

@@ -5,6 +5,7 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.functions.dates import loaded_before
 from tillwise.metrics import products, revenue
 from tillwise.operators.aggregates import add_up, stack
 from tillwise.operators.changes import apply_changes, change_order, is_upsert
@@ -14,7 +15,8 @@ from tillwise.quality.corrections import deciding_order_changes
 from tillwise.runtime.scratch import materialize, scratch_scope
 from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import FolderSink
-from tillwise.sinks.merges import by_date, rewrite
+from tillwise.sinks.merges import rewrite
+from tillwise.sinks.partitioning import by_date
 
 OVERVIEW = "revenue_overview"
 ORDERS = "current_orders"
@@ -73,8 +75,8 @@ def backfill_item_sales(
     Distinct counts cannot be added to, so a touched day is rebuilt from all its lines, which also
     makes the backfill safe to repeat. The days go into the scan as a filter.
     """
-    arrived = lines.where(F.col("loaded_at") >= F.lit(since.isoformat()).cast("timestamp_ntz"))
-    days = sorted(row.date for row in known(arrived, "date").select("date").distinct().collect())
+    arrived = known(lines.where(~loaded_before(since)), "date")
+    days = sorted(row.date for row in arrived.select("date").distinct().collect())
     is_touched = F.col("date").isin(days)
     rebuilt = products.item_sales(products.item_lines(lines.where(is_touched), catalog), item)
     name = item_table("item_sales", item)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwise.functions.channels import STORE_SITE
 from tillwise.plans import incremental, statements
 from tillwise.plans.refresh import refresh_tenant
-from tillwise.plans.tenants import Tenant
+from tillwise.plans.tenants import ad_hoc_tenant
 from tillwise.quality.audit import dataset_profile
 
 CHANGES_OF_INTEREST = """
@@ -28,17 +28,17 @@ INSERT_SITE_TOTALS = """
 
 def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild and publish every result table, and report the rows and columns of each."""
-    return refresh_tenant(Tenant.ad_hoc(spark, folder))
+    return refresh_tenant(ad_hoc_tenant(spark, folder))
 
 
 def tenant_dataset(spark: SparkSession, folder: str) -> DataFrame:
     """Load and check the inputs that the metrics share, and report their sizes and nulls."""
-    return dataset_profile(Tenant.ad_hoc(spark, folder).dataset())
+    return dataset_profile(ad_hoc_tenant(spark, folder).dataset())
 
 
 def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Store the orders, merge the pending corrections into them and return the stored table."""
-    tenant = Tenant.ad_hoc(spark, folder)
+    tenant = ad_hoc_tenant(spark, folder)
     data = tenant.dataset()
     incremental.store_orders(tenant.results, data.orders)
     incremental.merge_order_changes(tenant.results, data.table("order_change"))
@@ -54,12 +54,12 @@ def selected_order_changes(
 ) -> DataFrame:
     """Order changes picked by a parameterised query, with their date text read as dates."""
     parameters = {"op": op, "skip": skip, "minimum": minimum}
-    return statements.query(Tenant.ad_hoc(spark, folder), CHANGES_OF_INTEREST, parameters, ["date"])
+    return statements.query(ad_hoc_tenant(spark, folder), CHANGES_OF_INTEREST, parameters, ["date"])
 
 
 def labelled_site_totals(spark: SparkSession, folder: str) -> DataFrame:
     """A table of daily totals per labelled site, created and filled by write statements."""
-    tenant = Tenant.ad_hoc(spark, folder)
+    tenant = ad_hoc_tenant(spark, folder)
     statements.execute(tenant, CREATE_SITE_TOTALS)
     for site, label in ((STORE_SITE, "stores"), ("web", "owner's site")):
         statements.execute(tenant, INSERT_SITE_TOTALS, {"site": site, "label": label})

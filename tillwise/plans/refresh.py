@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,54 +13,31 @@ from tillwise.operators.aggregates import stack
 from tillwise.operators.baskets import Baskets, basket_lines
 from tillwise.operators.catalog import ITEMS
 from tillwise.plans.tenants import Tenant, Tenants
+from tillwise.runtime.concurrency import map_concurrently
 from tillwise.runtime.scratch import materialize, scratch_scope
 from tillwise.sinks.base import Sink, table_shapes
 from tillwise.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
-
-class _Shared:
-    """Steps that several tables of one refresh need. Each is prepared on first use."""
-
-    def __init__(self, data: Dataset):
-        self._data = data
-
-    @cached_property
-    def overview(self) -> DataFrame:
-        return revenue.revenue_overview(self._data.orders, self._data.members)
-
-    @cached_property
-    def item_lines(self) -> DataFrame:
-        """Stored, because up to eight tables would each repeat the largest join of the refresh."""
-        return materialize(products.item_lines(self._data.lines, self._data.catalog))
-
-    @cached_property
-    def baskets(self) -> Baskets:
-        return Baskets.of(basket_lines(self.item_lines))
-
-
-_SINGLE_TABLE: dict[str, Callable[[Dataset, _Shared], DataFrame]] = {
-    "revenue_overview": lambda _, shared: shared.overview,
-    "region_revenue": lambda data, _: revenue.region_revenue(data.orders, data.members),
-    "source_revenue": lambda data, _: revenue.source_revenue(data.orders),
-    "store_revenue": lambda data, _: revenue.store_revenue(data.orders),
-    "hourly_revenue_store": lambda data, _: revenue.hourly_revenue_store(data.orders),
-    "hourly_revenue": lambda data, _: revenue.hourly_revenue(data.orders),
-    "member_revenue_info": lambda data, _: members.member_revenue_info(data.orders, data.members),
-    "member_order_interval": lambda data, _: members.member_order_interval(data.orders),
-    "daily_members": lambda data, shared: members.daily_members(
-        data.orders, data.members, shared.overview
+_SINGLE_TABLES: dict[str, Callable[[Dataset], DataFrame]] = {
+    "product_group": lambda data: products.product_group(data.lines, data.catalog),
+    "revenue_overview": lambda data: revenue.revenue_overview(data.orders, data.members),
+    "region_revenue": lambda data: revenue.region_revenue(data.orders, data.members),
+    "source_revenue": lambda data: revenue.source_revenue(data.orders),
+    "store_revenue": lambda data: revenue.store_revenue(data.orders),
+    "hourly_revenue_store": lambda data: revenue.hourly_revenue_store(data.orders),
+    "hourly_revenue": lambda data: revenue.hourly_revenue(data.orders),
+    "member_revenue_info": lambda data: members.member_revenue_info(data.orders, data.members),
+    "member_order_interval": lambda data: members.member_order_interval(data.orders),
+    "daily_members": lambda data: members.daily_members(
+        data.orders, data.members, overview=_SINGLE_TABLES["revenue_overview"](data)
     ),
-    "product_group": lambda data, _: products.product_group(data.lines, data.catalog),
-}
-_TABLE_PER_ITEM: dict[str, Callable[[str, _Shared], DataFrame]] = {
-    "item_sales": lambda item, shared: products.item_sales(shared.item_lines, item),
-    "item_concurrent": lambda item, shared: products.item_concurrent(shared.baskets, item),
 }
 
-# The longest jobs come first, so that the short ones fill the gaps they leave.
-METRICS = (*_TABLE_PER_ITEM, *_SINGLE_TABLE)
+# These two have one table per configured product dimension.
+ITEM_METRICS = ("item_sales", "item_concurrent")
+METRICS = (*ITEM_METRICS, *_SINGLE_TABLES)
 
 
 def item_table(metric: str, item: str) -> str:
@@ -77,15 +54,15 @@ def refresh(data: Dataset, results: Sink, metrics: Sequence[str] = METRICS) -> l
     unknown = [metric for metric in metrics if metric not in METRICS]
     if unknown:
         raise ConfigurationError(f"unknown metric {', '.join(unknown)}; have {', '.join(METRICS)}")
-    shared, tables, retired = _Shared(data), {}, []
+    per_item = [metric for metric in ITEM_METRICS if metric in metrics]
+    retired = [
+        item_table(metric, item) for metric in per_item for item in ITEMS if item not in data.items
+    ]
+    steps = [partial(_item_tables, data, per_item)] if per_item else []
+    steps += [partial(_single_table, data, name) for name in _SINGLE_TABLES if name in metrics]
     with scratch_scope():
-        for metric in metrics:
-            if metric in _SINGLE_TABLE:
-                tables[metric] = _SINGLE_TABLE[metric](data, shared)
-                continue
-            for item in data.items:
-                tables[item_table(metric, item)] = _TABLE_PER_ITEM[metric](item, shared)
-            retired += [item_table(metric, item) for item in ITEMS if item not in data.items]
+        prepared = map_concurrently(results.spark, lambda step: step(), steps)
+        tables = {name: rows for part in prepared for name, rows in part.items()}
         results.replace_tables(tables, retired)
     return list(tables)
 
@@ -93,7 +70,7 @@ def refresh(data: Dataset, results: Sink, metrics: Sequence[str] = METRICS) -> l
 def refresh_tenant(tenant: Tenant, metrics: Sequence[str] = METRICS) -> DataFrame:
     """`refresh` a tenant, and log and return the rows and columns of each table as published."""
     names = refresh(tenant.dataset(), tenant.results, metrics)
-    shapes = materialize(table_shapes(tenant.spark, tenant.results, names).coalesce(1))
+    shapes = materialize(table_shapes(tenant.results, names).coalesce(1))
     for shape in shapes.take(len(names)):
         log.info("tenant %s: %s has %d rows and %d columns", tenant.name, *shape)
     return shapes
@@ -121,3 +98,21 @@ def refresh_tenants(
     if failures:
         raise TenantsFailedError(failures)
     return stack(shapes)
+
+
+def _single_table(data: Dataset, metric: str) -> dict[str, DataFrame]:
+    return {metric: _SINGLE_TABLES[metric](data)}
+
+
+def _item_tables(data: Dataset, metrics: Sequence[str]) -> dict[str, DataFrame]:
+    """Up to eight tables share the largest join of the refresh, so its result is stored once."""
+    lines = materialize(products.item_lines(data.lines, data.catalog))
+    builders = {"item_sales": partial(products.item_sales, lines)}
+    if "item_concurrent" in metrics:
+        baskets = Baskets.of(basket_lines(lines))
+        builders["item_concurrent"] = partial(products.item_concurrent, baskets)
+    return {
+        item_table(metric, item): builders[metric](item)
+        for item in data.items
+        for metric in metrics
+    }

@@ -66,11 +66,12 @@ def metric_reconciliation(orders: DataFrame, members: DataFrame) -> DataFrame:
     profiles = members.groupBy(F.col("member_id").alias("profile_id")).agg(
         *(F.count_if(shown).alias(name) for name, shown in shown_per_profile.items())
     )
+    amounts = ["total_revenue", *shown_if, *shown_per_profile]
     return (
         buyer_days.join(profiles, F.col("member_id").eqNullSafe(F.col("profile_id")), "left")
         .withColumns({name: F.col(name) * F.col("member_revenue") for name in shown_per_profile})
         .groupBy("date")
-        .agg(*(total(name).alias(name) for name in ("total_revenue", *shown_if, *shown_per_profile)))
+        .agg(*(total(name).alias(name) for name in amounts))
         .unpivot(["date", "total_revenue"], None, "metric", "shown_revenue")
         .select("date", "metric", "total_revenue", "shown_revenue")
         .withColumn("gap", (F.col("total_revenue") - F.col("shown_revenue")).cast(TOTAL))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.dates import month_of
 from tillwise.functions.money import ratio
-from tillwise.metrics.revenue import with_home_address
+from tillwise.metrics.revenue import home_addresses
 from tillwise.operators.aggregates import revenue_and_orders, stack, summed_order_measures
 from tillwise.operators.changes import is_upsert, last_changes, usable_changes
 from tillwise.operators.filters import known, member_orders, traceable_orders
@@ -63,11 +63,17 @@ def region_revenue_as_of(orders: DataFrame, members: DataFrame, changes: DataFra
     )
     edits_first = so_far(["member_id"], "date", F.isnull("edit"))
     in_force = F.last("edit", ignorenulls=True).over(edits_first)
-    order_days = materialize(known(timeline.withColumn("edit", in_force), "orders"))
-    edited = order_days.select("*", "edit.address.*", F.lit(1).alias("copies"))
-    unedited = with_home_address(order_days.where(F.isnull("edit")), members)
+    homes = home_addresses(members).withColumn("home", F.struct("city", "region"))
+    is_unedited = (F.col("member_id") == F.col("resident")) & F.isnull("edit")
+    placed = (
+        known(timeline.withColumn("edit", in_force), "orders")
+        .join(homes, is_unedited, "left")
+        .withColumn("address", F.coalesce("edit.address", "home"))
+        .select("member_id", "date", "address.*", "revenue", "orders", "copies")
+        .fillna({"copies": 1})
+    )
     return (
-        stack([known(edited, "city", "region"), unedited])
+        known(placed, "city", "region")
         .groupBy(month_of(), "city", "region")
         .agg(
             *summed_order_measures(F.col("copies")), F.count_distinct("member_id").alias("members")

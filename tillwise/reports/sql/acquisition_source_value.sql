@@ -5,7 +5,8 @@ WITH traced AS (
 ), first_orders AS (
     SELECT *
     FROM traced
-    QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY date, order_id, is_online, source) = 1
+    WINDOW history AS (PARTITION BY member_id ORDER BY date, order_id, is_online, source)
+    QUALIFY row_number() OVER history = 1
 )
 SELECT f.is_online, f.source, count(DISTINCT member_id) AS members,
        count(DISTINCT member_id) FILTER (o.date > f.date) AS repeat_members,

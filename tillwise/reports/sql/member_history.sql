@@ -1,5 +1,6 @@
 WITH edits AS (
-    SELECT *, if(op = 'delete', 'deleted', json_array(is_member, gender, city, region)::TEXT) AS state
+    SELECT *,
+           if(op = 'delete', 'deleted', json_array(is_member, gender, city, region)::TEXT) AS state
     FROM member_change
     WHERE member_id IS NOT NULL AND op IN ('upsert', 'delete')
     QUALIFY row_number() OVER (PARTITION BY member_id, changed_at ORDER BY change_id DESC) = 1

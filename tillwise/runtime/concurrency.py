@@ -1,7 +1,7 @@
 """Independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
 
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -28,6 +28,8 @@ def map_concurrently(
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
             for item in items
         ]
+        for future in as_completed(futures):
+            future.result()
         return [future.result() for future in futures]
     finally:
         pool.shutdown(cancel_futures=True)

@@ -8,6 +8,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DateType, IntegralType
 
 from tillwise.errors import ConfigurationError, MissingTableError
 
@@ -51,22 +52,29 @@ class Database:
             raise MissingTableError(f"table {schema}.{table} is missing from the database")
         return f"{schema}.{table}"
 
-    def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """A table, fetched in parallel ranges of the integer column ``split_by`` if given."""
+    def read(self, table: str, **options: Any) -> DataFrame:
+        """A table or a parenthesised query. Spark does all filtering, so no collation has a say."""
         properties = {"fetchsize": ROWS_PER_TRIP, "preferTimestampNTZ": "true", **self.properties}
-        reader = self.spark.read.options(pushDownPredicate="false")
-        if split_by:
-            column = self.quoted(split_by)
+        reader = self.spark.read.options(pushDownPredicate=False, **options)
+        return reader.jdbc(self.url, table, properties=properties)
+
+    def read_in_ranges(self, table: str) -> DataFrame:
+        """A table fetched in parallel ranges of its first integer or date column, if it has one."""
+        rows = self.read(table)
+        ordered = (f.name for f in rows.schema if isinstance(f.dataType, (IntegralType, DateType)))
+        for name in ordered:
+            column = self.quoted(name)
             bounds = f"(SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}) bounds"
             low, high = self.read(bounds).first()
-            if low is not None:
-                reader = reader.options(
-                    partitionColumn=split_by,
+            if low != high:
+                return self.read(
+                    table,
+                    partitionColumn=name,
                     lowerBound=low,
                     upperBound=high,
                     numPartitions=self.connections,
                 )
-        return reader.jdbc(self.url, table, properties=properties)
+        return rows
 
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` from the executors, creating the table if it is missing."""

@@ -53,7 +53,7 @@ def scratch_scope() -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute ``rows`` once into a scratch table and return that, in the session ``spark`` if given.
+    """Compute ``rows`` once into a scratch table and return that, in session ``spark`` if given.
 
     This cuts the lineage and outlives any executor. Later steps read only the columns they need,
     and Spark knows the table's true size when it decides whether to broadcast it.

@@ -5,6 +5,14 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# These can only be set before the session starts.
+STARTUP_SETTINGS = {
+    # One refresh or micro-batch generates more classes than the default of 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+# These apply unless the cluster or spark-submit says otherwise.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -16,8 +24,6 @@ DEFAULT_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -26,14 +32,19 @@ def build_session(
     master: str | None = None,
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
-    """Get or create a session; ``settings`` override the defaults.
+    """Get or create a session; ``settings`` override all others.
 
     Without ``master`` the session runs wherever ``spark-submit`` sends it.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = builder.config(map=chosen).getOrCreate()
+    for key, value in DEFAULT_SETTINGS.items():
+        if key not in chosen and not spark.sparkContext.getConf().contains(key):
+            spark.conf.set(key, value)
+    return spark
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 
 class Sink(Protocol):
+    spark: SparkSession
+
     def table_names(self) -> set[str]:
         """The tables that exist."""
 
@@ -64,9 +66,9 @@ def replace_rows(sink: Sink, name: str, rows: DataFrame) -> Shape:
     return shape
 
 
-def table_shapes(spark: SparkSession, sink: Sink, names: Collection[str]) -> DataFrame:
+def table_shapes(sink: Sink, names: Collection[str]) -> DataFrame:
     """``table_name``, ``row_count`` and ``column_count`` of tables as a reader gets them now."""
-    shapes = [empty_table(spark, "table_name string, row_count bigint, column_count int")]
+    shapes = [empty_table(sink.spark, "table_name string, row_count bigint, column_count int")]
     for name in names:
         rows = sink.read(name)
         shape = rows.agg(F.lit(name), F.count("*"), F.lit(len(rows.columns)))

@@ -22,6 +22,7 @@ from tillwise.runtime.files import Files, OwnFolder
 from tillwise.runtime.scratch import scratch_folder
 from tillwise.runtime.session import empty_table
 from tillwise.sinks.base import align
+from tillwise.sinks.partitioning import by_date
 
 # A partition that has been appended to this often is rewritten as one folder.
 MAX_FOLDERS_PER_PARTITION = 32
@@ -59,9 +60,7 @@ class Release:
 
     def read(self, name: str, partitions: Collection[str] | None = None) -> DataFrame:
         """A table's rows, or those of some partitions only."""
-        if name not in self.tables:
-            raise MissingTableError(f"table {name} is not published in {self.root}")
-        table = self.tables[name]
+        table = self._table(name)
         paths = [
             f"{self.root}/data/{folder}"
             for partition, folders in table.folders.items()
@@ -76,10 +75,15 @@ class Release:
         return feed in self.marks and self.marks[feed] >= batch
 
     def partitions_of(self, name: str, rows: DataFrame) -> set[str]:
-        """The partitions of table ``name`` that ``rows`` fall into."""
-        partitions = rows.select(self.tables[name].partition).distinct()
+        """The partitions of table ``name`` that ``rows`` fall into: some dates or buckets."""
+        partitions = rows.select(self._table(name).partition).distinct()
         return {row[0] for row in partitions.collect()}
 
+    def _table(self, name: str) -> StoredTable:
+        if name not in self.tables:
+            raise MissingTableError(f"table {name} is not published in {self.root}")
+        return self.tables[name]
+
 
 class Draft:
     """The next release while it is being written. ``base`` is the release that it builds on."""
@@ -140,12 +144,17 @@ class Draft:
 
 
 class FolderSink:
-    """The result tables under ``root``. Any number of jobs may read them; one at a time writes."""
+    """The result tables under ``root``. Any number of jobs may read them; one at a time writes.
 
-    def __init__(self, spark: SparkSession, root: str):
+    With a ``grain`` such as "month", tables that have a ``date`` are partitioned by it. That costs
+    a shuffle on writing, and lets readers and backfills skip the other dates.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, grain: str | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
+        self._by_date = by_date(grain=grain) if grain else None
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "FolderSink":
@@ -166,10 +175,14 @@ class FolderSink:
     def replace_tables(
         self, tables: Mapping[str, DataFrame], retired: Collection[str] = ()
     ) -> None:
+        def put(name: str) -> None:
+            is_dated = ("date", "date") in tables[name].dtypes
+            draft.put(name, tables[name], self._by_date if is_dated else None)
+
         with self.publish() as draft:
             for name in retired:
                 draft.tables.pop(name, None)
-            map_concurrently(self.spark, lambda name: draft.put(name, tables[name]), tables)
+            map_concurrently(self.spark, put, tables)
 
     @contextmanager
     def publish(self) -> Iterator[Draft]:

@@ -4,25 +4,9 @@ from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame
 
-from tillwise.errors import ConfigurationError
 from tillwise.operators.aggregates import add_up
 from tillwise.sinks.folder import Draft
 
-GRAINS = ("day", "week", "month", "quarter", "year")
-
-
-def by_date(column: str = "date", grain: str = "month") -> str:
-    """Partition by a date or timestamp. The more rows a day brings, the finer the best grain."""
-    if grain not in GRAINS:
-        raise ConfigurationError(f"grain must be one of {', '.join(GRAINS)}, not {grain!r}")
-    day = f"CAST({column} AS DATE)"
-    return day if grain == "day" else f"trunc({day}, '{grain}')"
-
-
-def by_hash(column: str, buckets: int) -> str:
-    """Partition evenly by a key."""
-    return f"pmod(xxhash64({column}), {buckets:d})"
-
 
 def rewrite(
     draft: Draft, name: str, partitions: Collection[str], change: Callable[[DataFrame], DataFrame]

@@ -5,7 +5,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwise.mining.affinity import pair_baskets
+from tillwise.mining.affinity import pair_counts, product_baskets
 from tillwise.operators.baskets import BASKET, basket_lines
 from tillwise.runtime.scratch import materialize
 
@@ -27,5 +27,4 @@ def frequent_pairs(lines: DataFrame, support: Fraction = Fraction(1, 1000)) -> D
     common = materialize(
         in_baskets.groupBy("product_id").count().where(F.col("count") >= threshold)
     )
-    pairs = pair_baskets(lines.join(common, "product_id", "left_semi"))
-    return pairs.where(F.col("baskets") >= threshold)
+    return pair_counts(product_baskets(lines.join(common, "product_id", "left_semi")), threshold)

@@ -2,13 +2,14 @@
 
 import os
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.operators.catalog import ITEMS, checked_items, with_attributes
 from tillwise.sources.readers import FolderSource, Source
-from tillwise.sources.schemas import conform, declared
+from tillwise.sources.schemas import TABLES, conform, declared
 
 
 class Dataset:
@@ -22,6 +23,7 @@ class Dataset:
         self._source = source
         self._text_ids = text_ids
         self._opened: dict[str, DataFrame] = {}
+        self._opening = {name: Lock() for name in TABLES}
 
     def table(self, name: str, arrival: bool = False) -> DataFrame:
         """The declared columns of a source table, with ``loaded_at`` if ``arrival`` is set."""
@@ -60,9 +62,10 @@ class Dataset:
         return checked_items(row.item for row in configured)
 
     def _open(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = self._source.read(name)
-        return self._opened[name]
+        with self._opening[name]:
+            if name not in self._opened:
+                self._opened[name] = self._source.read(name)
+            return self._opened[name]
 
 
 Tables = str | os.PathLike | Dataset

@@ -5,7 +5,6 @@ from typing import Protocol
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegralType
 
 from tillwise.errors import MissingTableError
 from tillwise.runtime.database import Database
@@ -64,22 +63,15 @@ class CatalogSource:
 class DatabaseSource:
     """A schema of a SQL database.
 
-    Each table is fetched once, in parallel ranges of its first id, into scratch. The database
-    serves one scan however many metrics follow, and its collation never decides a comparison.
+    Each table is fetched once, in parallel, into scratch: the database serves one scan however many
+    metrics follow, and they all see the same rows.
     """
 
     database: Database
     schema: str = "info"
 
     def read(self, table: str) -> DataFrame:
-        name = self.database.existing_table(self.schema, table)
-        useful = declared(table, arrival=True)
-        numbers = (
-            field.name
-            for field in self.database.read(name).schema
-            if field.name.lower() in useful and isinstance(field.dataType, IntegralType)
-        )
-        rows = self.database.read(name, split_by=next(numbers, None))
+        rows = self.database.read_in_ranges(self.database.existing_table(self.schema, table))
         return materialize(_useful_columns(rows, table))
 
 

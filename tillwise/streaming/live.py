@@ -67,7 +67,7 @@ class LiveTable:
         with results.publish() as draft:
             for table in (self.result, *self.state):
                 if table.name in draft.tables:
-                    raise ConfigurationError(f"another job publishes {table.name} in {results.root}")
+                    raise ConfigurationError(f"another job publishes {table.name} in this folder")
                 draft.define(table.name, table.schema, table.partition_by)
                 if table.initial is not None:
                     draft.put(table.name, table.initial)

@@ -18,7 +18,8 @@ from tillwise.operators.windows import so_far
 from tillwise.runtime.scratch import materialize
 from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
-from tillwise.sinks.merges import by_date, rewrite
+from tillwise.sinks.merges import rewrite
+from tillwise.sinks.partitioning import by_date
 from tillwise.streaming.live import LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 

@@ -11,7 +11,8 @@ from tillwise.operators.windows import previous_date, so_far
 from tillwise.runtime.scratch import materialize
 from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
-from tillwise.sinks.merges import by_date, by_hash, rewrite, upsert
+from tillwise.sinks.merges import rewrite, upsert
+from tillwise.sinks.partitioning import by_date, by_hash
 from tillwise.streaming.live import LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
@@ -27,7 +28,9 @@ def member_profiles(customers: DataFrame, changes: DataFrame, buckets: int = 8)
 
     def merge(changed: DataFrame, draft: Draft) -> None:
         partitions = draft.base.partitions_of(table.name, changed)
-        rewrite(draft, table.name, partitions, lambda rows: apply_changes(rows, changed, "member_id"))
+        rewrite(
+            draft, table.name, partitions, lambda rows: apply_changes(rows, changed, "member_id")
+        )
 
     return LiveTable(table, deciding, merge)
 
@@ -73,8 +76,11 @@ def member_visits(orders: DataFrame, gap_minutes: int = 30, grain: str = "month"
     keys = ["member_id", "visit_start"]
     timed = known(traceable_orders(orders).withColumn("moment", moment()), "moment")
     timed = timed.select("member_id", "date", "moment", "order_id", "revenue")
-    columns = "visit_start timestamp_ntz, visit_end timestamp_ntz, revenue decimal(28,2), orders long"
-    schema = schema_of(timed, ["member_id"], columns)
+    schema = schema_of(
+        timed,
+        ["member_id"],
+        "visit_start timestamp_ntz, visit_end timestamp_ntz, revenue decimal(28,2), orders bigint",
+    )
     table = Table("member_visits", schema, by_date("visit_start", grain))
 
     def merge(batch: DataFrame, draft: Draft) -> None:

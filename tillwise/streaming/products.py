@@ -14,7 +14,8 @@ from tillwise.operators.filters import known
 from tillwise.runtime.scratch import materialize
 from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
-from tillwise.sinks.merges import accumulate, by_date
+from tillwise.sinks.merges import accumulate
+from tillwise.sinks.partitioning import by_date
 from tillwise.streaming.live import LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
@@ -70,7 +71,8 @@ def product_pairs(lines: DataFrame, grain: str = "month") -> LiveTable:
     keys = ["date", "is_online", "product_1", "product_2"]
     placed = basket_lines(lines).select(*BASKET, "product_id")
     paired = placed.withColumns({name: F.col("product_id") for name in keys[2:]})
-    table = Table("product_concurrent", schema_of(paired, keys, "orders long"), by_date(grain=grain))
+    schema = schema_of(paired, keys, "orders bigint")
+    table = Table("product_concurrent", schema, by_date(grain=grain))
     contents = Table("basket_contents", placed.schema, table.partition_by)
 
     def merge(batch: DataFrame, draft: Draft) -> None:
@@ -83,7 +85,8 @@ def product_pairs(lines: DataFrame, grain: str = "month") -> LiveTable:
         entries = completed.withColumn("entry", F.struct("product_id", "is_new"))
         new_pairs = (
             Baskets.of(entries)
-            .pairs("entry")
+            .gather("entry")
+            .pairs()
             .where(F.col("item_1.is_new") | F.col("item_2.is_new"))
             .select("date", "is_online", "item_1.product_id", "item_2.product_id", F.lit(1))
             .toDF(*keys, "orders")

@@ -11,7 +11,8 @@ from tillwise.operators.filters import known
 from tillwise.runtime.scratch import materialize
 from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
-from tillwise.sinks.merges import accumulate, by_date, upsert
+from tillwise.sinks.merges import accumulate, upsert
+from tillwise.sinks.partitioning import by_date
 from tillwise.streaming.live import LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
@@ -59,8 +60,9 @@ def store_revenue(orders: DataFrame, grain: str = "month") -> LiveTable:
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         partitions = draft.base.partitions_of(table.name, batch)
+        stored = draft.base.read(versions.name, partitions)
         resolved = materialize(
-            with_earlier(known(batch, "order_id"), draft.base.read(versions.name, partitions), order)
+            with_earlier(known(batch, "order_id"), stored, order)
             .groupBy(*order)
             .agg(
                 F.max("version").alias("version"),
