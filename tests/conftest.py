@@ -24,6 +24,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(home / "checkpoints"),
             "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.driver.memory": "6g",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -78,8 +81,8 @@ def namespace(spark) -> str:
     return name
 
 
-@pytest.fixture(autouse=True)
-def written_plans_scale(monkeypatch) -> None:
+@pytest.fixture(scope="session", autouse=True)
+def written_plans_scale() -> Iterator[None]:
     """Check the plan of every table that a job stores along the way, not only of its result."""
     write = DataFrameWriter.parquet
 
@@ -87,4 +90,6 @@ def written_plans_scale(monkeypatch) -> None:
         assert not scaling_faults(writer._df)
         write(writer, *arguments, **options)
 
-    monkeypatch.setattr(DataFrameWriter, "parquet", checked_write)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", checked_write)
+        yield

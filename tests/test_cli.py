@@ -39,7 +39,7 @@ def test_refresh_then_sql_then_unused(run, source, results, capsys):
     assert run("sql", "shop", statement, "--parameters", '{"least": 9.99}') == 0
     assert "harbour" in capsys.readouterr().out
     assert run("unused", "shop", "--keep", "1") == 0
-    assert capsys.readouterr().out.split() == results.unused_folders(keep=1) != []
+    assert capsys.readouterr().out.split() == results.unused_paths(keep=1) != []
 
 
 def test_late_rows_are_merged_and_backfilled_after_a_refresh(run, source, results):

@@ -1,5 +1,8 @@
 """Every query that has a SQL definition returns exactly what that says, by a plan that scales."""
 
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -8,7 +11,7 @@ from tests.support.compare import assert_matches_sql
 from tests.support.plans import scaling_faults
 from tillwise.definitions import sql_definition
 from tillwise.plans import queries as plans
-from tillwise.registry import QUERIES, TOPICS, queries_of
+from tillwise.registry import QUERIES, TOPICS, Query, queries_of
 
 DEFINED = {
     name: query for name, query in {**QUERIES, **queries_of(plans)}.items() if sql_definition(query)
@@ -21,10 +24,25 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize(("name", "tables"), CASES)
-def test_query_matches_its_definition(spark, request, name, tables):
-    query, folder = DEFINED[name], request.getfixturevalue(tables)
-    assert_matches_sql(query(spark, folder), sql_definition(query), folder)
+@pytest.fixture(scope="module")
+def comparisons(spark, request) -> Iterator[dict[tuple, Future]]:
+    """The selected cases, running side by side: one small query leaves most cores idle."""
+
+    def compare(query: Query, folder: str) -> None:
+        assert_matches_sql(query(spark, folder), sql_definition(query), folder)
+
+    selected = (item for item in request.session.items if "comparisons" in item.fixturenames)
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, tables): pool.submit(compare, DEFINED[name], request.getfixturevalue(tables))
+        for name, tables in (item.callspec.params["case"] for item in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_matches_its_definition(comparisons, case):
+    comparisons[case].result()
 
 
 def test_the_plan_check_notices_what_does_not_scale(spark):

@@ -16,6 +16,7 @@ from tests.support.tables import write_tables
 from tillwise.metrics.products import NICHE, NOT_PURCHASED
 from tillwise.models import categories, members, missions, queries, recommendations, stores
 from tillwise.registry import TOPICS
+from tillwise.runtime.concurrency import map_concurrently
 from tillwise.sources.dataset import load
 
 
@@ -179,8 +180,9 @@ def test_held_out_days_do_not_affect_predictions(spark, sample, model, table, cu
     shift = (F.col("date") > cutoff).cast("int")
     altered = {"member_id", "product_id", "revenue"}.intersection(rows.columns)
     other_future = rows.withColumns({name: F.col(name) + shift for name in altered})
-    predicted = rows_of(model(rows).predictions.drop(*outcomes))
-    assert_rows(model(other_future).predictions.drop(*outcomes), predicted)
+    first, second = map_concurrently(spark, model, [rows, other_future])
+    assert first.scores != second.scores
+    assert_rows(first.predictions.drop(*outcomes), rows_of(second.predictions.drop(*outcomes)))
 
 
 def test_category_suggestions(spark, folder, is_realistic):

@@ -126,7 +126,7 @@ def test_the_second_of_two_simultaneous_writers_fails(spark, results):
         slow.put("a", spark.range(1))
         results.replace_tables({"a": spark.range(2)})
     assert results.read("a").count() == 2
-    assert results.unused_folders(keep=1) == []
+    assert results.unused_paths(keep=1) == []
 
 
 def test_a_table_name_cannot_leave_the_folder(spark, results):
@@ -134,14 +134,24 @@ def test_a_table_name_cannot_leave_the_folder(spark, results):
         results.replace_tables({"../elsewhere": spark.range(1)})
 
 
-def test_unused_folders_are_listed_but_never_removed(spark, results):
+def test_unused_paths_are_listed_but_never_removed(spark, results):
     for name in ("kept", "renewed", "renewed", "renewed"):
         results.replace_tables({name: spark.range(1)})
-    folders = [str(path) for path in sorted(Path(results.root, "data").iterdir())]
+    releases, folders = (
+        sorted(map(str, Path(results.root).glob(f"{part}/0*"))) for part in ("releases", "data")
+    )
     with results.publish():
-        assert results.unused_folders(keep=2) == folders[1:2]
-        assert results.unused_folders(keep=1) == folders[1:3]
-    assert all(Path(folder).exists() for folder in folders)
+        assert results.unused_paths(keep=2) == releases[:2] + folders[1:2]
+        assert results.unused_paths(keep=1) == releases[:3] + folders[1:3]
+    assert all(Path(path).exists() for path in releases + folders)
+
+
+def test_a_reader_follows_what_another_job_publishes(spark, results):
+    writer = FolderSink(spark, results.root)
+    for sizes in ([1], [2, 3]):
+        for size in sizes:
+            writer.replace_tables({"a": spark.range(size)})
+        assert results.read("a").count() == sizes[-1]
 
 
 @pytest.mark.parametrize(("grain", "untouched"), [("day", 2), ("month", 1), ("year", 0)])

@@ -170,11 +170,11 @@ def _stream(tenants: Tenants, args: argparse.Namespace) -> None:
 
 
 def _unused(tenants: Tenants, args: argparse.Namespace) -> None:
-    """Print the result folders that no recent release needs, for a retention job to remove."""
+    """Print the result paths that no recent release needs, for a retention job to remove."""
     tenant = tenants.resolve(args.tenant)
     for sink in [*(_live_results(tenant, name) for name in JOBS), tenant.results]:
-        for folder in sink.unused_folders(args.keep):
-            print(folder)
+        for path in sink.unused_paths(args.keep):
+            print(path)
 
 
 def _folder_results(tenant: Tenant) -> FolderSink:

@@ -155,6 +155,7 @@ class FolderSink:
         self.root = root.rstrip("/")
         self.files = Files(spark, self.root)
         self._by_date = by_date(grain=grain) if grain else None
+        self._last_seen = 0
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "FolderSink":
@@ -163,8 +164,14 @@ class FolderSink:
 
     def latest(self) -> Release:
         """The newest release. Read several tables from it to be sure that they belong together."""
-        numbers = self._release_numbers()
-        return self._release(numbers[-1]) if numbers else Release(self.spark, self.root, 0, {}, {})
+        # Streams publish many releases, so go on from the last one seen rather than list them all.
+        number = self._last_seen
+        if not self.files.exists(self._release_path(number)):
+            number = max(self._release_numbers(), default=0)
+        while self.files.exists(self._release_path(number + 1)):
+            number += 1
+        self._last_seen = number
+        return self._release(number) if number else Release(self.spark, self.root, 0, {}, {})
 
     def table_names(self) -> set[str]:
         return set(self.latest().tables)
@@ -189,7 +196,7 @@ class FolderSink:
         """Yield a draft that becomes the newest release if the block succeeds."""
         base = self.latest()
         number = base.number + 1
-        folder = OwnFolder(self.spark, f"{self.root}/data", f"{number:010d}")
+        folder = OwnFolder(self.spark, f"{self.root}/data", _stamp(number))
         draft = Draft(base, folder)
         try:
             yield draft
@@ -202,32 +209,38 @@ class FolderSink:
             folder.remove()
             raise PublishError(f"another job published to {self.root} first; run this one again")
 
-    def unused_folders(self, keep: int = 2) -> list[str]:
-        """Data folders that none of the last ``keep`` releases needs, for a retention job."""
-        releases = [self._release(number) for number in self._release_numbers()[-max(keep, 1) :]]
+    def unused_paths(self, keep: int = 2) -> list[str]:
+        """What the last ``keep`` releases don't need, for a retention job to remove in order."""
+        numbers, keep = self._release_numbers(), max(keep, 1)
         used = {
             folder.split("/")[0]
-            for release in releases
-            for table in release.tables.values()
+            for number in numbers[-keep:]
+            for table in self._release(number).tables.values()
             for folders in table.folders.values()
             for folder in folders
         }
-        newest = releases[-1].number if releases else 0
-        return [
+        # A folder with a higher number belongs to a job that may still be writing.
+        newest = _stamp(max(numbers, default=0))
+        folders = [
             f"{self.root}/data/{name}"
             for name in self.files.names(f"{self.root}/data")
-            # A higher number belongs to a job that may still be writing.
-            if name not in used and name.split("-")[0] <= f"{newest:010d}"
+            if name not in used and name.split("-")[0] <= newest
         ]
+        return [*map(self._release_path, numbers[:-keep]), *folders]
 
     def _release_numbers(self) -> list[int]:
         stems = (name.removesuffix(".json") for name in self.files.names(f"{self.root}/releases"))
         return [int(stem) for stem in stems if stem.isdigit()]
 
     def _release_path(self, number: int) -> str:
-        return f"{self.root}/releases/{number:010d}.json"
+        return f"{self.root}/releases/{_stamp(number)}.json"
 
     def _release(self, number: int) -> Release:
         listing = json.loads(self.files.read_text(self._release_path(number)))
         tables = {name: StoredTable(**table) for name, table in listing["tables"].items()}
         return Release(self.spark, self.root, number, tables, listing["marks"])
+
+
+def _stamp(number: int) -> str:
+    """A release number as it stands in file names, which then sort by it."""
+    return f"{number:010d}"
