@@ -68,8 +68,9 @@ def test_check_and_merge_changes(run, source, results, capsys):
     assert [row.order_id for row in results.read("current_orders").collect()] == [2]
 
 
-def test_an_unknown_tenant_fails_the_command(run):
+def test_an_unknown_tenant_or_file_fails_the_command(run, tmp_path):
     assert run("refresh", "nobody") == 1
+    assert main(["refresh", "--tenants", str(tmp_path / "absent.json"), "shop"]) == 1
 
 
 def test_a_published_query_brings_its_own_tables(run, source, results):

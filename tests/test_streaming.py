@@ -14,14 +14,14 @@ from tests.support import brute
 from tests.support.compare import assert_rows
 from tests.support.tables import arrow_table, day, duck
 from tillwise.definitions import sql_definition
-from tillwise.errors import ConfigurationError
+from tillwise.errors import ConfigurationError, MissingTableError
 from tillwise.metrics import queries as metrics
 from tillwise.sources.readers import FolderSource
 from tillwise.sources.schemas import CUSTOMER, TABLES
 from tillwise.sources.streams import Streams
 from tillwise.streaming import products
 from tillwise.streaming.jobs import JOBS
-from tillwise.streaming.live import LiveTable
+from tillwise.streaming.live import Layout, LiveTable
 
 HALF_HOUR = datetime.timedelta(minutes=30)
 ONE_DAY = datetime.timedelta(days=1)
@@ -136,7 +136,7 @@ class Landing:
         pq.write_table(content, directory / f"{len(list(directory.iterdir()))}.parquet")
 
     def catch_up(self, job: str):
-        return JOBS[job](Streams(self.source)).catch_up(self.results)
+        return JOBS[job](Streams(self.source), Layout()).catch_up(self.results)
 
 
 @pytest.fixture
@@ -191,6 +191,18 @@ def test_an_unmatched_line_moves_once_when_its_orders_arrive(landing):
     assert_rows(landing.catch_up("source_sales"), both)
 
 
+def test_a_table_that_is_one_file_streams_too(spark, tiny, results):
+    stored = Landing(spark, Path(tiny), results).catch_up("revenue_overview")
+    assert_rows(stored, like_the_batch_metric(metrics.revenue_overview)(tiny))
+
+
+def test_a_stream_needs_its_directory_but_no_files_yet(landing):
+    with pytest.raises(MissingTableError, match="order_record"):
+        landing.catch_up("hourly_revenue")
+    Path(landing.source.path("order_record")).mkdir(parents=True)
+    assert_rows(landing.catch_up("hourly_revenue"), [])
+
+
 def test_a_stream_refuses_to_go_on_without_its_checkpoint(landing, results):
     landing.deliver("order_record", [{}])
     with results.publish() as draft:

@@ -5,6 +5,7 @@ import datetime
 import inspect
 import json
 import logging
+import sys
 from collections.abc import Callable, Sequence
 from decimal import Decimal
 
@@ -18,9 +19,11 @@ from tillwise.registry import QUERIES, TOPICS
 from tillwise.runtime.scratch import scratch_scope
 from tillwise.runtime.session import build_session
 from tillwise.sinks.folder import FolderSink
+from tillwise.sinks.partitioning import GRAINS
 from tillwise.sources.readers import FolderSource
 from tillwise.sources.streams import Streams
 from tillwise.streaming.jobs import JOBS
+from tillwise.streaming.live import Layout
 
 log = logging.getLogger("tillwise")
 
@@ -86,6 +89,8 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=JOBS)
     stream.add_argument("--every", help='such as "1 minute"; without it, catch up once and stop')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--grain", choices=GRAINS, default="day", help="of a new stream's tables")
+    stream.add_argument("--buckets", type=int, default=Layout.buckets, help="for undated tables")
 
     unused = command("unused", _unused)
     unused.add_argument("--keep", type=int, default=2, help="number of releases to keep readable")
@@ -93,10 +98,11 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _list_queries() -> None:
+    lines = []
     for topic, queries in TOPICS.items():
-        print(f"{topic}:")
-        for name, query in queries.items():
-            print(f"  {name:30}{inspect.getdoc(query).splitlines()[0]}")
+        lines.append(f"{topic}:")
+        lines += [f"  {name:30}{inspect.getdoc(query)}" for name, query in queries.items()]
+    sys.stdout.write("\n".join(lines) + "\n")
 
 
 def _refresh(tenants: Tenants, args: argparse.Namespace) -> None:
@@ -164,7 +170,8 @@ def _stream(tenants: Tenants, args: argparse.Namespace) -> None:
     tenant = tenants.resolve(args.tenant)
     if not isinstance(tenant.source, FolderSource):
         raise ConfigurationError(f"the sources of tenant {tenant.name} are not in a folder")
-    live = JOBS[args.name](Streams(tenant.source, tenant.text_ids, args.files_per_batch))
+    streams = Streams(tenant.source, tenant.text_ids, args.files_per_batch)
+    live = JOBS[args.name](streams, Layout(args.grain, args.buckets))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     live.start(_live_results(tenant, args.name), **trigger).awaitTermination()
 

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from tillwise.errors import ConfigurationError
 from tillwise.functions.money import TOTAL
@@ -43,7 +44,10 @@ def with_weighted_attributes(
     """`with_attributes` for aggregation: equal catalog rows scale ``amounts``, not the rows."""
     joined = with_attributes(rows, count_copies(known(catalog, "product_id")))
     copies = F.coalesce("copies", F.lit(1))
-    weighted = {name: (F.col(name) * copies).cast(TOTAL) for name in amounts}
+    money = {field.name for field in rows.schema if isinstance(field.dataType, DecimalType)}
+    weighted = {
+        name: (F.col(name) * copies).cast(TOTAL if name in money else "long") for name in amounts
+    }
     return joined.withColumns(weighted).drop("copies")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwise.quality import audit, corrections, reconciliation
+from tillwise.quality import audit, corrections, reconciliation, values
 from tillwise.sinks.base import Sink
 from tillwise.sinks.folder import FolderSink
 from tillwise.sources.dataset import Tables, load
@@ -50,3 +50,13 @@ def metric_reconciliation(spark: SparkSession, tables: Tables) -> DataFrame:
     """How much of each day's revenue every revenue table shows."""
     data = load(spark, tables)
     return reconciliation.metric_reconciliation(data.orders, data.members)
+
+
+def hot_keys(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The order, member and product ids that hold a hundredth or more of a table."""
+    return values.hot_keys(load(spark, tables))
+
+
+def lookalike_labels(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Spellings of sites, sources, places and genders that split one label's figures."""
+    return values.lookalike_labels(load(spark, tables))

@@ -18,7 +18,7 @@ from tillwise.metrics.products import (
     sold_product_groups,
     with_group,
 )
-from tillwise.operators.aggregates import latest_date, line_totals
+from tillwise.operators.aggregates import add_up, latest_date, line_totals
 from tillwise.operators.catalog import by_item, with_weighted_attributes
 from tillwise.operators.filters import known
 from tillwise.operators.histograms import cumulate, quantile
@@ -71,6 +71,24 @@ def item_growth(
     )
 
 
+def item_returns(lines: DataFrame, catalog: DataFrame, items: Sequence[str]) -> DataFrame:
+    """Sales and refunds of every value of ``items``, which the sales tables show only netted."""
+    sales = F.col("sales")
+    per_product = (
+        product_lines(lines)
+        .groupBy("product_id")
+        .agg(
+            F.count_if(sales > 0).alias("sold_lines"),
+            F.count_if(sales < 0).alias("returned_lines"),
+            total(sales, sales > 0).alias("gross_sales"),
+            total(-sales, sales < 0).alias("refunds"),
+        )
+    )
+    weighted = with_weighted_attributes(per_product, catalog, per_product.columns[1:])
+    totals = add_up([by_item(weighted, items)], ["item", "item_id"])
+    return totals.withColumn("return_rate", ratio("refunds", "gross_sales"))
+
+
 def top_items(
     lines: DataFrame, catalog: DataFrame, items: Sequence[str], limit: int = 10
 ) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.metrics import queries as metrics
+from tillwise.operators.catalog import ITEMS
 from tillwise.reports import activity, addresses, attribution, members, products, revenue
 from tillwise.sources.dataset import Tables, load
 
@@ -118,6 +119,12 @@ def item_growth(spark: SparkSession, tables: Tables) -> DataFrame:
     return products.item_growth(data.lines, data.catalog, data.items)
 
 
+def item_returns(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Gross sales, refunds and return rate in every product dimension."""
+    data = load(spark, tables)
+    return products.item_returns(data.lines, data.catalog, ITEMS)
+
+
 def top_items(spark: SparkSession, tables: Tables) -> DataFrame:
     """The ten best sellers of every product dimension per month and channel."""
     data = load(spark, tables)

@@ -16,6 +16,9 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        return self._system.getFileStatus(self._path(path)).isFile()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names directly inside ``folder``; none if it does not exist."""
         if not self.exists(folder):

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
 from tillwise.errors import MissingTableError
+from tillwise.runtime.files import Files
 from tillwise.sources.dataset import Dataset, current_members
 from tillwise.sources.readers import FolderSource
 from tillwise.sources.schemas import conform, declared
@@ -26,14 +27,19 @@ class Streams:
         Those files are checked as in a batch job, because a stream would read a missing column as
         nulls without complaint.
         """
-        columns = declared(name, arrival, self._text_ids)
+        columns, path = declared(name, arrival, self._text_ids), self._source.path(name)
+        files = Files(self._source.spark, path)
         try:
-            stored = self._source.read(name).schema
-            fields = [field for field in stored if field.name in columns]
+            fields = [field for field in self._source.read(name).schema if field.name in columns]
         except MissingTableError:
+            if not files.exists(path):
+                raise
             fields = [StructField(column, kind) for column, kind in columns.items()]
+        if files.is_file(path):
+            # Spark streams a single file only as the match of a pattern.
+            path = self._source.path(f"{{{name}}}")
         reader = self._source.spark.readStream.schema(StructType(fields)).options(**self._options)
-        return conform(reader.parquet(self._source.path(name)), name, columns)
+        return conform(reader.parquet(path), name, columns)
 
     def orders(self, arrival: bool = False) -> DataFrame:
         return self.table("order_record", arrival)

@@ -4,22 +4,24 @@ from collections.abc import Callable
 
 from tillwise.sources.streams import Streams
 from tillwise.streaming import matching, members, products, revenue
-from tillwise.streaming.live import LiveTable
+from tillwise.streaming.live import Layout, LiveTable
 
-JOBS: dict[str, Callable[[Streams], LiveTable]] = {
-    "revenue_overview": lambda live: revenue.revenue_overview(live.orders(), live.members()),
-    "hourly_revenue": lambda live: revenue.hourly_revenue(live.orders()),
-    "store_revenue": lambda live: revenue.store_revenue(live.orders(arrival=True)),
-    "member_order_days": lambda live: members.member_order_days(live.orders()),
-    "member_visits": lambda live: members.member_visits(live.orders()),
-    "member_profiles": lambda live: members.member_profiles(
-        live.fixed.table("member_info"), live.table("member_change")
+Job = Callable[[Streams, Layout], LiveTable]
+
+JOBS: dict[str, Job] = {
+    "revenue_overview": lambda live, _: revenue.revenue_overview(live.orders(), live.members()),
+    "hourly_revenue": lambda live, layout: revenue.hourly_revenue(live.orders(), layout),
+    "store_revenue": lambda live, layout: revenue.store_revenue(live.orders(arrival=True), layout),
+    "member_order_days": lambda live, layout: members.member_order_days(live.orders(), layout),
+    "member_visits": lambda live, layout: members.member_visits(live.orders(), layout),
+    "member_profiles": lambda live, layout: members.member_profiles(
+        live.fixed.table("member_info"), live.table("member_change"), layout
     ),
-    "item_sales": lambda live: products.item_sales(
-        live.lines(), live.fixed.catalog, live.fixed.items
+    "item_sales": lambda live, layout: products.item_sales(
+        live.lines(), live.fixed.catalog, live.fixed.items, layout
     ),
-    "product_pairs": lambda live: products.product_pairs(live.lines()),
-    "source_sales": lambda live: matching.source_sales(
-        live.orders(arrival=True), live.lines(arrival=True)
+    "product_pairs": lambda live, layout: products.product_pairs(live.lines(), layout),
+    "source_sales": lambda live, layout: matching.source_sales(
+        live.orders(arrival=True), live.lines(arrival=True), layout
     ),
 }

@@ -12,6 +12,17 @@ from tillwise.runtime.scratch import materialize, scratch_scope
 from tillwise.sinks.folder import Draft, FolderSink
 
 
+@dataclass(frozen=True)
+class Layout:
+    """How a new stream partitions its tables: by a ``grain`` of time, or else into ``buckets``.
+
+    A batch reads and rewrites only the partitions it touches, so large tenants want fine ones.
+    """
+
+    grain: str = "month"
+    buckets: int = 8
+
+
 @dataclass(frozen=True)
 class Table:
     """A table that a stream maintains. It starts out with ``initial`` rows, or empty."""

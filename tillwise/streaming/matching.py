@@ -10,17 +10,17 @@ import math
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwise.functions.money import total
 from tillwise.operators.aggregates import add_up, stack
 from tillwise.operators.filters import known
 from tillwise.operators.windows import so_far
 from tillwise.runtime.scratch import materialize
-from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
 from tillwise.sinks.merges import rewrite
 from tillwise.sinks.partitioning import by_date
-from tillwise.streaming.live import LiveTable, Table
+from tillwise.streaming.live import Layout, LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
 _KEYS = ["date", "matched", "source"]
@@ -32,7 +32,7 @@ _OPENS, _LINE, _CLOSES = -1, 0, 1
 
 
 def source_sales(
-    orders: DataFrame, lines: DataFrame, hours: int = 24, grain: str = "month"
+    orders: DataFrame, lines: DataFrame, layout: Layout = Layout(), hours: int = 24
 ) -> LiveTable:
     """Lines and their sales per day and source of the order, and those that have no order.
 
@@ -46,8 +46,8 @@ def source_sales(
         ]
     )
     columns = "date date, matched boolean, source string, lines bigint, sales decimal(28,2)"
-    table = Table("source_sales", schema_of(arrivals, [], columns), by_date(grain=grain))
-    log = Table("source_sales_arrivals", _counted(arrivals).schema, by_date("loaded_on", grain))
+    table = Table("source_sales", StructType.fromDDL(columns), by_date("date", layout.grain))
+    log = Table("matched_arrivals", _counted(arrivals).schema, by_date("loaded_on", layout.grain))
     # A new order reaches lines nearby, and whether those had an order depends on their own nearby.
     context_days = 2 * math.ceil(hours / 24)
 

@@ -13,18 +13,21 @@ from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
 from tillwise.sinks.merges import rewrite, upsert
 from tillwise.sinks.partitioning import by_date, by_hash
-from tillwise.streaming.live import LiveTable, Table
+from tillwise.streaming.live import Layout, LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
 
-def member_profiles(customers: DataFrame, changes: DataFrame, buckets: int = 8) -> LiveTable:
+def member_profiles(
+    customers: DataFrame, changes: DataFrame, layout: Layout = Layout()
+) -> LiveTable:
     """The ``customers`` table with a stream of edits and deletions applied.
 
     Spark's state holds each member's deciding change, deletions too, so an older edit that arrives
     later neither overwrites a newer one nor revives a member.
     """
     deciding = last_changes(usable_changes(changes, "member_id"), ["member_id"])
-    table = Table("member_profiles", customers.schema, by_hash("member_id", buckets), customers)
+    partition_by = by_hash("member_id", layout.buckets)
+    table = Table("member_profiles", customers.schema, partition_by, initial=customers)
 
     def merge(changed: DataFrame, draft: Draft) -> None:
         partitions = draft.base.partitions_of(table.name, changed)
@@ -35,7 +38,7 @@ def member_profiles(customers: DataFrame, changes: DataFrame, buckets: int = 8)
     return LiveTable(table, deciding, merge)
 
 
-def member_order_days(orders: DataFrame, grain: str = "month") -> LiveTable:
+def member_order_days(orders: DataFrame, layout: Layout = Layout()) -> LiveTable:
     """Each member's order days, with the previous one and the days in between.
 
     A late order between two known days also repairs the later one. Only rows that change are
@@ -43,8 +46,8 @@ def member_order_days(orders: DataFrame, grain: str = "month") -> LiveTable:
     """
     keys = ["member_id", "date"]
     placed = traceable_orders(orders).select(*keys, "order_id")
-    measures = "orders bigint, previous_date date, interval_days int"
-    table = Table("member_order_days", schema_of(placed, keys, measures), by_date(grain=grain))
+    schema = schema_of(placed, keys, "orders bigint, previous_date date, interval_days int")
+    table = Table("member_order_days", schema, by_date("date", layout.grain))
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         arrived = batch.groupBy(*keys).agg(F.count("order_id").alias("orders"))
@@ -65,7 +68,7 @@ def member_order_days(orders: DataFrame, grain: str = "month") -> LiveTable:
     return LiveTable(table, placed, merge)
 
 
-def member_visits(orders: DataFrame, gap_minutes: int = 30, grain: str = "month") -> LiveTable:
+def member_visits(orders: DataFrame, layout: Layout = Layout(), gap_minutes: int = 30) -> LiveTable:
     """Each member's visits: runs of orders that follow each other within ``gap_minutes``.
 
     Spark's session windows would need a watermark or a full rewrite per batch. Instead, new orders
@@ -81,7 +84,7 @@ def member_visits(orders: DataFrame, gap_minutes: int = 30, grain: str = "month"
         ["member_id"],
         "visit_start timestamp_ntz, visit_end timestamp_ntz, revenue decimal(28,2), orders bigint",
     )
-    table = Table("member_visits", schema, by_date("visit_start", grain))
+    table = Table("member_visits", schema, by_date("visit_start", layout.grain))
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         slot = F.floor((F.hour("moment") * 60 + F.minute("moment")) / gap_minutes)

@@ -16,12 +16,12 @@ from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
 from tillwise.sinks.merges import accumulate
 from tillwise.sinks.partitioning import by_date
-from tillwise.streaming.live import LiveTable, Table
+from tillwise.streaming.live import Layout, LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
 
 def item_sales(
-    lines: DataFrame, catalog: DataFrame, items: Sequence[str], grain: str = "month"
+    lines: DataFrame, catalog: DataFrame, items: Sequence[str], layout: Layout = Layout()
 ) -> LiveTable:
     """Daily sales, distinct orders and distinct buyers per channel, for each of ``items``.
 
@@ -35,7 +35,7 @@ def item_sales(
 
     measures = "sales decimal(28,2), orders bigint, buyers_count bigint"
     schema = schema_of(by_item(described(lines), items), keys, measures)
-    table = Table("item_sales", schema, by_date(grain=grain))
+    table = Table("item_sales", schema, by_date("date", layout.grain))
     seen = Table("item_sales_lines", described(lines).drop("sales").schema, table.partition_by)
 
     def first_sightings(batch: DataFrame, stored: DataFrame, who: str, count: str) -> DataFrame:
@@ -62,7 +62,7 @@ def item_sales(
     return LiveTable(table, lines, merge, [seen])
 
 
-def product_pairs(lines: DataFrame, grain: str = "month") -> LiveTable:
+def product_pairs(lines: DataFrame, layout: Layout = Layout()) -> LiveTable:
     """Per day and channel, the orders that hold each pair of products.
 
     A batch completes its baskets from the stored contents and counts the pairs that involve a
@@ -72,7 +72,7 @@ def product_pairs(lines: DataFrame, grain: str = "month") -> LiveTable:
     placed = basket_lines(lines).select(*BASKET, "product_id")
     paired = placed.withColumns({name: F.col("product_id") for name in keys[2:]})
     schema = schema_of(paired, keys, "orders bigint")
-    table = Table("product_concurrent", schema, by_date(grain=grain))
+    table = Table("product_concurrent", schema, by_date("date", layout.grain))
     contents = Table("basket_contents", placed.schema, table.partition_by)
 
     def merge(batch: DataFrame, draft: Draft) -> None:

@@ -13,7 +13,7 @@ from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
 from tillwise.sinks.merges import accumulate, upsert
 from tillwise.sinks.partitioning import by_date
-from tillwise.streaming.live import LiveTable, Table
+from tillwise.streaming.live import Layout, LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
 
@@ -33,10 +33,10 @@ def revenue_overview(orders: DataFrame, members: DataFrame) -> LiveTable:
     return LiveTable(table, totals, merge)
 
 
-def hourly_revenue(orders: DataFrame, grain: str = "month") -> LiveTable:
+def hourly_revenue(orders: DataFrame, layout: Layout = Layout()) -> LiveTable:
     """Member revenue and orders per day, site and hour; a late order corrects its own hour."""
     totals = revenue.hourly_revenue(orders)
-    table = Table("hourly_revenue", totals.schema, by_date(grain=grain))
+    table = Table("hourly_revenue", totals.schema, by_date("date", layout.grain))
 
     def merge(changed: DataFrame, draft: Draft) -> None:
         upsert(draft, table.name, changed, [*SITE_DAY, "hour"])
@@ -44,7 +44,7 @@ def hourly_revenue(orders: DataFrame, grain: str = "month") -> LiveTable:
     return LiveTable(table, totals, merge)
 
 
-def store_revenue(orders: DataFrame, grain: str = "month") -> LiveTable:
+def store_revenue(orders: DataFrame, layout: Layout = Layout()) -> LiveTable:
     """Daily revenue per store that counts an order once, in its last loaded version.
 
     A newer version adds only its difference to the one counted before. Rows without an order id
@@ -55,7 +55,7 @@ def store_revenue(orders: DataFrame, grain: str = "month") -> LiveTable:
         *order, F.struct("loaded_at", "revenue").alias("version")
     )
     measures = "revenue decimal(28,2), orders bigint, resent_rows bigint"
-    table = Table("store_revenue", schema_of(sent, keys, measures), by_date(grain=grain))
+    table = Table("store_revenue", schema_of(sent, keys, measures), by_date("date", layout.grain))
     versions = Table("store_order_versions", sent.schema, table.partition_by)
 
     def merge(batch: DataFrame, draft: Draft) -> None:
