@@ -140,6 +140,14 @@ def test_store_forecast(spark, folder, is_realistic):
         assert ((forecast - actual) ** 2).sum() < 0.75 * ((naive - actual) ** 2).sum()
 
 
+def test_a_bulk_posting_a_year_earlier_does_not_spoil_the_store_forecast(spark, sample):
+    is_moved = (F.col("order_id") % 3 == 0) & (F.col("date") < "2023-01-01")
+    posted = F.when(is_moved, F.lit(datetime.date(2023, 2, 14))).otherwise(F.col("date"))
+    orders = load(spark, sample).orders.withColumn("date", posted)
+    scores = stores.store_revenue_forecast(orders).scores
+    assert scores["squared_error"] < 0.75 * scores["naive_squared_error"]
+
+
 def test_recommendations(spark, folder, is_realistic):
     lines = brute.filled(brute.read(folder, "purchase_record"), "member_id", "product_id", "date")
     _, past, later = split(lines, 90)

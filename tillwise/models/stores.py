@@ -16,6 +16,8 @@ HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 28
 # Whole weeks, so that weekdays cancel out of the season.
 SEASON_DAYS = 35
+# A day counts for at most this many median days, so one bulk posting is not taken for a season.
+PEAK_FACTOR = 3
 
 
 def store_revenue_forecast(
@@ -33,11 +35,12 @@ def store_revenue_forecast(
     series = (
         calendar(past, ["store_id"], until=last_day)
         .join(daily, ["store_id", "date"], "left")
-        .join(materialize(_rhythm(past, cutoff, last_day)), "date")
+        .join(materialize(_rhythm(_chain_days(past, cutoff), last_day)), "date")
         .withColumns({"revenue": or_zero("revenue"), "weekday": F.weekday("date")})
     )
     weight = F.pow(0.5, F.datediff(cutoff, "date") / HALF_LIFE_DAYS)
-    level = ratio(F.sum(weight * F.col("revenue")), F.sum(weight * F.col("rhythm")))
+    damped = F.col("revenue") * F.col("damping")
+    level = ratio(F.sum(weight * damped), F.sum(weight * F.col("rhythm")))
     levels = series.where(F.col("date") <= cutoff).groupBy("store_id").agg(level.alias("level"))
     last_week = past.where(in_days_ending(cutoff, 7)).select(
         "store_id", F.weekday("date").alias("weekday"), F.col("revenue").alias("last_week")
@@ -62,16 +65,21 @@ def store_revenue_forecast(
     )
 
 
-def _rhythm(past: DataFrame, cutoff: Column, last_day: Column) -> DataFrame:
-    """For each day, how busy the chain is on that weekday and was in that season a year earlier."""
-    totals = past.groupBy("date").agg(F.sum("revenue").cast("double").alias("revenue"))
-    chain = materialize(
+def _chain_days(past: DataFrame, cutoff: Column) -> DataFrame:
+    """All stores' ``revenue`` on every day with its peaks cut, and the ``damping`` that did it."""
+    totals = past.groupBy("date").agg(F.sum("revenue").cast("double").alias("sold"))
+    peak = PEAK_FACTOR * overall(totals.where(F.col("sold") > 0), F.median("sold"))
+    return materialize(
         calendar(past, until=cutoff)
         .join(totals, "date", "left")
-        .select("date", F.greatest("revenue", F.lit(0.0)).alias("revenue"))
+        .withColumn("revenue", F.least(F.greatest("sold", F.lit(0.0)), peak))
+        .withColumn("damping", F.coalesce(share("revenue", "sold"), F.lit(1.0)))
     )
-    relative = share("revenue", overall(chain, F.avg("revenue")))
-    chain = chain.withColumn("busy", relative)
+
+
+def _rhythm(chain: DataFrame, last_day: Column) -> DataFrame:
+    """For each day, how busy the chain is on that weekday and was in that season a year earlier."""
+    chain = chain.withColumn("busy", share("revenue", overall(chain, F.avg("revenue"))))
     weekdays = chain.groupBy(F.weekday("date").alias("weekday")).agg(F.avg("busy").alias("by_day"))
     lags = [YEAR_AGO_DAYS + shift - SEASON_DAYS // 2 for shift in range(SEASON_DAYS)]
     seasons = (
@@ -85,5 +93,6 @@ def _rhythm(past: DataFrame, cutoff: Column, last_day: Column) -> DataFrame:
         .withColumn("weekday", F.weekday("date"))
         .join(weekdays, "weekday", "left")
         .join(seasons, "date", "left")
-        .select("date", rhythm.alias("rhythm"))
+        .join(chain, "date", "left")
+        .select("date", rhythm.alias("rhythm"), "damping")
     )
