@@ -33,6 +33,14 @@ def test_batches_merge_into_the_overview_once_in_any_order(spark, messy, results
     assert_matches_sql(results.read("revenue_overview"), sql_definition(revenue_overview), messy)
 
 
+def test_a_newly_stored_overview_takes_every_batch_again(spark, tiny, results):
+    data = load(spark, tiny)
+    for _ in range(2):
+        incremental.store_overview(results, data.orders.limit(0), data.members)
+        assert incremental.merge_into_overview(results, "all", data.orders)
+    assert_matches_sql(results.read("revenue_overview"), sql_definition(revenue_overview), tiny)
+
+
 def test_a_batch_that_fails_can_be_offered_again(spark, tiny, results):
     data = load(spark, tiny)
     incremental.store_overview(results, data.orders.limit(0), data.members)

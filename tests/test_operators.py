@@ -12,7 +12,7 @@ from tests.support import brute
 from tests.support.compare import assert_rows
 from tests.support.plans import physical_plan, settings
 from tillwise.metrics.members import member_order_interval
-from tillwise.metrics.products import item_lines
+from tillwise.metrics.products import item_lines, product_years
 from tillwise.metrics.revenue import store_revenue
 from tillwise.operators.baskets import Baskets, basket_lines
 from tillwise.operators.expansion import repeat_rows
@@ -116,6 +116,12 @@ def test_filters_and_columns_reach_the_scan(spark, tiny):
     assert "struct<date:date,website_name:string,source:string,revenue:decimal(18,2)>" in plan
 
 
+def test_older_years_are_filtered_in_the_scan(spark, tiny):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(product_years(load(spark, tiny).lines))
+    assert "GreaterThan(date,2023-02-28)" in plan
+
+
 def test_rosters_ascend_across_id_ranges(spark):
     counts = {70_000: 1, 2: 3, -5: 1, 10: 1, 2**40: 2, 65_536: 0}
     table = spark.createDataFrame([("a", *c) for c in counts.items()], "key string, id long, n int")

@@ -13,10 +13,12 @@ GROWTH_FACTOR = Fraction(3, 2)
 
 
 def in_current_period(end: Column, days: int = PERIOD_DAYS) -> Column:
+    """Whether ``date`` lies in the period that ends with ``end``."""
     return in_days_ending(end, days)
 
 
 def in_previous_period(end: Column, days: int = PERIOD_DAYS) -> Column:
+    """Whether ``date`` lies in the period before the current one."""
     return in_days_ending(F.date_sub(end, days), days)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.channels import is_online
-from tillwise.functions.dates import in_year_ending
+from tillwise.functions.dates import in_year_ending, year_before
 from tillwise.functions.growth import GROWTH_FACTOR, PERIOD_DAYS, is_growing, period_sales
 from tillwise.functions.money import total
 from tillwise.operators.aggregates import latest_date, line_totals
@@ -80,11 +80,11 @@ def sold_product_groups(
     lines: DataFrame,
     catalog: DataFrame,
     rules: GroupRules = GroupRules(),
-    days_back: Sequence[int] = (0,),
+    ends: Sequence[Column] = (),
 ) -> DataFrame:
     """`product_years` with rank and ``group``. Uncatalogued products compete for hot places too."""
     years = with_weighted_attributes(
-        product_years(lines, rules.period_days, days_back),
+        product_years(lines, rules.period_days, ends),
         catalog.select("product_id"),
         amounts=("sales", "previous_sales", "current_sales"),
     )
@@ -97,17 +97,18 @@ def sold_product_groups(
 
 
 def product_years(
-    lines: DataFrame, period_days: int = PERIOD_DAYS, days_back: Sequence[int] = (0,)
+    lines: DataFrame, period_days: int = PERIOD_DAYS, ends: Sequence[Column] = ()
 ) -> DataFrame:
     """Each product's ``sales`` in the year ending on ``as_of``, and in its last two periods.
 
-    ``as_of`` lies ``days_back`` days before the latest sale. All of them take one pass.
+    ``as_of`` is the day of the latest sale, or each of the days ``ends``, all in one pass.
     """
     dated = product_lines(lines)
-    as_of = F.col("as_of")
+    end_days, as_of = F.array(*(ends or [latest_date(dated)])), F.col("as_of")
+    # Unlike the exact filter below, this one reaches the scan and skips the older files.
+    recent = dated.where(F.col("date") > year_before(F.array_min(end_days)))
     return (
-        dated.withColumn("days_back", F.explode(F.lit(list(days_back))))
-        .withColumn("as_of", F.date_sub(latest_date(dated), "days_back"))
+        recent.withColumn("as_of", F.explode(end_days))
         .where(in_year_ending(as_of))
         .groupBy("as_of", "product_id")
         .agg(total("sales").alias("sales"), *period_sales(as_of, period_days))

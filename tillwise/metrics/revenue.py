@@ -65,11 +65,13 @@ def region_revenue(orders: DataFrame, members: DataFrame) -> DataFrame:
 
 
 def revenue_by_shipping_address(orders: DataFrame) -> DataFrame:
+    """The ``shipping`` half of `region_revenue`."""
     shipped = member_orders(orders).withColumn("is_online", is_online())
     return revenue_and_orders(shipped, *PLACE_DAY).withColumn("type", F.lit("shipping"))
 
 
 def revenue_by_home_address(orders: DataFrame, members: DataFrame) -> DataFrame:
+    """The ``member`` half of `region_revenue`. Orders of former members are not in it."""
     return (
         with_home_address(member_days(orders), members)
         .groupBy(*PLACE_DAY)

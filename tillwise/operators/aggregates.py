@@ -94,8 +94,12 @@ def overall(rows: DataFrame, aggregate: Column) -> Column:
 
 
 def latest_date(rows: DataFrame) -> Column:
-    """The last day in ``rows``. Periods end there, not today, so that a rerun gives the same."""
-    return overall(rows, F.max("date"))
+    """The last day in ``rows``. Periods end there, not today, so that a rerun gives the same.
+
+    It is looked up at once, because only a filter on a literal lets a scan skip the older files.
+    """
+    last_day = rows.agg(F.max(F.unix_date("date"))).first()[0]
+    return F.date_from_unix_date(F.lit(last_day).cast("int"))
 
 
 def _sum(field: StructField) -> Column:

@@ -18,7 +18,7 @@ from tillwise.runtime.scratch import materialize
 from tillwise.runtime.session import shuffle_partitions
 
 BASKET = ["date", "is_online", "order_id"]
-BLOCK_SIZE = 512
+BLOCK_SIZE = 256
 
 
 def basket_lines(lines: DataFrame) -> DataFrame:

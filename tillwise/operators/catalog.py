@@ -29,6 +29,7 @@ def checked_items(names: Iterable[str | None]) -> tuple[str, ...]:
 
 
 def id_column(item: str) -> str:
+    """The column that holds a dimension's ids."""
     return f"{item}_id"
 
 

@@ -22,12 +22,15 @@ OVERVIEW = "revenue_overview"
 ORDERS = "current_orders"
 APPLIED = "applied_order_changes"
 
+_BATCH = f"{OVERVIEW}/batch/"
 _CHANGE_ORDER_COLUMNS = "changed_at timestamp_ntz, change_id bigint"
 
 
 def store_overview(results: FolderSink, orders: DataFrame, members: DataFrame) -> None:
-    """Publish the revenue overview that later batches are merged into."""
-    results.replace_tables({OVERVIEW: revenue.revenue_overview(orders, members)})
+    """Publish the revenue overview that later batches are merged into, as holding none so far."""
+    with results.publish() as draft:
+        draft.put(OVERVIEW, revenue.revenue_overview(orders, members))
+        draft.marks = {feed: n for feed, n in draft.marks.items() if not feed.startswith(_BATCH)}
 
 
 def merge_into_overview(
@@ -38,7 +41,7 @@ def merge_into_overview(
     The name ``batch`` is recorded in the same release as its figures, so offering it again adds
     nothing; the result says whether it was new. Only the batch and the overview are read.
     """
-    mark = f"{OVERVIEW}/batch/{batch}"
+    mark = _BATCH + batch
     if mark in results.latest().marks:
         return False
     with results.publish() as draft:

@@ -134,16 +134,11 @@ def product_group_history(
     lines: DataFrame, catalog: DataFrame, periods: int = 4, rules: GroupRules = GroupRules()
 ) -> DataFrame:
     """Each catalog product's group at the end of each of the last ``periods``, and its last one."""
-    days_back = [period * rules.period_days for period in range(periods)]
-    as_of = F.date_sub(latest_date(product_lines(lines)), "days_back").alias("as_of")
-    moments = (
-        known(catalog, "product_id")
-        .select("product_id")
-        .distinct()
-        .withColumn("days_back", F.explode(F.lit(days_back)))
-        .select("product_id", as_of)
-    )
-    groups = sold_product_groups(lines, catalog, rules, days_back)
+    latest = latest_date(product_lines(lines))
+    ends = [F.date_sub(latest, period * rules.period_days) for period in range(periods)]
+    listed = known(catalog, "product_id").select("product_id").distinct()
+    moments = listed.withColumn("as_of", F.explode(F.array(*ends)))
+    groups = sold_product_groups(lines, catalog, rules, ends)
     previous_group = F.lag("group").over(Window.partitionBy("product_id").orderBy("as_of"))
     return with_group(known(moments, "as_of"), groups).withColumn("previous_group", previous_group)
 

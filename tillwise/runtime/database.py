@@ -111,6 +111,7 @@ class Database:
                 raise
 
     def quoted(self, column: str) -> str:
+        """A column name in the database's own quotes."""
         return self._dialect().quoteIdentifier(column)
 
     def _dialect(self) -> Any:

@@ -16,6 +16,8 @@ log = logging.getLogger(__name__)
 
 
 class Sink(Protocol):
+    """A place that holds a tenant's result tables."""
+
     spark: SparkSession
 
     def table_names(self) -> set[str]:

@@ -72,6 +72,7 @@ class Release:
         return self.spark.read.schema(table.columns).parquet(*paths)
 
     def includes(self, feed: str, batch: int) -> bool:
+        """Whether that batch of ``feed`` is already counted in the tables."""
         return feed in self.marks and self.marks[feed] >= batch
 
     def partitions_of(self, name: str, rows: DataFrame) -> set[str]:

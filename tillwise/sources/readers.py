@@ -13,6 +13,8 @@ from tillwise.sources.schemas import declared
 
 
 class Source(Protocol):
+    """A place that holds a tenant's source tables."""
+
     def read(self, table: str) -> DataFrame:
         """The table as it is now; later changes to it don't show in the returned rows."""
 

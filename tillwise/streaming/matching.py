@@ -48,7 +48,7 @@ def source_sales(
     columns = "date date, matched boolean, source string, lines bigint, sales decimal(28,2)"
     table = Table("source_sales", StructType.fromDDL(columns), by_date("date", layout.grain))
     log = Table("matched_arrivals", _counted(arrivals).schema, by_date("loaded_on", layout.grain))
-    # A new order reaches lines nearby, and whether those had an order depends on their own nearby.
+    # A new order affects lines one window away, whose earlier orders lie one window further.
     context_days = 2 * math.ceil(hours / 24)
 
     def merge(batch: DataFrame, draft: Draft) -> None:
@@ -105,24 +105,19 @@ def _changes(events: DataFrame, hours: int) -> DataFrame:
     An order matches the lines passed by the time its window closes, less those passed when it
     opened. A line is unmatched if no window is open as it passes.
     """
-    is_new, step = F.col("is_new"), F.col("step")
-    signed_orders = step * F.col("copies")
-
-    def passed(value: Column, only_new: bool = False) -> Column:
-        counted = F.when(is_new, value) if only_new else value
-        return F.coalesce(F.sum(counted).over(so_far(_LANE, "loaded_at", "step")), F.lit(0))
-
-    is_unmatched = passed(signed_orders) == 0
-    was_unmatched = ~is_new & (passed(signed_orders) == passed(signed_orders, only_new=True))
-
-    def change(measure: Column) -> Column:
-        as_line = measure * (is_unmatched.cast("int") - was_unmatched.cast("int"))
-        not_yet_matched = F.when(is_new, passed(measure)).otherwise(passed(measure, only_new=True))
-        return F.when(step == _LINE, as_line).otherwise(signed_orders * not_yet_matched)
-
-    return _timeline(events, hours).select(
-        "date",
-        (step != _LINE).alias("matched"),
-        "source",
-        *(change(F.col(name)).alias(name) for name in _MEASURES),
-    )
+    is_new, is_line = F.col("is_new"), F.col("step") == _LINE
+    signed_orders = F.col("step") * F.col("copies")
+    sweep, passed = so_far(_LANE, "loaded_at", "step"), {}
+    for name, value in {"orders": signed_orders, **{m: F.col(m) for m in _MEASURES}}.items():
+        passed[f"all_{name}"] = F.sum(value).over(sweep)
+        passed[f"new_{name}"] = F.sum(F.when(is_new, value).otherwise(0)).over(sweep)
+    is_unmatched = F.col("all_orders") == 0
+    was_unmatched = ~is_new & (F.col("all_orders") == F.col("new_orders"))
+
+    def change(measure: str) -> Column:
+        as_line = F.col(measure) * (is_unmatched.cast("int") - was_unmatched.cast("int"))
+        not_yet_matched = F.when(is_new, F.col(f"all_{measure}")).otherwise(F.col(f"new_{measure}"))
+        return F.when(is_line, as_line).otherwise(signed_orders * not_yet_matched).alias(measure)
+
+    swept = _timeline(events, hours).withColumns(passed)
+    return swept.select("date", (~is_line).alias("matched"), "source", *map(change, _MEASURES))

@@ -1,10 +1,10 @@
 """Live tables per member."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import moment
-from tillwise.operators.aggregates import order_measures, summed_order_measures
+from tillwise.operators.aggregates import order_measures, overall, summed_order_measures
 from tillwise.operators.changes import apply_changes, last_changes, usable_changes
 from tillwise.operators.filters import known, traceable_orders
 from tillwise.operators.windows import previous_date, so_far
@@ -76,7 +76,7 @@ def member_visits(orders: DataFrame, layout: Layout = Layout(), gap_minutes: int
     Orders in the same ``gap_minutes`` of the clock are one interval from the start, which bounds
     a member's rows by the calendar.
     """
-    keys = ["member_id", "visit_start"]
+    keys, gap = ["member_id", "visit_start"], F.make_dt_interval(mins=F.lit(gap_minutes))
     timed = known(traceable_orders(orders).withColumn("moment", moment()), "moment")
     timed = timed.select("member_id", "date", "moment", "order_id", "revenue")
     schema = schema_of(
@@ -93,8 +93,10 @@ def member_visits(orders: DataFrame, layout: Layout = Layout(), gap_minutes: int
             F.max("moment").alias("visit_end"),
             *order_measures(),
         )
-        intervals = with_earlier(arrived, draft.base.read(table.name), ["member_id"], reach=batch)
-        parts = materialize(_parts_of_changed_visits(intervals, gap_minutes))
+        earliest = overall(batch, F.min("moment") - gap)
+        stored = draft.base.read(table.name).where(F.col("visit_end") >= earliest)
+        intervals = with_earlier(arrived, stored, ["member_id"], reach=batch)
+        parts = materialize(_parts_of_changed_visits(intervals, gap))
         visits = parts.groupBy("member_id", F.col("visit").alias("visit_start")).agg(
             F.max("visit_end").alias("visit_end"), *summed_order_measures()
         )
@@ -103,12 +105,12 @@ def member_visits(orders: DataFrame, layout: Layout = Layout(), gap_minutes: int
     return LiveTable(table, timed, merge)
 
 
-def _parts_of_changed_visits(intervals: DataFrame, gap_minutes: int) -> DataFrame:
+def _parts_of_changed_visits(intervals: DataFrame, gap: Column) -> DataFrame:
     """The intervals of every visit that has a new one, with the start of that ``visit``."""
     order = ["visit_start", "is_new"]
     before = Window.partitionBy("member_id").orderBy(*order)
     last_end = F.max("visit_end").over(before.rowsBetween(Window.unboundedPreceding, -1))
-    continues = F.col("visit_start") <= last_end + F.make_dt_interval(mins=F.lit(gap_minutes))
+    continues = F.col("visit_start") <= last_end + gap
     return (
         intervals.withColumn("opening", F.when(continues, None).otherwise(F.col("visit_start")))
         .withColumn("visit", F.max("opening").over(so_far(["member_id"], *order)))
