@@ -26,6 +26,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def rename(self, path: str, new_path: str) -> None:
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"could not rename {path} to {new_path}")
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
