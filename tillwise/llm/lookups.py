@@ -1,5 +1,7 @@
 """A join for keys of which one may hold a large share of all rows."""
 
+from collections import defaultdict
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,27 +22,32 @@ def look_up(
     """Join ``rows`` by ``key`` to the first column of ``table``, and add its other columns.
 
     The rows of a hot key are dealt over shards by ``spread``, and its rows in ``table`` are copied
-    to each. Only as many keys as there are partitions can exceed a partition's fair share, so that
-    bounds the list of hot keys, which is broadcast. ``sizes`` has each key and its number of rows;
-    pass it where that is already known, to save a pass over ``rows``.
+    to each. ``sizes`` has each key and its number of rows; pass it where that is already known, to
+    save a pass over ``rows``. The keys must be of one type throughout.
     """
-    name, shards, shard, found = (spare_name(rows, s) for s in ("key", "shards", "shard", "found"))
-    width = shuffle_partitions(rows.sparkSession)
+    name, shard, found = (spare_name(rows, stem) for stem in ("key", "shard", "found"))
     keyed = rows.withColumn(name, key)
     counted = keyed.groupBy(name).count() if sizes is None else sizes.toDF(name, "count")
-    hot = F.broadcast(
-        counted.where(F.col("count") > ROWS_PER_SHARD)
-        .orderBy(F.desc("count"), name)
-        .limit(width)
-        .select(name, F.least(F.ceil(F.col("count") / ROWS_PER_SHARD), F.lit(width)).alias(shards))
-    )
-    shard_count = F.coalesce(shards, F.lit(1))
-    dealt = keyed.join(hot, name, "left").withColumn(shard, F.pmod(F.xxhash64(spread), shard_count))
+    shards = _shard_count(counted, name)
     first, *others = table.columns
-    copied = (
-        table.select(F.col(first).alias(name), F.struct(*others).alias(found))
-        .join(hot, name, "left")
-        .select(name, F.explode(F.sequence(F.lit(0), shard_count - 1)).alias(shard), found)
+    copied = table.select(F.col(first).alias(name), F.struct(*others).alias(found)).withColumn(
+        shard, F.explode(F.sequence(F.lit(0), shards - 1))
     )
-    joined = dealt.join(copied, [name, shard], how).drop(name, shards, shard)
+    dealt = keyed.withColumn(shard, F.pmod(F.hash(spread), shards))
+    joined = dealt.join(copied, [name, shard], how).drop(name, shard)
     return with_fields(joined, F.col(found)).drop(found)
+
+
+def _shard_count(counted: DataFrame, key: str) -> Column:
+    """The number of shards of a key: a power of two for a hot one, and 1 for the rest.
+
+    Only as many keys as there are partitions can exceed a partition's fair share, so that bounds
+    how many are collected.
+    """
+    width = shuffle_partitions(counted.sparkSession)
+    hot = counted.where(F.col("count") > ROWS_PER_SHARD).select(F.xxhash64(key), "count")
+    tiers = defaultdict(list)
+    for key_hash, count in hot.orderBy(F.desc("count")).take(width):
+        tiers[min(1 << (count // ROWS_PER_SHARD).bit_length(), width)].append(key_hash)
+    cases = (F.when(F.xxhash64(key).isin(hashes), shards) for shards, hashes in tiers.items())
+    return F.coalesce(*cases, F.lit(1))
