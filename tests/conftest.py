@@ -39,6 +39,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the generated tables at each scale."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -47,6 +49,11 @@ def sample(sample_data) -> str:
     return str(sample_data / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large(sample_data) -> str:
+    return str(sample_data / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def tiny(sample_data) -> str:
     return str(sample_data / "sf0.001")
@@ -81,7 +88,7 @@ def namespace(spark) -> str:
     return name
 
 
-@pytest.fixture(scope="session", autouse=True)
+@pytest.fixture(scope="module", autouse=True)
 def written_plans_scale() -> Iterator[None]:
     """Check the plan of every table that a job stores along the way, not only of its result."""
     write = DataFrameWriter.parquet
