@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwise.metrics import queries as metrics
-from tillwise.metrics.products import item_lines
 from tillwise.metrics.revenue import SITE_DAY
-from tillwise.operators.catalog import ITEMS, by_item
+from tillwise.operators.catalog import ITEMS, by_item, with_attributes
 from tillwise.quality.corrections import with_typed_date
 from tillwise.sources.dataset import Tables, load
 
@@ -26,10 +25,11 @@ def source_purchases(spark: SparkSession, tables: Tables) -> DataFrame:
     return load(spark, tables).purchases
 
 
-def counted_lines(spark: SparkSession, tables: Tables) -> DataFrame:
-    """The lines as the product metrics count them: a repeated catalog row multiplies the sales."""
+def catalog_matches(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Every line beside each catalog row of its product, or once as not ``is_catalogued``."""
     data = load(spark, tables)
-    return item_lines(data.lines, data.catalog)
+    listed = data.catalog.withColumn("is_catalogued", F.lit(True))
+    return with_attributes(data.lines, listed).fillna({"is_catalogued": False})
 
 
 def catalog_products(spark: SparkSession, tables: Tables) -> DataFrame:

@@ -7,7 +7,7 @@ from tillwise.functions.members import age_band, age_on, days_since_registration
 from tillwise.metrics import members
 from tillwise.metrics.revenue import SITE_DAY, member_days, revenue_overview
 from tillwise.operators.aggregates import count_copies, summed_order_measures
-from tillwise.operators.filters import known, member_orders, traceable_orders
+from tillwise.operators.filters import known, member_orders
 from tillwise.operators.rosters import rosters
 from tillwise.sources.dataset import Tables, load
 
@@ -52,14 +52,12 @@ def age_band_revenue(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def previous_order_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """For a member's first order of each day and site, the date of their order before it."""
-    gaps = members.order_day_gaps(traceable_orders(load(spark, tables).orders))
-    return gaps.drop("previous_site_date")
+    return members.order_day_gaps(load(spark, tables).orders).drop("previous_site_date")
 
 
 def previous_site_order_dates(spark: SparkSession, tables: Tables) -> DataFrame:
     """For each day on which a member ordered on a site, the last such day before it."""
-    sited = known(traceable_orders(load(spark, tables).orders), "website_name")
-    return members.order_day_gaps(sited).drop("previous_date")
+    return members.order_day_gaps(load(spark, tables).orders).drop("previous_date")
 
 
 def order_intervals_by_date(spark: SparkSession, tables: Tables) -> DataFrame:

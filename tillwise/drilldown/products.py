@@ -8,6 +8,7 @@ from tillwise.functions.growth import PERIOD_DAYS, in_current_period, in_previou
 from tillwise.metrics import products
 from tillwise.operators.aggregates import latest_date
 from tillwise.operators.baskets import BASKET, Baskets, basket_contents, basket_lines
+from tillwise.operators.catalog import id_column
 from tillwise.operators.ranking import in_top_fraction, ranked
 from tillwise.operators.rosters import rosters
 from tillwise.sources.dataset import Tables, load
@@ -22,8 +23,8 @@ def dimension_sales(spark: SparkSession, tables: Tables, item: str = "brand") ->
 def dimension_pairs(spark: SparkSession, tables: Tables, item: str = "category") -> DataFrame:
     """Daily orders per pair of values of one dimension, configured or not."""
     data = load(spark, tables)
-    baskets = Baskets.of(basket_lines(products.item_lines(data.lines, data.catalog)))
-    return products.item_concurrent(baskets, item)
+    lines = basket_lines(products.item_lines(data.lines, data.catalog))
+    return products.item_concurrent(Baskets.of(lines, [id_column(item)]), item)
 
 
 def basket_products(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -81,8 +82,9 @@ def unsold_products(spark: SparkSession, tables: Tables) -> DataFrame:
 
 
 def yearly_product_sales(spark: SparkSession, tables: Tables) -> DataFrame:
-    """Each product's sales in the last year."""
-    return products.product_years(load(spark, tables).lines).select("product_id", "sales")
+    """Each product's sales in the last year, counted once per catalog row."""
+    data = load(spark, tables)
+    return products.counted_years(data.lines, data.catalog).select("product_id", "sales")
 
 
 def best_selling_fifth(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -93,7 +95,8 @@ def best_selling_fifth(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def product_period_sales(spark: SparkSession, tables: Tables) -> DataFrame:
     """Previous and current sales side by side, for each product that has either."""
-    years = products.product_years(load(spark, tables).lines)
+    data = load(spark, tables)
+    years = products.counted_years(data.lines, data.catalog)
     periods = ["previous_sales", "current_sales"]
     return years.select("product_id", *periods).dropna(how="all", subset=periods)
 

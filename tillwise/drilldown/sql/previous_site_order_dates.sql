@@ -1,5 +1,7 @@
 SELECT member_id, date, website_name, count(*) AS order_rows,
-       lag(date) OVER (PARTITION BY member_id, website_name ORDER BY date) AS previous_site_date
+       CASE WHEN member_id IS NOT NULL AND date IS NOT NULL AND website_name IS NOT NULL
+            THEN lag(date) OVER (PARTITION BY member_id, website_name ORDER BY date)
+       END AS previous_site_date
 FROM order_record
-WHERE is_member AND member_id IS NOT NULL AND date IS NOT NULL AND website_name IS NOT NULL
+WHERE is_member
 GROUP BY member_id, date, website_name

@@ -82,12 +82,8 @@ def sold_product_groups(
     rules: GroupRules = GroupRules(),
     ends: Sequence[Column] = (),
 ) -> DataFrame:
-    """`product_years` with rank and ``group``. Uncatalogued products compete for hot places too."""
-    years = with_weighted_attributes(
-        product_years(lines, rules.period_days, ends),
-        catalog.select("product_id"),
-        amounts=("sales", "previous_sales", "current_sales"),
-    )
+    """`counted_years` with rank and ``group``. Uncatalogued products compete for hot places too."""
+    years = counted_years(lines, catalog, rules.period_days, ends)
     group = (
         F.when(in_top_fraction(rules.hot_fraction), HOT)
         .when(is_growing(rules.growth_factor), GROWING)
@@ -96,6 +92,20 @@ def sold_product_groups(
     return ranked(years, best_selling_first(), within=["as_of"]).withColumn("group", group)
 
 
+def counted_years(
+    lines: DataFrame,
+    catalog: DataFrame,
+    period_days: int = PERIOD_DAYS,
+    ends: Sequence[Column] = (),
+) -> DataFrame:
+    """`product_years` with the sales counted once per catalog row, as in all product metrics."""
+    return with_weighted_attributes(
+        product_years(lines, period_days, ends),
+        catalog.select("product_id"),
+        amounts=("sales", "previous_sales", "current_sales"),
+    )
+
+
 def product_years(
     lines: DataFrame, period_days: int = PERIOD_DAYS, ends: Sequence[Column] = ()
 ) -> DataFrame:
