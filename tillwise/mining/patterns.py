@@ -46,17 +46,26 @@ def frequent_itemsets(
     )
     levels = []
     while True:
-        extended = found.select("*", F.posexplode("rest").alias("position", "next")).select(
-            F.array_append("pattern", F.col("next")).alias("pattern"),
-            F.slice("rest", F.col("position") + 2, F.size("rest")).alias("rest"),
-            "copies",
+        counts = (
+            found.select("pattern", F.explode("rest").alias("next"), "copies")
+            .groupBy("pattern", "next")
+            .agg(F.sum("copies").alias("baskets"))
         )
-        counts = extended.groupBy("pattern").agg(F.sum("copies").alias("baskets"))
         level = materialize(counts.where(F.col("baskets") >= threshold))
-        levels.append(level)
+        longer = F.array_append("pattern", F.col("next")).alias("pattern")
+        levels.append(level.select(longer, "baskets"))
         if level.isEmpty():
             return _described(stack(levels).where(F.size("pattern") > 1), "baskets", baskets)
-        found = extended.where(F.size("rest") > 0).join(level, "pattern", "left_semi")
+        # A category that cannot extend a set cannot extend any larger one either.
+        allowed = level.groupBy("pattern").agg(F.collect_list("next").alias("allowed"))
+        found = materialize(
+            found.join(allowed, "pattern")
+            .withColumn("rest", F.array_intersect("rest", "allowed"))
+            .select("*", F.posexplode("rest").alias("position", "next"))
+            .where(F.col("position") + 1 < F.size("rest"))
+            .withColumn("rest", F.slice("rest", F.col("position") + 2, F.size("rest")))
+            .select(longer, "rest", "copies")
+        )
 
 
 def category_sequences(
@@ -88,16 +97,32 @@ def category_sequences(
     category = F.col("category_id")
     firsts = common.select("member_id", category.alias("a"), F.array_min("days").alias("start"))
     seconds = common.select("member_id", category.alias("b"), "days")
-    thirds = common.select("member_id", category.alias("c"), F.array_max("days").alias("end"))
+    ends = F.collect_list(F.struct(F.array_max("days").alias("end"), category.alias("c")))
 
-    two_steps = firsts.join(seconds, "member_id").where(F.col("start") < F.element_at("days", -1))
-    pairs = frequent(two_steps, "a", "b")
     reached = F.array_min(F.filter("days", lambda day: day > F.col("start")))
-    three_steps = (
-        two_steps.join(pairs, ["a", "b"], "left_semi")
+    two_steps = materialize(
+        firsts.join(seconds, "member_id")
+        .where(F.col("start") < F.element_at("days", -1))
         .select("member_id", "a", "b", reached.alias("reached"))
-        .join(thirds, "member_id")
-        .where(F.col("reached") < F.col("end"))
+    )
+    pairs = frequent(two_steps, "a", "b")
+    # Whoever follows a, b, c also follows a, c and b, c, so both of those must be frequent too.
+    followers = pairs.groupBy("a").agg(F.collect_list("b").alias("after_a"))
+    extensible = materialize(
+        pairs.join(followers, "a")
+        .join(followers.toDF("b", "after_b"), "b")
+        .select("a", "b", F.array_intersect("after_a", "after_b").alias("allowed"))
+    )
+    still_to_come = (
+        common.groupBy("member_id")
+        .agg(ends.alias("ends"), F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"))
+        .withColumn("reached", F.explode("days"))
+        .withColumn("later", F.filter("ends", lambda last: last["end"] > F.col("reached"))["c"])
+    )
+    three_steps = (
+        two_steps.join(still_to_come, ["member_id", "reached"])
+        .join(extensible, ["a", "b"])
+        .select("a", "b", F.explode(F.array_intersect("allowed", "later")).alias("c"))
     )
     triples = frequent(three_steps, "a", "b", "c")
     patterns = stack(
