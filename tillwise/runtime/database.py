@@ -2,6 +2,7 @@
 
 import datetime
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -11,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DateType, IntegralType
 
 from tillwise.errors import ConfigurationError, MissingTableError
+from tillwise.runtime.scratch import materialize
 
 ROWS_PER_TRIP = "10000"
 
@@ -76,6 +78,28 @@ class Database:
                 )
         return rows
 
+    def answer(self, statement: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
+        """The result of a query in the database's own dialect, with ``:name`` markers bound.
+
+        Spark's reader cannot bind values. So the database stores its answer in a table of the
+        account's own schema, which the executors fetch in parallel and which is then dropped.
+        """
+        table = f"answer_{uuid.uuid4().hex}"
+        with self._connection() as connection:
+            text, _ = _positional(statement, parameters or {})
+            about = connection.prepareStatement(text).getMetaData()
+            if about is None or not about.getColumnCount():
+                raise ConfigurationError("the statement is not a query")
+            positions = range(1, about.getColumnCount() + 1)
+            names = [about.getColumnLabel(position).lower() for position in positions]
+            columns = ", ".join(f"c{number} {_column_type(about, number)}" for number in positions)
+        self.execute(f"CREATE TABLE {table} ({columns})")
+        try:
+            self.execute(f"INSERT INTO {table} {statement}", parameters)
+            return materialize(self.read_in_ranges(table)).toDF(*names)
+        finally:
+            self.execute(f"DROP TABLE {table}")
+
     def append(self, rows: DataFrame, table: str) -> None:
         """Insert ``rows`` from the executors, creating the table if it is missing."""
         properties = {"batchsize": ROWS_PER_TRIP, **self.properties}
@@ -139,6 +163,16 @@ class Database:
         return value
 
 
+def _column_type(about: Any, position: int) -> str:
+    """A result column's type as the database would declare it."""
+    name, precision = about.getColumnTypeName(position).upper(), about.getPrecision(position)
+    if not 0 < precision < 2**31 - 1:
+        return name
+    if name in ("DECIMAL", "NUMERIC", "NUMBER"):
+        return f"{name}({precision}, {about.getScale(position)})"
+    return f"{name}({precision})" if name.endswith(("CHAR", "CHAR2")) else name
+
+
 def _positional(statement: str, parameters: Mapping[str, Any]) -> tuple[str, list[Any]]:
     """The statement with ``?`` for each ``:name``, and the values in that order."""
     names = [match["name"] for match in _MARKER.finditer(statement) if match["name"]]
