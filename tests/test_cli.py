@@ -53,6 +53,9 @@ def test_late_rows_are_merged_and_backfilled_after_a_refresh(run, source, result
     deliver({}, {"date": "2024-01-02", "loaded_at": "2024-02-01 00:00"})
     for _ in range(2):
         assert run("merge-orders", "shop", "--since", "2024-02-01", "--before", "2024-02-02") == 0
+    for since, before in (("2024-01-01 12:00", "2024-01-02"), ("2024-01-20", "2024-02-01 01:00")):
+        assert run("merge-orders", "shop", "--since", since, "--before", before) == 1
+    assert run("merge-orders", "shop", "--since", "2024-01-20", "--before", "2024-02-01") == 0
     assert [row.member_orders for row in results.read("revenue_overview").collect()] == [1, 1]
     assert run("backfill", "shop", "--since", "2024-02-01") == 0
     sales = results.read("product_sales")

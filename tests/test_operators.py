@@ -1,6 +1,7 @@
 """The shared operators against plain Python, with their work really spread over several tasks."""
 
 import datetime
+import json
 import random
 from fractions import Fraction
 from itertools import accumulate, combinations
@@ -17,7 +18,7 @@ from tillwise.metrics.revenue import store_revenue
 from tillwise.operators.baskets import Baskets, basket_lines
 from tillwise.operators.expansion import repeat_rows
 from tillwise.operators.ranking import in_top_fraction, ranked, running_totals
-from tillwise.operators.rosters import rosters
+from tillwise.operators.rosters import id_ranges, rosters
 from tillwise.operators.windows import with_next, with_previous
 from tillwise.runtime.scratch import materialize
 from tillwise.sources.dataset import load
@@ -61,7 +62,7 @@ def test_repeats_cross_chunk_limits(spark):
 
 @pytest.mark.parametrize("block_size", [1, 3, 1000])
 def test_pairs_are_the_same_however_baskets_are_tiled(spark, messy, block_size):
-    baskets = Baskets.of(basket_lines(load(spark, messy).lines), block_size).gather()
+    baskets = Baskets.of(basket_lines(load(spark, messy).lines), block_size=block_size).gather()
     contents = brute.baskets(messy).items()
     pairs = [(*key, *pair) for key, items in contents for pair in combinations(sorted(items), 2)]
     assert_rows(baskets.pairs(), pairs)
@@ -129,6 +130,16 @@ def test_rosters_ascend_across_id_ranges(spark):
     assert_rows(rosters(table, ["key"], "id", {"ids": "n"}), [("a", expected)])
 
 
+@pytest.mark.parametrize("kind", ["long", "string"])
+def test_sparse_and_text_ids_are_sorted_in_a_few_pieces(spark, kind):
+    ids = F.xxhash64("id").cast(kind).alias("id")
+    table = spark.range(5000).select(F.lit("a").alias("key"), ids, F.lit(1).alias("n"))
+    pieces = [row["count"] for row in table.groupBy(id_ranges(table, "id")).count().collect()]
+    assert len(pieces) == 8 and max(pieces) < 2500
+    (listed,) = rosters(table, ["key"], "id", {"ids": "n"}).collect()
+    assert json.loads(listed.ids) == sorted(row.id for row in table.collect())
+
+
 def test_rosters_quote_text_ids(spark):
     table = spark.createDataFrame([(1, 'b", c', 1), (1, "a", 2)], "key int, id string, n int")
     assert_rows(rosters(table, ["key"], "id", {"ids": "n"}), [(1, r'["a", "a", "b\", c"]')])

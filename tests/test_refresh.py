@@ -1,8 +1,10 @@
 """The refresh job and tenants."""
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
+from tests.support.plans import physical_plan
 from tests.support.tables import duck, write_tables
 from tillwise.definitions import sql_definition
 from tillwise.errors import (
@@ -140,3 +142,19 @@ def test_a_refresh_from_and_into_a_database(spark, messy, database, monkeypatch)
         refresh_tenant(tenant, ["revenue_overview"])
         stored = tenant.results.read("revenue_overview")
         assert_matches_sql(stored, sql_definition(metrics.revenue_overview), messy)
+
+
+def test_baskets_are_gathered_once_and_the_overview_is_computed_once(
+    spark, tiny, results, monkeypatch
+):
+    def recorded(writer, *arguments, write=DataFrameWriter.parquet):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments)
+
+    plans = []
+    monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
+    data = load(spark, tiny)
+    refresh(data, results, ["item_concurrent", "revenue_overview", "daily_members"])
+    (gathering,) = (plan for plan in plans if "collect_set" in plan)
+    assert len(data.items) == 4 and gathering.count("Exchange hashpartitioning(date") == 1
+    assert sum("Window" in plan for plan in plans) == 1

@@ -188,3 +188,13 @@ def test_a_scope_removes_only_the_scratch_made_inside_it(spark):
         assert inside.exists() and inside.parent == Path(shared_folder(spark))
     assert not inside.exists()
     assert outside.count() == 3
+
+
+@pytest.mark.parametrize(("grain", "files"), [("day", 3), ("week", 1), ("month", 2)])
+def test_a_range_of_days_opens_only_its_partitions(spark, tmp_path, grain, files):
+    results = FolderSink(spark, str(tmp_path), grain)
+    days = spark.range(-1, 70).select(F.date_add(F.lit(day("2024-01-01")), F.col("id").cast("int")))
+    results.replace_tables({"days": days.toDF("date").union(spark.sql("SELECT NULL"))})
+    found = results.latest().read_days("days", day("2024-01-31"), day("2024-02-02"))
+    assert_rows(found, [(day("2024-01-31"),), (day("2024-02-01"),), (day("2024-02-02"),)])
+    assert len(found.inputFiles()) == files

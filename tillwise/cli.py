@@ -10,8 +10,8 @@ from collections.abc import Callable, Sequence
 from decimal import Decimal
 
 from tillwise.errors import ConfigurationError, TillwiseError
-from tillwise.functions.dates import loaded_before
 from tillwise.plans import incremental, statements
+from tillwise.plans.coverage import Period
 from tillwise.plans.refresh import METRICS, refresh_tenants
 from tillwise.plans.tenants import Tenant, Tenants
 from tillwise.quality.audit import dataset_profile
@@ -89,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("name", choices=JOBS)
     stream.add_argument("--every", help='such as "1 minute"; without it, catch up once and stop')
     stream.add_argument("--files-per-batch", type=int)
-    stream.add_argument("--grain", choices=GRAINS, default="day", help="of a new stream's tables")
+    stream.add_argument("--grain", choices=GRAINS, default=Layout.grain, help="of new tables")
     stream.add_argument("--buckets", type=int, default=Layout.buckets, help="for undated tables")
 
     unused = command("unused", _unused)
@@ -128,10 +128,9 @@ def _merge_orders(tenants: Tenants, args: argparse.Namespace) -> None:
     """Add the orders loaded in a period after the last refresh to the revenue overview, once."""
     tenant = tenants.resolve(args.tenant)
     orders = tenant.dataset().table("order_record", arrival=True)
-    batch = orders.where(~loaded_before(args.since) & loaded_before(args.before))
-    name = f"{args.since} to {args.before}"
-    if not incremental.merge_into_overview(_folder_results(tenant), name, batch):
-        log.info("the orders loaded from %s were merged before", name)
+    period = Period(args.since, args.before)
+    if not incremental.merge_loaded_orders(_folder_results(tenant), orders, period):
+        log.info("the orders loaded from %s to %s were merged before", *period)
 
 
 def _backfill(tenants: Tenants, args: argparse.Namespace) -> None:
@@ -170,7 +169,7 @@ def _stream(tenants: Tenants, args: argparse.Namespace) -> None:
     tenant = tenants.resolve(args.tenant)
     if not isinstance(tenant.source, FolderSource):
         raise ConfigurationError(f"the sources of tenant {tenant.name} are not in a folder")
-    streams = Streams(tenant.source, tenant.text_ids, args.files_per_batch)
+    streams = Streams(tenant.source, tenant.text_ids, tenant.text_dates, args.files_per_batch)
     live = JOBS[args.name](streams, Layout(args.grain, args.buckets))
     trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
     live.start(_live_results(tenant, args.name), **trigger).awaitTermination()

@@ -1,6 +1,6 @@
 """Who the buying members are, how often they order, and who was active on each day."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.lists import EMPTY_LIST
@@ -50,23 +50,22 @@ def member_order_interval(orders: DataFrame) -> DataFrame:
     Only the first order of a day and site can be more than 0 days after another. So the windows
     run over `order_day_gaps`, and the day's other orders are filled in afterwards.
     """
-    has_history = F.col("member_id").isNotNull() & F.col("date").isNotNull()
-    has_site_history = has_history & F.col("website_name").isNotNull()
     is_first = F.col("position") == 0
     overall = F.when(is_first, F.datediff("date", "previous_date")).otherwise(0)
     on_site = F.when(is_first, F.datediff("date", "previous_site_date")).otherwise(0)
     return repeat_rows(order_day_gaps(orders), "order_rows", "position").select(
         *SITE_DAY,
         "member_id",
-        F.when(has_history, overall).alias("interval_all"),
-        F.when(has_site_history, on_site).alias("interval"),
+        F.when(_has_history(), overall).alias("interval_all"),
+        F.when(_has_site_history(), on_site).alias("interval"),
     )
 
 
 def order_day_gaps(orders: DataFrame) -> DataFrame:
     """Per member, day and site: the ``order_rows``, and the dates of the orders before the first.
 
-    A member's orders of one day follow each other by order id and then by site.
+    A member's orders of one day follow each other by order id and then by site. Rows with a null
+    key stay, and have no order before them.
     """
     days = (
         member_orders(orders)
@@ -76,12 +75,13 @@ def order_day_gaps(orders: DataFrame) -> DataFrame:
     history = Window.partitionBy("member_id").orderBy(
         *map(F.asc_nulls_last, ["date", "first_order", "website_name"])
     )
+    on_site = previous_date("member_id", "website_name")
     return days.select(
         "member_id",
         *SITE_DAY,
         "order_rows",
-        F.lag("date").over(history).alias("previous_date"),
-        previous_date("member_id", "website_name").alias("previous_site_date"),
+        F.when(_has_history(), F.lag("date").over(history)).alias("previous_date"),
+        F.when(_has_site_history(), on_site).alias("previous_site_date"),
     )
 
 
@@ -92,7 +92,8 @@ def daily_members(orders: DataFrame, members: DataFrame, overview: DataFrame) ->
     `daily_member_activity` holds the same facts as rows, without that limit.
     """
     lists = {"registered_members": "registrations", "consumed_members": "orders"}
-    listed = rosters(daily_member_activity(orders, members), SITE_DAY, "member_id", lists)
+    buyers = orders.select("member_id", "date")
+    listed = rosters(daily_member_activity(orders, members), SITE_DAY, "member_id", lists, buyers)
     return overview.join(listed, SITE_DAY, "left").select(
         *SITE_DAY,
         "member_count",
@@ -106,3 +107,11 @@ def daily_member_activity(orders: DataFrame, members: DataFrame) -> DataFrame:
     registered = known(members, *keys).select(*keys, F.lit(1).alias("registrations"))
     bought = known(member_orders(orders), *keys).select(*keys, F.lit(1).alias("orders"))
     return add_up([registered, bought], keys)
+
+
+def _has_history() -> Column:
+    return F.col("member_id").isNotNull() & F.col("date").isNotNull()
+
+
+def _has_site_history() -> Column:
+    return _has_history() & F.col("website_name").isNotNull()

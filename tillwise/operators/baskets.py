@@ -6,6 +6,7 @@ huge ones, such as a wholesale order or a default order number, are found first
 blocks, so that no task gathers or pairs one of them whole.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -60,27 +61,37 @@ class BasketItems:
 
 @dataclass(frozen=True)
 class Baskets:
-    """`basket_lines`, divided by whether their basket has more than ``block_size`` of them."""
+    """The ``ordinary`` baskets with a set per item column, and the lines of the ``huge`` ones."""
 
     ordinary: DataFrame
     huge: DataFrame | None
     block_size: int
 
     @classmethod
-    def of(cls, lines: DataFrame, block_size: int = BLOCK_SIZE) -> "Baskets":
-        """Measure the baskets once, for any number of `gather` calls."""
+    def of(
+        cls, lines: DataFrame, items: Sequence[str] = ("product_id",), block_size: int = BLOCK_SIZE
+    ) -> "Baskets":
+        """Gather all the columns ``items`` of `basket_lines` in one shuffle.
+
+        A basket of more than ``block_size`` lines is huge.
+        """
         sizes = lines.groupBy(*BASKET).count()
-        huge = materialize(sizes.where(F.col("count") > block_size).select(*BASKET))
-        if huge.isEmpty():
-            return cls(lines, None, block_size)
-        return cls(
-            lines.join(huge, BASKET, "left_anti"), lines.join(huge, BASKET, "left_semi"), block_size
-        )
+        huge_keys = materialize(sizes.where(F.col("count") > block_size).select(*BASKET))
+        lines, huge = lines.select(*BASKET, *items), None
+        if not huge_keys.isEmpty():
+            huge = materialize(lines.join(huge_keys, BASKET, "left_semi").distinct())
+            lines = lines.join(huge_keys, BASKET, "left_anti")
+        sets = (F.sort_array(F.collect_set(item)).alias(item) for item in items)
+        # No basket is large any more, so plain rows are cheaper to shuffle than partial sets.
+        return cls(lines.repartition(*BASKET).groupBy(*BASKET).agg(*sets), huge, block_size)
+
+    def stored(self) -> "Baskets":
+        """The same, computed once for several uses."""
+        return replace(self, ordinary=materialize(self.ordinary))
 
     def gather(self, item: str = "product_id") -> BasketItems:
-        """The distinct non-null values of the column ``item`` in each basket."""
-        items = F.sort_array(F.collect_set(item)).alias("items")
-        whole = known(self.ordinary, item).groupBy(*BASKET).agg(items)
+        """The distinct non-null values of the column ``item`` in each basket that has any."""
+        whole = self.ordinary.where(F.size(item) > 0).select(*BASKET, F.col(item).alias("items"))
         if self.huge is None:
             return BasketItems(whole, None)
         contents = basket_contents(self.huge, item)
@@ -88,7 +99,7 @@ class Baskets:
         blocks = (
             contents.join(contents.groupBy(*BASKET).agg(needed), BASKET)
             .groupBy(*BASKET, "blocks", F.pmod(F.xxhash64(item), F.col("blocks")).alias("block"))
-            .agg(items)
+            .agg(F.sort_array(F.collect_set(item)).alias("items"))
         )
         return BasketItems(whole, materialize(blocks))
 

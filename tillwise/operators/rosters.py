@@ -7,20 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from tillwise.functions.lists import SEPARATOR, list_text
+from tillwise.runtime.session import shuffle_partitions
 
-RANGE_BITS = 16
+MAX_PIECES = 256
 
 
 def rosters(
-    counts: DataFrame, keys: Sequence[str], id_column: str, lists: Mapping[str, str]
+    counts: DataFrame,
+    keys: Sequence[str],
+    id_column: str,
+    lists: Mapping[str, str],
+    sample_of: DataFrame | None = None,
 ) -> DataFrame:
     """Write out each group's ids in ascending order, each as often as it was counted.
 
     ``counts`` has one row per group and non-null id, and ``lists`` maps each text to make to the
     column with its counts. Ranges of ids are sorted and formatted by separate tasks, so a group's
-    last task only joins finished pieces into the one cell that the result asks for.
+    last task only joins at most `MAX_PIECES` finished pieces into the one cell that is asked for.
+    The ranges follow the ids in ``sample_of``, if that is cheaper to read than ``counts``.
     """
-    id_range, entry = _range_and_entry(counts, id_column)
+    id_range = id_ranges(counts if sample_of is None else sample_of, id_column)
+    is_text = isinstance(counts.schema[id_column].dataType, StringType)
+    value = F.col(id_column)
+    entry = F.to_json(value.cast("variant")) if is_text else value.cast("string")
     pieces = counts.groupBy(*keys, id_range.alias("_range")).agg(
         *(
             F.concat_ws(SEPARATOR, _in_order(id_column, _repeated(entry, count))).alias(name)
@@ -32,12 +41,20 @@ def rosters(
     )
 
 
-def _range_and_entry(counts: DataFrame, id_column: str) -> tuple[Column, Column]:
-    """A coarser key that sorts like the id, and the id as it stands in a list."""
-    if isinstance(counts.schema[id_column].dataType, StringType):
-        quoted = F.to_json(F.col(id_column).cast("variant"))
-        return F.col(id_column), quoted
-    return F.shiftright(id_column, RANGE_BITS), F.col(id_column).cast("string")
+def id_ranges(rows: DataFrame, id_column: str) -> Column:
+    """A small number that sorts like the id, from cuts at ids that are drawn from ``rows``."""
+    pieces = min(shuffle_partitions(rows.sparkSession), MAX_PIECES)
+    drawn = rows.where(F.isnotnull(id_column)).select(id_column, F.xxhash64("*").alias("_draw"))
+    cuts = sorted({row[0] for row in drawn.orderBy("_draw").take(pieces - 1)})
+
+    def search(low: int, high: int) -> Column:
+        if low == high:
+            return F.lit(low)
+        middle = (low + high) // 2
+        is_below = F.col(id_column) < cuts[middle]
+        return F.when(is_below, search(low, middle)).otherwise(search(middle + 1, high))
+
+    return search(0, len(cuts)).cast("long")
 
 
 def _repeated(entry: Column, count: str) -> Column:

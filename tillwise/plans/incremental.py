@@ -5,16 +5,18 @@ import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwise.errors import ConfigurationError
 from tillwise.functions.dates import loaded_before
 from tillwise.metrics import products, revenue
 from tillwise.operators.aggregates import add_up, stack
 from tillwise.operators.changes import apply_changes, change_order, is_upsert
 from tillwise.operators.filters import known
+from tillwise.plans.coverage import Period
 from tillwise.plans.refresh import item_table
 from tillwise.quality.corrections import deciding_order_changes
 from tillwise.runtime.scratch import materialize, scratch_scope
 from tillwise.sinks.base import schema_of
-from tillwise.sinks.folder import FolderSink
+from tillwise.sinks.folder import Draft, FolderSink
 from tillwise.sinks.merges import rewrite
 from tillwise.sinks.partitioning import by_date
 
@@ -30,7 +32,9 @@ def store_overview(results: FolderSink, orders: DataFrame, members: DataFrame) -
     """Publish the revenue overview that later batches are merged into, as holding none so far."""
     with results.publish() as draft:
         draft.put(OVERVIEW, revenue.revenue_overview(orders, members))
-        draft.marks = {feed: n for feed, n in draft.marks.items() if not feed.startswith(_BATCH)}
+        draft.marks = {feed: n for feed, n in draft.marks.items() if feed.split("/")[0] != OVERVIEW}
+        if "loaded_at" in orders.columns:
+            draft.marks.update(Period.through(orders).marks)
 
 
 def merge_into_overview(
@@ -45,14 +49,33 @@ def merge_into_overview(
     if mark in results.latest().marks:
         return False
     with results.publish() as draft:
-        parts = [draft.base.read(OVERVIEW).drop("member_count"), revenue.order_increments(orders)]
-        if members is not None:
-            parts.append(revenue.registration_increments(members))
-        draft.put(OVERVIEW, revenue.with_member_count(add_up(parts, revenue.SITE_DAY)))
+        _add_to_overview(draft, orders, members)
         draft.mark(mark, 1)
     return True
 
 
+def merge_loaded_orders(results: FolderSink, orders: DataFrame, period: Period) -> bool:
+    """Add the ``orders`` that were loaded in ``period`` to the stored overview.
+
+    Offering the very same period again adds nothing and returns False. Any other that overlaps
+    what a refresh or an earlier merge has counted is refused.
+    """
+    if period.since >= period.before:
+        raise ConfigurationError("a period has to end after it starts")
+    if period in Period.all_in(results.latest().marks):
+        return False
+    with results.publish() as draft:
+        if counted := next(filter(period.overlaps, Period.all_in(draft.base.marks)), None):
+            raise ConfigurationError(
+                f"the overview already counts the orders loaded from "
+                f"{max(period.since, counted.since)} until {counted.before}"
+            )
+        is_within = ~loaded_before(period.since) & loaded_before(period.before)
+        _add_to_overview(draft, orders.where(is_within))
+        draft.marks.update(period.marks)
+    return True
+
+
 def store_item_sales(
     results: FolderSink,
     lines: DataFrame,
@@ -113,3 +136,10 @@ def merge_order_changes(results: FolderSink, changes: DataFrame) -> None:
         partitions = draft.base.partitions_of(ORDERS, touched)
         rewrite(draft, ORDERS, partitions, lambda rows: apply_changes(rows, deciding, "order_id"))
         draft.append(APPLIED, deciding.select("order_id", "changed_at", "change_id"))
+
+
+def _add_to_overview(draft: Draft, orders: DataFrame, members: DataFrame | None = None) -> None:
+    parts = [draft.base.read(OVERVIEW).drop("member_count"), revenue.order_increments(orders)]
+    if members is not None:
+        parts.append(revenue.registration_increments(members))
+    draft.put(OVERVIEW, revenue.with_member_count(add_up(parts, revenue.SITE_DAY)))

@@ -11,18 +11,19 @@ from tillwise.errors import ConfigurationError, TenantsFailedError
 from tillwise.metrics import members, products, revenue
 from tillwise.operators.aggregates import stack
 from tillwise.operators.baskets import Baskets, basket_lines
-from tillwise.operators.catalog import ITEMS
+from tillwise.operators.catalog import ITEMS, id_column
+from tillwise.plans.coverage import Period
 from tillwise.plans.tenants import Tenant, Tenants
 from tillwise.runtime.concurrency import map_concurrently
 from tillwise.runtime.scratch import materialize, scratch_scope
 from tillwise.sinks.base import Sink, table_shapes
+from tillwise.sinks.folder import FolderSink
 from tillwise.sources.dataset import Dataset
 
 log = logging.getLogger(__name__)
 
 _SINGLE_TABLES: dict[str, Callable[[Dataset], DataFrame]] = {
     "product_group": lambda data: products.product_group(data.lines, data.catalog),
-    "revenue_overview": lambda data: revenue.revenue_overview(data.orders, data.members),
     "region_revenue": lambda data: revenue.region_revenue(data.orders, data.members),
     "source_revenue": lambda data: revenue.source_revenue(data.orders),
     "store_revenue": lambda data: revenue.store_revenue(data.orders),
@@ -30,14 +31,13 @@ _SINGLE_TABLES: dict[str, Callable[[Dataset], DataFrame]] = {
     "hourly_revenue": lambda data: revenue.hourly_revenue(data.orders),
     "member_revenue_info": lambda data: members.member_revenue_info(data.orders, data.members),
     "member_order_interval": lambda data: members.member_order_interval(data.orders),
-    "daily_members": lambda data: members.daily_members(
-        data.orders, data.members, overview=_SINGLE_TABLES["revenue_overview"](data)
-    ),
 }
 
 # These two have one table per configured product dimension.
 ITEM_METRICS = ("item_sales", "item_concurrent")
-METRICS = (*ITEM_METRICS, *_SINGLE_TABLES)
+# The second of these is built on the first.
+OVERVIEW_METRICS = ("revenue_overview", "daily_members")
+METRICS = (*ITEM_METRICS, *OVERVIEW_METRICS, *_SINGLE_TABLES)
 
 
 def item_table(metric: str, item: str) -> str:
@@ -58,12 +58,19 @@ def refresh(data: Dataset, results: Sink, metrics: Sequence[str] = METRICS) -> l
     retired = [
         item_table(metric, item) for metric in per_item for item in ITEMS if item not in data.items
     ]
-    steps = [partial(_item_tables, data, per_item)] if per_item else []
+    steps = [partial(_item_tables, data, per_item)] if per_item and data.items else []
+    if on_overview := [metric for metric in OVERVIEW_METRICS if metric in metrics]:
+        steps.append(partial(_overview_tables, data, on_overview))
     steps += [partial(_single_table, data, name) for name in _SINGLE_TABLES if name in metrics]
     with scratch_scope():
         prepared = map_concurrently(results.spark, lambda step: step(), steps)
         tables = {name: rows for part in prepared for name, rows in part.items()}
-        results.replace_tables(tables, retired)
+        takes_merges = isinstance(results, FolderSink) and "revenue_overview" in tables
+        if takes_merges and data.has_arrival("order_record"):
+            counted = Period.through(data.table("order_record", arrival=True))
+            results.replace_tables(tables, retired, counted.marks)
+        else:
+            results.replace_tables(tables, retired)
     return list(tables)
 
 
@@ -104,13 +111,27 @@ def _single_table(data: Dataset, metric: str) -> dict[str, DataFrame]:
     return {metric: _SINGLE_TABLES[metric](data)}
 
 
+def _overview_tables(data: Dataset, metrics: Sequence[str]) -> dict[str, DataFrame]:
+    overview = revenue.revenue_overview(data.orders, data.members)
+    if len(metrics) > 1:
+        overview = materialize(overview)
+    builders = {
+        "revenue_overview": lambda: overview,
+        "daily_members": lambda: members.daily_members(data.orders, data.members, overview),
+    }
+    return {metric: builders[metric]() for metric in metrics}
+
+
 def _item_tables(data: Dataset, metrics: Sequence[str]) -> dict[str, DataFrame]:
-    """Up to eight tables share the largest join of the refresh, so its result is stored once."""
-    lines = materialize(products.item_lines(data.lines, data.catalog))
-    builders = {"item_sales": partial(products.item_sales, lines)}
+    """All dimensions share the largest join of the refresh, and one gathering of the baskets."""
+    lines = products.item_lines(data.lines, data.catalog)
+    builders = {}
+    if "item_sales" in metrics:
+        lines = materialize(lines)
+        builders["item_sales"] = partial(products.item_sales, lines)
     if "item_concurrent" in metrics:
-        baskets = Baskets.of(basket_lines(lines))
-        builders["item_concurrent"] = partial(products.item_concurrent, baskets)
+        baskets = Baskets.of(basket_lines(lines), [id_column(item) for item in data.items])
+        builders["item_concurrent"] = partial(products.item_concurrent, baskets.stored())
     return {
         item_table(metric, item): builders[metric](item)
         for item in data.items

@@ -6,6 +6,7 @@ says where each table's rows now are. Readers follow the newest release. Publish
 changed or removed, so a reader keeps what it opened, and a job that dies leaves nothing to repair.
 """
 
+import datetime
 import json
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
@@ -22,7 +23,7 @@ from tillwise.runtime.files import Files, OwnFolder
 from tillwise.runtime.scratch import scratch_folder
 from tillwise.runtime.session import empty_table
 from tillwise.sinks.base import align
-from tillwise.sinks.partitioning import by_date
+from tillwise.sinks.partitioning import GRAINS, by_date
 
 # A partition that has been appended to this often is rewritten as one folder.
 MAX_FOLDERS_PER_PARTITION = 32
@@ -71,6 +72,15 @@ class Release:
             return empty_table(self.spark, table.columns)
         return self.spark.read.schema(table.columns).parquet(*paths)
 
+    def read_days(self, name: str, first: datetime.date, last: datetime.date) -> DataFrame:
+        """The rows dated ``first`` to ``last``, without opening the partitions of other dates."""
+        table, partitions = self._table(name), None
+        if table.partition_by in (by_date(grain=grain) for grain in GRAINS):
+            # A partition is named after its first day, so the names sort like the days.
+            start = max((day for day in table.folders if day <= first.isoformat()), default="")
+            partitions = {day for day in table.folders if start <= day <= last.isoformat()}
+        return self.read(name, partitions).where(F.col("date").between(first, last))
+
     def includes(self, feed: str, batch: int) -> bool:
         """Whether that batch of ``feed`` is already counted in the tables."""
         return feed in self.marks and self.marks[feed] >= batch
@@ -181,13 +191,17 @@ class FolderSink:
         return self.latest().read(name)
 
     def replace_tables(
-        self, tables: Mapping[str, DataFrame], retired: Collection[str] = ()
+        self,
+        tables: Mapping[str, DataFrame],
+        retired: Collection[str] = (),
+        marks: Mapping[str, int] | None = None,
     ) -> None:
         def put(name: str) -> None:
             is_dated = ("date", "date") in tables[name].dtypes
             draft.put(name, tables[name], self._by_date if is_dated else None)
 
         with self.publish() as draft:
+            draft.marks.update(marks or {})
             for name in retired:
                 draft.tables.pop(name, None)
             map_concurrently(self.spark, put, tables)

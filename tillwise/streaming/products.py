@@ -84,7 +84,7 @@ def product_pairs(lines: DataFrame, layout: Layout = Layout()) -> LiveTable:
         )
         entries = completed.withColumn("entry", F.struct("product_id", "is_new"))
         new_pairs = (
-            Baskets.of(entries)
+            Baskets.of(entries, ["entry"])
             .gather("entry")
             .pairs()
             .where(F.col("item_1.is_new") | F.col("item_2.is_new"))
