@@ -32,6 +32,7 @@ def messy_rows(seed: int) -> dict[str, list[dict]]:
         "product_info": draw.table(40, lambda _: draw.product()),
         "order_change": draw.table(120, draw.order_change),
         "member_change": draw.table(150, lambda n: {**draw.change(n), **draw.customer()}),
+        "delivery_record": draw.table(600, lambda _: draw.delivery_line()),
     }
 
 
@@ -85,6 +86,10 @@ class _Draw:
             self.basket = {**self.order(), "loaded_at": self.instant()}
         return {**self.basket, "product_id": self.id(30), "sales": self.one_of(AMOUNTS)}
 
+    def delivery_line(self) -> dict:
+        line = self.line()
+        return {**line, "delivery_id": line["order_id"], "quantity": self.one_of([-1, 0, 1, 1, 2])}
+
     def customer(self) -> dict:
         age = self.random.choice([-1, 0, 15, 16, 25, 40, 65, 66, 150, 151])
         return {

@@ -44,6 +44,7 @@ DEFAULTS = {
         "gender": "F",
         "website_name": "web",
     },
+    "delivery_record": {"quantity": 1},
 }
 
 

@@ -98,3 +98,19 @@ def test_ids_may_be_text(spark, tmp_path, name):
     folder = write_tables(tmp_path, text_ids=True, **messy_rows(seed=2))
     data = Dataset(FolderSource(spark, folder), text_ids=True)
     assert_matches_sql(QUERIES[name](spark, data), sql_definition(QUERIES[name]), folder)
+
+
+def test_text_dates_are_read_only_where_the_tenant_says_so(spark, tmp_path):
+    folder, texts = write_tables(tmp_path), ["2024-02-29", "2023-02-29", "2024-1-5", "", None]
+    orders = arrow_table("order_record", [{}] * len(texts)).drop_columns("date")
+    pq.write_table(orders.append_column("date", pa.array(texts)), tmp_path / "order_record.parquet")
+    with pytest.raises(SchemaError, match="date is string"):
+        load(spark, folder).table("order_record")
+    source = FolderSource(spark, folder)
+    data = Dataset(source, text_dates=True)
+    assert_rows(
+        QUERIES["source_dates"](spark, data),
+        [("order_record", "date", day("2024-02-29"), 1, 0), ("order_record", "date", None, 4, 3)],
+    )
+    assert_rows(QUERIES["hourly_revenue"](spark, data), [(day("2024-02-29"), "web", 12, 10, 1)])
+    assert Streams(source, text_dates=True).orders().schema == data.orders.schema

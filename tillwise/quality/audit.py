@@ -12,6 +12,7 @@ from tillwise.operators.aggregates import count_copies, overall, stack
 from tillwise.operators.filters import known, member_orders
 from tillwise.operators.histograms import cumulate
 from tillwise.sources.dataset import Dataset
+from tillwise.sources.schemas import DAY, with_dates_read
 
 
 def dataset_profile(data: Dataset) -> DataFrame:
@@ -26,6 +27,32 @@ def dataset_profile(data: Dataset) -> DataFrame:
     return stack(_profile(name, rows) for name, rows in inputs.items())
 
 
+def source_dates(data: Dataset) -> DataFrame:
+    """The rows per ``day`` of each date column that the metrics use, and those that gave no day."""
+    members = data.as_stored("member_info").where(F.col("is_member"))
+    columns = [
+        ("order_record", "date", data.as_stored("order_record")),
+        ("purchase_record", "date", data.as_stored("purchase_record")),
+        ("member_info", "register_date", members),
+        ("member_info", "birth_date", members),
+    ]
+
+    def days(table: str, column: str, rows: DataFrame) -> DataFrame:
+        values = count_copies(rows, column).withColumn("day", F.col(column))
+        is_unreadable = F.isnotnull(column) & F.isnull("day")
+        return (
+            with_dates_read(values, {"day": DAY})
+            .groupBy(F.col("day").cast(DAY).alias("day"))
+            .agg(
+                F.sum("copies").alias("row_count"),
+                F.sum(F.when(is_unreadable, F.col("copies")).otherwise(0)).alias("unreadable_rows"),
+            )
+            .select(F.lit(table).alias("table_name"), F.lit(column).alias("column_name"), "*")
+        )
+
+    return stack(days(*column) for column in columns)
+
+
 def source_audit(data: Dataset) -> DataFrame:
     """Per table and check, the rows that the metrics would silently drop or count twice."""
     orders, lines, customers, catalog = (

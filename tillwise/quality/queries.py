@@ -32,6 +32,11 @@ def source_audit(spark: SparkSession, tables: Tables) -> DataFrame:
     return audit.source_audit(load(spark, tables))
 
 
+def source_dates(spark: SparkSession, tables: Tables) -> DataFrame:
+    """The rows per day of each source date column, and how many dates could not be read."""
+    return audit.source_dates(load(spark, tables))
+
+
 def late_arrivals(spark: SparkSession, tables: Tables) -> DataFrame:
     """How many days late orders and lines arrive."""
     data = load(spark, tables)

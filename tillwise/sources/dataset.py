@@ -19,15 +19,21 @@ class Dataset:
     reads, and all results computed from one dataset agree with each other.
     """
 
-    def __init__(self, source: Source, text_ids: bool = False):
+    def __init__(self, source: Source, text_ids: bool = False, text_dates: bool = False):
         self._source = source
         self._text_ids = text_ids
+        self._text_dates = text_dates
         self._opened: dict[str, DataFrame] = {}
         self._opening = {name: Lock() for name in TABLES}
 
     def table(self, name: str, arrival: bool = False) -> DataFrame:
         """The declared columns of a source table, with ``loaded_at`` if ``arrival`` is set."""
-        return conform(self._open(name), name, declared(name, arrival, self._text_ids))
+        columns = declared(name, arrival, self._text_ids)
+        return conform(self._open(name), name, columns, self._text_dates)
+
+    def as_stored(self, name: str) -> DataFrame:
+        """The same checked columns as `table`, before they are converted."""
+        return self._open(name).select(*self.table(name).columns)
 
     def has_arrival(self, name: str) -> bool:
         """Whether the table records when its rows were loaded."""

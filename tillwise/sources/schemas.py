@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillwise.errors import SchemaError
+from tillwise.functions.dates import strict_date
 from tillwise.functions.money import AMOUNT
 
 Columns = Mapping[str, T.DataType]
@@ -47,6 +48,14 @@ CUSTOMER = {
     "region": TEXT,
     "website_name": TEXT,
 }
+DELIVERY_LINE = {
+    "delivery_id": ID,
+    "date": DAY,
+    "member_id": ID,
+    "product_id": ID,
+    "quantity": T.LongType(),
+    "sales": AMOUNT,
+}
 PRODUCT = {"product_id": ID, "brand_id": ID, "category_id": ID, "business_id": ID}
 CHANGE = {"change_id": T.LongType(), "changed_at": INSTANT, "op": TEXT}
 
@@ -61,9 +70,10 @@ TABLES: Mapping[str, Columns] = {
     "product_item": {"item": TEXT},
     "order_change": {**CHANGE, **ORDER, "date": TEXT},
     "member_change": {**CHANGE, **CUSTOMER},
+    "delivery_record": DELIVERY_LINE,
 }
 
-_ID_COLUMNS = {"order_id", "member_id", *PRODUCT}
+_ID_COLUMNS = {"order_id", "delivery_id", "member_id", *PRODUCT}
 _TIMESTAMPS = (T.TimestampType, T.TimestampNTZType)
 
 # For each declared type, the stored types that may stand in for it.
@@ -85,8 +95,19 @@ def declared(table: str, arrival: bool = False, text_ids: bool = False) -> Colum
     return columns
 
 
-def conform(rows: DataFrame, table: str, columns: Columns) -> DataFrame:
-    """Keep the declared columns in their declared types, or name all that are not usable."""
+def with_dates_read(rows: DataFrame, columns: Columns) -> DataFrame:
+    """Read the declared dates that are stored as text. Any but a real ``yyyy-MM-dd`` is null."""
+    texts = [name for name, kind in rows.dtypes if kind == "string" and columns.get(name) == DAY]
+    return rows.withColumns({name: strict_date(F.col(name)) for name in texts})
+
+
+def conform(rows: DataFrame, table: str, columns: Columns, text_dates: bool = False) -> DataFrame:
+    """Keep the declared columns in their declared types, or name all that are not usable.
+
+    Dates that are stored as text are usable only with ``text_dates``.
+    """
+    if text_dates:
+        rows = with_dates_read(rows, columns)
     stored = {field.name: field.dataType for field in rows.schema}
     problems = []
     for name, wanted in columns.items():

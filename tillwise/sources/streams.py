@@ -14,11 +14,16 @@ class Streams:
     """A folder's tables as streams, and as the ``fixed`` dataset for those that don't change."""
 
     def __init__(
-        self, source: FolderSource, text_ids: bool = False, files_per_batch: int | None = None
+        self,
+        source: FolderSource,
+        text_ids: bool = False,
+        text_dates: bool = False,
+        files_per_batch: int | None = None,
     ):
-        self.fixed = Dataset(source, text_ids)
+        self.fixed = Dataset(source, text_ids, text_dates)
         self._source = source
         self._text_ids = text_ids
+        self._text_dates = text_dates
         self._options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
 
     def table(self, name: str, arrival: bool = False) -> DataFrame:
@@ -39,7 +44,7 @@ class Streams:
             # Spark streams a single file only as the match of a pattern.
             path = self._source.path(f"{{{name}}}")
         reader = self._source.spark.readStream.schema(StructType(fields)).options(**self._options)
-        return conform(reader.parquet(path), name, columns)
+        return conform(reader.parquet(path), name, columns, self._text_dates)
 
     def orders(self, arrival: bool = False) -> DataFrame:
         return self.table("order_record", arrival)
