@@ -16,6 +16,7 @@ from tests.support.tables import arrow_table, day, duck
 from tillwise.definitions import sql_definition
 from tillwise.errors import ConfigurationError, MissingTableError
 from tillwise.metrics import queries as metrics
+from tillwise.sinks.folder import Release
 from tillwise.sources.readers import FolderSource
 from tillwise.sources.schemas import CUSTOMER, TABLES
 from tillwise.sources.streams import Streams
@@ -135,8 +136,8 @@ class Landing:
         content = arrow_table(table, rows) if isinstance(rows, list) else rows
         pq.write_table(content, directory / f"{len(list(directory.iterdir()))}.parquet")
 
-    def catch_up(self, job: str):
-        return JOBS[job](Streams(self.source), Layout()).catch_up(self.results)
+    def catch_up(self, job: str, layout: Layout = Layout(grain="month")):
+        return JOBS[job](Streams(self.source), layout).catch_up(self.results)
 
 
 @pytest.fixture
@@ -176,6 +177,45 @@ def test_a_late_order_unites_two_visits_across_midnight(landing):
     assert_rows(landing.catch_up("member_visits"), [(1, start, start + 2 * HALF_HOUR, 30, 3)])
 
 
+def test_an_order_extends_a_visit_that_began_days_earlier(landing):
+    moments = [datetime.datetime(2024, 1, 1) + n * HALF_HOUR for n in range(4 * 48)]
+    orders = [{"date": moment.date(), "time": str(moment.time())} for moment in moments]
+    for batch in (orders[:-1], orders[-1:]):
+        landing.deliver("order_record", batch)
+        visits = landing.catch_up("member_visits", Layout())
+    assert_rows(visits, [(1, moments[0], moments[-1], 10 * len(orders), len(orders))])
+
+
+@pytest.mark.parametrize(
+    ("job", "most_read", "most_written"),
+    [("member_order_days", 2, 2), ("member_visits", 1, 1), ("member_profiles", 0, 2)],
+)
+def test_one_late_row_after_a_long_history_touches_few_files(
+    landing, results, monkeypatch, job, most_read, most_written
+):
+    def deliver(number: int, dates: list[datetime.date]) -> None:
+        edit = {"change_id": number, "changed_at": "2024-01-01 00:00", "op": "upsert"}
+        landing.deliver("order_record", [{"date": date} for date in dates])
+        landing.deliver("member_change", [{**edit, "member_id": 1, "city": f"city {number}"}])
+
+    def recorded(*arguments, read=Release.read):
+        opened.extend((rows := read(*arguments)).inputFiles())
+        return rows
+
+    landing.deliver("member_info", [{"member_id": member} for member in range(500)])
+    deliver(1, [day("2024-01-01") + 2 * n * ONE_DAY for n in range(30)])
+    landing.catch_up(job, Layout())
+    deliver(2, [day("2024-01-04")])
+    opened, before = [], set(Path(results.root).glob("data/**/part-*"))
+    with monkeypatch.context() as patch:
+        patch.setattr(Release, "read", recorded)
+        live = JOBS[job](Streams(landing.source), Layout())
+        live.start(results, availableNow=True).awaitTermination()
+    assert len(opened) <= most_read
+    assert len(set(Path(results.root).glob("data/**/part-*")) - before) <= most_written
+    assert_rows(landing.catch_up(job, Layout()), EXPECTATIONS[job][1](landing.source.folder))
+
+
 def test_an_unmatched_line_moves_once_when_its_orders_arrive(landing):
     def order(source: str, loaded_at: str) -> list[dict]:
         return [{"source": source, "loaded_at": loaded_at}]

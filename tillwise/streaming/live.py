@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tillwise.errors import ConfigurationError
 from tillwise.runtime.scratch import materialize, scratch_scope
-from tillwise.sinks.folder import Draft, FolderSink
+from tillwise.sinks.folder import Draft, FolderSink, Release
 
 
 @dataclass(frozen=True)
@@ -19,7 +19,7 @@ class Layout:
     A batch reads and rewrites only the partitions it touches, so large tenants want fine ones.
     """
 
-    grain: str = "month"
+    grain: str = "day"
     buckets: int = 8
 
 
@@ -37,13 +37,15 @@ class Table:
 class LiveTable:
     """A ``result`` table, the stream of ``updates`` to it, and how to ``merge`` a batch of them.
 
-    ``state`` lists further tables that the merge keeps for itself.
+    ``state`` lists further tables that the merge keeps. If the current result depends on those
+    too, ``view`` puts it together.
     """
 
     result: Table
     updates: DataFrame
     merge: Callable[[DataFrame, Draft], None]
     state: Sequence[Table] = ()
+    view: Callable[[Release], DataFrame] | None = None
 
     def start(self, results: FolderSink, **trigger) -> StreamingQuery:
         """Start or resume the stream, with the arguments of ``DataStreamWriter.trigger``.
@@ -63,7 +65,7 @@ class LiveTable:
     def catch_up(self, results: FolderSink) -> DataFrame:
         """Process everything that has arrived, stop, and return the result table."""
         self.start(results, availableNow=True).awaitTermination()
-        return results.read(self.result.name)
+        return self.view(results.latest()) if self.view else results.read(self.result.name)
 
     @property
     def _feed(self) -> str:

@@ -4,68 +4,98 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import moment
-from tillwise.operators.aggregates import order_measures, overall, summed_order_measures
+from tillwise.operators.aggregates import order_measures, stack, summed_order_measures
 from tillwise.operators.changes import apply_changes, last_changes, usable_changes
 from tillwise.operators.filters import known, traceable_orders
-from tillwise.operators.windows import previous_date, so_far
+from tillwise.operators.windows import so_far
 from tillwise.runtime.scratch import materialize
 from tillwise.sinks.base import schema_of
-from tillwise.sinks.folder import Draft
+from tillwise.sinks.folder import Draft, Release
 from tillwise.sinks.merges import rewrite, upsert
 from tillwise.sinks.partitioning import by_date, by_hash
 from tillwise.streaming.live import Layout, LiveTable, Table
 from tillwise.streaming.recall import with_earlier
 
+SETTLED_PROFILES = "settled_member_profiles"
+PENDING_CHANGES = "pending_member_changes"
+# Pending changes are settled once there is one for this many profiles, which is thus about how
+# many rows a change has rewritten in the long run.
+PROFILES_PER_PENDING_CHANGE = 8
+
 
 def member_profiles(
     customers: DataFrame, changes: DataFrame, layout: Layout = Layout()
 ) -> LiveTable:
-    """The ``customers`` table with a stream of edits and deletions applied.
+    """The ``customers`` table with a stream of edits and deletions applied; see `current_profiles`.
 
     Spark's state holds each member's deciding change, deletions too, so an older edit that arrives
-    later neither overwrites a newer one nor revives a member.
+    later neither overwrites a newer one nor revives a member. Edits scatter over all partitions,
+    so a batch only appends them, and they are folded into the profiles once they are many.
     """
     deciding = last_changes(usable_changes(changes, "member_id"), ["member_id"])
     partition_by = by_hash("member_id", layout.buckets)
-    table = Table("member_profiles", customers.schema, partition_by, initial=customers)
+    settled = Table(SETTLED_PROFILES, customers.schema, partition_by, initial=customers)
+    room = f"{PENDING_CHANGES}/room"
 
     def merge(changed: DataFrame, draft: Draft) -> None:
-        partitions = draft.base.partitions_of(table.name, changed)
-        rewrite(
-            draft, table.name, partitions, lambda rows: apply_changes(rows, changed, "member_id")
-        )
+        if room not in draft.marks:
+            draft.marks[room] = draft.base.read(settled.name).count() // PROFILES_PER_PENDING_CHANGE
+        draft.marks[room] -= changed.count()
+        if draft.marks[room] >= 0:
+            draft.append(PENDING_CHANGES, changed)
+        else:
+            profiles = apply_changes(current_profiles(draft.base), changed, "member_id")
+            draft.put(settled.name, profiles)
+            draft.define(PENDING_CHANGES, changed.schema)
+            del draft.marks[room]
+
+    pending = Table(PENDING_CHANGES, deciding.schema)
+    return LiveTable(settled, deciding, merge, [pending], current_profiles)
+
 
-    return LiveTable(table, deciding, merge)
+def current_profiles(release: Release) -> DataFrame:
+    """The member table that the `member_profiles` stream has stored, as of its last batch."""
+    pending = last_changes(release.read(PENDING_CHANGES), ["member_id"])
+    return apply_changes(release.read(SETTLED_PROFILES), pending, "member_id")
 
 
 def member_order_days(orders: DataFrame, layout: Layout = Layout()) -> LiveTable:
     """Each member's order days, with the previous one and the days in between.
 
-    A late order between two known days also repairs the later one. Only rows that change are
-    written.
+    Spark's state holds each member's set of days, which the calendar bounds. So a batch finds the
+    neighbours of its days without reading the table, and opens only the partitions of those days
+    and of the ones after them, which a late order repairs.
     """
     keys = ["member_id", "date"]
     placed = traceable_orders(orders).select(*keys, "order_id")
+    histories = placed.groupBy("member_id").agg(F.collect_set("date").alias("days"))
     schema = schema_of(placed, keys, "orders bigint, previous_date date, interval_days int")
     table = Table("member_order_days", schema, by_date("date", layout.grain))
 
     def merge(batch: DataFrame, draft: Draft) -> None:
-        arrived = batch.groupBy(*keys).agg(F.count("order_id").alias("orders"))
-        changed = (
-            with_earlier(arrived, draft.base.read(table.name), ["member_id"], reach=batch)
-            .groupBy(*keys)
-            .agg(
-                F.sum("orders").alias("orders"),
-                F.max("previous_date").alias("stored_previous"),
-                F.some("is_new").alias("is_new"),
-            )
-            .withColumn("previous_date", previous_date("member_id"))
-            .where(F.col("is_new") | ~F.col("previous_date").eqNullSafe(F.col("stored_previous")))
-            .withColumn("interval_days", F.datediff("date", "previous_date"))
+        arrived = known(batch, "date").groupBy(*keys).agg(F.count("order_id").alias("orders"))
+        date = F.col("date")
+        before = F.array_max(F.filter("days", lambda day: day < date))
+        after = F.array_min(F.filter("days", lambda day: day > date))
+        own = F.struct(date, "orders", before.alias("previous_date"))
+        no_orders = F.lit(0).alias("orders")
+        repair = F.struct(after.alias("date"), no_orders, date.alias("previous_date"))
+        neighbours = arrived.join(known(batch, "days").select("member_id", "days"), "member_id")
+        changed = materialize(
+            known(neighbours.select("member_id", F.inline(F.array(own, repair))), "date")
         )
-        upsert(draft, table.name, materialize(changed.select(*table.schema.names)), keys)
 
-    return LiveTable(table, placed, merge)
+        def merged(stored: DataFrame) -> DataFrame:
+            return (
+                stack([stored, changed])
+                .groupBy(*keys)
+                .agg(F.sum("orders").alias("orders"), F.max("previous_date").alias("previous_date"))
+                .withColumn("interval_days", F.datediff("date", "previous_date"))
+            )
+
+        rewrite(draft, table.name, draft.base.partitions_of(table.name, changed), merged)
+
+    return LiveTable(table, stack([placed, histories]), merge)
 
 
 def member_visits(orders: DataFrame, layout: Layout = Layout(), gap_minutes: int = 30) -> LiveTable:
@@ -74,7 +104,8 @@ def member_visits(orders: DataFrame, layout: Layout = Layout(), gap_minutes: int
     Spark's session windows would need a watermark or a full rewrite per batch. Instead, new orders
     and stored visits are merged as intervals, so a late order can extend a visit or unite two.
     Orders in the same ``gap_minutes`` of the clock are one interval from the start, which bounds
-    a member's rows by the calendar.
+    a member's rows by the calendar. Only the partitions around the batch's days are opened, as far
+    back as the longest visit so far reaches.
     """
     keys, gap = ["member_id", "visit_start"], F.make_dt_interval(mins=F.lit(gap_minutes))
     timed = known(traceable_orders(orders).withColumn("moment", moment()), "moment")
@@ -85,6 +116,7 @@ def member_visits(orders: DataFrame, layout: Layout = Layout(), gap_minutes: int
         "visit_start timestamp_ntz, visit_end timestamp_ntz, revenue decimal(28,2), orders bigint",
     )
     table = Table("member_visits", schema, by_date("visit_start", layout.grain))
+    longest = f"{table.name}/longest_days"
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         slot = F.floor((F.hour("moment") * 60 + F.minute("moment")) / gap_minutes)
@@ -93,14 +125,19 @@ def member_visits(orders: DataFrame, layout: Layout = Layout(), gap_minutes: int
             F.max("moment").alias("visit_end"),
             *order_measures(),
         )
-        earliest = overall(batch, F.min("moment") - gap)
-        stored = draft.base.read(table.name).where(F.col("visit_end") >= earliest)
+        reach = draft.marks.get(longest, 0)
+        first_day = F.date_sub(F.to_date(F.col("moment") - gap), reach)
+        days = F.explode(F.sequence(first_day, F.to_date(F.col("moment") + gap)))
+        nearby = draft.base.partitions_of(table.name, batch.select(days.alias("visit_start")))
+        stored = draft.base.read(table.name, nearby)
         intervals = with_earlier(arrived, stored, ["member_id"], reach=batch)
         parts = materialize(_parts_of_changed_visits(intervals, gap))
         visits = parts.groupBy("member_id", F.col("visit").alias("visit_start")).agg(
             F.max("visit_end").alias("visit_end"), *summed_order_measures()
         )
         upsert(draft, table.name, visits, keys, outdated=parts)
+        spanned = parts.agg(F.max(F.datediff("visit_end", "visit"))).first()[0]
+        draft.marks[longest] = max(reach, spanned or 0)
 
     return LiveTable(table, timed, merge)
 
