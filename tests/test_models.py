@@ -5,6 +5,7 @@ import json
 import math
 import random
 from collections import Counter, defaultdict
+from functools import partial
 
 import numpy as np
 import pytest
@@ -14,7 +15,16 @@ from tests.support import brute
 from tests.support.compare import assert_rows, rows_of
 from tests.support.tables import write_tables
 from tillwise.metrics.products import NICHE, NOT_PURCHASED
-from tillwise.models import categories, members, missions, queries, recommendations, stores
+from tillwise.models import (
+    categories,
+    members,
+    missions,
+    queries,
+    recommendations,
+    stores,
+    substitutes,
+    switching,
+)
 from tillwise.registry import TOPICS
 from tillwise.runtime.concurrency import map_concurrently
 from tillwise.sources.dataset import load
@@ -120,6 +130,19 @@ def test_member_value(spark, folder, is_realistic):
         assert predicted.sum() == pytest.approx(actual.sum(), rel=0.25)
 
 
+@pytest.mark.parametrize("history_days", [100, 120, 175, 190, 240, 1000])
+def test_member_models_hold_on_any_length_of_history(spark, large, history_days):
+    last_day = F.lit(datetime.date(2024, 2, 29))
+    orders = load(spark, large).orders.where(F.datediff(last_day, "date") < history_days)
+    churn, value = members.member_churn(orders), members.member_value_forecast(orders)
+    _, recency, churned, predicted = np.array(rows_of(churn.predictions), dtype=float).T
+    assert len(churned) >= 1000
+    assert area_under_curve(predicted, churned > 0) > area_under_curve(recency, churned > 0)
+    for scores in (churn.scores, value.scores):
+        assert scores["squared_error"] < scores["best_constant_squared_error"]
+    assert value.scores["predicted_total"] == pytest.approx(value.scores["actual_total"], rel=0.3)
+
+
 def test_store_forecast(spark, folder, is_realistic):
     orders = brute.filled(brute.read(folder, "order_record"), "date", "source")
     cutoff, past, later = split([order for order in orders if order["website_name"] == "0"], 28)
@@ -154,7 +177,8 @@ def test_recommendations(spark, folder, is_realistic):
     owned, wanted = (set(brute.grouped(rows, "member_id", "product_id")) for rows in (past, later))
     buyers = Counter(product for _, product in owned)
     by_popularity = sorted(buyers, key=lambda product: (-buyers[product], product))
-    backtest = recommendations.product_recommendations(load(spark, folder).lines)
+    data = load(spark, folder)
+    backtest = recommendations.product_recommendations(data.lines, data.catalog)
     lists = defaultdict(list)
     for member, *entry in rows_of(backtest.predictions):
         lists[member].append(entry)
@@ -185,6 +209,8 @@ def test_recommendations(spark, folder, is_realistic):
 )
 def test_held_out_days_do_not_affect_predictions(spark, sample, model, table, cutoff, outcomes):
     rows = load(spark, sample).table(table)
+    if model is recommendations.product_recommendations:
+        model = partial(model, catalog=load(spark, sample).catalog)
     shift = (F.col("date") > cutoff).cast("int")
     altered = {"member_id", "product_id", "revenue"}.intersection(rows.columns)
     other_future = rows.withColumns({name: F.col(name) + shift for name in altered})
@@ -238,7 +264,9 @@ def test_planted_missions_are_recovered(spark, tmp_path):
     ]
     catalog = [{"product_id": product, "category_id": product} for product in range(40)]
     data = load(spark, write_tables(tmp_path, purchase_record=lines, product_info=catalog))
-    rows = rows_of(missions.basket_missions(data.lines, data.catalog, missions=3))
+    backtest = missions.basket_missions(data.lines, data.catalog, missions=3)
+    assert backtest.scores["coherence"] > 2 * backtest.scores["chance_coherence"]
+    rows = rows_of(backtest.predictions)
     found = {(row[2] % 3, *sorted(json.loads(row[4]))) for row in rows}
     assert found == {(number, *theme) for number, theme in enumerate(themes)}
 
@@ -260,6 +288,24 @@ def test_substitutes_are_from_the_category_and_still_sold(spark, folder):
         assert scores == sorted(scores, reverse=True)
 
 
+def test_substitutes_are_scored_by_the_buyers_who_switched(spark, tmp_path):
+    retired, successor, best_seller, companion = range(1, 5)
+    baskets = [
+        *((member, "2022-01-01", [retired, companion]) for member in (1, 2, 3)),
+        *((member, "2024-01-01", [successor, companion]) for member in (1, 2, 4)),
+        *((member, "2024-01-01", [best_seller]) for member in range(3, 13)),
+    ]
+    lines = [
+        {"order_id": order, "member_id": member, "date": date, "product_id": product}
+        for order, (member, date, products) in enumerate(baskets)
+        for product in products
+    ]
+    catalog = [{"product_id": n, "category_id": 1 if n < companion else 2} for n in range(1, 5)]
+    data = load(spark, write_tables(tmp_path, purchase_record=lines, product_info=catalog))
+    backtest = substitutes.product_substitutes(data.lines, data.catalog, 1, [NOT_PURCHASED])
+    assert backtest.scores == {"switches": 2, "best_seller_switches": 1}
+
+
 def test_a_retired_product_is_replaced_by_the_one_that_keeps_its_company(spark, tmp_path):
     retired, successor, best_seller, accessory, companion, unrelated = range(1, 7)
     history = [
@@ -279,3 +325,44 @@ def test_a_retired_product_is_replaced_by_the_one_that_keeps_its_company(spark,
     offers = queries.product_substitutes(spark, folder).where(F.col("product_id") == retired)
     expected = [(1, successor, "baskets"), (2, best_seller, "category"), (3, accessory, "category")]
     assert_rows(offers.select("rank", "substitute_id", "basis"), expected)
+
+
+def test_deliveries_show_missions_and_substitutes_well_beyond_chance(spark, large):
+    data = load(spark, large)
+    deliveries = data.table("delivery_record")
+    occasions = missions.delivery_missions(deliveries, data.catalog).scores
+    assert occasions["coherence"] > 1.5 * occasions["chance_coherence"]
+    stand_ins = switching.switching_substitutes(deliveries, data.catalog).scores
+    assert stand_ins["switches"] > 1.2 * stand_ins["best_seller_switches"]
+
+
+def test_switches_outrank_a_like_price_and_that_a_best_seller(spark, tmp_path):
+    usual, taken, alike, best_seller, later = range(1, 6)
+    prices = {usual: 2, taken: 9, alike: 2, best_seller: 50, later: 90}
+    history = [
+        *((1, f"2024-01-0{n}", usual if n % 2 else taken) for n in range(1, 7)),
+        *((member, "2024-01-01", best_seller) for member in range(10, 20)),
+        (None, "2024-01-01", alike),
+        (3, "2024-01-01", later),
+        (2, "2024-01-01", usual),
+        (2, "2024-01-09", later),
+    ]
+    rows = [
+        {"member_id": member, "date": date, "product_id": item, "sales": prices[item]}
+        for member, date, item in history
+    ]
+    catalog = [{"product_id": item, "category_id": 1} for item in prices]
+    data = load(spark, write_tables(tmp_path, delivery_record=rows, product_info=catalog))
+    learned = switching.switching_substitutes(data.table("delivery_record"), data.catalog, 5, 1)
+    offers = learned.predictions.where(F.col("product_id") == usual)
+    assert_rows(
+        offers.select("rank", "substitute_id", F.floor("score"), "later_switches"),
+        [(1, taken, 1, 0), (2, alike, 0, 0), (3, best_seller, 0, 0), (4, later, 0, 1)],
+    )
+
+
+@pytest.mark.parametrize("query", [queries.delivery_missions, queries.delivery_substitutes])
+def test_messy_deliveries_give_complete_rows(spark, messy, query):
+    rows = rows_of(query(spark, messy))
+    assert len({row[:2] for row in rows}) == len(rows) > 0
+    assert not any(None in row for row in rows)

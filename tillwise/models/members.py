@@ -1,61 +1,47 @@
 """Which members will stop ordering, and how much each will spend.
 
-Both models learn in the same way: members are described as they stood one horizon before the
-cut-off, when what they did next is already known. With ``held_out_days=0`` the cut-off is the last
-day of data, and the predictions are for the real future.
+Both rest on one model of a member's rate of ordering. Their order days are the events of a Poisson
+process, the days since their first order are its exposure, and the rate has a gamma prior. Events
+and exposure fade with age, so a member who has gone quiet loses their old rate. Nothing has to be
+learned from a complete earlier horizon, so the same method serves a history of weeks or of years.
+
+With ``held_out_days=0`` the cut-off is the last day of data, and the predictions are for the real
+future.
 """
 
-from collections.abc import Mapping
+import math
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import in_days_ending
-from tillwise.functions.money import total
+from tillwise.functions.money import ratio, total
 from tillwise.models.backtest import Backtest, hold_out, squared_error
-from tillwise.operators.aggregates import revenue_by
+from tillwise.operators.aggregates import overall, revenue_by
 from tillwise.operators.filters import traceable_orders
 from tillwise.runtime.scratch import materialize
 
 HORIZON_DAYS = 90
-# With fewer examples than this, a plain rate predicts better than a fitted model.
-MIN_EXAMPLES = 30
+HALF_LIFE_DAYS = 90
+# What is left of the prior's shape once all of a member's orders have faded.
+DORMANT_SHAPE = 0.2
+# A member's spend per order day starts from this many days of the typical member's.
+PRIOR_ORDER_DAYS = 3
 
 
 def member_churn(
     orders: DataFrame, horizon: int = HORIZON_DAYS, held_out_days: int = HORIZON_DAYS
 ) -> Backtest:
     """Each member's probability of not ordering in the ``horizon`` days after the cut-off."""
-    days, cutoff = hold_out(_order_days(orders), held_out_days)
-    recency, tenure = F.col("recency_days"), F.col("tenure_days")
-    features = _vector(
-        recency / horizon,
-        F.log1p(recency),
-        F.log1p(tenure),
-        F.log1p("order_days"),
-        F.log1p("recent_order_days"),
-        F.log1p("year_order_days"),
-        # The orders that the member's earlier pace would have brought since their last one.
-        F.log1p(recency * F.col("order_days") / (tenure - recency + horizon)),
-    )
-    columns = {"features": features, "label": (F.col("later_order_days") == 0).cast("double")}
-    examples = _examples(days, cutoff, horizon, columns)
-    members = _standing(days, cutoff, horizon).withColumns(columns)
-    count, churned = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if count >= MIN_EXAMPLES and 0 < churned < count:
-        model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3)
-        members = model.fit(examples).transform(members)
-    else:
-        members = members.withColumn("prediction", F.lit((churned + 1) / (count + 2)))
+    exposure = F.col("exposure")
     return Backtest.of(
         "member churn",
-        members.select(
+        _order_rates(orders, horizon, held_out_days).select(
             "member_id",
-            recency,
-            F.col("label").cast("boolean").alias("churned"),
-            F.col("prediction").alias("churn_probability"),
+            "recency_days",
+            (F.col("later_order_days") == 0).alias("churned"),
+            F.pow(exposure / (exposure + horizon), "shape").alias("churn_probability"),
         ),
         squared_error=squared_error("churn_probability", "churned"),
         best_constant_squared_error=F.var_pop(F.col("churned").cast("double")),
@@ -67,32 +53,22 @@ def member_value_forecast(
 ) -> Backtest:
     """Each member's revenue in the ``horizon`` days after the cut-off.
 
-    It is a learned blend of the member's spending pace over several spans. Examples are weighted
-    by the inverse of that pace, as their variance grows with it; otherwise one shared card would
-    decide the fit.
+    It is their expected order days times their spend on one. The typical spend is averaged over
+    members, not orders, so that one shared card does not decide it.
     """
-    days, cutoff = hold_out(_order_days(orders), held_out_days)
-    lifetime = _pace("past_revenue", F.col("tenure_days"), horizon)
-    yearly = _pace("year_revenue", F.least("tenure_days", F.lit(365)), horizon)
-    columns = {
-        "features": _vector(lifetime, yearly, _pace("recent_revenue", F.lit(0), horizon)),
-        "label": F.col("later_revenue").cast("double"),
-        "weight": 1 / (1 + _pace("order_days", F.col("tenure_days"), horizon)),
-    }
-    examples = _examples(days, cutoff, horizon, columns)
-    members = _standing(days, cutoff, horizon).withColumns(columns)
-    if examples.count() >= MIN_EXAMPLES:
-        model = LinearRegression(solver="normal", regParam=1e-3, weightCol="weight")
-        members = model.fit(examples).transform(members)
-    else:
-        members = members.withColumn("prediction", yearly)
+    members = _order_rates(orders, horizon, held_out_days)
+    typical = overall(members, F.avg(ratio("past_revenue", "order_days")))
+    spend = ratio(
+        F.col("past_revenue") + PRIOR_ORDER_DAYS * typical, F.col("order_days") + PRIOR_ORDER_DAYS
+    )
+    expected_days = horizon * F.col("shape") / F.col("exposure")
     return Backtest.of(
         "member value",
         members.select(
             "member_id",
             "past_revenue",
             F.col("later_revenue").alias("actual_revenue"),
-            F.greatest("prediction", F.lit(0.0)).alias("predicted_revenue"),
+            F.greatest(expected_days * spend, F.lit(0.0)).alias("predicted_revenue"),
         ),
         squared_error=squared_error("predicted_revenue", "actual_revenue"),
         best_constant_squared_error=F.var_pop("actual_revenue"),
@@ -101,43 +77,50 @@ def member_value_forecast(
     )
 
 
-def _order_days(orders: DataFrame) -> DataFrame:
-    return revenue_by(traceable_orders(orders), "member_id", "date")
-
-
-def _standing(days: DataFrame, as_of: Column, horizon: int) -> DataFrame:
-    """Members as known on ``as_of``. Only the ``later_`` columns look beyond that day."""
-    past = F.col("date") <= as_of
-    recent, year = in_days_ending(as_of, horizon), in_days_ending(as_of, 365)
-    later = in_days_ending(F.date_add(as_of, horizon), horizon)
-    age = F.when(past, F.datediff(as_of, "date"))
-    members = days.groupBy("member_id").agg(
-        F.min(age).alias("recency_days"),
-        F.max(age).alias("tenure_days"),
-        F.count_if(past).alias("order_days"),
-        F.count_if(year).alias("year_order_days"),
-        F.count_if(recent).alias("recent_order_days"),
-        F.count_if(later).alias("later_order_days"),
-        total("revenue", past).alias("past_revenue"),
-        total("revenue", year).alias("year_revenue"),
-        total("revenue", recent).alias("recent_revenue"),
-        total("revenue", later).alias("later_revenue"),
+def _order_rates(orders: DataFrame, horizon: int, held_out_days: int) -> DataFrame:
+    """Members as known at the cut-off, with the posterior ``shape`` and ``exposure`` of their rate.
+
+    Only the ``later_`` columns look beyond that day.
+    """
+    order_days = revenue_by(traceable_orders(orders), "member_id", "date")
+    days, cutoff = hold_out(order_days, held_out_days)
+    past, later = F.col("date") <= cutoff, in_days_ending(F.date_add(cutoff, horizon), horizon)
+    age = F.when(past, F.datediff(cutoff, "date"))
+    members = materialize(
+        days.groupBy("member_id")
+        .agg(
+            F.min(age).alias("recency_days"),
+            F.max(age).alias("tenure_days"),
+            (DORMANT_SHAPE + F.sum(_faded(age))).alias("shape"),
+            F.count_if(past).alias("order_days"),
+            F.count_if(later).alias("later_order_days"),
+            total("revenue", past).alias("past_revenue"),
+            total("revenue", later).alias("later_revenue"),
+        )
+        .where(F.col("order_days") > 0)
     )
-    return members.where(F.col("order_days") > 0)
+    return members.withColumn("exposure", _prior_exposure(members) + _observed_days())
 
 
-def _examples(
-    days: DataFrame, cutoff: Column, horizon: int, columns: Mapping[str, Column]
-) -> DataFrame:
-    """Stored training examples, whose outcome is complete by the cut-off."""
-    earlier = _standing(days, F.date_sub(cutoff, horizon), horizon)
-    return materialize(earlier.select(*(value.alias(name) for name, value in columns.items())))
+def _prior_exposure(members: DataFrame) -> float:
+    """The prior's days of exposure under which all orders after the first ones are likeliest.
+
+    The likelihood needs only two sums per length of tenure, of which there is one per day of data.
+    """
+    first_shape = DORMANT_SHAPE + _faded(F.col("tenure_days"))
+    sums = members.groupBy(_observed_days()).agg(F.sum(first_shape), F.sum("shape")).collect()
+    observed, before, after = np.array(sorted(sums)).reshape(-1, 3).T
+    tried = np.geomspace(1, 10 * HALF_LIFE_DAYS, 500)[:, None]
+    likelihood = (before * np.log(tried) - after * np.log(tried + observed)).sum(axis=1)
+    # One more member, who orders once in a half-life, settles it where the data cannot.
+    likelihood += (np.log(tried) - 2 * np.log(tried + HALF_LIFE_DAYS))[:, 0]
+    return float(tried[likelihood.argmax(), 0])
 
 
-def _pace(amount: str, span_days: Column, horizon: int) -> Column:
-    """An amount per horizon. The span is padded, so a first order yesterday sets no wild pace."""
-    return F.greatest(F.col(amount).cast("double"), F.lit(0.0)) * horizon / (span_days + horizon)
+def _observed_days() -> Column:
+    """The faded days since the member's first order."""
+    return (1 - _faded(F.col("tenure_days"))) * HALF_LIFE_DAYS / math.log(2)
 
 
-def _vector(*features: Column) -> Column:
-    return array_to_vector(F.array(*features))
+def _faded(age_days: Column) -> Column:
+    return F.pow(0.5, age_days / HALF_LIFE_DAYS)

@@ -8,11 +8,13 @@ The baskets are read once to count that, and the model's iterations never touch
 
 from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.lists import list_text
+from tillwise.functions.money import ratio
 from tillwise.mining.patterns import category_baskets
+from tillwise.models.backtest import Backtest
 from tillwise.operators.aggregates import count_copies, overall
 from tillwise.operators.baskets import BASKET
 from tillwise.operators.ranking import top_per_group
@@ -28,31 +30,50 @@ LEADING_CATEGORIES = 4
 
 def basket_missions(
     lines: DataFrame, catalog: DataFrame, missions: int = 8, seed: int = 7
-) -> DataFrame:
+) -> Backtest:
     """Learn ``missions``, and give every basket the mean of its categories' mixes of them.
 
     The columns ``mission_0`` and up are the shares, which add up to 1. ``main_mission`` is the
     largest, and ``main_categories`` are the categories that lead that mission.
+
+    The ``coherence`` is the chance that two categories of one basket serve the same mission. It is
+    measured on the baskets that were learned from, beside that of categories paired at random.
     """
     baskets = materialize(category_baskets(lines, catalog))
-    mixes = materialize(_category_mixes(materialize(_affinities(baskets)), missions, seed))
+    meetings = materialize(_meetings(baskets))
+    mixes = materialize(_category_mixes(meetings, missions, seed))
     shares = [f"mission_{number}" for number in range(missions)]
     main = F.array_position(F.array(*shares), F.array_max(F.array(*shares))) - 1
-    return (
+    found, by_chance = _coherence(meetings, mixes, missions)
+    return Backtest.of(
+        "basket missions",
         baskets.select(*BASKET, F.explode("categories").alias("category"))
         .join(mixes, "category")
         .groupBy(*BASKET)
         .agg(*(F.avg(F.col("mix")[number]).alias(name) for number, name in enumerate(shares)))
         .withColumn("main_mission", main.cast("int"))
         .join(materialize(_leading_categories(mixes)), "main_mission")
-        .select(*BASKET, "main_mission", "main_categories", *shares)
+        .select(*BASKET, "main_mission", "main_categories", *shares),
+        coherence=F.lit(found),
+        chance_coherence=F.lit(by_chance),
+    )
+
+
+def delivery_missions(deliveries: DataFrame, catalog: DataFrame, missions: int = 8) -> Backtest:
+    """`basket_missions` of the home deliveries, whose larger baskets show their occasion better."""
+    lines = deliveries.where(F.col("quantity") >= 0).withColumns(
+        {"order_id": F.col("delivery_id"), "website_name": F.lit("delivery")}
     )
+    learned = basket_missions(lines, catalog, missions)
+    rows = learned.predictions.drop("is_online").withColumnRenamed("order_id", "delivery_id")
+    return Backtest(rows, learned.scores)
 
 
-def _affinities(baskets: DataFrame) -> DataFrame:
-    """How far each ``category`` meets each ``other`` beyond chance; itself it meets as much again.
+def _meetings(baskets: DataFrame) -> DataFrame:
+    """How often each ``category`` ``met`` each ``other``.
 
-    A basket weighs as much as it has categories, not pairs, so a wholesale order drowns nothing.
+    The ``affinity`` is how far that is beyond chance; itself a category meets as much again. A
+    basket weighs as much as it has categories, not pairs, so a wholesale order drowns nothing.
     """
     is_self = F.col("category") == F.col("other")
     weight = F.when(is_self, 0.0).otherwise(F.col("copies") / (F.size("categories") - 1))
@@ -71,10 +92,21 @@ def _affinities(baskets: DataFrame) -> DataFrame:
     return (
         meetings.withColumn("all_met", overall(meetings, F.sum("met")))
         .withColumn("chance", chance)
-        .select("category", "other", affinity.alias("affinity"))
+        .select("category", "other", "met", affinity.alias("affinity"))
     )
 
 
+def _coherence(meetings: DataFrame, mixes: DataFrame, missions: int) -> tuple[float | None, ...]:
+    def mean(value: Column) -> Column:
+        return ratio(F.sum(value * F.col("met")), F.sum("met"))
+
+    mix, other_mix = F.col("mix"), F.col("other_mix")
+    others = mixes.select("category", "mix").toDF("other", "other_mix")
+    found = sum(mean(mix[number] * other_mix[number]) for number in range(missions))
+    by_chance = sum(mean(mix[number]) ** 2 for number in range(missions))
+    return meetings.join(mixes, "category").join(others, "other").agg(found, by_chance).first()
+
+
 def _category_mixes(affinities: DataFrame, missions: int, seed: int) -> DataFrame:
     """Each category's ``mix`` of missions, and the ``weight`` of its document."""
     vocabulary = overall(affinities, F.sort_array(F.collect_set("category")))

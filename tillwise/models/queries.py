@@ -1,6 +1,6 @@
 """The models, run on a folder of Parquet tables or on an open dataset.
 
-Those that are tested on held-out data log their scores.
+All but the segments log their scores beside those of a simple baseline.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from tillwise.models import (
     segments,
     stores,
     substitutes,
+    switching,
 )
 from tillwise.sources.dataset import Tables, load
 
@@ -39,7 +40,8 @@ def store_revenue_forecast(spark: SparkSession, tables: Tables) -> DataFrame:
 
 def product_recommendations(spark: SparkSession, tables: Tables) -> DataFrame:
     """Ten new products for each buyer, tested on the last 90 days."""
-    return recommendations.product_recommendations(load(spark, tables).lines).predictions
+    data = load(spark, tables)
+    return recommendations.product_recommendations(data.lines, data.catalog).predictions
 
 
 def product_category_suggestions(spark: SparkSession, tables: Tables) -> DataFrame:
@@ -51,10 +53,22 @@ def product_category_suggestions(spark: SparkSession, tables: Tables) -> DataFra
 def basket_missions(spark: SparkSession, tables: Tables) -> DataFrame:
     """Each basket's mix of the recurring shopping missions."""
     data = load(spark, tables)
-    return missions.basket_missions(data.lines, data.catalog)
+    return missions.basket_missions(data.lines, data.catalog).predictions
 
 
 def product_substitutes(spark: SparkSession, tables: Tables) -> DataFrame:
     """Replacements for niche products and for those no longer purchased."""
     data = load(spark, tables)
-    return substitutes.product_substitutes(data.lines, data.catalog)
+    return substitutes.product_substitutes(data.lines, data.catalog).predictions
+
+
+def delivery_missions(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each home delivery's mix of the occasions that deliveries serve."""
+    data = load(spark, tables)
+    return missions.delivery_missions(data.table("delivery_record"), data.catalog).predictions
+
+
+def delivery_substitutes(spark: SparkSession, tables: Tables) -> DataFrame:
+    """What to deliver in place of a product, tested on the switches of the last 90 days."""
+    data = load(spark, tables)
+    return switching.switching_substitutes(data.table("delivery_record"), data.catalog).predictions

@@ -4,31 +4,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.scores import settled
-from tillwise.mining.affinity import association_rules
 from tillwise.models.backtest import Backtest, hold_out
 from tillwise.operators.aggregates import overall, stack
+from tillwise.operators.catalog import product_categories
 from tillwise.operators.expansion import repeat_rows
 from tillwise.operators.filters import known
 from tillwise.operators.ranking import ranked, top_per_group
 from tillwise.runtime.scratch import materialize
 
 HELD_OUT_DAYS = 90
-# A rule is part of the model if it raises a product's chance of being in the basket by this much.
-MIN_PULL = 0.02
-# Rules are learned within one basket, and carry over only in part to a later one.
-PULL_WEIGHT = 0.25
+# A buyer's taste starts from this many purchases spread like everyone's.
+PRIOR_PURCHASES = 20
 
 _PURCHASE = ["member_id", "product_id"]
 
 
 def product_recommendations(
-    lines: DataFrame, count: int = 10, held_out_days: int = HELD_OUT_DAYS
+    lines: DataFrame, catalog: DataFrame, count: int = 10, held_out_days: int = HELD_OUT_DAYS
 ) -> Backtest:
     """Each buyer's ``count`` best products among those they have not bought by the cut-off.
 
-    A product's score is its share of all buyers plus the pull of every association rule that
-    leads to it from something the buyer has. The top is exact over the whole catalog, although
-    few products are scored per buyer: those a rule leads to, and enough of the most popular.
+    Every purchase is evidence, pooled by category: a buyer picks a category as often as they have
+    so far, and then a product as often as all buyers do. The score is proportional to that chance.
+    The top is exact over all products, although few are scored per buyer: only the best sellers of
+    their own categories can overtake the best sellers overall.
     """
     usable = known(lines, *_PURCHASE, "date")
     purchases, cutoff = hold_out(
@@ -37,21 +36,21 @@ def product_recommendations(
     )
     owned = purchases.where(F.col("since") <= cutoff).select(*_PURCHASE)
     bought_later = purchases.where(F.col("since") > cutoff).select(*_PURCHASE, "since")
-    popularity = _popularity(owned)
-    popular = materialize(_most_popular_unowned(owned, popularity, count))
-    pulled = (
-        owned.join(_rules(usable.where(F.col("date") <= cutoff)), "product_id")
-        .select("member_id", F.col("consequent").alias("product_id"), "pull")
-        .join(owned, _PURCHASE, "left_anti")
-    )
+    products = _shelved_products(owned, catalog)
+    popular = materialize(_best_unowned(owned, products.withColumn("shelf", F.lit(0)), count))
+    liked = _best_unowned(owned, products, count)
+
+    shelves = products.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
+    own_taste = F.coalesce("owned", F.lit(0)) / F.col("shelf_buyers")
+    common_taste = PRIOR_PURCHASES / overall(products, F.sum("buyers"))
     scored = (
-        stack([pulled, popular.withColumn("pull", F.lit(0.0))])
-        .groupBy(*_PURCHASE)
-        .agg(F.sum("pull").alias("pull"))
-        .join(popularity, "product_id")
-        .withColumn("score", settled(F.col("reach") + PULL_WEIGHT * F.col("pull")))
+        stack([liked, popular])
+        .distinct()
+        .join(materialize(products.join(shelves, "shelf")), "product_id")
+        .join(_owned_per_shelf(owned, products), ["member_id", "shelf"], "left")
+        .withColumn("score", settled(F.col("buyers") * (own_taste + common_taste)))
     )
-    best = top_per_group(scored, ["member_id"], [F.desc("score"), F.asc("place")], count)
+    best = top_per_group(scored, ["member_id"], [F.desc("score"), F.asc("product_id")], count)
     return Backtest.of(
         "product recommendations",
         best.join(bought_later, _PURCHASE, "left").select(
@@ -62,32 +61,28 @@ def product_recommendations(
     )
 
 
-def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``place`` by number of buyers, from 0, and its ``reach`` among all buyers."""
+def _shelved_products(owned: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each sold product's ``buyers``, and its ``shelf``: its first category, or that of none."""
+    first = product_categories(catalog).groupBy("product_id").agg(F.min("category_id").alias("id"))
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    reach = F.col("buyers") / overall(owned, F.count_distinct("member_id"))
-    return materialize(
-        ranked(buyers, [F.desc("buyers"), F.asc("product_id")]).select(
-            "product_id", (F.col("rank") - 1).alias("place"), reach.alias("reach")
-        )
-    )
+    shelved = buyers.join(first, "product_id", "left").withColumn("shelf", F.struct("id"))
+    return materialize(shelved.drop("id"))
+
 
+def _owned_per_shelf(owned: DataFrame, products: DataFrame) -> DataFrame:
+    shelved = owned.join(products, "product_id")
+    return shelved.groupBy("member_id", "shelf").agg(F.count("*").alias("owned"))
 
-def _most_popular_unowned(owned: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """A buyer who owns n products finds ``count`` new ones within the first n + ``count``."""
-    depths = owned.groupBy("member_id").agg((F.count("*") + count).alias("depth"))
+
+def _best_unowned(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Who owns n products of a shelf finds ``count`` new ones within its first n + ``count``."""
+    in_order = ranked(products, [F.desc("buyers"), F.asc("product_id")], ["shelf"])
+    places = materialize(in_order.select("product_id", "shelf", (F.col("rank") - 1).alias("place")))
+    depths = _owned_per_shelf(owned, products).withColumn("depth", F.col("owned") + count)
     unowned = (
         repeat_rows(depths, times="depth", index="place")
-        .join(popularity, "place")
+        .join(places, ["shelf", "place"])
         .join(owned, _PURCHASE, "left_anti")
     )
-    return top_per_group(unowned, ["member_id"], [F.asc("place")], count).select(*_PURCHASE)
-
-
-def _rules(lines: DataFrame) -> DataFrame:
-    """A rule's ``pull`` is its confidence beyond what the consequent has in any basket."""
-    pull = F.col("confidence") * (1 - 1 / F.col("lift"))
-    rules = association_rules(lines).select(
-        F.col("antecedent").alias("product_id"), "consequent", pull.alias("pull")
-    )
-    return materialize(rules.where(F.col("pull") >= MIN_PULL))
+    best = top_per_group(unowned, ["member_id", "shelf"], [F.asc("place")], count)
+    return best.select(*_PURCHASE)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.dates import in_days_ending
-from tillwise.functions.money import or_zero, ratio, share
+from tillwise.functions.money import or_zero, share
 from tillwise.metrics.revenue import store_revenue
 from tillwise.models.backtest import Backtest, hold_out, squared_error
 from tillwise.operators.aggregates import overall
@@ -14,10 +14,9 @@ from tillwise.runtime.scratch import materialize
 
 HORIZON_DAYS = 28
 HALF_LIFE_DAYS = 28
-# Whole weeks, so that weekdays cancel out of the season.
 SEASON_DAYS = 35
-# A day counts for at most this many median days, so one bulk posting is not taken for a season.
-PEAK_FACTOR = 3
+# Weighted medians take whole numbers as weights; the latest day has this one.
+FULL_WEIGHT = 10**9
 
 
 def store_revenue_forecast(
@@ -25,36 +24,33 @@ def store_revenue_forecast(
 ) -> Backtest:
     """Each store's revenue on the ``horizon`` days after the cut-off, against repeating last week.
 
-    The forecast is the store's level times the chain's rhythm of weekday and season. The rhythm is
-    learned from all stores together, because a small store's own is mostly noise. The level is the
-    store's revenue relative to that rhythm, with recent days counting most.
+    The forecast is the chain's level, times its rhythm of weekday and season, times the store's
+    share. The first two are learned from all stores together, because a small store's own are
+    mostly noise. They are medians of the days as they were, and in a share no day counts for more
+    for being large, so one bulk posting is taken for neither a season nor a trend.
     """
     daily, cutoff = hold_out(store_revenue(orders), held_out_days)
-    past = daily.where(F.col("date") <= cutoff)
-    last_day = F.date_add(cutoff, horizon)
-    series = (
-        calendar(past, ["store_id"], until=last_day)
-        .join(daily, ["store_id", "date"], "left")
-        .join(materialize(_rhythm(_chain_days(past, cutoff), last_day)), "date")
-        .withColumns({"revenue": or_zero("revenue"), "weekday": F.weekday("date")})
-    )
-    weight = F.pow(0.5, F.datediff(cutoff, "date") / HALF_LIFE_DAYS)
-    damped = F.col("revenue") * F.col("damping")
-    level = ratio(F.sum(weight * damped), F.sum(weight * F.col("rhythm")))
-    levels = series.where(F.col("date") <= cutoff).groupBy("store_id").agg(level.alias("level"))
+    past, last_day = daily.where(F.col("date") <= cutoff), F.date_add(cutoff, horizon)
+    recency = F.pow(0.5, F.datediff(cutoff, "date") / HALF_LIFE_DAYS)
+    chain = materialize(_with_rhythm(_chain_days(past, cutoff), last_day))
+    level = F.percentile(share("sold", "rhythm"), 0.5, F.ceil(recency * FULL_WEIGHT))
+    chain_level = overall(chain.where(F.col("date") <= cutoff), level)
+    expected = chain_level * F.col("rhythm") * F.col("share")
     last_week = past.where(in_days_ending(cutoff, 7)).select(
         "store_id", F.weekday("date").alias("weekday"), F.col("revenue").alias("last_week")
     )
     forecasts = (
-        series.where(F.col("date") > cutoff)
-        .join(levels, "store_id")
+        _store_shares(past, chain, recency)
+        .withColumn("date", F.explode(F.sequence(F.date_add(cutoff, 1), last_day)))
+        .join(chain, "date")
+        .join(daily, ["store_id", "date"], "left")
         .join(last_week, ["store_id", "weekday"], "left")
         .select(
             "store_id",
             "date",
-            F.col("revenue").alias("actual_revenue"),
+            or_zero("revenue").alias("actual_revenue"),
             or_zero("last_week").alias("naive_revenue"),
-            F.greatest(F.col("level") * F.col("rhythm"), F.lit(0.0)).alias("forecast"),
+            F.greatest(expected, F.lit(0.0)).alias("forecast"),
         )
     )
     return Backtest.of(
@@ -66,26 +62,26 @@ def store_revenue_forecast(
 
 
 def _chain_days(past: DataFrame, cutoff: Column) -> DataFrame:
-    """All stores' ``revenue`` on every day with its peaks cut, and the ``damping`` that did it."""
-    totals = past.groupBy("date").agg(F.sum("revenue").cast("double").alias("sold"))
-    peak = PEAK_FACTOR * overall(totals.where(F.col("sold") > 0), F.median("sold"))
-    return materialize(
-        calendar(past, until=cutoff)
-        .join(totals, "date", "left")
-        .withColumn("revenue", F.least(F.greatest("sold", F.lit(0.0)), peak))
-        .withColumn("damping", F.coalesce(share("revenue", "sold"), F.lit(1.0)))
+    """What all stores ``sold`` on every day, and their ``turnover``, in which losses count too."""
+    revenue = F.col("revenue").cast("double")
+    totals = past.groupBy("date").agg(
+        F.sum(revenue).alias("sold"), F.sum(F.abs(revenue)).alias("turnover")
     )
+    days = calendar(past, until=cutoff).join(totals, "date", "left")
+    return materialize(days.fillna({"sold": 0.0}).withColumn("weekday", F.weekday("date")))
 
 
-def _rhythm(chain: DataFrame, last_day: Column) -> DataFrame:
-    """For each day, how busy the chain is on that weekday and was in that season a year earlier."""
-    chain = chain.withColumn("busy", share("revenue", overall(chain, F.avg("revenue"))))
-    weekdays = chain.groupBy(F.weekday("date").alias("weekday")).agg(F.avg("busy").alias("by_day"))
+def _with_rhythm(chain: DataFrame, last_day: Column) -> DataFrame:
+    """Every day to ``last_day``, with how busy its weekday is and its season was a year earlier."""
+    relative = chain.withColumn("busy", share("sold", overall(chain, F.median("sold"))))
+    weekdays = relative.groupBy("weekday").agg(F.median("busy").alias("by_day"))
     lags = [YEAR_AGO_DAYS + shift - SEASON_DAYS // 2 for shift in range(SEASON_DAYS)]
+    excess = share("busy", "by_day") - 1
     seasons = (
-        chain.withColumn("lag", F.explode(F.lit(lags)))
+        relative.join(weekdays, "weekday")
+        .withColumn("lag", F.explode(F.lit(lags)))
         .groupBy(F.date_add("date", "lag").alias("date"))
-        .agg((1 + F.sum(F.col("busy") - 1) / SEASON_DAYS).alias("by_season"))
+        .agg((1 + F.median(excess) * F.count(excess) / SEASON_DAYS).alias("by_season"))
     )
     rhythm = F.coalesce("by_day", F.lit(1.0)) * F.coalesce("by_season", F.lit(1.0))
     return (
@@ -93,6 +89,16 @@ def _rhythm(chain: DataFrame, last_day: Column) -> DataFrame:
         .withColumn("weekday", F.weekday("date"))
         .join(weekdays, "weekday", "left")
         .join(seasons, "date", "left")
-        .join(chain, "date", "left")
-        .select("date", rhythm.alias("rhythm"), "damping")
+        .join(chain, ["date", "weekday"], "left")
+        .select(*chain.columns, rhythm.alias("rhythm"))
+    )
+
+
+def _store_shares(past: DataFrame, chain: DataFrame, recency: Column) -> DataFrame:
+    """Each store's mean ``share`` of a day's turnover, with recent days counting most."""
+    parts = materialize(
+        past.join(chain, "date")
+        .groupBy("store_id")
+        .agg(F.sum(recency * share("revenue", "turnover")).alias("part"))
     )
+    return parts.select("store_id", share("part", overall(parts, F.sum("part"))).alias("share"))
