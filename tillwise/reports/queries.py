@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.metrics import queries as metrics
 from tillwise.operators.catalog import ITEMS
-from tillwise.reports import activity, addresses, attribution, members, products, revenue
+from tillwise.reports import activity, addresses, attribution, members, payments, products, revenue
 from tillwise.sources.dataset import Tables, load
 
 
@@ -146,3 +146,14 @@ def product_group_history(spark: SparkSession, tables: Tables) -> DataFrame:
 def product_repurchase(spark: SparkSession, tables: Tables) -> DataFrame:
     """Which products buyers come back for, and how soon."""
     return products.product_repurchase(load(spark, tables).lines)
+
+
+def match_returns(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each refund with the purchase that it undoes, if there is one."""
+    return payments.match_returns(load(spark, tables).lines)
+
+
+def allocate_order_revenue(spark: SparkSession, tables: Tables) -> DataFrame:
+    """Each order's paid revenue spread over its products, to the cent."""
+    data = load(spark, tables)
+    return payments.allocate_order_revenue(data.orders, data.lines)
