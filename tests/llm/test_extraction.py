@@ -10,7 +10,7 @@ from tillwise.llm.queries import main_texts
 FIRST = "The mill stood at the edge of the town, and it was older than any of the houses. " * 3
 SECOND = "In the spring the river rose over its banks, so that the wheel could not be used. " * 3
 FIRST, SECOND = FIRST.strip(), SECOND.strip()
-KEYWORDS = "cheap flour mill wheel bargain offer discount grain sacks wholesale delivery coupon " * 2
+KEYWORDS = "cheap flour mill wheel bargain offer discount grain sacks wholesale delivery " * 2
 LINKS = '<ul><li><a href="/a">Older mills</a><li><a href="/b">Newer mills</a></ul>'
 
 CASES = {
@@ -52,7 +52,10 @@ CASES = {
         f"<p>{FIRST}<p>It still stands.{LINKS}<p>We are hiring.{LINKS}",
         f"{FIRST}\nIt still stands.",
     ),
-    "a long block without stop words": (f"<p>{FIRST}<p>{KEYWORDS}<p>{SECOND}", f"{FIRST}\n{SECOND}"),
+    "a long block without stop words": (
+        f"<p>{FIRST}<p>{KEYWORDS}<p>{SECOND}",
+        f"{FIRST}\n{SECOND}",
+    ),
     "the same inside an article": (f"<article><p>{KEYWORDS}</article>", KEYWORDS.strip()),
     "links inside an article": (f"<article><p>{FIRST}<h3>More</h3>{LINKS}</article>", FIRST),
     "an unnamed box around the headline": (

@@ -53,6 +53,7 @@ def test_likeness_follows_the_share_of_common_paragraphs(spark):
 def test_a_group_sums_all_its_rows(spark):
     rows = [(1, "a\nb"), (1, "c"), (1, "c"), (None, "d"), (2, None)]
     docs = with_clashing_columns(table(spark, rows), "_lanes", "fingerprint")
-    found = {r["doc_id"]: r["fingerprint"] for r in records(prints.group_fingerprints(docs, ["doc_id"]))}
+    groups = records(prints.group_fingerprints(docs, ["doc_id"]))
+    found = {row["doc_id"]: row["fingerprint"] for row in groups}
     assert found == {1: summed("c\nb\nc\na"), None: summed("d"), 2: summed()}
     assert records(prints.group_fingerprints(docs.limit(0), [])) == [{"fingerprint": summed()}]

@@ -63,7 +63,8 @@ def test_classes_equal_comparing_all_pairs(spark, width, threshold, page_sets):
     texts += [None, None, "", " \n", "a b", "A\tB ", "b a", "É", "é", "x " * 9, "x " * 5]
     texts += [*drifting_copies(draw, 30_000, 2), *["the same"] * 300]
     draw.shuffle(texts)
-    rows = [*enumerate(texts), (None, "a b"), (None, "alone"), (3, "a used id"), *[(999, "twice")] * 2]
+    rows = [*enumerate(texts), (None, "a b"), (None, "alone"), (3, "a used id")]
+    rows += [(999, "twice")] * 2
     docs = with_clashing_columns(table(spark, rows), "block", "copies", "n_links")
     found = similarity_classes(docs, width, threshold, page_sets)
     assert tally(found, *RESULT) == compared_in_pairs(rows, width, threshold)
@@ -72,7 +73,8 @@ def test_classes_equal_comparing_all_pairs(spark, width, threshold, page_sets):
 def test_one_document_of_each_group_stays(spark):
     text = prose(random.Random(2), 80)
     rows = [(5, text), (2, f"{text} more"), (2, f"{text} more"), (None, text), (2, "other")]
-    docs = with_clashing_columns(table(spark, [*rows, (7, ""), (8, None), (None, "alone")]), "_copy")
+    rows += [(7, ""), (8, None), (None, "alone")]
+    docs = with_clashing_columns(table(spark, rows), "_copy")
     kept = records(drop_near_duplicates(docs))
     assert keeps_clashing_columns(kept) and list(kept[0]) == docs.columns
     expected = [(2, f"{text} more"), (2, "other"), (7, ""), (8, None), (None, "alone")]

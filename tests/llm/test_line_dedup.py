@@ -63,7 +63,10 @@ def test_odd_rows(spark):
     docs = with_clashing_columns(table(spark, rows), "document", "_repeats", "removed_lines")
     found = records(delete_repeated_runs(docs))
     assert keeps_clashing_columns(found) and len(found) == len(rows)
-    assert {r["doc_id"]: (r["text"], r["removed_lines"][:2], r["repeats_doc_ids"]) for r in found} == {
+    assert {
+        row["doc_id"]: (row["text"], row["removed_lines"][:2], row["repeats_doc_ids"])
+        for row in found
+    } == {
         1: (f"intro\n{passage}", [], []),
         None: ("own words", [0], [1]),
         2: ("", [0], [1]),

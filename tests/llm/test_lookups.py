@@ -5,7 +5,8 @@ from tillwise.llm.lookups import look_up
 
 
 def test_a_hot_key_is_spread_over_tasks_and_loses_no_row(spark):
-    rows = spark.range(40_000).withColumn("key", F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id")))
+    mostly_one = F.when(F.col("id") % 10 > 0, 1).otherwise(F.col("id"))
+    rows = spark.range(40_000).withColumn("key", mostly_one)
     names = spark.range(1000).select("id", F.col("id").cast("string").alias("name"))
     plain = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     with settings(spark, plain):

@@ -54,7 +54,8 @@ def test_each_filter_removes_its_own_cases(outputs):
     remaining = Counter([CLEAN, CLEAN, COPY, QUOTING, NEAR_COPY, LONG])
     assert planted_ids(outputs["toxicity"]) == remaining
     assert planted_ids(outputs["line_dedup"]) == remaining - Counter([COPY])
-    assert (QUOTING, "words of its own", 16) in tally(outputs["line_dedup"], "doc_id", "text", "n_chars")
+    texts = tally(outputs["line_dedup"], "doc_id", "text", "n_chars")
+    assert (QUOTING, "words of its own", 16) in texts
     assert planted_ids(outputs["near_duplicates"]) == Counter([CLEAN, QUOTING, LONG])
     assert all(map(keeps_clashing_columns, outputs.values()))
 
@@ -65,7 +66,8 @@ def test_the_mix_repeats_and_leaves_out_whole_documents(outputs):
 
 
 def test_the_ids_decode_to_the_mix(outputs):
-    assert tally(outputs["decoded"], "doc_id", "text") == tally(outputs["source_mix"], "doc_id", "text")
+    decoded, mixed = (tally(outputs[name], "doc_id", "text") for name in ("decoded", "source_mix"))
+    assert decoded == mixed
 
 
 def test_empty_tables_give_no_rows(spark, tmp_path):

@@ -30,9 +30,10 @@ def is_held_out(doc_id: int) -> bool:
 
 
 def test_features_worked_out_by_hand():
-    texts = ["You ARE an 1d10t!", "zorkish fine zorkful fine fine fine fine fine you", "zorks", None]
+    texts = ["You ARE an 1d10t!", f"zorkish fine zorkful {'fine ' * 5}you", "zorks", None]
     lexicon = {"zork": 0.7, "fine ": 0.5}
-    rude, slang, single, empty = (dict(zip(FEATURES, row)) for row in text_features(pa.array(texts), lexicon))
+    rows = text_features(pa.array(texts), lexicon)
+    rude, slang, single, empty = (dict(zip(FEATURES, row)) for row in rows)
     assert rude["insult_density"] == rude["obfuscation_rate"] == rude["capitals_rate"] == 0.25
     assert rude["exclamation_rate"] == rude["second_person_density"] == 0.25
     assert rude["second_person_proximity"] == rude["certain_peak"] == 1

@@ -64,7 +64,8 @@ def test_verdicts_equal_trying_every_rule(spark, prefix_bytes):
     rules = [(host(n % 3), path(1 + n % 4), draw.choice(verdicts)) for n in range(40)]
     rules += [("b.a.org", "", "block"), *(("a.net", "/x/", verdict) for verdict in verdicts)]
     urls = [f"https://{host(n % 4)}{path(n % 7)}" for n in range(700)]
-    pages = [*enumerate([*urls, *ODD_URLS, *["http://a.net/x/"] * 600]), (None, urls[5]), (5, urls[5])]
+    urls += [*ODD_URLS, *["http://a.net/x/"] * 600]
+    pages = [*enumerate(urls), (None, urls[5]), (5, urls[5])]
     given = with_clashing_columns(table(spark, pages, PAGES), "host", "verdict", "scope")
     result = judge_urls(given, table(spark, rules, RULES), prefix_bytes=prefix_bytes)
     found = records(result)
@@ -75,7 +76,8 @@ def test_verdicts_equal_trying_every_rule(spark, prefix_bytes):
 
 def test_missing_pages_rules_and_parts_of_rules(spark):
     pages = table(spark, [(1, "http://a.net"), (2, None)], PAGES)
-    partial = table(spark, [("A.net", None, "allow"), (None, "", "allow"), ("", "", "allow")], RULES)
+    rules = [("A.net", None, "allow"), (None, "", "allow"), ("", "", "allow")]
+    partial = table(spark, rules, RULES)
     found = judge_urls(pages, partial, default="block")
     assert tally(found, "rule", "verdict") == {("a.net", "allow"): 1, (None, "block"): 1}
     assert tally(judge_urls(pages, partial.limit(0)), "verdict") == {("allow",): 2}

@@ -7,7 +7,13 @@ from pathlib import Path
 
 import pytest
 
-from tests.llm.support import assert_matches_definition, records, table, tally, with_clashing_columns
+from tests.llm.support import (
+    assert_matches_definition,
+    records,
+    table,
+    tally,
+    with_clashing_columns,
+)
 from tillwise.llm import warc
 from tillwise.llm.queries import archived_pages
 

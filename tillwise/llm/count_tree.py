@@ -65,7 +65,7 @@ class CountTree:
             self._levels.append(self._levels[-1].parents())
 
     def candidates(self, threshold: Fraction) -> np.ndarray:
-        """Each pair of sets that the bound cannot rule out, once, by descending the tree in pairs."""
+        """Each pair of sets that the bound cannot rule out, by descending the tree in pairs."""
         children = np.indices((FANOUT, FANOUT)).reshape(2, -1).T
         pairs = np.zeros((1, 2), np.int64)
         for level in reversed(self._levels[:-1]):

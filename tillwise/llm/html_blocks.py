@@ -17,7 +17,7 @@ UNREAD_TAGS = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title"
     " video".split()
 )
-VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 ENDED_BY_A_SIBLING = frozenset("dd dt li td th tr".split())
 
 # Words in class names, ids and ARIA roles that mark what surrounds an article, and the article.

@@ -88,7 +88,8 @@ def drop_near_duplicates(
 
 def _search_pages(texts: DataFrame, threshold: Fraction, page_sets: int) -> DataFrame:
     """Each linked text's ``n_links`` and local ``root``, once for every tree that links it."""
-    visits = _visits(texts, page_sets).join(texts.select("text_id", "copies", "shingles"), "text_id")
+    sets = texts.select("text_id", "copies", "shingles")
+    visits = _visits(texts, page_sets).join(sets, "text_id")
     return (
         visits.repartition(shuffle_partitions(texts.sparkSession), "low_page", "high_page")
         .groupBy("low_page", "high_page")

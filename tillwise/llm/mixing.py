@@ -142,7 +142,8 @@ def _row_key() -> Column:
 def _with_source(documents: DataFrame, sources: DataFrame, *columns: str) -> DataFrame:
     key = F.struct("source")
     sizes = sources.select(key, "n_documents")
-    return look_up(documents, key, sources.select(key.alias("key"), *columns), F.col("row_id"), sizes)
+    table = sources.select(key.alias("key"), *columns)
+    return look_up(documents, key, table, F.col("row_id"), sizes)
 
 
 def _source_targets(
@@ -179,7 +180,7 @@ def _source_targets(
 
 
 def _with_cells(sources: DataFrame, block_words: int) -> DataFrame:
-    """Express the cumulative weights in whole blocks: a source has ``cells`` from ``first_cell``."""
+    """The cumulative weights in whole blocks: a source has ``cells`` from ``first_cell`` on."""
     quota = F.least(F.round("target").cast("long"), F.floor("limit"))
     sized = sources.withColumns(
         {"quota": quota, "cells": quotient(quota + (block_words - 1), block_words)}

@@ -85,6 +85,9 @@ def _cleaned(lines: Column, rules: QualityRules) -> Column:
     def count(values: Column) -> Column:
         return F.size(values).cast("long")
 
+    def repeats(values: Column) -> Column:
+        return count(values) - count(F.array_distinct(values))
+
     def summary(faults: Column) -> Column:
         passed = F.zip_with(lines, faults, lambda line, fault: F.when(fault.isNull(), line))
         lost = F.zip_with(
@@ -92,7 +95,7 @@ def _cleaned(lines: Column, rules: QualityRules) -> Column:
         )
         worded = F.filter(lines, lambda line: line.rlike(WORD))
         return F.struct(
-            let(worded, lambda all_: count(all_) - count(F.array_distinct(all_))).alias("n_dup_lines"),
+            let(worded, repeats).alias("n_dup_lines"),
             *(
                 (count(faults) - count(F.array_remove(faults, rule))).alias(f"n_{rule}_lines")
                 for rule in LINE_RULES

@@ -94,7 +94,8 @@ class _Census:
     bucket_bits: int
 
     def count_block(self, block: pa.Table) -> pa.Table:
-        keys, counts = np.unique(self._keys(np.concatenate([*self._sets(block)])), return_counts=True)
+        shingles = np.concatenate([*self._sets(block)])
+        keys, counts = np.unique(self._keys(shingles), return_counts=True)
         buckets, columns = _packed(keys >> 32, keys, counts)
         blocks = np.full(len(buckets), block["block"][0].as_py(), np.int32)
         return pa.table({"block": blocks, "bucket": buckets, **columns})

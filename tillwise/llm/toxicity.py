@@ -166,7 +166,8 @@ def _features(lexicons: Sequence[Lexicon], choice: Column) -> Column:
             table, choices = np.zeros((len(texts), len(FEATURES))), choices.to_numpy()
             for index in np.unique(choices):
                 parts = in_slices([texts.filter(choices == index)])
-                table[choices == index] = np.vstack([text_features(p, lexicons[index]) for p in parts])
+                rows = [text_features(part, lexicons[index]) for part in parts]
+                table[choices == index] = np.vstack(rows)
             bounds = np.arange(len(texts) + 1, dtype=np.int32) * len(FEATURES)
             yield pa.ListArray.from_arrays(bounds, table.ravel())
 

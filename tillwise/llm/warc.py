@@ -126,7 +126,7 @@ def read_archives(spark: SparkSession, folder: str, content: bool = True) -> Dat
                         rows, size = [], 0
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return files.select("path", "content").mapInArrow(records, from_arrow_schema(schema))
 
 
@@ -137,7 +137,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     It is null for a revisit whose response is not among the records, and for any other record.
     """
     headers = materialize(records.select(*(n for n in RECORD_SCHEMA.names if n not in _CONTENT)))
-    resolved = _with_originals(headers, F.col("record_type") == "response", "archive", "payload_bytes")
+    is_response = F.col("record_type") == "response"
+    resolved = _with_originals(headers, is_response, "archive", "payload_bytes")
     original = F.when(F.col("record_type") == "revisit", F.col("original"))
     return resolved.withColumns(
         {"original": original, "payload_bytes": F.coalesce("payload_bytes", original.payload_bytes)}
@@ -182,7 +183,8 @@ def _write_members(records: DataFrame, folder: str, level: int) -> None:
     def members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in pa.Table.from_batches([batch]).to_batches(max_chunksize=256):
-                yield pa.record_batch({"member": pa.array(map(member, part.to_pylist()), pa.binary())})
+                packed = pa.array(map(member, part.to_pylist()), pa.binary())
+                yield pa.record_batch({"member": packed})
 
     rows = records.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
     writer = rows.write.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)

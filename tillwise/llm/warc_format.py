@@ -46,7 +46,7 @@ def format_record(record: Mapping) -> bytes:
 
 
 def parse_archive(content: bytes) -> Iterator[dict]:
-    """The records of a plain or gzipped archive. Damage ends it with a record of only an ``error``."""
+    """The records of a plain or gzipped archive. Damage ends them with one of only an ``error``."""
     stream = io.BytesIO(content)
     if content.startswith(_GZIP_MAGIC):
         stream = io.BufferedReader(gzip.GzipFile(fileobj=stream), 1 << 10)

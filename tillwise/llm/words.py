@@ -43,7 +43,8 @@ class Words:
         codes = encoded.indices.to_numpy()
         empty = np.flatnonzero(codes == encoded.dictionary.index("").as_py())
         offsets = parts.offsets.to_numpy()
-        return cls(encoded.dictionary, np.delete(codes, empty), offsets - empty.searchsorted(offsets))
+        bounds = offsets - empty.searchsorted(offsets)
+        return cls(encoded.dictionary, np.delete(codes, empty), bounds)
 
     @property
     def counts(self) -> np.ndarray:
