@@ -52,10 +52,12 @@ def encode(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
     Null and empty texts have no ids, and names of special tokens are ordinary text. Rows are
     encoded one by one where they lie, without a shuffle, so ids, repeats and order don't matter.
     """
+    # A worker keeps a broadcast value between tasks, and so all that its codec has remembered.
+    shared = docs.sparkSession.sparkContext.broadcast({"model": model})
 
     @F.arrow_udf("ids array<int>, n_tokens long" + (", round_trip boolean" if verify else ""))
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(model)
+        codec = shared.value.setdefault("codec", Codec(shared.value["model"]))
         for texts in in_slices(batches, SLICE_BYTES):
             ids = codec.encode(texts)
             fields = {"ids": ids, "n_tokens": ids.value_lengths().cast(pa.int64())}

@@ -8,7 +8,7 @@ from itertools import chain
 
 # SentencePiece scores an unknown character this far below its worst piece.
 UNKNOWN_PENALTY = 10.0
-MEMO_ENTRIES = 400_000
+MEMO_ENTRIES = 600_000
 LONGEST_MEMOIZED_WORD = 64
 
 
