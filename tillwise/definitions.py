@@ -11,5 +11,7 @@ from importlib.resources import files
 def sql_definition(query: Callable) -> str | None:
     """The SQL that states what ``query`` returns, or None if it has no exact statement."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     definition = files(package) / "sql" / f"{query.__name__}.sql"
     return definition.read_text(encoding="utf-8") if definition.is_file() else None

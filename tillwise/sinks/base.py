@@ -47,7 +47,7 @@ def align(rows: DataFrame, name: str, target: StructType) -> DataFrame:
 
     As in an INSERT, a column that the target lacks is an error, and one not given is null.
     """
-    given = {column.lower(): F.col(column) for column in rows.columns}
+    given = {column.lower(): F.col(f"`{column.replace('`', '``')}`") for column in rows.columns}
     extra = sorted(set(given).difference(column.lower() for column in target.names))
     if extra:
         raise SchemaError(f"table {name} has no column {', '.join(extra)}")
