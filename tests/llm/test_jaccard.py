@@ -19,6 +19,7 @@ from tests.llm.support import (
 )
 from tillwise.llm.count_tree import CountTree, verified
 from tillwise.llm.jaccard import drop_near_duplicates, similarity_classes
+from tillwise.llm.paged_index import PagedIndex
 from tillwise.llm.queries import near_duplicate_classes
 
 RESULT = ("doc_id", "n_shingles", "component_id", "n_links")
@@ -66,8 +67,24 @@ def test_classes_equal_comparing_all_pairs(spark, width, threshold, page_sets):
     rows = [*enumerate(texts), (None, "a b"), (None, "alone"), (3, "a used id")]
     rows += [(999, "twice")] * 2
     docs = with_clashing_columns(table(spark, rows), "block", "copies", "n_links")
-    found = similarity_classes(docs, width, threshold, page_sets)
-    assert tally(found, *RESULT) == compared_in_pairs(rows, width, threshold)
+    expected = compared_in_pairs(rows, width, threshold)
+    assert tally(similarity_classes(docs, width, threshold, page_sets), *RESULT) == expected
+    groups_only = similarity_classes(docs, width, threshold, page_sets, count_links=False)
+    assert tally(groups_only, *RESULT[:3]) == Counter(row[:3] for row in expected.elements())
+
+
+def test_a_large_group_of_near_copies_is_united_without_pairing_its_pages(spark, monkeypatch):
+    def counted(index, placed, meetings, search=PagedIndex._search):
+        visits.append(placed.join(meetings.distinct(), ["home", "page"]).count())
+        return search(index, placed, meetings)
+
+    draw, visits = random.Random(3), []
+    monkeypatch.setattr(PagedIndex, "_search", counted)
+    text = prose(draw, 100)
+    rows = [(n, f"{text} {prose(draw, 32 if n >= 2000 else 2)}") for n in range(2003)]
+    found = similarity_classes(table(spark, rows), page_sets=20, count_links=False)
+    assert tally(found, "component_id") == {(0,): 2000, (2000,): 1, (2001,): 1, (2002,): 1}
+    assert sum(visits) < 6 * len(rows)
 
 
 def test_one_document_of_each_group_stays(spark):

@@ -1,37 +1,24 @@
 """An exact self-join of documents on the Jaccard similarity of their word shingles.
 
-Pairs are found by count-vector R-trees and verified on the full sets (`count_tree`). One tree over
-a whole corpus would not do: in so many dimensions the boxes of unrelated texts all overlap, and the
-search turns quadratic. So the index is paged. Texts that share rare shingles (`shingle_sets`) are
-put on the same page, and a tree is built for each page and for each two pages that share any.
-
-Exact copies are one text with a weight. A large group of near copies fills many pages, whose pairs
-go to different tasks. A task returns each text's number of links and a spanning forest of them, so
-the links themselves are never rows, though counting them takes time in proportion to their number.
+Exact copies become one text with a weight. Each text's rarest shingles (`shingle_sets`) decide on
+which pages of the index it is looked for (`paged_index`). There, count-vector R-trees bound the
+overlaps, and the pairs that survive are verified on their full sets (`count_tree`).
 """
 
 from fractions import Fraction
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.errors import ConfigurationError
-from tillwise.graphs.components import component_roots
-from tillwise.llm.columns import or_empty, quotient, row_hash, spare_name, text_digest
-from tillwise.llm.count_tree import CountTree, verified
+from tillwise.llm.columns import or_empty, row_hash, spare_name, text_digest
 from tillwise.llm.lookups import look_up
+from tillwise.llm.paged_index import PAGE_SETS, PagedIndex, with_roots
 from tillwise.llm.shingle_sets import shingle_sets
-from tillwise.operators.ranking import running_totals
 from tillwise.runtime.scratch import materialize
-from tillwise.runtime.session import shuffle_partitions
 
 THRESHOLD = Fraction(3, 4)
 WIDTH = 5
-PAGE_SETS = 256
-# A larger set takes the room of several, which bounds a page's memory as well as its pairs.
-SHINGLES_PER_SET = 1024
 
 
 def similarity_classes(
@@ -39,6 +26,7 @@ def similarity_classes(
     width: int = WIDTH,
     threshold: Fraction | float = THRESHOLD,
     page_sets: int = PAGE_SETS,
+    count_links: bool = True,
 ) -> DataFrame:
     """Group the documents that are linked, directly or through others, by ``threshold`` or more.
 
@@ -49,6 +37,9 @@ def similarity_classes(
     its group), ``n_links`` (the other rows that it links with), its text's ``digest``, and whether
     it ``is_representative``, which one pair of id and text in each group is. Repeated rows link
     with each other. A null id links like any other, but names a group only if all its ids are null.
+
+    The links among n near copies number up to n squared. Without ``count_links`` there is no
+    ``n_links``, and the same groups are found without comparing what is known to be connected.
     """
     threshold = Fraction(threshold).limit_denominator(10_000)
     if width < 1 or page_sets < 1 or not 0 < threshold <= 1:
@@ -62,8 +53,10 @@ def similarity_classes(
     )
     sets = shingle_sets(docs, members, width, threshold)
     texts = materialize(sets.withColumn("text_id", F.monotonically_increasing_id()))
-    linked = materialize(_search_pages(texts.where(F.isnotnull("probes")), threshold, page_sets))
-    return _classes(members, texts, linked)
+    index = PagedIndex(texts.where(F.isnotnull("probes")), threshold, page_sets)
+    if count_links:
+        return _classes(members, texts, index.all_links())
+    return _classes(members, texts, index.connecting_links()).drop("n_links")
 
 
 def drop_near_duplicates(
@@ -74,7 +67,7 @@ def drop_near_duplicates(
     Documents without words are in no group and stay. Of rows equal in id and text, one stays.
     """
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
-    classes = similarity_classes(docs, width, threshold)
+    classes = similarity_classes(docs, width, threshold, count_links=False)
     kept = classes.where("is_representative").select(F.struct("doc_id", "digest").alias(key))
     identity = F.struct("doc_id", text_digest("text").alias("digest"))
     return (
@@ -86,82 +79,12 @@ def drop_near_duplicates(
     )
 
 
-def _search_pages(texts: DataFrame, threshold: Fraction, page_sets: int) -> DataFrame:
-    """Each linked text's ``n_links`` and local ``root``, once for every tree that links it."""
-    sets = texts.select("text_id", "copies", "shingles")
-    visits = _visits(texts, page_sets).join(sets, "text_id")
-    return (
-        visits.repartition(shuffle_partitions(texts.sparkSession), "low_page", "high_page")
-        .groupBy("low_page", "high_page")
-        .applyInArrow(lambda rows: _links(rows, threshold), "text_id long, root long, n_links long")
-    )
-
-
-def _visits(texts: DataFrame, page_sets: int) -> DataFrame:
-    """Each text's ``page``, with every pair of pages in whose tree it may find a partner.
-
-    A text's ``home`` is the least text that it shares a probe with, which near copies mostly agree
-    on, and pages are filled in that order. Pages are paired per home, not per text.
-    """
-    postings = texts.select("text_id", "n_shingles", F.explode("probes").alias("probe"))
-    probes = materialize(
-        postings.groupBy("probe")
-        .agg(F.min("text_id").alias("home"), F.count("*").alias("count"))
-        .where("count > 1")
-    )
-    table, sizes = probes.drop("count"), probes.drop("home")
-    homes = (
-        look_up(postings, F.col("probe"), table, F.col("text_id"), sizes, "inner")
-        .groupBy("text_id", F.greatest("n_shingles", F.lit(SHINGLES_PER_SET)).alias("room"))
-        .agg(F.min("home").alias("home"))
-    )
-    order = [F.col("home"), F.col("room"), F.col("text_id")]
-    filled = running_totals(homes, order, {"room": F.col("room")})
-    page = quotient(F.col("running_room") - F.col("room"), page_sets * SHINGLES_PER_SET)
-    placed = materialize(filled.select("text_id", "home", page.alias("page")))
-
-    asked = materialize(
-        placed.join(texts, "text_id")
-        .select(F.explode("probes").alias("probe"), "home", "page")
-        .distinct()
-    )
-    offered = asked.select("probe", F.col("page").alias("other")).distinct()
-    meetings = asked.join(offered, "probe").select("home", "page", "other").distinct()
-    return placed.join(meetings, ["home", "page"]).select(
-        "text_id",
-        "page",
-        F.least("page", "other").alias("low_page"),
-        F.greatest("page", "other").alias("high_page"),
-    )
-
-
-def _links(rows: pa.Table, threshold: Fraction) -> pa.Table:
-    """Search one page, or two. Pairs within a page are left to that page's own tree."""
-    rows = rows.sort_by("text_id")
-    ids, pages, copies = (rows[name].to_numpy() for name in ("text_id", "page", "copies"))
-    sets = [members.values.to_numpy() for members in rows["shingles"]]
-    pairs = CountTree(sets).candidates(threshold)
-    if rows["low_page"][0] != rows["high_page"][0]:
-        pairs = pairs[pages[pairs[:, 0]] != pages[pairs[:, 1]]]
-    pairs = verified(sets, pairs, threshold)
-
-    ends, partners = pairs.ravel(), pairs[:, ::-1].ravel()
-    n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    np.add.at(n_links, ends, copies[partners])
-    while (roots[ends] != roots[partners]).any():
-        np.minimum.at(roots, ends, roots[partners])
-        roots = roots[roots]
-    return pa.table({"text_id": ids, "root": ids[roots], "n_links": n_links}).filter(n_links > 0)
-
-
-def _classes(members: DataFrame, texts: DataFrame, linked: DataFrame) -> DataFrame:
-    forest = linked.where("root < text_id").select("root", "text_id").distinct().toDF("low", "high")
-    roots = component_roots(forest).withColumnRenamed("node", "text_id")
-    degrees = linked.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
+def _classes(members: DataFrame, texts: DataFrame, links: DataFrame) -> DataFrame:
+    degrees = links.groupBy("text_id").agg(F.sum("n_links").alias("n_links"))
     has_words = F.col("n_shingles") > 0
     n_links = F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1
     described = (
-        texts.join(roots, "text_id", "left")
+        with_roots(texts, links)
         .join(degrees, "text_id", "left")
         .select(
             "digest",
