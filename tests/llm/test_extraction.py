@@ -62,6 +62,15 @@ CASES = {
         f"<div><h1>Mill</h1><p>{FIRST}<p>{FIRST}<p>End</div><div><p>{SECOND}</div>",
         f"Mill\n{FIRST}\n{FIRST}\nEnd",
     ),
+    "the same in a table, with longer remarks below": (
+        f"<table><tr><td><h1>Site</h1><tr><td>{LINKS}<td><div><h1>Mill</h1></div><p>{FIRST}"
+        f"<tr><td><p>{SECOND}<p>{SECOND}</table>",
+        f"Mill\n{FIRST}",
+    ),
+    "a headline outside the article": (
+        f"<h1>Mill</h1><div class='post-body'>{FIRST}</div><div>{SECOND}</div>",
+        f"Mill\n{FIRST}",
+    ),
     "a page that breaks off": (f'</div></p><p>{FIRST}<a href="/ne', FIRST),
     "very deep": ("<div>" * 20_000 + FIRST, FIRST),
     "very long": ("<article>" + "<p>line" * 30_000, "\n".join(["line"] * 30_000)),

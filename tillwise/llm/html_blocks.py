@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 # HTML elements, by what they mean for the text.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -18,7 +19,15 @@ UNREAD_TAGS = frozenset(
     " video".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-ENDED_BY_A_SIBLING = frozenset("dd dt li td th tr".split())
+# The open elements that a start tag ends.
+IMPLIED_ENDS = {
+    "dd": ("dd", "dt"),
+    "dt": ("dd", "dt"),
+    "li": ("li",),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 
 # Words in class names, ids and ARIA roles that mark what surrounds an article, and the article.
 CHROME_WORDS = frozenset(
@@ -35,7 +44,9 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # How surely an element marks the article.
-AROUND_HEADLINE, NAMED, MAIN, ARTICLE = range(1, 5)
+NAMED, MAIN, ARTICLE = range(1, 4)
+# An article without the page's headline has at least this share of the page's unlinked text.
+LEAST_ARTICLE_SHARE = 0.25
 
 
 @dataclass(eq=False, slots=True)
@@ -52,6 +63,12 @@ class _Element:
     chars: int = 0
 
 
+class _Block(NamedTuple):
+    element: _Element
+    text: str
+    link_share: float
+
+
 def text_blocks(html: str | None) -> list[dict]:
     """The page's blocks in order, without those that the markup puts outside the article.
 
@@ -63,12 +80,14 @@ def text_blocks(html: str | None) -> list[dict]:
     reader.feed((html or "").replace("<![", "<!-["))
     reader.close()
     _inherit_marks(reader.elements)
-    blocks = [block for block in reader.blocks if not block[0].is_chrome]
-    mark = _surest_mark(blocks)
+    blocks = [block for block in reader.blocks if not block.element.is_chrome]
+    article = _marked_article(blocks) or _box_around_headline(reader.elements, blocks)
+    # A headline often stands just outside the element that holds the rest.
+    needs_headline = not any(element.tag == "h1" for element in article)
     return [
-        {"text": text, "link_share": share, "tag": element.tag, "is_in_article": mark > 0}
+        {"text": text, "link_share": share, "tag": element.tag, "is_in_article": bool(article)}
         for element, text, share in blocks
-        if element.mark >= mark or element.tag == "h1"
+        if not article or element in article or (needs_headline and element.tag == "h1")
     ]
 
 
@@ -84,7 +103,7 @@ class _Reader(HTMLParser):
         self._link_chars = 0
         self._is_after_break = False
         self.elements = [self._current]
-        self.blocks: list[tuple[_Element, str, float]] = []
+        self.blocks: list[_Block] = []
 
     def handle_starttag(self, tag: str, attrs: list) -> None:
         if tag == "br":
@@ -95,8 +114,8 @@ class _Reader(HTMLParser):
         elif tag in BLOCK_TAGS and not self._current.is_unread:
             self._end_block()
             self.handle_endtag("p")
-            enclosing = self._current.block.tag
-            if enclosing in HEADINGS or (enclosing == tag and tag in ENDED_BY_A_SIBLING):
+            ended = IMPLIED_ENDS.get(tag, ())
+            while (enclosing := self._current.block.tag) in HEADINGS or enclosing in ended:
                 self.handle_endtag(enclosing)
         if tag not in VOID_TAGS:
             self._current = _element(tag, dict(attrs), self._current)
@@ -130,7 +149,7 @@ class _Reader(HTMLParser):
         if self._parts and (text := " ".join("".join(self._parts).split())):
             chars = len(text) - text.count(" ")
             self._current.block.chars += chars - self._link_chars
-            self.blocks.append((self._current.block, text, self._link_chars / chars))
+            self.blocks.append(_Block(self._current.block, text, self._link_chars / chars))
         self._parts, self._link_chars = [], 0
 
 
@@ -174,8 +193,6 @@ def _inherit_marks(elements: list[_Element]) -> None:
         holds_article = element.mark_inside >= MAIN and element.has_headline
         if holds_article or element.mark_inside == MAIN or (holds_most and element.tag != "header"):
             element.is_chrome = False
-        if holds_most and element.tag not in ("html", "body", "h1"):
-            element.mark = max(element.mark, AROUND_HEADLINE)
         element.is_chrome |= parent.is_chrome
         if parent in articles or (element.mark >= MAIN and not element.is_chrome):
             articles.add(element)
@@ -183,13 +200,30 @@ def _inherit_marks(elements: list[_Element]) -> None:
         element.mark = max(element.mark, parent.mark)
 
 
-def _surest_mark(blocks: list[tuple[_Element, str, float]]) -> int:
-    """The surest mark that covers the headline and more, or else a quarter of the unlinked text."""
-    sized = [(element, len(text) * (1 - share)) for element, text, share in blocks if share < 1]
-    total = sum(size for _, size in sized)
-    for mark in (ARTICLE, MAIN, NAMED, AROUND_HEADLINE):
-        inside = [(element.tag, size) for element, size in sized if element.mark >= mark]
-        is_titled = len(inside) > 1 and any(tag == "h1" for tag, _ in inside)
-        if inside and (is_titled or 4 * sum(size for _, size in inside) >= total):
-            return mark
-    return 0
+def _marked_article(blocks: list[_Block]) -> set[_Element]:
+    """The blocks under the surest mark that covers the headline and more, or enough of the text."""
+    for mark in (ARTICLE, MAIN, NAMED):
+        inside = [block for block in blocks if block.element.mark >= mark]
+        is_titled = len(inside) > 1 and any(block.element.tag == "h1" for block in inside)
+        if is_titled or _prose_length(inside) > LEAST_ARTICLE_SHARE * _prose_length(blocks):
+            return {block.element for block in inside}
+    return set()
+
+
+def _box_around_headline(elements: list[_Element], blocks: list[_Block]) -> set[_Element]:
+    """The blocks of the smallest element short of the body with the headline and enough text."""
+    box = next((block.element for block in reversed(blocks) if block.element.tag == "h1"), None)
+    least = LEAST_ARTICLE_SHARE * _prose_length(blocks) + (box.chars if box else 0)
+    while box is not None and box.chars <= least:
+        box = box.parent
+    if box is None or box.tag in ("", "html", "body"):
+        return set()
+    inside = {box}
+    for element in elements:
+        if element.parent in inside:
+            inside.add(element)
+    return inside
+
+
+def _prose_length(blocks: list[_Block]) -> float:
+    return sum(len(text) * (1 - share) for element, text, share in blocks if element.tag != "h1")
