@@ -102,13 +102,15 @@ def fit_toxicity(
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    chosen = (
+    labelled = materialize(
         labels.where(F.col("toxic").isin(0, 1) & F.isnotnull("doc_id"))
         .groupBy("doc_id")
         .agg(F.max("toxic").cast("double").alias("label"))
-        .orderBy(F.xxhash64("doc_id"), "doc_id")
-        .limit(limit)
     )
+    # The lowest draws lie well within this filter, which keeps each task from offering its own.
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = labelled.where(draw * labelled.count() < 2 * limit + 100)
+    chosen = drawn.orderBy(draw, "doc_id").limit(limit)
     return (
         docs.select("doc_id", or_empty("text").alias("text"))
         .join(F.broadcast(chosen), "doc_id")
