@@ -4,6 +4,7 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -39,7 +40,7 @@ def read_model(path: str | Path | None = None) -> bytes:
     if trainer.treat_whitespace_as_suffix:
         raise ConfigurationError(f"{path} ends its pieces with spaces, which is not supported")
     if any(piece.type in (piece.USER_DEFINED, piece.UNUSED) for piece in model.pieces):
-        raise ConfigurationError(f"{path} has user-defined or unused pieces, which are not supported")
+        raise ConfigurationError(f"the user-defined or unused pieces of {path} are not supported")
     return content
 
 
@@ -47,7 +48,7 @@ def encode(docs: DataFrame, model: bytes, verify: bool = False) -> DataFrame:
     """Add the ``ids`` of each whole ``text``, as SentencePiece gives them, and ``n_tokens``.
 
     With ``verify``, ``round_trip`` also tells whether they decode to that very text. They don't if
-    the model normalizes or lacks one of its characters, or if it holds U+2581, the sign for a space.
+    the model normalizes or lacks one of its characters, or if it holds U+2581, its sign for space.
 
     Null and empty texts have no ids, and names of special tokens are ordinary text. Rows are
     encoded one by one where they lie, without a shuffle, so ids, repeats and order don't matter.
@@ -107,14 +108,14 @@ class Codec:
         content, offsets = _contents(self._surfaces.take(known))
         ends = offsets[np.cumsum(pc.list_value_length(lists).fill_null(0).to_numpy())].tolist()
         prefix = " " if self._model.normalizer_spec.add_dummy_prefix else ""
-        texts = (str(content[start:end], "utf-8", "replace") for start, end in zip([0, *ends], ends))
+        texts = (str(content[start:end], "utf-8", "replace") for start, end in pairwise([0, *ends]))
         return pa.array([text.removeprefix(prefix) for text in texts], pa.string())
 
     @cached_property
     def _vocabulary(self) -> Vocabulary:
         pieces = list(enumerate(self._model.pieces))
         ordinary = [(number, piece) for number, piece in pieces if piece.type == piece.NORMAL]
-        by_byte = sorted((piece.piece, number) for number, piece in pieces if piece.type == piece.BYTE)
+        by_byte = sorted((piece.piece, n) for n, piece in pieces if piece.type == piece.BYTE)
         return Vocabulary(
             ids={piece.piece: number for number, piece in ordinary},
             scores={piece.piece: piece.score for _, piece in ordinary},
@@ -143,7 +144,7 @@ class Codec:
         return pa.array(map(surface, self._model.pieces), pa.large_binary())
 
     def _words(self, texts: list[bytes]) -> tuple[pa.Array, np.ndarray]:
-        """Cut before each run of spaces, where all paths meet. Also gives each text's first word."""
+        """Cut before each run of spaces, where all paths meet, and give each text's first word."""
         content = b"".join(texts)
         text_bounds = np.cumsum([0, *map(len, texts)])
         is_cut = np.zeros(len(content) + 1, bool)
