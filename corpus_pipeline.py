@@ -17,8 +17,9 @@ from tillwise.llm import pieces
 from tillwise.llm.jaccard import drop_near_duplicates
 from tillwise.llm.line_dedup import drop_repeated_text
 from tillwise.llm.queries import standard_mix, toxicity_model
-from tillwise.runtime.scratch import materialize
+from tillwise.runtime.scratch import scratch_scope
 from tillwise.runtime.session import build_session
+from tillwise.sinks.folder import FolderSink
 from tillwise.sources.readers import FolderSource
 
 
@@ -56,20 +57,28 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply every stage to the ``documents`` in the folder ``sf_dir``."""
+def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Apply every stage to the ``documents`` in the folder ``sf_dir``, and return the last result.
+
+    Each result is published under its stage's name, in the folder ``output`` or else in scratch.
+    A stage that is already there is not run again, so a stopped job resumes where it was.
+    """
+    results = FolderSink(spark, output) if output else FolderSink.temporary(spark)
     docs = FolderSource(spark, sf_dir).read("documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        if name not in results.table_names():
+            with scratch_scope():
+                results.replace_tables({name: stage(spark, docs, sf_dir)})
+        docs = results.read(name)
     return docs
 
 
 def main() -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder that holds documents.parquet and labels.parquet")
-    parser.add_argument("output", help="a new folder for the token ids")
+    parser.add_argument("output", help="a folder for the result of every stage")
     arguments = parser.parse_args()
-    run(build_session("corpus-pipeline"), arguments.tables).write.parquet(arguments.output)
+    run(build_session("corpus-pipeline"), arguments.tables, arguments.output)
 
 
 if __name__ == "__main__":
