@@ -3,6 +3,7 @@ from collections import Counter
 
 import pytest
 
+import corpus_pipeline
 from corpus_pipeline import STAGES, run
 from tests.llm.support import (
     keeps_clashing_columns,
@@ -74,3 +75,18 @@ def test_empty_tables_give_no_rows(spark, tmp_path):
     for name, columns in (("documents", COLUMNS), ("labels", "doc_id long, toxic int")):
         table(spark, [], columns).write.parquet(str(tmp_path / f"{name}.parquet"))
     assert records(run(spark, str(tmp_path))) == []
+
+
+def test_a_stopped_run_resumes_after_its_last_complete_stage(spark, tmp_path, monkeypatch):
+    def stage(_, docs, folder):
+        calls.append(folder)
+        if len(calls) == 2:
+            raise OSError("lost")
+        return docs.union(docs)
+
+    calls, folder, output = [], str(tmp_path), str(tmp_path / "output")
+    with_clashing_columns(table(spark, [(1, "text")])).write.parquet(f"{folder}/documents.parquet")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", stage), ("second", stage)])
+    with pytest.raises(OSError, match="lost"):
+        run(spark, folder, output)
+    assert len(records(run(spark, folder, output))) == 4 and len(calls) == 3
