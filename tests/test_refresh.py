@@ -155,6 +155,6 @@ def test_baskets_are_gathered_once_and_the_overview_is_computed_once(
     monkeypatch.setattr(DataFrameWriter, "parquet", recorded)
     data = load(spark, tiny)
     refresh(data, results, ["item_concurrent", "revenue_overview", "daily_members"])
-    (gathering,) = (plan for plan in plans if "collect_set" in plan)
+    (gathering,) = (plan for plan in plans if "collect_list(struct(product_id" in plan)
     assert len(data.items) == 4 and gathering.count("Exchange hashpartitioning(date") == 1
     assert sum("Window" in plan for plan in plans) == 1

@@ -81,7 +81,8 @@ class Baskets:
         if not huge_keys.isEmpty():
             huge = materialize(lines.join(huge_keys, BASKET, "left_semi").distinct())
             lines = lines.join(huge_keys, BASKET, "left_anti")
-        sets = (F.sort_array(F.collect_set(item)).alias(item) for item in items)
+        listed, nulls = F.collect_list(F.struct(*items)), F.array(F.lit(None))
+        sets = (F.sort_array(F.array_except(listed[item], nulls)).alias(item) for item in items)
         # No basket is large any more, so plain rows are cheaper to shuffle than partial sets.
         return cls(lines.repartition(*BASKET).groupBy(*BASKET).agg(*sets), huge, block_size)
 

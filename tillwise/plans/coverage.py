@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 _MARK = "revenue_overview/loaded/"
 _TICK = datetime.timedelta(microseconds=1)
 
+# The mark of the one period that a refresh covers, which has no beginning.
+REFRESHED = _MARK + datetime.datetime.min.isoformat()
+
 
 class Period(NamedTuple):
     """The rows loaded from ``since`` until just ``before``."""

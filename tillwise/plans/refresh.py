@@ -12,9 +12,9 @@ from tillwise.metrics import members, products, revenue
 from tillwise.operators.aggregates import stack
 from tillwise.operators.baskets import Baskets, basket_lines
 from tillwise.operators.catalog import ITEMS, id_column
-from tillwise.plans.coverage import Period
+from tillwise.plans.coverage import REFRESHED, Period
 from tillwise.plans.tenants import Tenant, Tenants
-from tillwise.runtime.concurrency import map_concurrently
+from tillwise.runtime.concurrency import Pending, background
 from tillwise.runtime.scratch import materialize, scratch_scope
 from tillwise.sinks.base import Sink, table_shapes
 from tillwise.sinks.folder import FolderSink
@@ -58,17 +58,20 @@ def refresh(data: Dataset, results: Sink, metrics: Sequence[str] = METRICS) -> l
     retired = [
         item_table(metric, item) for metric in per_item for item in ITEMS if item not in data.items
     ]
-    steps = [partial(_item_tables, data, per_item)] if per_item and data.items else []
-    if on_overview := [metric for metric in OVERVIEW_METRICS if metric in metrics]:
-        steps.append(partial(_overview_tables, data, on_overview))
-    steps += [partial(_single_table, data, name) for name in _SINGLE_TABLES if name in metrics]
-    with scratch_scope():
-        prepared = map_concurrently(results.spark, lambda step: step(), steps)
-        tables = {name: rows for part in prepared for name, rows in part.items()}
-        takes_merges = isinstance(results, FolderSink) and "revenue_overview" in tables
+    single = [metric for metric in _SINGLE_TABLES if metric in metrics]
+    on_overview = [metric for metric in OVERVIEW_METRICS if metric in metrics]
+    item_names = [item_table(metric, item) for metric in per_item for item in data.items]
+    # Tables that need no preparation are written while the others' shared steps still run.
+    with scratch_scope(), background(results.spark) as start:
+        slow = dict.fromkeys(item_names, start(_item_tables, data, per_item)) if item_names else {}
+        parts = {name: start(_single_table, data, name) for name in single}
+        if on_overview:
+            parts |= dict.fromkeys(on_overview, start(_overview_tables, data, on_overview))
+        tables = Pending(parts | slow)
+        takes_merges = isinstance(results, FolderSink) and "revenue_overview" in metrics
         if takes_merges and data.has_arrival("order_record"):
-            counted = Period.through(data.table("order_record", arrival=True))
-            results.replace_tables(tables, retired, counted.marks)
+            counted = start(lambda: Period.through(data.table("order_record", arrival=True)).marks)
+            results.replace_tables(tables, retired, Pending({REFRESHED: counted}))
         else:
             results.replace_tables(tables, retired)
     return list(tables)

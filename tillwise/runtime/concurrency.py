@@ -1,8 +1,10 @@
 """Independent Spark actions side by side, so that one's last tasks don't idle the cluster."""
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor, as_completed
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor, as_completed
+from contextlib import contextmanager
 from contextvars import copy_context
+from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,22 +16,45 @@ Result = TypeVar("Result")
 CONCURRENT_ACTIONS = 6
 
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
-    """Apply ``action`` to every item, in threads that share the caller's job group.
+@contextmanager
+def background(spark: SparkSession) -> Iterator[Callable[..., Future]]:
+    """Yield a function that starts an action in a thread that shares the caller's job group.
 
-    After a failure the actions still waiting are dropped, and the error is raised once the
-    running ones have ended.
+    When the block ends, the actions still waiting are dropped and the running ones are awaited.
     """
     pool = ThreadPoolExecutor(CONCURRENT_ACTIONS)
+
+    def start(action: Callable, *arguments) -> Future:
+        return pool.submit(copy_context().run, inheritable_thread_target(spark)(action), *arguments)
+
     try:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
+        yield start
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def map_concurrently(
+    spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]
+) -> list[Result]:
+    """Apply ``action`` to every item in the `background`, and stop at the first failure."""
+    with background(spark) as start:
+        futures = [start(action, item) for item in items]
         for future in as_completed(futures):
             future.result()
         return [future.result() for future in futures]
-    finally:
-        pool.shutdown(cancel_futures=True)
+
+
+@dataclass(frozen=True)
+class Pending(Mapping):
+    """A mapping whose keys are known at once. Each value is awaited in the mapping that has it."""
+
+    parts: Mapping[str, Future]
+
+    def __getitem__(self, key: str):
+        return self.parts[key].result()[key]
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(self.parts)
+
+    def __len__(self) -> int:
+        return len(self.parts)
