@@ -7,7 +7,7 @@ held per basket or buyer is bounded by the number of categories and of days, not
 import math
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.lists import list_text
@@ -16,9 +16,12 @@ from tillwise.operators.aggregates import count_copies, stack
 from tillwise.operators.baskets import BASKET, basket_lines
 from tillwise.operators.catalog import with_categories
 from tillwise.operators.filters import known
+from tillwise.operators.ranking import ranked
 from tillwise.runtime.scratch import materialize
 from tillwise.runtime.session import shuffle_partitions
 
+MASK_BITS = 32
+
 
 def category_baskets(lines: DataFrame, catalog: DataFrame) -> DataFrame:
     """The sorted distinct ``categories`` of every basket that has any."""
@@ -92,12 +95,14 @@ def category_sequences(
         counts = rows.groupBy(*steps).agg(F.count("*").alias("buyers"))
         return materialize(counts.where(F.col("buyers") >= threshold))
 
-    common = histories.join(frequent(histories, "category_id"), "category_id", "left_semi")
+    numbered = ranked(frequent(histories, "category_id"), [F.col("category_id")])
+    word, bit = F.floor(F.col("rank") / MASK_BITS), (F.col("rank") % MASK_BITS).cast("int")
+    bits = materialize(numbered.select("category_id", word.alias("word"), bit.alias("bit")))
+    common = histories.join(bits, "category_id")
     common = common.repartition(shuffle_partitions(lines.sparkSession), "member_id")
     category = F.col("category_id")
     firsts = common.select("member_id", category.alias("a"), F.array_min("days").alias("start"))
     seconds = common.select("member_id", category.alias("b"), "days")
-    ends = F.collect_list(F.struct(F.array_max("days").alias("end"), category.alias("c")))
 
     reached = F.array_min(F.filter("days", lambda day: day > F.col("start")))
     two_steps = materialize(
@@ -106,30 +111,58 @@ def category_sequences(
         .select("member_id", "a", "b", reached.alias("reached"))
     )
     pairs = frequent(two_steps, "a", "b")
-    # Whoever follows a, b, c also follows a, c and b, c, so both of those must be frequent too.
-    followers = pairs.groupBy("a").agg(F.collect_list("b").alias("after_a"))
+    triples = _third_steps(two_steps, pairs, common, bits).where(F.col("buyers") >= threshold)
+    patterns = stack(
+        level.select(F.array(*level.columns[:-1]).alias("pattern"), "buyers")
+        for level in (pairs, triples)
+    )
+    return _described(patterns, "buyers", buyers)
+
+
+def _third_steps(
+    two_steps: DataFrame, pairs: DataFrame, histories: DataFrame, bits: DataFrame
+) -> DataFrame:
+    """The ``buyers`` of each sequence a, b, c in which all three pairs are frequent.
+
+    Sets of third categories are masks with the categories' ``bits``, and are counted bit by bit.
+    So no buyer's triples ever become rows.
+    """
+    own_bit = F.call_function("shiftleft", F.lit(1), F.col("bit"))
+    followers = (
+        pairs.join(bits.withColumnRenamed("category_id", "b"), "b")
+        .groupBy("a", "word")
+        .agg(F.bit_or(own_bit).alias("after_a"))
+    )
     extensible = materialize(
         pairs.join(followers, "a")
-        .join(followers.toDF("b", "after_b"), "b")
-        .select("a", "b", F.array_intersect("after_a", "after_b").alias("allowed"))
+        .join(followers.toDF("b", "word", "after_b"), ["b", "word"])
+        .select("a", "b", "word", F.col("after_a").bitwiseAND(F.col("after_b")).alias("allowed"))
     )
+
+    def with_later(mask: Column, last: Column) -> Column:
+        is_later = (last["word"] == F.col("word")) & (last["end"] > F.col("reached"))
+        return F.when(is_later, mask.bitwiseOR(last["mask"])).otherwise(mask)
+
+    last = F.struct(F.array_max("days").alias("end"), "word", own_bit.alias("mask"))
     still_to_come = (
-        common.groupBy("member_id")
-        .agg(ends.alias("ends"), F.array_distinct(F.flatten(F.collect_list("days"))).alias("days"))
-        .withColumn("reached", F.explode("days"))
-        .withColumn("later", F.filter("ends", lambda last: last["end"] > F.col("reached"))["c"])
+        histories.groupBy("member_id")
+        .agg(F.collect_list(last).alias("lasts"), F.flatten(F.collect_list("days")).alias("days"))
+        .withColumn("word", F.explode(F.array_distinct("lasts.word")))
+        .withColumn("reached", F.explode(F.array_distinct("days")))
+        .withColumn("later", F.aggregate("lasts", F.lit(0), with_later))
     )
-    three_steps = (
+    thirds = F.col("later").bitwiseAND(F.col("allowed"))
+    counts = F.array(*(F.sum(F.bit_get("thirds", F.lit(bit))) for bit in range(MASK_BITS)))
+    return (
         two_steps.join(still_to_come, ["member_id", "reached"])
-        .join(extensible, ["a", "b"])
-        .select("a", "b", F.explode(F.array_intersect("allowed", "later")).alias("c"))
+        .join(extensible, ["a", "b", "word"])
+        .withColumn("thirds", thirds)
+        .groupBy("a", "b", "word")
+        .agg(counts.alias("counts"))
+        .select("a", "b", "word", F.posexplode("counts").alias("bit", "buyers"))
+        .join(bits, ["word", "bit"])
+        .select("a", "b", F.col("category_id").alias("c"), "buyers")
     )
-    triples = frequent(three_steps, "a", "b", "c")
-    patterns = stack(
-        level.select(F.array(*level.columns[:-1]).alias("pattern"), "buyers")
-        for level in (pairs, triples)
-    )
-    return _described(patterns, "buyers", buyers)
 
 
 def _described(patterns: DataFrame, count: str, population: int) -> DataFrame:
