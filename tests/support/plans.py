@@ -1,4 +1,4 @@
-"""Look at the plans that Spark makes."""
+"""Look at the plans that Spark makes, and change the conditions under which they run."""
 
 import re
 from collections.abc import Iterator
@@ -37,3 +37,11 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+def lose_executor(spark: SparkSession) -> None:
+    """Forget all shuffle output and cached blocks, as Spark does when an executor dies."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached, True)

@@ -15,6 +15,7 @@ from tests.support.plans import physical_plan, settings
 from tillwise.metrics.members import member_order_interval
 from tillwise.metrics.products import item_lines, product_years
 from tillwise.metrics.revenue import store_revenue
+from tillwise.mining.affinity import partners
 from tillwise.operators.baskets import Baskets, basket_lines
 from tillwise.operators.expansion import repeat_rows
 from tillwise.operators.ranking import in_top_fraction, ranked, running_totals
@@ -23,6 +24,12 @@ from tillwise.operators.windows import with_next, with_previous
 from tillwise.runtime.scratch import materialize
 from tillwise.sources.dataset import load
 
+SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
+}
+
 
 @pytest.fixture(autouse=True)
 def uncoalesced(spark):
@@ -99,17 +106,23 @@ def test_a_hot_product_is_split_when_the_catalog_is_too_large_to_broadcast(spark
         "hash(id) AS sales",
     )
     catalog = spark.range(5000).selectExpr("id AS product_id", "id % 7 AS brand_id")
-    small_cluster = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with settings(spark, small_cluster):
+    with settings(spark, SMALL_CLUSTER):
         joined = item_lines(lines, catalog)
         assert joined.toArrow().num_rows == 200_000
         assert "skew=true" in physical_plan(joined)
 
 
+def test_the_pairs_of_a_product_in_every_basket_are_split(spark):
+    pairs = spark.range(0, 200_000, 1, 8).selectExpr(
+        "if(id % 2 = 0, 0, id) AS product_1", "id + 1 AS product_2", "hash(id) AS baskets"
+    )
+    products = spark.range(200_001).selectExpr("id AS product_id", "9 AS baskets")
+    with settings(spark, SMALL_CLUSTER):
+        joined = partners(pairs, products)
+        assert joined.toArrow().num_rows == 400_000
+        assert "skew=true" in physical_plan(joined)
+
+
 def test_filters_and_columns_reach_the_scan(spark, tiny):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = physical_plan(store_revenue(load(spark, tiny).orders))

@@ -6,19 +6,12 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_rows, rows_of
+from tests.support.plans import lose_executor
 from tillwise.errors import ConfigurationError
 from tillwise.registry import QUERIES
 from tillwise.runtime.scratch import shared_folder
 
 
-def lose_executor(spark) -> None:
-    """Forget all shuffle output and cached blocks, as Spark does when an executor dies."""
-    environment = spark._jvm.org.apache.spark.SparkEnv.get()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached in spark._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached, True)
-
-
 @pytest.mark.parametrize("name", ["product_pareto", "product_families", "product_centrality"])
 def test_a_job_survives_losing_the_executor_after_every_step(spark, messy, monkeypatch, name):
     def write_then_lose(writer, path, write=DataFrameWriter.parquet):
