@@ -8,7 +8,7 @@ import pytest
 
 from tests.support import brute
 from tests.support.compare import rows_of
-from tillwise.drilldown.products import yearly_product_sales
+from tests.support.tables import day
 from tillwise.runtime.scratch import materialize
 from tillwise.sketches import buyers, queries
 
@@ -83,7 +83,10 @@ def test_order_value_quantiles(spark, folder):
 
 def test_hot_products(spark, folder):
     rows = rows_of(queries.approx_hot_products(spark, folder))
-    assert [row[:2] for row in rows] == rows_of(yearly_product_sales(spark, folder))
+    lines = brute.filled(brute.read(folder, "purchase_record"), "date")
+    sold = brute.grouped([line for line in lines if line["date"] > day("2023-02-28")], "product_id")
+    expected = sorted((*product, brute.amount(own, "sales")) for product, own in sold.items())
+    assert [row[:2] for row in rows] == expected
     assert all(is_hot == (sales > threshold) for _, sales, threshold, is_hot in rows)
     thresholds = {row[2] for row in rows}
     assert len(thresholds) <= 1
