@@ -37,9 +37,9 @@ def text_digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(or_empty(text), 256), 1, 32))
 
 
-def row_hash() -> Column:
-    """A hash of all of a row's columns, whatever their names and types."""
-    return F.xxhash64(F.to_json(F.struct("*")))
+def row_digest() -> Column:
+    """A digest of all of a row's columns, whatever their names and types."""
+    return text_digest(F.to_json(F.struct("*")))
 
 
 def quotient(dividend: Column, divisor: Column | int) -> Column:

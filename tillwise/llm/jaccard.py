@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.errors import ConfigurationError
-from tillwise.llm.columns import or_empty, row_hash, spare_name, text_digest
+from tillwise.llm.columns import or_empty, row_digest, spare_name, text_digest
 from tillwise.llm.lookups import look_up
 from tillwise.llm.paged_index import PAGE_SETS, PagedIndex, with_roots
 from tillwise.llm.shingle_sets import shingle_sets
@@ -71,7 +71,7 @@ def drop_near_duplicates(
     kept = classes.where("is_representative").select(F.struct("doc_id", "digest").alias(key))
     identity = F.struct("doc_id", text_digest("text").alias("digest"))
     return (
-        docs.withColumns({key: identity, copy: row_hash()})
+        docs.withColumns({key: identity, copy: row_digest()})
         .withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(copy)))
         .where(F.col(copy) == 1)
         .join(kept.distinct(), key, "left_semi")

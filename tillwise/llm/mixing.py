@@ -13,11 +13,11 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.errors import ConfigurationError
-from tillwise.llm.columns import quotient, row_hash, spare_name, word_count
+from tillwise.llm.columns import quotient, row_digest, spare_name, word_count
 from tillwise.llm.lookups import look_up
 from tillwise.operators.ranking import ranked, running_totals
 from tillwise.runtime.scratch import materialize
@@ -70,7 +70,7 @@ class Mix:
             .where(2 * F.col("taken") >= F.col("size"))
             .select(F.col("row_key").alias(key), place)
         )
-        distinct = docs.withColumn(key, _row_key()).dropDuplicates([key])
+        distinct = docs.withColumn(key, row_digest()).dropDuplicates([key])
         return distinct.join(uses, key).orderBy(place).drop(key, place)
 
 
@@ -97,7 +97,7 @@ def mix_sources(
     documents = materialize(
         docs.select(
             F.monotonically_increasing_id().alias("row_id"),
-            _row_key().alias("row_key"),
+            row_digest().alias("row_key"),
             "doc_id",
             "source",
             word_count("text").alias("size"),
@@ -135,10 +135,6 @@ def golden_stride(cells: int) -> int:
     return min((s for s in nearby if math.gcd(s, cells) == 1), key=unevenness)
 
 
-def _row_key() -> Column:
-    return F.struct("doc_id", row_hash().alias("content"))
-
-
 def _with_source(documents: DataFrame, sources: DataFrame, *columns: str) -> DataFrame:
     key = F.struct("source")
     sizes = sources.select(key, "n_documents")
