@@ -5,8 +5,8 @@ second-person pronoun, and the rates of capitals, punctuation and disguised spel
 is learned from the labels, so it follows whatever languages and slang they cover.
 
 Examples are split into folds. Each one's features use a lexicon learned without its fold, since
-the trees would otherwise trust the lexicon more than it deserves on new texts. In the same way, the
-calibration sees each example as scored by trees that were fitted without its fold.
+the trees would otherwise trust the lexicon more than it deserves on new texts. One fold is kept
+from the trees, and mainly that one turns their output into probabilities.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -30,12 +30,14 @@ from tillwise.llm.toxicity_features import (
     text_features,
 )
 from tillwise.llm.words import in_slices
-from tillwise.operators.aggregates import stack
-from tillwise.runtime.concurrency import map_concurrently
 from tillwise.runtime.scratch import materialize
 
 THRESHOLD = 0.7
 FOLDS = 5
+CALIBRATION_FOLD = 0
+# In the calibration, the trees' own examples together weigh at most this many unseen ones. That
+# steadies it where labels are few, and counts for little where they are many.
+PRIOR_EXAMPLES = 500
 # Every term starts with this many harmless uses, so that a few chance ones don't make it strong.
 PRIOR_USES = 3
 
@@ -90,22 +92,20 @@ def fit_toxicity(
     table = materialize(examples.select("digest", "fold", "label", features))
     # A few numbers for each example fit one task, and a fixed order makes reruns agree.
     table = table.coalesce(1).sortWithinPartitions("digest")
-    folds = sorted(row.fold for row in table.select("fold").distinct().collect())
-    if len(folds) < 2:
+    is_training = F.col("fold") != CALIBRATION_FOLD
+    n_training = table.where(is_training).count()
+    if not n_training:
         return ToxicityModel(lexicon)
+    learner = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.2, seed=0)
+    trees = learner.setFeatureSubsetStrategy("onethird").fit(table.where(is_training))
 
-    def trees_without(fold: int) -> GBTClassificationModel:
-        learner = GBTClassifier(maxIter=n_trees, maxDepth=3, stepSize=0.2, seed=0)
-        return learner.setFeatureSubsetStrategy("onethird").fit(table.where(F.col("fold") != fold))
-
-    *fold_trees, trees = map_concurrently(docs.sparkSession, trees_without, [*folds, FOLDS])
-    unseen = (
-        _tree_scores(model, table.where(F.col("fold") == fold), "features")
-        for fold, model in zip(folds, fold_trees)
-    )
+    weight = F.when(is_training, PRIOR_EXAMPLES / (PRIOR_EXAMPLES + n_training)).otherwise(1.0)
+    scored = _tree_scores(trees, table, "features")
+    points = scored.select("features", "label", weight.alias("weight"))
     # Pinning both ends keeps the trees' order where there are no examples, as with few labels.
-    ends = docs.sparkSession.sql("VALUES (0D, 0D), (1D, 1D) AS ends(features, label)")
-    return ToxicityModel(lexicon, trees, IsotonicRegression().fit(stack([*unseen, ends])))
+    ends = docs.sparkSession.sql("VALUES (0D, 0D, 1D), (1D, 1D, 1D)")
+    calibration = IsotonicRegression(weightCol="weight").fit(points.union(ends))
+    return ToxicityModel(lexicon, trees, calibration)
 
 
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
