@@ -90,7 +90,7 @@ def _classes(members: DataFrame, texts: DataFrame, links: DataFrame) -> DataFram
             "digest",
             "n_shingles",
             F.when(has_words, n_links).otherwise(0).alias("n_links"),
-            F.coalesce("root", "text_id").alias("root"),
+            "root",
         )
     )
     sizes = texts.select("digest", "copies")
