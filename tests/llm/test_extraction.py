@@ -22,6 +22,7 @@ CASES = {
         "<p> caf&eacute; <b>&amp;</b>&#x20;<i>b</i>ar&nbsp;&lt;p&gt;<br>x<br> <br>y</p>",
         "café & bar <p> x\ny",
     ),
+    "endless references": (f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd"),
     "what a reader never sees": (
         '<title>t</title><style>p{}</style><script>"<p>x</p>"</script><!-- <p>x --><![odd[ x ]]>'
         '<p hidden>x</p><div style="display: none"><p>x</div><p>seen<button>x</button> text',

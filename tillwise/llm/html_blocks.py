@@ -41,6 +41,7 @@ ARTICLE_WORDS = frozenset("article content entry main post story".split())
 # Class names like "has-sidebar" describe the page, not the element that carries them.
 _DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:has|no|with|tag|category)-\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_NUMBERED_CHARACTER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 # How surely an element marks the article.
@@ -76,8 +77,9 @@ def text_blocks(html: str | None) -> list[dict]:
     ``is_in_article``, which holds for all blocks of a page or, if nothing marks one, for none.
     """
     reader = _Reader()
-    # The standard parser rejects unknown "<![" sections, which browsers read as comments.
-    reader.feed((html or "").replace("<![", "<!-["))
+    # The standard parser fails on unknown "<![" sections, which browsers read as comments, and on
+    # references with thousands of digits, of which eight are already beyond any character.
+    reader.feed(_NUMBERED_CHARACTER.sub(r"&#\1", html or "").replace("<![", "<!-["))
     reader.close()
     _inherit_marks(reader.elements)
     blocks = [block for block in reader.blocks if not block.element.is_chrome]
