@@ -35,7 +35,7 @@ def reshared(sizes: dict, weights: dict, epochs: float = 3) -> dict:
 @pytest.fixture(scope="module")
 def rows() -> list[tuple]:
     draw = random.Random(1)
-    sources = ["hot"] * 120 + ["Z"] * 30 + ["é"] * 20 + [None] * 20 + ["😀", "￿", ""]
+    sources = ["hot"] * 120 + ["Z"] * 30 + ["é"] * 20 + [None] * 20 + ["😀", "\uffff", ""]
     plain = [(n, source, prose(draw, draw.randint(1, 90))) for n, source in enumerate(sources)]
     odd = [(None, "Z", "no id"), (1, "Z", "a used id"), (900, "mute", None), (901, "Z", " \n")]
     return [*plain, *plain[:3], *odd, (902, "hot", prose(draw, 5000))]

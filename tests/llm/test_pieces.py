@@ -17,7 +17,7 @@ ODD_TEXTS = [
     " " * 70 + "x",
     "tab\tand\r\nbreak\n\n",
     "<s> </s> <unk> <0x41>",
-    "漢字とかな𠮷 😀👍🏽 é \x00﻿",
+    "漢字とかな𠮷 😀👍🏽 e\u0301 \x00\ufeff",
     "a" * 1001,
     "-=" * 400,
     "supercalifragilistic" * 500,
@@ -88,7 +88,7 @@ def test_the_sign_for_a_space_is_reported_as_lossy(spark, model):
 def test_unusable_ids_decode_to_defined_text(model):
     start, lone_byte = 1, 3 + 0xFF
     lists = pa.array([None, [], [start], [None, -1, 10**6], [lone_byte]], pa.list_(pa.int32()))
-    assert pieces.Codec(model).decode(lists).to_pylist() == ["", "", "", "⁇  ⁇  ⁇ ", "�"]
+    assert pieces.Codec(model).decode(lists).to_pylist() == ["", "", "", "⁇  ⁇  ⁇ ", "\ufffd"]
 
 
 def test_other_kinds_of_model_are_refused(tmp_path):
