@@ -104,12 +104,8 @@ def category_sequences(
     firsts = common.select("member_id", category.alias("a"), F.array_min("days").alias("start"))
     seconds = common.select("member_id", category.alias("b"), "days")
 
-    reached = F.array_min(F.filter("days", lambda day: day > F.col("start")))
-    two_steps = materialize(
-        firsts.join(seconds, "member_id")
-        .where(F.col("start") < F.element_at("days", -1))
-        .select("member_id", "a", "b", reached.alias("reached"))
-    )
+    # Pairing a buyer's rows in place a second time is cheaper than storing the pairs.
+    two_steps = firsts.join(seconds, "member_id").where(F.col("start") < F.element_at("days", -1))
     pairs = frequent(two_steps, "a", "b")
     triples = _third_steps(two_steps, pairs, common, bits).where(F.col("buyers") >= threshold)
     patterns = stack(
@@ -137,26 +133,32 @@ def _third_steps(
         pairs.join(followers, "a")
         .join(followers.toDF("b", "word", "after_b"), ["b", "word"])
         .select("a", "b", "word", F.col("after_a").bitwiseAND(F.col("after_b")).alias("allowed"))
+        .where(F.col("allowed") != 0)
     )
 
-    def with_later(mask: Column, last: Column) -> Column:
-        is_later = (last["word"] == F.col("word")) & (last["end"] > F.col("reached"))
-        return F.when(is_later, mask.bitwiseOR(last["mask"])).otherwise(mask)
+    def bought_after(day: Column) -> Column:
+        def with_later(mask: Column, last: Column) -> Column:
+            return F.when(last["end"] > day, mask.bitwiseOR(last["mask"])).otherwise(mask)
 
-    last = F.struct(F.array_max("days").alias("end"), "word", own_bit.alias("mask"))
+        return F.aggregate("lasts", F.lit(0), with_later)
+
+    last = F.struct(F.array_max("days").alias("end"), own_bit.alias("mask"))
+    all_days = F.array_distinct(F.flatten(F.collect_list("days"))).alias("days")
+    later = F.map_from_arrays("days", F.transform("days", bought_after))
     still_to_come = (
-        histories.groupBy("member_id")
-        .agg(F.collect_list(last).alias("lasts"), F.flatten(F.collect_list("days")).alias("days"))
-        .withColumn("word", F.explode(F.array_distinct("lasts.word")))
-        .withColumn("reached", F.explode(F.array_distinct("days")))
-        .withColumn("later", F.aggregate("lasts", F.lit(0), with_later))
+        histories.groupBy("member_id", "word")
+        .agg(F.collect_list(last).alias("lasts"))
+        .join(histories.groupBy("member_id").agg(all_days), "member_id")
+        .select("member_id", "word", later.alias("later"))
     )
-    thirds = F.col("later").bitwiseAND(F.col("allowed"))
+    reached = F.array_min(F.filter("days", lambda day: day > F.col("start")))
     counts = F.array(*(F.sum(F.bit_get("thirds", F.lit(bit))) for bit in range(MASK_BITS)))
     return (
-        two_steps.join(still_to_come, ["member_id", "reached"])
+        two_steps.join(pairs, ["a", "b"], "left_semi")
+        .select("member_id", "a", "b", reached.alias("reached"))
+        .join(still_to_come, "member_id")
         .join(extensible, ["a", "b", "word"])
-        .withColumn("thirds", thirds)
+        .withColumn("thirds", F.col("later")[F.col("reached")].bitwiseAND(F.col("allowed")))
         .groupBy("a", "b", "word")
         .agg(counts.alias("counts"))
         .select("a", "b", "word", F.posexplode("counts").alias("bit", "buyers"))
