@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwise.functions.channels import STORE_SITE
-from tillwise.plans import incremental, statements
-from tillwise.plans.refresh import refresh_tenant
+from tillwise.plans import erasure, incremental, statements
+from tillwise.plans.refresh import refresh, refresh_tenant
 from tillwise.plans.tenants import ad_hoc_tenant
 from tillwise.quality.audit import dataset_profile
+from tillwise.runtime.scratch import scratch_scope
+from tillwise.sinks.folder import FolderSink
+from tillwise.sinks.forgetful import ForgetfulSink
+from tillwise.sources.dataset import Dataset
+from tillwise.sources.readers import FolderSource
 
 CHANGES_OF_INTEREST = """
     SELECT change_id, order_id, date, source, revenue
@@ -45,6 +50,22 @@ def upsert_orders(spark: SparkSession, folder: str) -> DataFrame:
     return tenant.results.read(incremental.ORDERS)
 
 
+def erase_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Store and refresh the sources, erase the deleted members, and report what each table lost."""
+    source, reports = FolderSource(spark, folder), FolderSink.temporary(spark)
+    copies, results = ForgetfulSink.temporary(spark), ForgetfulSink.temporary(spark)
+    deleted = erasure.deleted_members(Dataset(source).table("member_change"))
+    erasure.store_sources(copies, source)
+    refresh(Dataset(copies.latest()), results)
+    # The first census names the erased members, so it must not outlast the report.
+    with scratch_scope():
+        before = erasure.member_census(copies, results)
+        erasure.erase(copies, results, deleted)
+        after = erasure.member_census(copies, results)
+        reports.replace_tables({"erasure": erasure.erasure_report(before, after)})
+    return reports.read("erasure")
+
+
 def selected_order_changes(
     spark: SparkSession,
     folder: str,

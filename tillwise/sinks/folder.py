@@ -211,7 +211,7 @@ class FolderSink:
         """Yield a draft that becomes the newest release if the block succeeds."""
         base = self.latest()
         number = base.number + 1
-        folder = OwnFolder(self.spark, f"{self.root}/data", _stamp(number))
+        folder = self._draft_folder(number)
         draft = Draft(base, folder)
         try:
             yield draft
@@ -226,22 +226,29 @@ class FolderSink:
 
     def unused_paths(self, keep: int = 2) -> list[str]:
         """What the last ``keep`` releases don't need, for a retention job to remove in order."""
-        numbers, keep = self._release_numbers(), max(keep, 1)
+        superseded = self._release_numbers()[: -max(keep, 1)]
+        return [*map(self._release_path, superseded), *self.unused_folders(keep)]
+
+    def unused_folders(self, keep: int = 2) -> list[str]:
+        """The data folders that none of the last ``keep`` releases reads."""
+        numbers = self._release_numbers()
         used = {
             folder.split("/")[0]
-            for number in numbers[-keep:]
+            for number in numbers[-max(keep, 1) :]
             for table in self._release(number).tables.values()
             for folders in table.folders.values()
             for folder in folders
         }
         # A folder with a higher number belongs to a job that may still be writing.
         newest = _stamp(max(numbers, default=0))
-        folders = [
+        return [
             f"{self.root}/data/{name}"
             for name in self.files.names(f"{self.root}/data")
             if name not in used and name.split("-")[0] <= newest
         ]
-        return [*map(self._release_path, numbers[:-keep]), *folders]
+
+    def _draft_folder(self, number: int) -> OwnFolder:
+        return OwnFolder(self.spark, f"{self.root}/data", _stamp(number))
 
     def _release_numbers(self) -> list[int]:
         stems = (name.removesuffix(".json") for name in self.files.names(f"{self.root}/releases"))
