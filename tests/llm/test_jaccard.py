@@ -73,13 +73,34 @@ def test_classes_equal_comparing_all_pairs(spark, width, threshold, page_sets):
     assert tally(groups_only, *RESULT[:3]) == Counter(row[:3] for row in expected.elements())
 
 
-def test_a_large_group_of_near_copies_is_united_without_pairing_its_pages(spark, monkeypatch):
+@pytest.fixture
+def visits(monkeypatch) -> list[int]:
+    """How many texts each search sends into trees."""
+
     def counted(index, placed, meetings, search=PagedIndex._search):
-        visits.append(placed.join(meetings.distinct(), ["home", "page"]).count())
+        counts.append(placed.join(meetings.distinct(), ["home", "page"]).count())
         return search(index, placed, meetings)
 
-    draw, visits = random.Random(3), []
+    counts = []
     monkeypatch.setattr(PagedIndex, "_search", counted)
+    return counts
+
+
+def test_the_links_of_many_close_copies_are_counted_without_pairing_their_pages(spark, visits):
+    draw = random.Random(4)
+    words, texts = prose(draw, 120).split(), []
+    for at in draw.choices(range(len(words)), k=600):
+        texts.append(" ".join([*words[:at], prose(draw, 1), *words[at + 1 :]]))
+    # Exact copies weigh on their text, and the longer texts link with all, some or none of the rest.
+    texts += [*texts[:50], *(" ".join([*words, prose(draw, extra)]) for extra in (24, 30, 45))]
+    rows = list(enumerate(texts))
+    found = similarity_classes(table(spark, rows), page_sets=10)
+    assert tally(found, *RESULT) == compared_in_pairs(rows, 5, Fraction(3, 4))
+    assert sum(visits) < 8 * len(rows)
+
+
+def test_a_large_group_of_near_copies_is_united_without_pairing_its_pages(spark, visits):
+    draw = random.Random(3)
     text = prose(draw, 100)
     rows = [(n, f"{text} {prose(draw, 32 if n >= 2000 else 2)}") for n in range(2003)]
     found = similarity_classes(table(spark, rows), page_sets=20, count_links=False)

@@ -2,7 +2,8 @@
 
 Exact copies become one text with a weight. Each text's rarest shingles (`shingle_sets`) decide on
 which pages of the index it is looked for (`paged_index`). There, count-vector R-trees bound the
-overlaps, and the pairs that survive are verified on their full sets (`count_tree`).
+overlaps, and the pairs that survive are verified on their full sets (`count_tree`). Only the links
+inside a very large group of close copies are counted without a visit to each (`cliques`).
 """
 
 from fractions import Fraction
@@ -38,7 +39,8 @@ def similarity_classes(
     it ``is_representative``, which one pair of id and text in each group is. Repeated rows link
     with each other. A null id links like any other, but names a group only if all its ids are null.
 
-    The links among n near copies number up to n squared. Without ``count_links`` there is no
+    Counting the links among n close copies takes time in proportion to n, but copies so loose that
+    only some of their pairs link must all be compared. Without ``count_links`` there is no
     ``n_links``, and the same groups are found without comparing what is known to be connected.
     """
     threshold = Fraction(threshold).limit_denominator(10_000)

@@ -6,6 +6,7 @@ and a tree is built for each page and for each two pages that share any.
 
 A large group of near copies fills many pages, whose trees go to different tasks. A task returns
 each text's number of links and a spanning forest of them, so the links themselves are never rows.
+Texts of one ``group`` are already known to be linked or connected, and need not meet each other.
 """
 
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.graphs.components import component_roots
+from tillwise.llm.cliques import LINKS, find_cliques
 from tillwise.llm.columns import quotient
 from tillwise.llm.count_tree import CountTree, verified
 from tillwise.llm.lookups import look_up
@@ -41,10 +43,15 @@ class PagedIndex:
     page_sets: int = PAGE_SETS
 
     def all_links(self) -> DataFrame:
-        """Find every link exactly once, which takes time in proportion to their number."""
-        placed = self._paged(self._homes())
-        probes = self._probes(placed)
-        return self._search(placed, _meetings(probes, probes))
+        """Count every link exactly once.
+
+        Where near copies fill more than a page, the close ones form a clique whose inner links are
+        counted in linear time. The trees find all others, even those with one end in a clique.
+        """
+        homes = materialize(self._homes())
+        cliques = find_cliques(self.texts, homes, self.threshold, self.page_sets)
+        groups = cliques.select("text_id", F.col("root").alias("group"))
+        return cliques.unionByName(self._search_between(homes.join(groups, "text_id", "left")))
 
     def connecting_links(self) -> DataFrame:
         """Find enough links to connect all that is connected; their counts mean nothing.
@@ -53,7 +60,7 @@ class PagedIndex:
         each other, only the texts outside it, so the group costs time in proportion to its size.
         """
         homes = materialize(self._homes())
-        placed = self._paged(homes)
+        placed = self._paged(homes).withColumn("group", F.lit(None).cast("long"))
         spans = placed.select("home", "page").distinct()
         around = F.sequence(F.col("page") - 1, F.col("page") + 1)
         beside = spans.withColumn("other", F.explode(around))
@@ -63,12 +70,15 @@ class PagedIndex:
         grouped = _with_commonest(rooted, "home", "root").withColumn(
             "group", F.when(F.col("root") == F.col("commonest"), F.col("root"))
         )
-        placed = self._paged(grouped.drop("root", "commonest"))
+        return nearby.union(self._search_between(grouped.drop("root", "commonest")))
+
+    def _search_between(self, grouped: DataFrame) -> DataFrame:
+        """Find all links but those within a ``group``; a null one stands for no group."""
+        placed = self._paged(grouped)
         probes = self._probes(placed)
         is_outside = F.isnull("group") | (F.col("group") != F.col("commonest"))
         outside = materialize(_with_commonest(probes, "probe", "group").where(is_outside))
-        meetings = _meetings(probes, outside).union(_meetings(outside, probes))
-        return nearby.union(self._search(placed, meetings))
+        return self._search(placed, _meetings(probes, outside).union(_meetings(outside, probes)))
 
     def _homes(self) -> DataFrame:
         """A text's ``home`` is the least text that it shares a probe with; near copies agree."""
@@ -105,6 +115,7 @@ class PagedIndex:
         visits = placed.join(meetings.distinct(), ["home", "page"]).select(
             "text_id",
             "page",
+            "group",
             F.least("page", "other").alias("low_page"),
             F.greatest("page", "other").alias("high_page"),
         )
@@ -112,9 +123,7 @@ class PagedIndex:
             visits.join(self.texts.select("text_id", "copies", "shingles"), "text_id")
             .repartition(shuffle_partitions(placed.sparkSession), *tree)
             .groupBy(*tree)
-            .applyInArrow(
-                lambda rows: _links(rows, threshold), "text_id long, root long, n_links long"
-            )
+            .applyInArrow(lambda rows: _links(rows, threshold), LINKS)
         )
 
 
@@ -151,7 +160,8 @@ def _links(rows: pa.Table, threshold: Fraction) -> pa.Table:
     pairs = CountTree(sets).candidates(threshold)
     if rows["low_page"][0] != rows["high_page"][0]:
         pairs = pairs[pages[pairs[:, 0]] != pages[pairs[:, 1]]]
-    pairs = verified(sets, pairs, threshold)
+    groups = rows["group"].fill_null(-1).to_numpy()[pairs]
+    pairs = verified(sets, pairs[(groups[:, 0] < 0) | (groups[:, 0] != groups[:, 1])], threshold)
 
     ends, partners = pairs.ravel(), pairs[:, ::-1].ravel()
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
