@@ -6,7 +6,7 @@ The same sum over the upper corners of two boxes bounds it for all the points in
 al., "An Efficient Framework for Exact Set Similarity Search Using Tree Structure Indexes").
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -17,6 +17,7 @@ FANOUT = 4
 SHINGLES_PER_GROUP = 2
 MAX_GROUPS = 1024
 PAIRS_AT_ONCE = 2048
+BITS_AT_ONCE = 1 << 14
 
 
 def reaches(overlap: np.ndarray, summed_sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -45,9 +46,10 @@ class _Level:
         kept = [pairs[:0]]
         for start in range(0, len(pairs), PAIRS_AT_ONCE):
             part = pairs[start : start + PAIRS_AT_ONCE]
-            minima = np.minimum(self.corners[part[:, 0]], self.corners[part[:, 1]]).sum(axis=1)
-            bound = np.minimum(minima, self.largest[part].min(axis=1))
-            kept.append(part[reaches(bound, self.smallest[part].sum(axis=1), threshold)])
+            left, right = part.T
+            minima = np.minimum(self.corners[left], self.corners[right]).sum(axis=1, dtype=np.int32)
+            bound = np.minimum(minima, np.minimum(self.largest[left], self.largest[right]))
+            kept.append(part[reaches(bound, self.smallest[left] + self.smallest[right], threshold)])
         return np.concatenate(kept)
 
 
@@ -58,7 +60,7 @@ class CountTree:
         sizes = np.array([len(members) for members in sets])
         groups = int(min(sizes.max() // SHINGLES_PER_GROUP + 1, MAX_GROUPS))
         counts = [np.bincount((members >> 24) % groups, minlength=groups) for members in sets]
-        points = np.array(counts, np.int32)
+        points = np.array(counts, np.min_scalar_type(np.max(counts)))
         self._order = _packed(points, np.arange(len(sets)))
         self._levels = [_Level(points[self._order], sizes[self._order], sizes[self._order])]
         while len(self._levels[-1].corners) > 1:
@@ -78,19 +80,30 @@ class CountTree:
 def verified(sets: Sequence[np.ndarray], pairs: np.ndarray, threshold: Fraction) -> np.ndarray:
     """Those of the ``pairs`` whose exact similarity reaches ``threshold``."""
     sizes = np.array([len(members) for members in sets])
-    distinct, codes = np.unique(np.concatenate(sets), return_inverse=True)
-    coded = np.split(codes, np.cumsum(sizes)[:-1])
-    is_member = np.zeros(len(distinct), bool)
-    pairs = pairs[np.argsort(pairs[:, 0])]
-    lefts, firsts = np.unique(pairs[:, 0], return_index=True)
-    overlaps = [np.zeros(0, np.int64)]
-    for left, rights in zip(lefts, np.split(pairs[:, 1], firsts[1:])):
-        is_member[coded[left]] = True
-        found = is_member[np.concatenate([coded[right] for right in rights.tolist()])]
-        starts = np.cumsum(sizes[rights]) - sizes[rights]
-        overlaps.append(np.add.reduceat(found, starts, dtype=np.int64))
-        is_member[coded[left]] = False
-    return pairs[reaches(np.concatenate(overlaps), sizes[pairs].sum(axis=1), threshold)]
+    overlaps = np.zeros(len(pairs), np.int64)
+    for bitmaps in _bitmaps(sets, np.unique(pairs)):
+        for start in range(0, len(pairs), PAIRS_AT_ONCE):
+            left, right = pairs[start : start + PAIRS_AT_ONCE].T
+            shared = np.bitwise_count(bitmaps[left] & bitmaps[right])
+            overlaps[start : start + PAIRS_AT_ONCE] += shared.sum(axis=1, dtype=np.int64)
+    return pairs[reaches(overlaps, sizes[pairs[:, 0]] + sizes[pairs[:, 1]], threshold)]
+
+
+def _bitmaps(sets: Sequence[np.ndarray], chosen: np.ndarray) -> Iterator[np.ndarray]:
+    """A row per set with a bit for each shingle that several ``chosen`` sets have, in strips."""
+    if not len(chosen):
+        return
+    parts = [sets[number] for number in chosen]
+    _, codes, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    is_shared = counts[codes] > 1
+    owners = np.repeat(chosen, [len(part) for part in parts])[is_shared]
+    bits = (np.cumsum(counts > 1) - 1)[codes[is_shared]]
+    for first in range(0, np.count_nonzero(counts > 1), BITS_AT_ONCE):
+        inside = (bits >= first) & (bits < first + BITS_AT_ONCE)
+        columns = bits[inside] - first
+        flags = np.zeros((len(sets), (columns.max() // 64 + 1) * 64), bool)
+        flags[owners[inside], columns] = True
+        yield np.packbits(flags, axis=1).view(np.uint64)
 
 
 def _packed(points: np.ndarray, members: np.ndarray) -> np.ndarray:
