@@ -91,7 +91,7 @@ def test_the_links_of_many_close_copies_are_counted_without_pairing_their_pages(
     words, texts = prose(draw, 120).split(), []
     for at in draw.choices(range(len(words)), k=600):
         texts.append(" ".join([*words[:at], prose(draw, 1), *words[at + 1 :]]))
-    # Exact copies weigh on their text, and the longer texts link with all, some or none of the rest.
+    # Exact copies weigh on their text. The longer texts link with all, some or none of the rest.
     texts += [*texts[:50], *(" ".join([*words, prose(draw, extra)]) for extra in (24, 30, 45))]
     rows = list(enumerate(texts))
     found = similarity_classes(table(spark, rows), page_sets=10)
