@@ -18,6 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tillwise.llm.columns import let, or_empty
 from tillwise.llm.lookups import look_up
 from tillwise.llm.warc_format import format_record, parse_archive
+from tillwise.runtime.concurrency import map_concurrently
 from tillwise.runtime.files import Files
 from tillwise.runtime.scratch import materialize
 
@@ -186,13 +187,15 @@ def _write_members(records: DataFrame, folder: str, level: int) -> None:
                 packed = pa.array(map(member, part.to_pylist()), pa.binary())
                 yield pa.record_batch({"member": packed})
 
+    def name_as_archive(name: str) -> None:
+        files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+
     rows = records.mapInArrow(members, "member binary").select(F.col("member").cast("string"))
     writer = rows.write.option("maxRecordsPerFile", RECORDS_PER_ARCHIVE)
     writer.text(folder, compression="none", lineSep="\0")
     files = Files(records.sparkSession, folder)
-    for name in files.names(folder):
-        if name.endswith(".txt"):
-            files.rename(f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}.warc.gz")
+    written = [name for name in files.names(folder) if name.endswith(".txt")]
+    map_concurrently(records.sparkSession, name_as_archive, written)
 
 
 def _fresh_record_id() -> Column:
