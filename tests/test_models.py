@@ -327,6 +327,36 @@ def test_a_retired_product_is_replaced_by_the_one_that_keeps_its_company(spark,
     assert_rows(offers.select("rank", "substitute_id", "basis"), expected)
 
 
+@pytest.mark.parametrize("is_tiled", [False, True])
+def test_a_substitute_that_is_seventh_beside_every_companion_can_win(
+    spark, tmp_path, monkeypatch, is_tiled
+):
+    if is_tiled:
+        monkeypatch.setattr(substitutes, "TILE_SIZE", 2)
+    retired, steady, best_seller = range(1, 4)
+    rivals, companions = range(10, 28), range(100, 103)
+    baskets = [
+        *(("2022-01-01", [retired, companion]) for companion in companions),
+        *[("2024-01-01", [steady, companion]) for companion in companions] * 2,
+        *[("2024-01-01", [rival, companions[rival % 3]]) for rival in rivals] * 2,
+        *[("2024-01-01", [best_seller])] * 405,
+    ]
+    lines = [
+        {"order_id": order, "date": date, "product_id": product}
+        for order, (date, products) in enumerate(baskets)
+        for product in products
+    ]
+    catalog = [{"product_id": n, "category_id": 1} for n in (retired, steady, best_seller, *rivals)]
+    folder = write_tables(tmp_path, purchase_record=lines, product_info=catalog)
+    offers = queries.product_substitutes(spark, folder).where(F.col("product_id") == retired)
+    offers = sorted(rows_of(offers.select("rank", "substitute_id", "score")))
+    # Of 450 baskets, 15 hold each companion: its lift is 10 with the steady one, 30 with a rival.
+    shelf = math.log(10) + 6 * math.log(30)
+    scores = [math.log(10) / shelf, *[math.log(30) / shelf / 3] * 4]
+    assert [offer[1] for offer in offers] == [steady, *rivals[:4]]
+    assert [offer[2] for offer in offers] == pytest.approx(scores, abs=1e-6)
+
+
 def test_deliveries_show_missions_and_substitutes_well_beyond_chance(spark, large):
     data = load(spark, large)
     deliveries = data.table("delivery_record")
