@@ -61,12 +61,28 @@ CASES = {
     "links inside an article": (f"<article><p>{FIRST}<h3>More</h3>{LINKS}</article>", FIRST),
     "an unnamed box around the headline": (
         f"<div><h1>Mill</h1><p>{FIRST}<p>{FIRST}<p>End</div><div><p>{SECOND}</div>",
-        f"Mill\n{FIRST}\n{FIRST}\nEnd",
+        f"Mill\n{FIRST}\n{FIRST}\nEnd\n{SECOND}",
     ),
-    "the same in a table, with longer remarks below": (
+    "the same in a table, with more prose below": (
         f"<table><tr><td><h1>Site</h1><tr><td>{LINKS}<td><div><h1>Mill</h1></div><p>{FIRST}"
         f"<tr><td><p>{SECOND}<p>{SECOND}</table>",
-        f"Mill\n{FIRST}",
+        f"Mill\n{FIRST}\n{SECOND}\n{SECOND}",
+    ),
+    "an unmarked article in sibling sections": (
+        f"<section><h1>Mill</h1><p>{FIRST}</section><section><h2>Flood</h2><p>{SECOND}</section>",
+        f"Mill\n{FIRST}\nFlood\n{SECOND}",
+    ),
+    "sibling sections with a headline each": (
+        f"<section><h1>Mill</h1><p>{FIRST}</section><section><h1>Flood</h1><p>{SECOND}</section>",
+        f"Mill\n{FIRST}\nFlood\n{SECOND}",
+    ),
+    "sibling sections without stop words": (
+        f"<section><h1>Mill</h1><p>{KEYWORDS}</section><section><p>{KEYWORDS}</section>",
+        f"Mill\n{KEYWORDS.strip()}\n{KEYWORDS.strip()}",
+    ),
+    "clutter outside the headline's box": (
+        f"<p>Welcome<div><h1>Mill</h1><p>{FIRST}<p>End</div><p>{KEYWORDS}{LINKS}<p>We are hiring.",
+        f"Mill\n{FIRST}\nEnd",
     ),
     "a headline outside the article": (
         f"<h1>Mill</h1><div class='post-body'>{FIRST}</div><div>{SECOND}</div>",

@@ -52,9 +52,10 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     Character references are decoded, and white space inside a block becomes one space. Scripts,
     styles, hidden elements and whatever the markup calls a menu, header, footer, sidebar, notice,
-    advert, form or comment are left out. Inside a marked article, and on a page without any plain
-    prose, the rules give blocks the benefit of the doubt, which keeps tables, verse and languages
-    that have no stop words here.
+    advert, form or comment are left out. Inside a marked article or else the box around the
+    headline, and on a page without any plain prose, the rules give blocks the benefit of the doubt,
+    which keeps tables, verse and languages that have no stop words here. An article may go on
+    outside that box, so prose there stays, even if it is a remark that the markup does not name.
 
     Null and empty html give an empty text, and broken markup is read as far as it goes. Every row
     is handled alone, in time linear in its length, so ids, repeats and order don't matter.
@@ -67,8 +68,7 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> Dat
 
     def main_text(blocks: Column) -> Column:
         first = F.array_join(F.transform(blocks, lambda block: _own_label(block, rules)), "")
-        is_marked = F.exists(blocks, lambda block: block["is_in_article"])
-        final = F.split(let(first, lambda labels: _inherited_labels(labels, is_marked)), "")
+        final = F.split(let(first, lambda labels: _final_labels(labels, blocks)), "")
         kept = F.zip_with(blocks, final, lambda block, label: F.when(label == GOOD, block["text"]))
         return F.array_join(kept, "\n")
 
@@ -103,11 +103,29 @@ def _own_label(block: Column, rules: BlockRules) -> Column:
     )
 
 
-def _inherited_labels(labels: Column, is_marked: Column) -> Column:
+def _final_labels(labels: Column, blocks: Column) -> Column:
+    """Decide the article's run of blocks on its own, and then the rest of the page around it."""
+    marks = blocks["is_in_article"]
+    start = F.greatest(F.array_position(marks, True), F.lit(1)).cast("int")
+    size = F.size(F.array_remove(marks, False))
+
+    def is_prose(tag: Column, label: Column) -> Column:
+        return label.eqNullSafe(GOOD) & (tag != "h1")
+
+    def with_the_rest(article: Column) -> Column:
+        has_prose = F.array_contains(F.zip_with(blocks["tag"], F.split(labels, ""), is_prose), True)
+        page = F.overlay(labels, article, start, size)
+        decided = let(page, lambda mixed: _inherited_labels(mixed, ~has_prose))
+        return F.when(size == F.size(blocks), article).otherwise(decided)
+
+    return let(_inherited_labels(F.substring(labels, start, size), F.lit(True)), with_the_rest)
+
+
+def _inherited_labels(labels: Column, is_trusted: Column) -> Column:
     """Decide every block. Nearly good ones need one good neighbour, and then count as good.
 
-    Short ones need two, and headings need the one after them. The page's two ends are neighbours
-    too: good where the page has the benefit of the doubt, and otherwise bad.
+    Short ones need two, and headings need the one after them. The two ends are neighbours too:
+    good where the blocks have the benefit of the doubt, and otherwise bad.
     """
 
     def verdict(is_good: Column) -> Column:
@@ -123,7 +141,6 @@ def _inherited_labels(labels: Column, is_marked: Column) -> Column:
     def framed(end: str, not_prose: str) -> Column:
         return F.concat(F.lit(end), F.translate(labels, NOT_PROSE, not_prose), F.lit(end))
 
-    is_trusted = is_marked | ~labels.contains(GOOD)
     undecided = F.when(is_trusted, framed(GOOD, NEARLY_GOOD)).otherwise(framed(BAD, BAD))
     decided = _by_neighbours(_by_neighbours(undecided, for_nearly_good), for_the_rest)
     return F.substring(decided, 2, F.length(labels))

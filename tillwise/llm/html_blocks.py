@@ -74,7 +74,8 @@ def text_blocks(html: str | None) -> list[dict]:
     """The page's blocks in order, without those that the markup puts outside the article.
 
     Each has its ``text``, the ``link_share`` of its characters, its ``tag``, and whether it
-    ``is_in_article``, which holds for all blocks of a page or, if nothing marks one, for none.
+    ``is_in_article``. That holds for all blocks of a page that marks its article. Any other page
+    keeps the blocks outside the headline's box too, and it holds for the one run inside that box.
     """
     reader = _Reader()
     # The standard parser fails on unknown "<![" sections, which browsers read as comments, and on
@@ -83,13 +84,16 @@ def text_blocks(html: str | None) -> list[dict]:
     reader.close()
     _inherit_marks(reader.elements)
     blocks = [block for block in reader.blocks if not block.element.is_chrome]
-    article = _marked_article(blocks) or _box_around_headline(reader.elements, blocks)
-    # A headline often stands just outside the element that holds the rest.
-    needs_headline = not any(element.tag == "h1" for element in article)
+    if article := _marked_article(blocks):
+        # A headline often stands just outside the element that holds the rest.
+        if not any(element.tag == "h1" for element in article):
+            article.update(block.element for block in blocks if block.element.tag == "h1")
+        blocks = [block for block in blocks if block.element in article]
+    else:
+        article = _box_around_headline(reader.elements, blocks)
     return [
-        {"text": text, "link_share": share, "tag": element.tag, "is_in_article": bool(article)}
+        {"text": text, "link_share": share, "tag": element.tag, "is_in_article": element in article}
         for element, text, share in blocks
-        if not article or element in article or (needs_headline and element.tag == "h1")
     ]
 
 
