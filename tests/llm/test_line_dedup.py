@@ -37,7 +37,7 @@ def without_repeats(docs: list[tuple], shortest: ShortestRun) -> dict[int, str]:
     return result
 
 
-@pytest.mark.parametrize("shortest", [ShortestRun(), ShortestRun(1), ShortestRun(5, 70)], ids=str)
+@pytest.mark.parametrize("shortest", [ShortestRun(), ShortestRun(3), ShortestRun(5, 70)], ids=str)
 def test_every_later_run_goes_and_nothing_else(spark, shortest):
     draw = random.Random(1)
     pool = [prose(draw, count) for count in (1, 2, 3, 4, 20, 30, 49, 50)] + ["", " \r"]
@@ -47,6 +47,17 @@ def test_every_later_run_goes_and_nothing_else(spark, shortest):
     assert {row["doc_id"]: row["text"] for row in found} == without_repeats(docs, shortest)
 
 
+@pytest.mark.parametrize("clean", [delete_repeated_runs, drop_repeated_text])
+def test_one_or_two_short_lines_stay_only_where_they_came_first(spark, clean):
+    rows = [
+        (1, "mill\nRead more\nShare this"),
+        (2, "river\nRead more\nwheel"),
+        (3, "Read more\nShare this\nflour\nsack\nflour"),
+    ]
+    found = {row["doc_id"]: row["text"] for row in records(clean(table(spark, rows)))}
+    assert found == {1: rows[0][1], 2: "river\nwheel", 3: "flour\nsack"}
+
+
 def test_odd_rows(spark):
     draw = random.Random(2)
     passage, long = prose(draw, 51), "\n".join(f"line {n}" for n in range(20_000))
