@@ -100,3 +100,12 @@ def test_the_query_cleans_every_document(spark, sample):
     docs = [(row["doc_id"], row["text"]) for row in read(sample, "documents")]
     found = {row["doc_id"]: row["text"] for row in records(deduplicated_lines(spark, sample))}
     assert found == without_repeats(docs, ShortestRun()) != dict(docs)
+
+
+def test_the_query_finds_passages_by_winnowing_and_sweeps_up_shorter_repeats(spark, tmp_path):
+    rows = [(1, "mill\nriver\nwheel\nRead more"), (2, "Read more\nflour\nmill\nriver\nwheel")]
+    table(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    assert {
+        row["doc_id"]: (row["text"], row["removed_lines"], row["run_lines"])
+        for row in records(deduplicated_lines(spark, str(tmp_path)))
+    } == {1: (rows[0][1], [], []), 2: ("flour", [0, 2, 3, 4], [2, 3, 4])}

@@ -39,7 +39,9 @@ class ShortestRun:
         return (F.size(run) >= self.lines) | (array_sum(run["words"]) >= self.words)
 
 
-def delete_repeated_runs(docs: DataFrame, shortest: ShortestRun = ShortestRun()) -> DataFrame:
+def delete_repeated_runs(
+    docs: DataFrame, shortest: ShortestRun = ShortestRun(), sweep: bool = False
+) -> DataFrame:
     """Rewrite ``text`` without its repeated runs, and say which they were.
 
     ``removed_lines`` has their line numbers, from 0, and ``repeats_doc_ids`` the documents that
@@ -47,6 +49,9 @@ def delete_repeated_runs(docs: DataFrame, shortest: ShortestRun = ShortestRun())
     first occurrence of every line stays. Lines are compared without the white space around them.
     Blank lines don't count or break a run, and go only from between two deleted lines.
 
+    With ``sweep``, the lines that the runs leave are then compared one by one, so that shorter
+    repeats go too. ``run_lines`` has the removed lines that belong to runs, without those swept.
+
     Every input row gives one row. A text without repeats, null and empty ones included, comes back
     unchanged. Null ids come last, and different texts with one id are ordered by their hash. Rows
     equal in id and text are one document, and get the same result.
@@ -54,9 +59,10 @@ def delete_repeated_runs(docs: DataFrame, shortest: ShortestRun = ShortestRun())
     found = spare_name(docs, "repeats")
     empty = F.array()
     return (
-        _without_repeats(docs, shortest, found)
+        _without_repeats(docs, shortest, found, sweep)
         .withColumn("removed_lines", F.coalesce(F.col(found)["lines"], empty))
         .withColumn("repeats_doc_ids", F.coalesce(F.col(found)["doc_ids"], empty))
+        .withColumn("run_lines", F.coalesce(F.col(found)["run_lines"], empty))
         .drop(found)
     )
 
@@ -68,18 +74,24 @@ def drop_repeated_text(docs: DataFrame, shortest: ShortestRun = ShortestRun()) -
     return rewritten.where(F.col(found).isNull() | F.col("text").rlike(WORD)).drop(found)
 
 
-def _without_repeats(docs: DataFrame, shortest: ShortestRun, found: str) -> DataFrame:
+def _without_repeats(
+    docs: DataFrame, shortest: ShortestRun, found: str, sweep: bool = False
+) -> DataFrame:
     def numbers(values: Column) -> Column:
         return F.sort_array(F.array_distinct(values))
 
     key = spare_name(docs, "document")
-    positions = materialize(_fingerprints(docs, shortest))
+    runs = _repeats(_fingerprints(docs, shortest), shortest).withColumn("is_run", F.lit(True))
+    if sweep:
+        runs = materialize(runs)
+        runs = runs.unionByName(_repeats_outside(docs, runs).withColumn("is_run", F.lit(False)))
+    span = F.sequence("first", "last")
     repeats = (
-        _later_runs(materialize(_extensions(_matches(positions), shortest)))
-        .groupBy(F.col("document").alias(key))
+        runs.groupBy(F.col("document").alias(key))
         .agg(
             F.struct(
-                numbers(F.flatten(F.collect_set(F.sequence("first", "last")))).alias("lines"),
+                numbers(F.flatten(F.collect_set(span))).alias("lines"),
+                numbers(F.flatten(F.collect_set(F.when(F.col("is_run"), span)))).alias("run_lines"),
                 numbers(F.collect_set("earliest.document.doc_id")).alias("doc_ids"),
             ).alias(found)
         )
@@ -91,6 +103,19 @@ def _without_repeats(docs: DataFrame, shortest: ShortestRun, found: str) -> Data
     return joined.withColumn("text", text).drop(key)
 
 
+def _repeats(positions: DataFrame, shortest: ShortestRun) -> DataFrame:
+    return _later_runs(materialize(_extensions(_matches(materialize(positions)), shortest)))
+
+
+def _repeats_outside(docs: DataFrame, runs: DataFrame) -> DataFrame:
+    """The repeated single lines that are in none of ``runs``. No line's first occurrence is."""
+    single = ShortestRun(lines=1)
+    covered = runs.select("document", F.explode(F.sequence("first", "last")).alias("number"))
+    lines = _fingerprints(docs, single).withColumn("number", F.col("around")[0]["number"])
+    left = lines.join(covered.hint("merge"), ["document", "number"], "left_anti")
+    return _repeats(left.drop("number"), single)
+
+
 def _text_without(lines: Column, numbers: Column) -> Column:
     """Join the stretches between the removed line ``numbers``, except for wholly blank ones."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwise.llm import pieces, warc
 from tillwise.llm.extraction import extract_main_text
 from tillwise.llm.jaccard import similarity_classes
-from tillwise.llm.line_dedup import delete_repeated_runs
+from tillwise.llm.line_dedup import ShortestRun, delete_repeated_runs
 from tillwise.llm.mixing import Mix, cyclic_weights, mix_sources
 from tillwise.llm.quality import LINE_RULES, judge_quality
 from tillwise.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity
@@ -59,8 +59,12 @@ def main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document without the runs of lines that came earlier in the corpus."""
-    return delete_repeated_runs(_table(spark, folder, "documents", "doc_id", "text"))
+    """Each document without the runs of lines that came earlier in the corpus.
+
+    Winnowing finds the passages of three lines or more, and a sweep then takes the shorter repeats.
+    """
+    docs = _table(spark, folder, "documents", "doc_id", "text")
+    return delete_repeated_runs(docs, ShortestRun(lines=3), sweep=True)
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
