@@ -72,3 +72,19 @@ def test_substitutes_are_found_without_pairing_all_products_of_a_shelf(
     assert_rows(searched.predictions, rows_of(exhaustive.predictions))
     *some, every = (pairs.count() for pairs in joined)
     assert sum(some) < every / 4
+
+
+def clique(spark, size: int):
+    edges = spark.range(size**2).selectExpr(f"id div {size} AS node", f"id % {size} AS target")
+    return materialize(edges.where("node != target").selectExpr("*", "1L AS weight"))
+
+
+def test_a_node_sends_from_few_partitions_and_receives_from_few(spark):
+    conditions = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with settings(spark, conditions), open_graph(clique(spark, 60)) as graph:
+        sent = rows_of(graph.send(graph.nodes).selectExpr("node", "target", "spark_partition_id()"))
+    assert len(sent) == 60 * 60
+    partitions = {row[2] for row in sent}
+    for end in (0, 1):
+        reached = Counter(node for node, _ in {(row[end], row[2]) for row in sent})
+        assert max(reached.values()) ** 2 <= len(partitions)
