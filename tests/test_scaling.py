@@ -88,3 +88,9 @@ def test_a_node_sends_from_few_partitions_and_receives_from_few(spark):
     for end in (0, 1):
         reached = Counter(node for node, _ in {(row[end], row[2]) for row in sent})
         assert max(reached.values()) ** 2 <= len(partitions)
+
+
+def test_moves_between_communities_do_not_carry_degrees_along_every_edge(spark, written):
+    assert len({community for _, community in rows_of(louvain(clique(spark, 2)))}) == 1
+    sweeps = [plan for plan in written if "max_by" in plan]
+    assert sweeps and not any(re.search(r"max\(.*degree#", plan) for plan in sweeps)
