@@ -94,3 +94,11 @@ def test_moves_between_communities_do_not_carry_degrees_along_every_edge(spark,
     assert len({community for _, community in rows_of(louvain(clique(spark, 2)))}) == 1
     sweeps = [plan for plan in written if "max_by" in plan]
     assert sweeps and not any(re.search(r"max\(.*degree#", plan) for plan in sweeps)
+
+
+def test_the_tasks_that_count_category_votes_follow_the_input(spark, messy, monkeypatch, written):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", load(spark, messy).lines.count() / 8.4)
+    QUERIES["product_category_suggestions"](spark, messy)
+    width = max(17, spark.sparkContext.defaultParallelism)
+    assert (["product_id", "box"], width) in shuffles(*written)
+    assert ["product_id", "category"] not in [keys for keys, _ in shuffles(*written)]

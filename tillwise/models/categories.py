@@ -8,13 +8,16 @@ from pyspark.sql.types import StringType
 
 from tillwise.functions.scores import settled
 from tillwise.models.backtest import Backtest
-from tillwise.operators.aggregates import add_up, overall
+from tillwise.operators.aggregates import overall, stack
 from tillwise.operators.baskets import BASKET, basket_lines
 from tillwise.operators.catalog import product_categories
 from tillwise.operators.filters import known
+from tillwise.operators.sizing import spread
 from tillwise.runtime.scratch import materialize
 
 TEST_EVERY = 5
+# About how many of a product's ballots one task counts. It has no effect on the result.
+BALLOTS_PER_BOX = 50_000
 
 
 def product_category_suggestions(lines: DataFrame, catalog: DataFrame) -> Backtest:
@@ -25,14 +28,18 @@ def product_category_suggestions(lines: DataFrame, catalog: DataFrame) -> Backte
     ``confidence`` is its share of the votes; without any, it is the commonest category, at 0. Only
     the ``train`` products' categories vote: every fifth labelled product is held back as ``test``.
     """
-    products = materialize(_roles(lines, catalog))
-    labels = products.where(F.col("role") == "train").select("product_id", "known_category")
-    by_baskets = _votes(basket_lines(lines), BASKET, labels)
-    by_buyers = _votes(known(lines, "member_id", "product_id"), ["member_id"], labels)
-    own_share = F.col("vote") / F.sum("vote").over(Window.partitionBy("product_id"))
-    votes = materialize(
-        add_up([by_baskets, by_buyers], ["product_id", "category"]).withColumn("share", own_share)
+    sold = materialize(_roles(lines, catalog))
+    products, is_train = sold.drop("lines"), F.col("role") == "train"
+    labels = products.where(is_train).select("product_id", "known_category")
+    candidates = sold.select(
+        "product_id",
+        F.when(is_train, F.col("known_category")).alias("known_category"),
+        F.ceil(F.col("lines") / BALLOTS_PER_BOX).alias("boxes"),
     )
+    size = lines.count()
+    by_baskets = _ballots(basket_lines(lines), BASKET, candidates, size)
+    by_buyers = _ballots(known(lines, "member_id", "product_id"), ["member_id"], candidates, size)
+    votes = materialize(_votes(stack([by_baskets, by_buyers]), 2 * size))
     usual = materialize(
         votes.groupBy("category")
         .agg(F.sum("vote").alias("usual"))
@@ -63,7 +70,7 @@ def product_category_suggestions(lines: DataFrame, catalog: DataFrame) -> Backte
 
 
 def _roles(lines: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Each sold product with its one ``known_category``, if it has exactly one, and its role."""
+    """Each sold product with its one ``known_category``, if any, its role and its ``lines``."""
     only_category = F.when(F.count("*") == 1, F.min("category_id")).alias("known_category")
     categories = product_categories(catalog).groupBy("product_id").agg(only_category)
     role = (
@@ -71,9 +78,9 @@ def _roles(lines: DataFrame, catalog: DataFrame) -> DataFrame:
         .when(_product_number(lines) % TEST_EVERY == 0, "test")
         .otherwise("train")
     )
-    sold = known(lines, "product_id").select("product_id").distinct()
+    sold = known(lines, "product_id").groupBy("product_id").agg(F.count("*").alias("lines"))
     return sold.join(categories, "product_id", "left").select(
-        "product_id", role.alias("role"), "known_category"
+        "product_id", role.alias("role"), "known_category", "lines"
     )
 
 
@@ -82,25 +89,47 @@ def _product_number(lines: DataFrame) -> Column:
     return F.xxhash64("product_id") if is_text else F.col("product_id")
 
 
-def _votes(lines: DataFrame, voter: Sequence[str], labels: DataFrame) -> DataFrame:
-    """Split each voter's vote on each of its products by the categories of its other products.
+def _ballots(lines: DataFrame, voter: Sequence[str], candidates: DataFrame, size: int) -> DataFrame:
+    """Each product of each voter, with the voter's ``tally`` of labelled products per category.
 
-    A product meets the voter's tally per category, never its other products one by one.
+    A product meets the tally as one array, never the voter's other products one by one.
     """
+    held = [*voter, "product_id"]
     holdings = materialize(
-        lines.select(*voter, "product_id").distinct().join(labels, "product_id", "left")
+        spread(lines.select(*held).join(candidates, "product_id"), size, *held).distinct()
     )
-    tallies = materialize(
-        known(holdings, "known_category")
+    counts = (
+        spread(known(holdings, "known_category"), size, *voter)
         .groupBy(*voter, F.col("known_category").alias("category"))
         .agg(F.count("*").alias("in_category"))
-        .withColumn("labelled", F.sum("in_category").over(Window.partitionBy(*voter)))
     )
+    tallies = counts.groupBy(*voter).agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "in_category"))).alias("tally"),
+        F.sum("in_category").alias("labelled"),
+    )
+    box = F.pmod(F.xxhash64(*voter), F.col("boxes")).alias("box")
+    return (
+        spread(holdings, size, *voter)
+        .join(tallies, list(voter))
+        .select("product_id", box, "known_category", "tally", "labelled")
+    )
+
+
+def _votes(ballots: DataFrame, size: int) -> DataFrame:
+    """Split each ballot by the categories of the voter's other products, and add up the parts."""
     is_own_category = F.col("known_category").eqNullSafe(F.col("category"))
     others = F.col("in_category") - is_own_category.cast("int")
     all_others = F.col("labelled") - F.isnotnull("known_category").cast("int")
-    return (
-        holdings.join(tallies, list(voter))
+    per_box = (
+        spread(ballots, size, "product_id", "box")
+        .select("*", F.explode("tally").alias("category", "in_category"))
         .where(others > 0)
-        .select("product_id", "category", (others / all_others).alias("vote"))
+        .groupBy("product_id", "box", "category")
+        .agg(F.sum(others / all_others).alias("vote"))
+    )
+    return (
+        spread(per_box, size, "product_id")
+        .groupBy("product_id", "category")
+        .agg(F.sum("vote").alias("vote"))
+        .withColumn("share", F.col("vote") / F.sum("vote").over(Window.partitionBy("product_id")))
     )
