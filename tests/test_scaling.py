@@ -102,3 +102,13 @@ def test_the_tasks_that_count_category_votes_follow_the_input(spark, messy, monk
     width = max(17, spark.sparkContext.defaultParallelism)
     assert (["product_id", "box"], width) in shuffles(*written)
     assert ["product_id", "category"] not in [keys for keys, _ in shuffles(*written)]
+
+
+def test_item_sales_shuffle_the_lines_once_unless_a_day_is_crowded(
+    spark, messy, monkeypatch, written
+):
+    gathered = rows_of(QUERIES["item_sales"](spark, messy))
+    assert [keys for keys, _ in shuffles(*written) if "date" in keys] == [sizing.DAY]
+    monkeypatch.setattr(sizing, "CROWDED_TASKS", 20 / sizing.ROWS_PER_TASK)
+    assert_rows(QUERIES["item_sales"](spark, messy), gathered)
+    assert any("item_id" in keys for keys, _ in shuffles(*written))

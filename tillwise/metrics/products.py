@@ -11,11 +11,13 @@ from tillwise.functions.channels import is_online
 from tillwise.functions.dates import in_year_ending, year_before
 from tillwise.functions.growth import GROWTH_FACTOR, PERIOD_DAYS, is_growing, period_sales
 from tillwise.functions.money import total
-from tillwise.operators.aggregates import latest_date, line_totals
+from tillwise.operators.aggregates import latest_date, line_totals, stack
 from tillwise.operators.baskets import Baskets
 from tillwise.operators.catalog import id_column, with_weighted_attributes
 from tillwise.operators.filters import known
 from tillwise.operators.ranking import in_top_fraction, ranked
+from tillwise.operators.sizing import DAY, Days
+from tillwise.runtime.scratch import materialize
 
 # Published labels of the product groups, in the order in which they apply.
 NOT_PURCHASED = "未購買"
@@ -47,8 +49,30 @@ def item_lines(lines: DataFrame, catalog: DataFrame) -> DataFrame:
 
 def item_sales(lines: DataFrame, item: str) -> DataFrame:
     """Sales, distinct orders and distinct buyers of `item_lines` per day, channel and ``item``."""
-    channelled = known(lines, id_column(item)).withColumn("is_online", is_online())
-    return line_totals(channelled, "date", "is_online", id_column(item))
+    return sales_per_item(lines, [item])[item]
+
+
+def sales_per_item(lines: DataFrame, items: Sequence[str]) -> dict[str, DataFrame]:
+    """`item_sales` for each of ``items``, all from one shuffle of the lines.
+
+    A day's totals are finished where its lines are gathered. Only a crowded day is dealt out by
+    order and buyer instead.
+    """
+    channelled = lines.withColumn("is_online", is_online())
+    days = Days.of(channelled, F.lit(2 * len(items)))
+    ids = F.posexplode(F.array(*map(id_column, items))).alias("item", "item_id")
+    totals = stack(
+        line_totals(known(part.select("*", ids), "item_id"), *DAY, "item", "item_id")
+        for part in days.split(channelled)
+    )
+    if len(items) > 1:
+        totals = materialize(totals)
+    return {
+        item: totals.where(F.col("item") == number)
+        .drop("item")
+        .withColumnRenamed("item_id", id_column(item))
+        for number, item in enumerate(items)
+    }
 
 
 def item_concurrent(baskets: Baskets, item: str) -> DataFrame:

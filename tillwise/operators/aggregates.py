@@ -48,13 +48,17 @@ def line_totals(lines: DataFrame, *keys: str) -> DataFrame:
 
     Each line is grouped once by order and once by buyer, which spreads a hot key over all tasks.
     The sales ride along with the buyers, where two ``count_distinct`` would shuffle a third copy.
+    Lines that are already partitioned by some of ``keys`` are not shuffled at all.
     """
-    by_buyer = F.grouping("order_id") == 1
+    by_buyer = F.col("by_buyer")
     return (
-        lines.groupingSets(
-            [[*keys, "order_id"], [*keys, "member_id"]], *keys, "order_id", "member_id"
+        lines.withColumn("by_buyer", F.explode(F.lit([False, True])))
+        .groupBy(
+            *keys,
+            F.when(~by_buyer, F.col("order_id")).alias("order_id"),
+            F.when(by_buyer, F.col("member_id")).alias("member_id"),
         )
-        .agg(F.when(by_buyer, F.sum("sales")).alias("sales"))
+        .agg(F.sum(F.when(by_buyer, F.col("sales"))).alias("sales"))
         .groupBy(*keys)
         .agg(
             total("sales").alias("sales"),

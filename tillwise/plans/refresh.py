@@ -131,7 +131,7 @@ def _item_tables(data: Dataset, metrics: Sequence[str]) -> dict[str, DataFrame]:
     builders = {}
     if "item_sales" in metrics:
         lines = materialize(lines)
-        builders["item_sales"] = partial(products.item_sales, lines)
+        builders["item_sales"] = products.sales_per_item(lines, data.items).get
     if "item_concurrent" in metrics:
         baskets = Baskets.of(basket_lines(lines), [id_column(item) for item in data.items])
         builders["item_concurrent"] = partial(products.item_concurrent, baskets.stored())
