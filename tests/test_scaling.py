@@ -112,3 +112,18 @@ def test_item_sales_shuffle_the_lines_once_unless_a_day_is_crowded(
     monkeypatch.setattr(sizing, "CROWDED_TASKS", 20 / sizing.ROWS_PER_TASK)
     assert_rows(QUERIES["item_sales"](spark, messy), gathered)
     assert any("item_id" in keys for keys, _ in shuffles(*written))
+
+
+@pytest.mark.parametrize("is_crowded", [False, True])
+def test_daily_pairs_are_shuffled_only_on_crowded_days(spark, messy, monkeypatch, is_crowded):
+    if is_crowded:
+        monkeypatch.setattr(sizing, "CROWDED_TASKS", 2 / sizing.ROWS_PER_TASK)
+    baskets = Baskets.of(basket_lines(load(spark, messy).lines), block_size=3)
+    expected = Counter(
+        (*key[:2], *pair)
+        for key, items in brute.baskets(messy).items()
+        for pair in combinations(sorted(items), 2)
+    )
+    pairs = item_concurrent(baskets, "product")
+    assert any("item_1" in keys for keys, _ in shuffles(physical_plan(pairs))) == is_crowded
+    assert_rows(pairs, [(*key, orders) for key, orders in expected.items()])
