@@ -127,3 +127,15 @@ def test_daily_pairs_are_shuffled_only_on_crowded_days(spark, messy, monkeypatch
     pairs = item_concurrent(baskets, "product")
     assert any("item_1" in keys for keys, _ in shuffles(physical_plan(pairs))) == is_crowded
     assert_rows(pairs, [(*key, orders) for key, orders in expected.items()])
+
+
+def test_a_batch_of_lines_is_totalled_where_its_days_are_gathered(
+    spark, messy, tmp_path, results, written
+):
+    data, landing = load(spark, messy), FolderSource(spark, str(tmp_path / "landing"))
+    data.lines.write.parquet(landing.path("purchase_record"))
+    live = products.item_sales(Streams(landing).lines(), data.catalog, data.items, Layout("year"))
+    totals = live.catch_up(results)
+    found = [keys for keys, _ in shuffles(*written)]
+    assert sizing.DAY in found and not any("item_id" in keys for keys in found)
+    assert_rows(totals, rows_of(QUERIES["item_sales"](spark, messy)))

@@ -69,5 +69,9 @@ def by_item(rows: DataFrame, items: Sequence[str]) -> DataFrame:
         return by_item(rows, ITEMS).where(F.lit(False))
     ids = [id_column(item) for item in ITEMS]
     others = [name for name in rows.columns if name not in ids]
-    values = [F.col(id_column(item)).alias(item) for item in items]
-    return known(rows.unpivot(others, values, "item", "item_id"), "item_id")
+    values = [
+        F.struct(F.lit(item).alias("item"), F.col(id_column(item)).alias("item_id"))
+        for item in items
+    ]
+    # Unlike unpivot, this keeps the partitioning of the rows.
+    return known(rows.select(*others, F.inline(F.array(*values))), "item_id")

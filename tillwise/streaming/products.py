@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwise.functions.channels import is_online
 from tillwise.metrics.products import item_lines
-from tillwise.operators.aggregates import stack
+from tillwise.operators.aggregates import add_up, stack
 from tillwise.operators.baskets import BASKET, Baskets, basket_lines
 from tillwise.operators.catalog import by_item, checked_items
 from tillwise.operators.filters import known
+from tillwise.operators.sizing import DAY, Days
 from tillwise.runtime.scratch import materialize
 from tillwise.sinks.base import schema_of
 from tillwise.sinks.folder import Draft
@@ -38,25 +39,29 @@ def item_sales(
     table = Table("item_sales", schema, by_date("date", layout.grain))
     seen = Table("item_sales_lines", described(lines).drop("sales").schema, table.partition_by)
 
-    def first_sightings(batch: DataFrame, stored: DataFrame, who: str, count: str) -> DataFrame:
-        sightings = with_earlier(known(batch, who), stored, ["date", "is_online", who])
-        return (
+    def increments(sightings: DataFrame) -> DataFrame:
+        """Each sighting has an order or a buyer, and the new ones of orders bring the sales."""
+        is_first = F.every("is_new")
+        firsts = (
             by_item(sightings, items)
-            .groupBy(*keys, who)
-            .agg(F.every("is_new").cast("long").alias(count))
-            .drop(who)
+            .groupBy(*keys, "order_id", "member_id")
+            .agg(
+                F.sum("sales").alias("sales"),
+                (is_first & F.isnotnull("order_id")).cast("long").alias("orders"),
+                (is_first & F.isnotnull("member_id")).cast("long").alias("buyers_count"),
+            )
         )
+        return add_up([firsts.drop("order_id", "member_id")], keys)
 
     def merge(batch: DataFrame, draft: Draft) -> None:
         batch = materialize(described(batch))
         partitions = draft.base.partitions_of(table.name, batch)
         stored = draft.base.read(seen.name, partitions)
-        increments = [
-            by_item(batch, items).select(*keys, "sales"),
-            first_sightings(batch, stored, "order_id", "orders"),
-            first_sightings(batch, stored, "member_id", "buyers_count"),
-        ]
-        accumulate(draft, table.name, partitions, stack(increments), keys)
+        of_orders = with_earlier(batch, stored, [*DAY, "order_id"]).drop("member_id")
+        of_buyers = with_earlier(known(batch, "member_id"), stored, [*DAY, "member_id"])
+        sightings = stack([of_orders, of_buyers.drop("order_id", "sales")])
+        parts = Days.of(batch, F.lit(2 * len(items))).split(sightings)
+        accumulate(draft, table.name, partitions, stack(map(increments, parts)), keys)
         draft.append(seen.name, batch.drop("sales"))
 
     return LiveTable(table, lines, merge, [seen])
