@@ -139,3 +139,13 @@ def test_a_batch_of_lines_is_totalled_where_its_days_are_gathered(
     found = [keys for keys, _ in shuffles(*written)]
     assert sizing.DAY in found and not any("item_id" in keys for keys in found)
     assert_rows(totals, rows_of(QUERIES["item_sales"](spark, messy)))
+
+
+def test_the_tasks_that_count_and_rank_partners_follow_the_pairs(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 10)
+    lines = [{"order_id": 1, "product_id": product} for product in range(20)]
+    best = QUERIES["bought_together"](spark, write_tables(tmp_path, purchase_record=lines))
+    found, cores = shuffles(physical_plan(best)), spark.sparkContext.defaultParallelism
+    assert (["item_1", "item_2"], max(19, cores)) in found
+    assert (["product_id"], max(38, cores)) in found
+    assert len(rows_of(best)) == 20 * 5
