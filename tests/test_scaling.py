@@ -149,3 +149,10 @@ def test_the_tasks_that_count_and_rank_partners_follow_the_pairs(spark, tmp_path
     assert (["item_1", "item_2"], max(19, cores)) in found
     assert (["product_id"], max(38, cores)) in found
     assert len(rows_of(best)) == 20 * 5
+
+
+def test_pairs_of_items_join_the_catalog_once(spark, tmp_path, written):
+    lines = [{"order_id": 1, "product_id": product} for product in (1, 2)]
+    folder = write_tables(tmp_path, purchase_record=lines, product_item=[{"item": "product"}])
+    assert len(rows_of(QUERIES["item_concurrent"](spark, folder))) == 1
+    assert sum("Join [product_id#" in plan for plan in written) == 1
