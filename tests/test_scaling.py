@@ -156,3 +156,10 @@ def test_pairs_of_items_join_the_catalog_once(spark, tmp_path, written):
     folder = write_tables(tmp_path, purchase_record=lines, product_item=[{"item": "product"}])
     assert len(rows_of(QUERIES["item_concurrent"](spark, folder))) == 1
     assert sum("Join [product_id#" in plan for plan in written) == 1
+
+
+def test_recommendations_are_struck_out_and_ranked_in_one_shuffle(spark, messy, written):
+    QUERIES["product_recommendations"](spark, messy)
+    searches = [plan for plan in written if "explode(sequence(" in plan]
+    by_buyer = [keys for keys, _ in shuffles(*searches) if keys[0] == "member_id" and len(keys) < 3]
+    assert by_buyer == [["member_id"]] * 2

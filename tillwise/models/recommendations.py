@@ -1,6 +1,6 @@
 """Products to recommend to each buyer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwise.functions.scores import settled
@@ -10,6 +10,7 @@ from tillwise.operators.catalog import product_categories
 from tillwise.operators.expansion import repeat_rows
 from tillwise.operators.filters import known
 from tillwise.operators.ranking import ranked, top_per_group
+from tillwise.operators.sizing import spread
 from tillwise.runtime.scratch import materialize
 
 HELD_OUT_DAYS = 90
@@ -37,18 +38,20 @@ def product_recommendations(
     owned = purchases.where(F.col("since") <= cutoff).select(*_PURCHASE)
     bought_later = purchases.where(F.col("since") > cutoff).select(*_PURCHASE, "since")
     products = _shelved_products(owned, catalog)
-    popular = materialize(_best_unowned(owned, products.withColumn("shelf", F.lit(0)), count))
-    liked = _best_unowned(owned, products, count)
-
     shelves = products.groupBy("shelf").agg(F.sum("buyers").alias("shelf_buyers"))
+    products = materialize(products.join(shelves, "shelf"))
     own_taste = F.coalesce("owned", F.lit(0)) / F.col("shelf_buyers")
     common_taste = PRIOR_PURCHASES / overall(products, F.sum("buyers"))
+    score = settled(F.col("buyers") * (own_taste + common_taste))
+
+    popular = _best_unowned(owned, products.withColumn("shelf", F.lit(0)), count, F.col("buyers"))
+    liked = _best_unowned(owned, products, count, score)
     scored = (
         stack([liked, popular])
         .distinct()
-        .join(materialize(products.join(shelves, "shelf")), "product_id")
+        .join(products, "product_id")
         .join(_owned_per_shelf(owned, products), ["member_id", "shelf"], "left")
-        .withColumn("score", settled(F.col("buyers") * (own_taste + common_taste)))
+        .withColumn("score", score)
     )
     best = top_per_group(scored, ["member_id"], [F.desc("score"), F.asc("product_id")], count)
     return Backtest.of(
@@ -74,15 +77,25 @@ def _owned_per_shelf(owned: DataFrame, products: DataFrame) -> DataFrame:
     return shelved.groupBy("member_id", "shelf").agg(F.count("*").alias("owned"))
 
 
-def _best_unowned(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Who owns n products of a shelf finds ``count`` new ones within its first n + ``count``."""
+def _best_unowned(owned: DataFrame, products: DataFrame, count: int, merit: Column) -> DataFrame:
+    """Each buyer's ``count`` new products of most ``merit``, which on a shelf follows ``buyers``.
+
+    Who owns n products of a shelf finds ``count`` new ones within its first n + ``count``. One
+    shuffle by buyer both strikes out the owned ones and ranks the rest.
+    """
     in_order = ranked(products, [F.desc("buyers"), F.asc("product_id")], ["shelf"])
-    places = materialize(in_order.select("product_id", "shelf", (F.col("rank") - 1).alias("place")))
-    depths = _owned_per_shelf(owned, products).withColumn("depth", F.col("owned") + count)
+    places = materialize(in_order.select(*products.columns, (F.col("rank") - 1).alias("place")))
+    depths = materialize(
+        _owned_per_shelf(owned, products).withColumn("depth", F.col("owned") + count)
+    )
+    offered = repeat_rows(depths, times="depth", index="place").join(places, ["shelf", "place"])
+    entries = [offered.select(*_PURCHASE, merit.alias("merit")), owned.withColumn("had", F.lit(1))]
+    size = depths.agg(F.sum(F.col("depth") + F.col("owned"))).first()[0] or 0
     unowned = (
-        repeat_rows(depths, times="depth", index="place")
-        .join(places, ["shelf", "place"])
-        .join(owned, _PURCHASE, "left_anti")
+        spread(stack(entries), size, "member_id")
+        .groupBy(*_PURCHASE)
+        .agg(F.max("merit").alias("merit"), F.max("had").alias("had"))
+        .where(F.isnull("had"))
     )
-    best = top_per_group(unowned, ["member_id", "shelf"], [F.asc("place")], count)
-    return best.select(*_PURCHASE)
+    best = top_per_group(unowned, ["member_id"], [F.desc("merit"), F.asc("product_id")], count)
+    return materialize(best.select(*_PURCHASE))
