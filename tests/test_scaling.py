@@ -163,3 +163,11 @@ def test_recommendations_are_struck_out_and_ranked_in_one_shuffle(spark, messy,
     searches = [plan for plan in written if "explode(sequence(" in plan]
     by_buyer = [keys for keys, _ in shuffles(*searches) if keys[0] == "member_id" and len(keys) < 3]
     assert by_buyer == [["member_id"]] * 2
+
+
+def test_the_tasks_of_the_demographic_cube_follow_the_orders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 1)
+    orders = [{"member_id": member} for member in range(1000)]
+    cube = QUERIES["demographic_cube"](spark, write_tables(tmp_path, order_record=orders))
+    found = shuffles(physical_plan(cube))
+    assert (["member_id", "date"], 1000) in found and (["member_id"], 16_000) in found

@@ -28,8 +28,15 @@ def member_revenue_info(
 
     A buyer without a profile or gender is left out; an unknown age is a band of its own, null.
     """
+    return with_demographics(member_days(orders), members, new_member_days)
+
+
+def with_demographics(
+    days: DataFrame, members: DataFrame, new_member_days: int = NEW_MEMBER_DAYS
+) -> DataFrame:
+    """`member_revenue_info` from `member_days`."""
     return (
-        known(with_profile(member_days(orders), members), "gender")
+        known(with_profile(days, members), "gender")
         .withColumn("age_group", age_band(age_on()))
         .withColumn("is_new_member", is_new_member(days_since_registration(), new_member_days))
         .groupBy("date", "is_online", "member_id", *DEMOGRAPHICS)

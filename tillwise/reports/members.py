@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwise.functions.dates import month_of, months_apart
 from tillwise.functions.members import NEW_MEMBER_DAYS, days_since_registration
 from tillwise.functions.money import TOTAL, ratio, total
-from tillwise.metrics.members import DEMOGRAPHICS, member_revenue_info
+from tillwise.metrics.members import DEMOGRAPHICS, with_demographics
+from tillwise.metrics.revenue import member_days
 from tillwise.operators.aggregates import (
     count_copies,
     order_measures,
@@ -16,6 +17,7 @@ from tillwise.operators.aggregates import (
 )
 from tillwise.operators.filters import known, traceable_orders
 from tillwise.operators.ranking import running_totals
+from tillwise.operators.sizing import spread
 from tillwise.operators.windows import so_far
 from tillwise.runtime.scratch import materialize
 
@@ -26,18 +28,23 @@ def demographic_cube(orders: DataFrame, members: DataFrame) -> DataFrame:
     """Revenue, orders and distinct members for all 16 cuts by channel, gender, age and newness.
 
     The bits of ``rolled_up`` say which of the four, in that order, a row is not grouped by.
+    Each member is rolled up in one task, so members are then simply counted.
     """
-    cuts = ["is_online", *DEMOGRAPHICS]
+    cuts, size = ["is_online", *DEMOGRAPHICS], orders.count()
+    subsets = list(range(2 ** len(cuts)))
+    grouped = [
+        F.when(F.bit_get("rolled_up", F.lit(bit)) == 0, F.col(name)).alias(name)
+        for bit, name in enumerate(reversed(cuts))
+    ]
+    days = member_days(spread(orders, size, "member_id", "date"))
+    cells = with_demographics(spread(days, size, "member_id"), members).groupBy("member_id", *cuts)
     return (
-        member_revenue_info(orders, members)
-        .groupBy("member_id", *cuts)
+        spread(cells.agg(*summed_order_measures()), size * len(subsets), "member_id")
+        .withColumn("rolled_up", F.explode(F.lit(subsets)))
+        .groupBy("member_id", "rolled_up", *grouped)
         .agg(*summed_order_measures())
-        .cube(*cuts)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *summed_order_measures(),
-            F.count_distinct("member_id").alias("members"),
-        )
+        .groupBy("rolled_up", *cuts)
+        .agg(*summed_order_measures(), F.count("member_id").alias("members"))
         .select("rolled_up", *cuts, "revenue", "orders", "members")
     )
 
