@@ -1,7 +1,8 @@
 """Look at the plans that Spark makes, and change the conditions under which they run."""
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,21 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows all the jobs of ``action`` write to shuffles."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    scheduler, tracker = context._jsc.sc(), context.statusTracker()
+    scheduler.listenerBus().waitUntilEmpty()
+    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    return sum(scheduler.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+
+
 def lose_executor(spark: SparkSession) -> None:
     """Forget all shuffle output and cached blocks, as Spark does when an executor dies."""
     environment = spark._jvm.org.apache.spark.SparkEnv.get()
