@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of
-from tests.support.plans import physical_plan
+from tests.support.plans import physical_plan, rows_shuffled, settings
 from tests.support.tables import duck, write_tables
 from tillwise.definitions import sql_definition
 from tillwise.errors import (
@@ -21,6 +21,8 @@ from tillwise.sinks.folder import Draft
 from tillwise.sources.dataset import load
 
 SOME = ["revenue_overview", "member_order_interval"]
+BY_MEMBER = ["region_revenue", "member_revenue_info", "member_order_interval"]
+NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
 def in_folders(home, *names: str) -> dict:
@@ -158,3 +160,40 @@ def test_baskets_are_gathered_once_and_the_overview_is_computed_once(
     (gathering,) = (plan for plan in plans if "collect_list(struct(product_id" in plan)
     assert len(data.items) == 4 and gathering.count("Exchange hashpartitioning(date") == 1
     assert sum("Window" in plan for plan in plans) == 1
+
+
+def test_a_stopped_refresh_does_not_prepare_the_tables_it_never_reached(
+    spark, tmp_path, results, monkeypatch
+):
+    def stop_after_one(tables, *_):
+        tables["revenue_overview"].count()
+        raise KeyboardInterrupt
+
+    def run() -> None:
+        with pytest.raises(KeyboardInterrupt):
+            refresh(data, results)
+
+    rows = [{"order_id": number, "member_id": number} for number in range(1000)]
+    data = load(spark, write_tables(tmp_path, order_record=rows, purchase_record=rows))
+    monkeypatch.setattr(results, "replace_tables", stop_after_one)
+    assert 0 < rows_shuffled(spark, run) < len(rows) / 10
+
+
+def test_the_metrics_by_member_share_their_shuffles_of_the_orders(spark, tmp_path, results):
+    orders = [
+        {"member_id": member_id, "date": f"2023-{month:02}-{day:02}"}
+        for member_id in range(5)
+        for month in range(1, 13)
+        for day in range(1, 29)
+    ]
+    profiles = [{"member_id": n, "city": "Town", "region": "North"} for n in range(2)]
+    data = load(spark, write_tables(tmp_path, order_record=orders, member_info=profiles))
+    with settings(spark, NO_BROADCASTS):
+        assert 0 < rows_shuffled(spark, lambda: refresh(data, results, BY_MEMBER)) < 3 * len(orders)
+
+
+def test_the_metrics_by_member_are_right_together_and_leave_nothing_held(spark, messy, results):
+    held = set(spark._jsc.getPersistentRDDs())
+    for name in refresh(load(spark, messy), results, BY_MEMBER):
+        assert_matches_sql(results.read(name), sql_definition(getattr(metrics, name)), messy)
+    assert set(spark._jsc.getPersistentRDDs()) <= held

@@ -11,7 +11,7 @@ from tillwise.functions.members import (
     days_since_registration,
     is_new_member,
 )
-from tillwise.metrics.revenue import SITE_DAY, member_days
+from tillwise.metrics.revenue import SITE_DAY, member_days, member_site_days
 from tillwise.operators.aggregates import add_up, count_copies, summed_order_measures
 from tillwise.operators.expansion import repeat_rows
 from tillwise.operators.filters import known, member_orders
@@ -22,13 +22,16 @@ DEMOGRAPHICS = ["gender", "age_group", "is_new_member"]
 
 
 def member_revenue_info(
-    orders: DataFrame, members: DataFrame, new_member_days: int = NEW_MEMBER_DAYS
+    orders: DataFrame,
+    members: DataFrame,
+    new_member_days: int = NEW_MEMBER_DAYS,
+    site_days: DataFrame | None = None,
 ) -> DataFrame:
     """Daily spend per member and channel, with gender, age band and newness as of the order.
 
     A buyer without a profile or gender is left out; an unknown age is a band of its own, null.
     """
-    return with_demographics(member_days(orders), members, new_member_days)
+    return with_demographics(member_days(orders, site_days), members, new_member_days)
 
 
 def with_demographics(
@@ -51,7 +54,7 @@ def with_profile(rows: DataFrame, members: DataFrame) -> DataFrame:
     return rows.join(profiles, "member_id", "left")
 
 
-def member_order_interval(orders: DataFrame) -> DataFrame:
+def member_order_interval(orders: DataFrame, site_days: DataFrame | None = None) -> DataFrame:
     """For every member order, the days since the member's last one, overall and on that site.
 
     Only the first order of a day and site can be more than 0 days after another. So the windows
@@ -60,7 +63,10 @@ def member_order_interval(orders: DataFrame) -> DataFrame:
     is_first = F.col("position") == 0
     overall = F.when(is_first, F.datediff("date", "previous_date")).otherwise(0)
     on_site = F.when(is_first, F.datediff("date", "previous_site_date")).otherwise(0)
-    return repeat_rows(order_day_gaps(orders), "order_rows", "position").select(
+    gaps, is_single = order_day_gaps(orders, site_days), F.col("order_rows") == 1
+    singles = gaps.where(is_single).withColumn("position", F.lit(0))
+    repeated = repeat_rows(gaps.where(~is_single), "order_rows", "position")
+    return singles.unionByName(repeated).select(
         *SITE_DAY,
         "member_id",
         F.when(_has_history(), overall).alias("interval_all"),
@@ -68,17 +74,13 @@ def member_order_interval(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_day_gaps(orders: DataFrame) -> DataFrame:
+def order_day_gaps(orders: DataFrame, site_days: DataFrame | None = None) -> DataFrame:
     """Per member, day and site: the ``order_rows``, and the dates of the orders before the first.
 
     A member's orders of one day follow each other by order id and then by site. Rows with a null
     key stay, and have no order before them.
     """
-    days = (
-        member_orders(orders)
-        .groupBy("member_id", *SITE_DAY)
-        .agg(F.count("*").alias("order_rows"), F.min("order_id").alias("first_order"))
-    )
+    days = member_site_days(orders) if site_days is None else site_days
     history = Window.partitionBy("member_id").orderBy(
         *map(F.asc_nulls_last, ["date", "first_order", "website_name"])
     )

@@ -56,12 +56,15 @@ def with_member_count(site_days: DataFrame) -> DataFrame:
     return site_days.withColumn("member_count", registered)
 
 
-def region_revenue(orders: DataFrame, members: DataFrame) -> DataFrame:
+def region_revenue(
+    orders: DataFrame, members: DataFrame, site_days: DataFrame | None = None
+) -> DataFrame:
     """Daily member revenue and orders by shipping address and by the buyer's home address.
 
     ``type`` tells the two views apart; summing across it counts orders twice.
     """
-    return stack([revenue_by_shipping_address(orders), revenue_by_home_address(orders, members)])
+    at_home = revenue_by_home_address(orders, members, site_days)
+    return stack([revenue_by_shipping_address(orders), at_home])
 
 
 def revenue_by_shipping_address(orders: DataFrame) -> DataFrame:
@@ -70,24 +73,38 @@ def revenue_by_shipping_address(orders: DataFrame) -> DataFrame:
     return revenue_and_orders(shipped, *PLACE_DAY).withColumn("type", F.lit("shipping"))
 
 
-def revenue_by_home_address(orders: DataFrame, members: DataFrame) -> DataFrame:
+def revenue_by_home_address(
+    orders: DataFrame, members: DataFrame, site_days: DataFrame | None = None
+) -> DataFrame:
     """The ``member`` half of `region_revenue`. Orders of former members are not in it."""
     return (
-        with_home_address(member_days(orders), members)
+        with_home_address(member_days(orders, site_days), members)
         .groupBy(*PLACE_DAY)
         .agg(*summed_order_measures(F.col("copies")))
         .withColumn("type", F.lit("member"))
     )
 
 
-def member_days(orders: DataFrame) -> DataFrame:
+def member_site_days(orders: DataFrame) -> DataFrame:
+    """Member revenue, orders, ``order_rows`` and ``first_order`` per buyer, day and site.
+
+    Null keys form groups too. The metrics by member take this as ``site_days``; once it is
+    partitioned by ``member_id``, none of them shuffles the orders by member again.
+    """
+    rows, first = F.count("*").alias("order_rows"), F.min("order_id").alias("first_order")
+    return member_orders(orders).groupBy("member_id", *SITE_DAY).agg(rows, first, *order_measures())
+
+
+def member_days(orders: DataFrame, site_days: DataFrame | None = None) -> DataFrame:
     """Member revenue and orders per buyer, day and channel; unknown buyers form one.
 
     However busy a member is, this leaves two rows a day at most, which is why joins and windows
-    by member start from it.
+    by member start from it. It is summed from the orders' `member_site_days`, if those are given.
     """
-    dated = known(member_orders(orders), "date")
-    return dated.groupBy("member_id", "date", is_online()).agg(*order_measures())
+    keys = ["member_id", "date", is_online()]
+    if site_days is not None:
+        return known(site_days, "date").groupBy(*keys).agg(*summed_order_measures())
+    return known(member_orders(orders), "date").groupBy(*keys).agg(*order_measures())
 
 
 def home_addresses(members: DataFrame) -> DataFrame:
@@ -98,8 +115,12 @@ def home_addresses(members: DataFrame) -> DataFrame:
 
 def with_home_address(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Each row once per home address of its member. Members without an id take rows without one."""
-    lives_there = F.col("member_id").eqNullSafe(F.col("resident"))
-    return rows.join(home_addresses(members), lives_there).drop("resident")
+    homes, member, resident = home_addresses(members), F.col("member_id"), F.col("resident")
+    # A null-safe join would shuffle even rows that are already partitioned by member.
+    nameless = rows.where(member.isNull()).join(
+        homes.where(resident.isNull()), member.eqNullSafe(resident)
+    )
+    return rows.join(homes, member == resident).union(nameless).drop("resident")
 
 
 def source_revenue(orders: DataFrame) -> DataFrame:

@@ -30,7 +30,9 @@ def rosters(
     is_text = isinstance(counts.schema[id_column].dataType, StringType)
     value = F.col(id_column)
     entry = F.to_json(value.cast("variant")) if is_text else value.cast("string")
-    pieces = counts.groupBy(*keys, id_range.alias("_range")).agg(
+    # Plain rows are cheaper to shuffle than partial lists of texts.
+    ranges = counts.withColumn("_range", id_range).repartition(*keys, "_range")
+    pieces = ranges.groupBy(*keys, "_range").agg(
         *(
             F.concat_ws(SEPARATOR, _in_order(id_column, _repeated(entry, count))).alias(name)
             for name, count in lists.items()
