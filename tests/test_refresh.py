@@ -14,6 +14,7 @@ from tillwise.errors import (
     UnknownTenantError,
 )
 from tillwise.metrics import queries as metrics
+from tillwise.operators import sizing
 from tillwise.plans.queries import refresh_all
 from tillwise.plans.refresh import METRICS, item_table, refresh, refresh_tenant, refresh_tenants
 from tillwise.plans.tenants import Tenants
@@ -22,6 +23,7 @@ from tillwise.sources.dataset import load
 
 SOME = ["revenue_overview", "member_order_interval"]
 BY_MEMBER = ["region_revenue", "member_revenue_info", "member_order_interval"]
+BY_ITEM = ["item_sales", "item_concurrent"]
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
 
@@ -197,3 +199,40 @@ def test_the_metrics_by_member_are_right_together_and_leave_nothing_held(spark,
     for name in refresh(load(spark, messy), results, BY_MEMBER):
         assert_matches_sql(results.read(name), sql_definition(getattr(metrics, name)), messy)
     assert set(spark._jsc.getPersistentRDDs()) <= held
+
+
+def test_sales_and_pairs_share_one_shuffle_of_the_lines(spark, tmp_path, results):
+    lines = [{"order_id": number // 3, "product_id": number % 7} for number in range(1500)]
+    catalog = [{"product_id": n, "brand_id": n, "category_id": n % 3} for n in range(7)]
+    data = load(spark, write_tables(tmp_path, purchase_record=lines, product_info=catalog))
+    with settings(spark, NO_BROADCASTS):
+        assert 0 < rows_shuffled(spark, lambda: refresh(data, results, BY_ITEM)) < 1.1 * len(lines)
+
+
+@pytest.mark.parametrize("rows_per_task", [200, sizing.ROWS_PER_TASK])
+def test_sales_and_pairs_are_whole_on_days_crowded_by_lines_or_by_pairs(
+    spark, tmp_path, results, monkeypatch, rows_per_task
+):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", rows_per_task)
+    orders = {
+        "2024-01-01": [1, 1, 1, 2, 2, None, None],
+        "2024-01-02": [number // 2 for number in range(120)],
+        "2024-01-03": [1] * 90 + [2, 2],
+        None: [1, 1],
+    }
+    lines = [
+        {"date": day, "order_id": order, "product_id": n % 80, "member_id": n % 3 or None}
+        for day, ids in orders.items()
+        for n, order in enumerate(ids)
+    ]
+    lines += [{"date": day, "website_name": "0", "product_id": n} for day in orders for n in (1, 2)]
+    catalog = [{"product_id": n % 70, "brand_id": n % 7, "category_id": n % 4} for n in range(75)]
+    folder = write_tables(tmp_path, purchase_record=lines, product_info=catalog + catalog[:2])
+    data = load(spark, folder)
+    refresh(data, results, BY_ITEM)
+    with duck(folder) as connection:
+        for metric in BY_ITEM:
+            rows = connection.sql(sql_definition(getattr(metrics, metric))).fetchall()
+            for item in data.items:
+                expected = [row[1:] for row in rows if row[0] == item]
+                assert_rows(results.read(item_table(metric, item)), expected)

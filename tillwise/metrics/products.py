@@ -1,23 +1,23 @@
 """Sales and bought-together counts per product dimension, and the four product groups."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwise.functions.channels import is_online
 from tillwise.functions.dates import in_year_ending, year_before
 from tillwise.functions.growth import GROWTH_FACTOR, PERIOD_DAYS, is_growing, period_sales
-from tillwise.functions.money import total
+from tillwise.functions.money import TOTAL, total
 from tillwise.operators.aggregates import latest_date, line_totals, stack
-from tillwise.operators.baskets import Baskets
+from tillwise.operators.baskets import BASKET, Baskets, basket_days
 from tillwise.operators.catalog import id_column, with_weighted_attributes
 from tillwise.operators.filters import known
 from tillwise.operators.ranking import in_top_fraction, ranked
 from tillwise.operators.sizing import DAY, Days
-from tillwise.runtime.scratch import materialize
+from tillwise.runtime.scratch import hold, materialize
 
 # Published labels of the product groups, in the order in which they apply.
 NOT_PURCHASED = "未購買"
@@ -27,6 +27,9 @@ NICHE = "小眾"
 
 HOT_FRACTION = Fraction(1, 5)
 
+# Gathered lines leave a task room for this many pairs a line. It has no effect on any result.
+PAIRS_PER_LINE = 8
+
 
 @dataclass(frozen=True)
 class GroupRules:
@@ -84,6 +87,44 @@ def item_concurrent(baskets: Baskets, item: str) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class DailyLines:
+    """`item_lines` gathered by day, from which the sales and pairs of every dimension follow.
+
+    ``paired`` is ``lines``, shuffled again only if its pairs need more tasks. The lines of days
+    with too many lines or pairs for one task are in neither, but in ``crowded``.
+    """
+
+    lines: DataFrame
+    paired: DataFrame
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(cls, lines: DataFrame, catalog: DataFrame) -> "DailyLines":
+        """Join and gather the lines, and `hold` them."""
+        channelled = product_lines(lines).withColumn("is_online", is_online())
+        by_lines = Days.of(channelled, F.lit(PAIRS_PER_LINE))
+        joined = _gathered_item_lines(channelled.drop("website_name"), catalog, by_lines)
+        # In this order, what the lines of a basket have in common is stored once.
+        held = hold(joined.sortWithinPartitions(*BASKET))
+        by_pairs = basket_days(held)
+        ordinary = held.where(~by_pairs.is_crowded)
+        days = replace(by_lines, crowded=by_lines.crowded + by_pairs.crowded)
+        return cls(
+            ordinary,
+            by_pairs.gather(held) if by_pairs.work > by_lines.work else ordinary,
+            item_lines(lines.where(days.is_crowded), catalog) if days.crowded else None,
+        )
+
+    def sales(self, item: str) -> DataFrame:
+        """`item_sales` of the days that are not crowded."""
+        return line_totals(known(self.lines, id_column(item)), *DAY, id_column(item))
+
+    def concurrent(self, item: str) -> DataFrame:
+        """`item_concurrent` of the days that are not crowded."""
+        return item_concurrent(Baskets.by_day(self.paired, [id_column(item)]), item)
+
+
 def product_group(
     lines: DataFrame, catalog: DataFrame, rules: GroupRules = GroupRules()
 ) -> DataFrame:
@@ -150,3 +191,31 @@ def product_years(
 def best_selling_first() -> list[Column]:
     """The order of products by sales. Ties go to the smaller id, so that reruns agree."""
     return [F.desc("sales"), F.asc("product_id")]
+
+
+def _gathered_item_lines(lines: DataFrame, catalog: DataFrame, days: Days) -> DataFrame:
+    """`item_lines` of the ordinary ``days``, for which the lines are shuffled by day alone.
+
+    A product's catalog entries are sent to each day on which it was sold. They meet its lines in
+    a window, as a join would shuffle both once more, by product.
+    """
+    dates = (F.collect_set(F.when(F.col("is_online") == on, F.col("date"))) for on in (False, True))
+    sold = lines.groupBy("product_id").agg(
+        F.map_from_arrays(F.lit([False, True]), F.array(*dates)).alias("days"),
+        F.lit(1).alias("weight"),
+    )
+    entry = F.struct(*catalog.drop("product_id").columns, "weight").alias("entry")
+    entries = (
+        with_weighted_attributes(sold, catalog, amounts=["weight"])
+        .select("product_id", entry, F.explode("days").alias("is_online", "dates"))
+        .select("product_id", "entry", "is_online", F.explode("dates").alias("date"))
+    )
+    same_product = Window.partitionBy(*DAY, "product_id")
+    return (
+        days.gather(stack([lines.select(*BASKET, "member_id", "product_id", "sales"), entries]))
+        .withColumn("entries", F.collect_list("entry").over(same_product))
+        .where(F.isnull("entry"))
+        .select(*lines.columns, F.inline("entries"))
+        .withColumn("sales", (F.col("sales") * F.col("weight")).cast(TOTAL))
+        .drop("weight")
+    )

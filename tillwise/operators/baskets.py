@@ -33,12 +33,19 @@ def basket_contents(lines: DataFrame, item: str = "product_id") -> DataFrame:
     return known(lines, item).select(*BASKET, item).distinct()
 
 
+def basket_days(lines: DataFrame) -> Days:
+    """The days of ``lines``, weighed by the most pairs that their baskets can make."""
+    sizes, size = known(lines, "order_id").groupBy(*BASKET).count(), F.col("count")
+    return Days.of(sizes, F.shiftright(size * (size - 1), 1))
+
+
 @dataclass(frozen=True)
 class BasketItems:
     """Distinct ``items`` as arrays: a row per ordinary basket, and per block of a huge one."""
 
     whole: DataFrame
     blocks: DataFrame | None
+    is_by_day: bool = False
 
     def stored(self) -> "BasketItems":
         """The same, computed once for several uses."""
@@ -69,7 +76,10 @@ class BasketItems:
         A day's baskets are shuffled, and their far more numerous pairs are counted where they
         arise. Only a crowded day shuffles its pairs, to share them among all tasks.
         """
-        tiles, keys = self._tiles(), [*DAY, "item_1", "item_2"]
+        keys = [*DAY, "item_1", "item_2"]
+        if self.is_by_day:
+            return self.pairs().groupBy(*keys).count()
+        tiles = self._tiles()
         days = Days.of(tiles, _pairs_per_tile())
         later_items = F.slice("items", F.col("position") + 2, F.size("items"))
         parts = [
@@ -99,6 +109,7 @@ class Baskets:
     ordinary: DataFrame
     huge: DataFrame | None
     block_size: int
+    is_by_day: bool = False
 
     @classmethod
     def of(
@@ -114,10 +125,16 @@ class Baskets:
         if not huge_keys.isEmpty():
             huge = materialize(lines.join(huge_keys, BASKET, "left_semi").distinct())
             lines = lines.join(huge_keys, BASKET, "left_anti")
-        listed, nulls = F.collect_list(F.struct(*items)), F.array(F.lit(None))
-        sets = (F.sort_array(F.array_except(listed[item], nulls)).alias(item) for item in items)
         # No basket is large any more, so plain rows are cheaper to shuffle than partial sets.
-        return cls(lines.repartition(*BASKET).groupBy(*BASKET).agg(*sets), huge, block_size)
+        return cls(_item_sets(lines.repartition(*BASKET), items), huge, block_size)
+
+    @classmethod
+    def by_day(cls, lines: DataFrame, items: Sequence[str]) -> "Baskets":
+        """The same without a shuffle, for lines that `basket_days` has gathered.
+
+        One task can pair a whole such day, so none of its baskets is cut into blocks.
+        """
+        return cls(_item_sets(known(lines, "order_id"), items), None, BLOCK_SIZE, is_by_day=True)
 
     def stored(self) -> "Baskets":
         """The same, computed once for several uses."""
@@ -127,7 +144,7 @@ class Baskets:
         """The distinct non-null values of the column ``item`` in each basket that has any."""
         whole = self.ordinary.where(F.size(item) > 0).select(*BASKET, F.col(item).alias("items"))
         if self.huge is None:
-            return BasketItems(whole, None)
+            return BasketItems(whole, None, self.is_by_day)
         contents = basket_contents(self.huge, item)
         needed = F.ceil(F.count("*") / self.block_size).alias("blocks")
         blocks = (
@@ -138,6 +155,12 @@ class Baskets:
         return BasketItems(whole, materialize(blocks))
 
 
+def _item_sets(lines: DataFrame, items: Sequence[str]) -> DataFrame:
+    listed, nulls = F.collect_list(F.struct(*items)), F.array(F.lit(None))
+    sets = (F.sort_array(F.array_except(listed[item], nulls)).alias(item) for item in items)
+    return lines.groupBy(*BASKET).agg(*sets)
+
+
 def _pairs_in_place(whole: DataFrame) -> DataFrame:
     later_items = F.slice("items", F.col("position") + 2, F.size("items"))
     return (

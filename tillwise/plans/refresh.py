@@ -149,16 +149,29 @@ def _overview_tables(data: Dataset, metrics: Sequence[str]) -> dict[str, DataFra
 
 
 def _item_tables(data: Dataset, metrics: Sequence[str]) -> dict[str, DataFrame]:
-    """All dimensions share the largest join of the refresh, and one gathering of the baskets."""
-    lines = materialize(products.item_lines(data.lines, data.catalog))
-    builders = {}
-    if "item_sales" in metrics:
-        builders["item_sales"] = products.sales_per_item(lines, data.items).get
-    if "item_concurrent" in metrics:
-        baskets = Baskets.of(basket_lines(lines), [id_column(item) for item in data.items])
-        builders["item_concurrent"] = partial(products.item_concurrent, baskets.stored())
+    """All dimensions share the largest join of the refresh, and both metrics one shuffle by day."""
+    if len(metrics) > 1:
+        daily = products.DailyLines.of(data.lines, data.catalog)
+        parts = [{"item_sales": daily.sales, "item_concurrent": daily.concurrent}]
+        if daily.crowded is not None:
+            parts.append(_item_builders(daily.crowded, data.items, metrics))
+    else:
+        parts = [_item_builders(products.item_lines(data.lines, data.catalog), data.items, metrics)]
     return {
-        item_table(metric, item): builders[metric](item)
+        item_table(metric, item): stack(builders[metric](item) for builders in parts)
         for item in data.items
         for metric in metrics
     }
+
+
+def _item_builders(
+    lines: DataFrame, items: Sequence[str], metrics: Sequence[str]
+) -> dict[str, Callable[[str], DataFrame]]:
+    """Each metric shuffles the lines its own way, once for all dimensions, on days of any size."""
+    lines, builders = materialize(lines), {}
+    if "item_sales" in metrics:
+        builders["item_sales"] = products.sales_per_item(lines, items).get
+    if "item_concurrent" in metrics:
+        baskets = Baskets.of(basket_lines(lines), [id_column(item) for item in items])
+        builders["item_concurrent"] = partial(products.item_concurrent, baskets.stored())
+    return builders
