@@ -80,7 +80,7 @@ def order_day_gaps(orders: DataFrame, site_days: DataFrame | None = None) -> Dat
     A member's orders of one day follow each other by order id and then by site. Rows with a null
     key stay, and have no order before them.
     """
-    days = member_site_days(orders) if site_days is None else site_days
+    days = member_site_days(orders, with_measures=False) if site_days is None else site_days
     history = Window.partitionBy("member_id").orderBy(
         *map(F.asc_nulls_last, ["date", "first_order", "website_name"])
     )

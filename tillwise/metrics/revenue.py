@@ -85,14 +85,15 @@ def revenue_by_home_address(
     )
 
 
-def member_site_days(orders: DataFrame) -> DataFrame:
+def member_site_days(orders: DataFrame, with_measures: bool = True) -> DataFrame:
     """Member revenue, orders, ``order_rows`` and ``first_order`` per buyer, day and site.
 
     Null keys form groups too. The metrics by member take this as ``site_days``; once it is
     partitioned by ``member_id``, none of them shuffles the orders by member again.
     """
     rows, first = F.count("*").alias("order_rows"), F.min("order_id").alias("first_order")
-    return member_orders(orders).groupBy("member_id", *SITE_DAY).agg(rows, first, *order_measures())
+    measures = order_measures() if with_measures else []
+    return member_orders(orders).groupBy("member_id", *SITE_DAY).agg(rows, first, *measures)
 
 
 def member_days(orders: DataFrame, site_days: DataFrame | None = None) -> DataFrame:
