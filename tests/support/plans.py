@@ -50,9 +50,18 @@ def rows_shuffled(spark: SparkSession, action: Callable[[], object]) -> int:
         context.removeJobTag(tag)
     scheduler, tracker = context._jsc.sc(), context.statusTracker()
     scheduler.listenerBus().waitUntilEmpty()
-    jobs = scheduler.statusTracker().getJobIdsForTag(tag)
-    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
-    return sum(scheduler.statusStore().lastStageAttempt(s).shuffleWriteRecords() for s in stages)
+    store, written = scheduler.statusStore(), {}
+    for job in scheduler.statusTracker().getJobIdsForTag(tag):
+        completed = 0
+        for stage in tracker.getJobInfo(job).stageIds:
+            attempts = store.stageData(stage, False, None, False, None)
+            # A long session forgets skipped stages, which wrote nothing, before any others.
+            if attempts.nonEmpty():
+                attempt = attempts.last()
+                written[stage] = attempt.shuffleWriteRecords()
+                completed += attempt.status().name() == "COMPLETE"
+        assert completed >= store.job(job).numCompletedStages(), "a stage that ran is not counted"
+    return sum(written.values())
 
 
 def lose_executor(spark: SparkSession) -> None:

@@ -181,6 +181,14 @@ def test_a_stopped_refresh_does_not_prepare_the_tables_it_never_reached(
     assert 0 < rows_shuffled(spark, run) < len(rows) / 10
 
 
+def test_shuffled_rows_are_counted_exactly_among_more_stages_than_spark_remembers(spark):
+    rows = spark.range(10)._jdf.javaRDD()
+    for _ in range(40):
+        rows = rows.repartition(1)
+    # Every count but the first skips all 40 shuffles.
+    assert rows_shuffled(spark, lambda: [rows.count() for _ in range(30)]) == 400
+
+
 def test_the_metrics_by_member_share_their_shuffles_of_the_orders(spark, tmp_path, results):
     orders = [
         {"member_id": member_id, "date": f"2023-{month:02}-{day:02}"}
